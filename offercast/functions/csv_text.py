@@ -10,46 +10,53 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offercast.functions.scalars import literal
+
 # The spellings of a missing value in CSV files.
 NULL_SPELLINGS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"]
 
-LINE_END = r"\r?\n"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
+def split_lines(content: Column, limit: int = -1) -> Column:
+    """The lines of a text, ended by LF or CRLF. Splitting at one character needs no regex."""
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n", limit)
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if the quoting is malformed."""
+    """The line's fields, unquoted and never trimmed; null if the quoting is malformed."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_RECORD), F.transform(quoted, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """A well-formed field without its enclosing quotes, and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_filled(text: Column) -> Column:
-    """Whether the text is a value rather than a spelling of null."""
-    return ~text.isin(NULL_SPELLINGS)
+def null_if_spelled(field: Column) -> Column:
+    """The field's text, or null if it is a spelling of a missing value."""
+    return F.when(~F.array_contains(literal(NULL_SPELLINGS, "array<string>"), field), field)
 
 
 def parse(text: Column, kind: str) -> Column:
-    """The text as a value of the type `kind`; null if it spells null or is no such value.
+    """The text as a value of the type `kind`; null if it is no such value.
 
     A bigint is optionally signed digits that fit 64 bits. A double is a finite decimal number,
     with or without an exponent. Nothing is trimmed.
     """
     if kind == "string":
-        return F.when(is_filled(text), text)
+        return text
+    # A failing cast costs an exception, so only text that looks right gets as far as the cast.
     if kind == "bigint":
-        return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+        return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
     if kind == "double":
-        value = text.try_cast("double")
-        return F.when(text.rlike(_DECIMAL) & (F.abs(value) <= sys.float_info.max), value)
+        value = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+        return F.when(F.abs(value) <= sys.float_info.max, value)
     raise ValueError(f"CSV columns are string, bigint or double, not {kind}")
 
 
@@ -59,9 +66,10 @@ def inferred_type(text: Column) -> Column:
     It is 'string' without fields or with any value that is no number, 'bigint' if every field
     holds a whole number, and otherwise 'double', as for whole numbers with a gap.
     """
-    whole, numbers = (F.count(parse(text, kind)) for kind in ("bigint", "double"))
-    return (
-        F.when((F.count("*") == 0) | (numbers < F.count_if(is_filled(text))), "string")
-        .when(whole == F.count("*"), "bigint")
-        .otherwise("double")
+    needs = (
+        F.when(parse(text, "bigint").isNotNull(), 0)
+        .when(text.isNull() | parse(text, "double").isNotNull(), 1)
+        .otherwise(2)
     )
+    widest = F.max(needs)
+    return F.when(widest == 0, "bigint").when(widest == 1, "double").otherwise("string")

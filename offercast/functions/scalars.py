@@ -1,11 +1,17 @@
 """Missing values, flags and keys."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(values: list | dict, kind: str) -> Column:
+    """A constant array or map of the type `kind`. `lit` would call the JVM once per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def number(name: str) -> Column:
     """The column as a double, with NaN as null. Spark would order NaN above every number."""
     return F.expr(f"nanvl(CAST(`{name}` AS DOUBLE), NULL)")

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError, require_columns
-from offercast.functions.scalars import log1p_or_zero, number
-from offercast.operators.statistics import column_modes
+from offercast.functions.scalars import literal, log1p_or_zero, number
+from offercast.operators.statistics import Moments, column_modes, column_moments
 from offercast.runtime import collect_bounded, in_parallel
 from offercast.sources import files
 
@@ -67,15 +67,16 @@ class Standardizer(_Learned):
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Standardizer":
-        if not columns:
-            return cls({}, {})
-        values = df.select(*[number(name).alias(name) for name in columns])
-        summary = "struct(min(`{0}`), max(`{0}`), avg(`{0}`), stddev_pop(`{0}`))"
-        found = values.selectExpr(*map(summary.format, columns)).first()
+        return cls.from_moments(column_moments(df, columns))
+
+    @classmethod
+    def from_moments(cls, moments: Mapping[str, Moments]) -> "Standardizer":
         means, deviations = {}, {}
-        for name, (low, high, mean, deviation) in zip(columns, found):
-            # The extremes tell a constant column for certain; its deviation may hold noise.
-            means[name], deviations[name] = (low, 1.0) if low == high else (mean, deviation or 1.0)
+        for name, column in moments.items():
+            # The extremes tell a constant column for certain; its variance may hold noise.
+            constant = column.low == column.high
+            means[name] = column.low if constant else column.mean
+            deviations[name] = 1.0 if constant else math.sqrt(column.variance) or 1.0
         return cls(means, deviations)
 
     def settled(self) -> "Standardizer":
@@ -120,15 +121,13 @@ class OneHot(_Learned):
 
     def slots(self, kind: str = "int") -> Column:
         """All slots as one array. The expression does not grow with the number of categories."""
-        blocks = [F.array().cast(f"array<{kind}>")]
-        for name, values in self.categories.items():
-            width = len(values)
-            zeros = f"array_repeat(0, {width})"
-            ruler = F.expr(f"CAST(concat({zeros}, array(1), {zeros}) AS array<{kind}>)")
-            place = F.array_position(F.lit(values).cast("array<string>"), F.col(name))
-            # The later the value's place, the earlier the slice starts before the ruler's only 1.
-            blocks.append(F.slice(ruler, width + 2 - F.zeroifnull(place), width))
-        return F.concat(*blocks)
+
+        def block(name: str, values: list[str]) -> Column:
+            seen = literal(values, "array<string>")
+            return F.transform(seen, lambda value: value.eqNullSafe(F.col(name)).cast(kind))
+
+        blocks = [block(*column) for column in self.categories.items()]
+        return F.concat(literal([], f"array<{kind}>"), *blocks)
 
     def transform(self, df: DataFrame, output: str = "encoded") -> DataFrame:
         return df.withColumn(output, self.slots())
@@ -147,13 +146,18 @@ class Preprocessor(_Learned):
     def fit(
         cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], logged: Sequence[str]
     ) -> "Preprocessor":
-        """Learn the modes, then the scaling of the filled rows. Filling adds no category."""
-        imputer, encoder = in_parallel(
+        """Learn the three steps as they apply to filled rows, in passes that run side by side.
+
+        Filling adds no category, and its effect on means and deviations follows from the counts.
+        """
+        imputer, encoder, moments = in_parallel(
             df.sparkSession,
             partial(ModeImputer.fit, df, list(dict.fromkeys([*numeric, *categorical, *logged]))),
             partial(OneHot.fit, df, categorical),
+            partial(column_moments, df, numeric),
         )
-        return cls(imputer, Standardizer.fit(imputer.transform(df), numeric), encoder, list(logged))
+        filled = {name: column.filled_with(imputer.modes[name]) for name, column in moments.items()}
+        return cls(imputer, Standardizer.from_moments(filled), encoder, list(logged))
 
     @classmethod
     def from_dict(cls, fields: Mapping) -> "Preprocessor":

@@ -4,17 +4,18 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError
-from offercast.functions.scalars import number
+from offercast.functions.scalars import literal, number
 from offercast.operators.quantiles import as_fraction, quantiles
+from offercast.operators.skew import spread_join
 from offercast.operators.statistics import column_means, column_modes
 
+MAX_LISTED_RULES = 256
+
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Give missing numbers one spelling."""
@@ -23,7 +24,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def drop_nulls(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter reaches the scan."""
-    return df.where(reduce(and_, [F.col(name).isNotNull() for name in columns]))
+    return df.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def filled_with_mode(df: DataFrame, column: str) -> Column:
@@ -44,14 +45,23 @@ def recode_values(df: DataFrame, rules: DataFrame, columns: Iterable[str]) -> Da
     """Replace values by the rules (`column_name`, `raw_value`, `clean_value`) of each column.
 
     A rule applies to exactly equal text, once, and never chains. Other values and nulls stay.
-    There may be one rule per column and raw value.
+    There may be one rule per column and raw value. A few rules become literals; many are joined.
     """
+    listed = rules.limit(MAX_LISTED_RULES + 1).collect()
+    if len(listed) <= MAX_LISTED_RULES:
+
+        def recoded(name: str) -> Column:
+            own = {rule.raw_value: rule.clean_value for rule in listed if rule.column_name == name}
+            return F.coalesce(F.try_element_at(literal(own, "map<string, string>"), name), name)
+
+        return df.withColumns({name: recoded(name) for name in columns})
+
     for name in columns:
         own = rules.where(F.col("column_name") == name).select(
             F.col("raw_value").alias(name), F.col("clean_value").alias("_clean")
         )
-        recoded = df.join(own, name, "left").withColumn(name, F.coalesce("_clean", name))
-        df = recoded.select(*df.columns)
+        joined = spread_join(df, own, [name]).withColumn(name, F.coalesce("_clean", name))
+        df = joined.select(*df.columns)
     return df
 
 

@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offercast.functions.scalars import literal
 from offercast.operators.skew import spread_join
 from offercast.runtime import checkpoint
 
 MAX_LISTED_PERIODS = 256
+MAX_PARTIAL_RANK = 999
 
 # Spark pads part numbers to five digits, so only this many files sort by name in part order.
 _MAX_RANGES = 100_000
@@ -17,14 +19,18 @@ _MAX_RANGES = 100_000
 _PLACE_BITS = 33
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Each key's first whole row in ascending `order`.
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], n: int = 1
+) -> DataFrame:
+    """Each key's first `n` whole rows in ascending `order`.
 
-    This is an aggregate, so every task passes on one row per key, however large the key is.
+    Spark applies the limit in every task before the shuffle (a partial WindowGroupLimit), so a
+    key sends at most `n` rows per task, however large it is.
     """
-    row = F.struct(*[name for name in df.columns if name not in keys])
-    first = df.groupBy(*keys).agg(F.min_by(row, F.struct(*order)).alias("_first"))
-    return first.select(*keys, "_first.*")
+    if n > MAX_PARTIAL_RANK:
+        raise ValueError(f"Spark limits a key before the shuffle only up to {MAX_PARTIAL_RANK} rows")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(f"_rank <= {n}").drop("_rank")
 
 
 def newest_first(date: Sequence[str], tiebreak: Sequence[str]) -> list[Column]:
@@ -56,7 +62,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
-    offsets = F.lit(list(accumulate(in_order, initial=start)))
+    offsets = literal(list(accumulate(in_order, initial=start)), "array<bigint>")
     return placed.withColumn(name, offsets[range_no] + F.col(name) % 2**_PLACE_BITS)
 
 
@@ -81,5 +87,5 @@ def period_index(
 
 def place_in(values: Sequence, df: DataFrame, column: str) -> Column:
     """The zero-based place of the column's value in `values`; -1 if it is not there."""
-    listed = F.lit(list(values)).cast(f"array<{df.schema[column].dataType.simpleString()}>")
+    listed = literal(list(values), f"array<{df.schema[column].dataType.simpleString()}>")
     return F.array_position(listed, F.col(column)) - 1

@@ -6,18 +6,21 @@ A window is a run of `size` consecutive entries of one entity. Windows are numbe
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError
 from offercast.operators.cleaning import drop_nulls
-from offercast.operators.ordering import number_rows, place_in
-from offercast.operators.skew import HotKeys, find_hot_keys, restrict_to_keys, spread_join
+from offercast.operators.ordering import MAX_PARTIAL_RANK, first_per_key, number_rows, place_in
+from offercast.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    restrict_to_keys,
+    spread_join,
+)
 from offercast.schemas import WINDOW, lag_names
 
-# Up to this rank, Spark applies a row_number filter in every task before the shuffle.
-_MAX_PARTIAL_RANK = 999
-
 
 def within_periods(df: DataFrame, keys: Sequence[str], period: str, periods: Sequence) -> DataFrame:
     """The rows that have a whole key and one of the periods."""
@@ -82,7 +85,7 @@ def calendar_windows(
     rows = within_periods(df, keys, period, periods).select(*keys, *order, *measures)
     hot = find_hot_keys(rows, keys)
 
-    def wanted(part: DataFrame, its_hot_keys: HotKeys = HotKeys(tuple(keys), {})) -> DataFrame:
+    def wanted(part: DataFrame, its_hot_keys: HotKeys = NO_HOT_KEYS) -> DataFrame:
         return part if entities is None else restrict_to_keys(part, entities, keys, its_hot_keys)
 
     def sorted_path(part: DataFrame) -> DataFrame:
@@ -91,10 +94,10 @@ def calendar_windows(
 
     if not hot:
         windows = sorted_path(rows)
-    elif last_window is not None and last_window + size <= _MAX_PARTIAL_RANK:
+    elif last_window is not None and last_window + size <= MAX_PARTIAL_RANK:
         # No row after these first ones can reach a window up to `last_window`.
         ordinary, heavy = hot.split(rows)
-        leading = _leading_rows(heavy, keys, order, last_window + size)
+        leading = first_per_key(heavy, keys, order, last_window + size)
         windows = sorted_path(ordinary.unionByName(leading))
     else:
         ordinary, heavy = hot.split(rows)
@@ -105,26 +108,24 @@ def calendar_windows(
     return windows if last_window is None else windows.where(F.col(WINDOW) <= last_window)
 
 
-def _lag_columns(
-    measures: Sequence[str], size: int, value: Callable[[str, int], Column]
-) -> list[Column]:
-    values = [value(name, lag) for name in measures for lag in reversed(range(size))]
-    return [column.alias(name) for column, name in zip(values, lag_names(measures, size))]
+def _over(keys: Sequence[str], order: Sequence[str]) -> str:
+    ascending = ", ".join(f"`{name}` NULLS LAST" for name in order)
+    return f"OVER (PARTITION BY {', '.join(f'`{name}`' for name in keys)} ORDER BY {ascending})"
 
 
-def _leading_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+def _lags(measures: Sequence[str], size: int, value: Callable[[str, int], str]) -> list[str]:
+    values = [value(name, lag) for name in measures for lag in reversed(range(size))]
+    return [f"{sql} AS `{name}`" for sql, name in zip(values, lag_names(measures, size))]
 
 
 def _sorted_windows(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Sequence[str], size: int
 ) -> DataFrame:
     """Windows of entities that each fit one task."""
-    entity = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order))
-    number = (F.row_number().over(entity) - size).cast("bigint").alias(WINDOW)
-    lags = _lag_columns(measures, size, lambda name, lag: F.lag(name, lag).over(entity))
-    return df.select(*keys, number, *lags).where(F.col(WINDOW) >= 0)
+    over = _over(keys, order)
+    lags = _lags(measures, size, lambda name, lag: f"lag(`{name}`, {lag}) {over}")
+    number = f"row_number() {over} - {size}L AS {WINDOW}"
+    return df.selectExpr(*keys, number, *lags).where(f"{WINDOW} >= 0")
 
 
 def _split_windows(
@@ -137,17 +138,14 @@ def _split_windows(
     keys = hot.keys
     numbered = number_rows(df, [*keys, *order], "_row").select(*keys, "_row", *measures)
     spans = numbered.groupBy(*keys).agg(F.min("_row").alias("_from"), F.max("_row").alias("_to"))
-    end = F.col("_row") + F.col("_lag")
     members = (
         spread_join(numbered, spans, keys, "inner", hot)
-        .withColumn("_lag", F.explode(F.lit(list(range(size)))))
-        .withColumn(WINDOW, end - F.col("_from") - (size - 1))
-        .where((F.col(WINDOW) >= 0) & (end <= F.col("_to")))
+        .selectExpr("*", f"explode(sequence(0, {size - 1})) AS _lag")
+        .selectExpr("*", f"_row + _lag - _from - {size - 1} AS {WINDOW}")
+        .where(f"{WINDOW} >= 0 AND _row + _lag <= _to")
     )
-    lags = _lag_columns(
-        measures, size, lambda name, lag: F.max(F.when(F.col("_lag") == lag, F.col(name)))
-    )
-    return members.groupBy(*keys, WINDOW).agg(*lags)
+    lags = _lags(measures, size, lambda name, lag: f"max(IF(_lag = {lag}, `{name}`, NULL))")
+    return members.groupBy(*keys, WINDOW).agg(*map(F.expr, lags))
 
 
 def _gap_filling_windows(
@@ -164,45 +162,29 @@ def _gap_filling_windows(
     dense panel is that place plus the number of repeats so far. Each row emits the windows that
     end on it or on the gap after it, and an entity's first row also those before it.
     """
-    entity = Window.partitionBy(*keys).orderBy(*order)
-    place = order[0]
-
-    def earlier(name: str, back: int) -> Column:
-        return F.col(f"_{name}_{back}" if back else name)
-
-    rows = df.withColumns(
-        {
-            "_row": F.row_number().over(entity),
-            "_periods": F.dense_rank().over(Window.partitionBy(*keys).orderBy(place)),
-            "_next": F.lead(place, 1, n_periods).over(entity),
-            **{
-                f"_{name}_{back}": F.lag(name, back).over(entity)
-                for name in (place, *measures)
-                for back in range(1, size)
-            },
-        }
+    over, place = _over(keys, order), f"`{order[0]}`"
+    backs = range(1, size)
+    rows = df.selectExpr(
+        *keys,
+        f"row_number() {over} AS _row",
+        f"dense_rank() {_over(keys, order[:1])} AS _periods",
+        f"lead({place}, 1, {n_periods}) {over} - {place} - 1 AS _gap",
+        f"{place} AS _place_0",
+        *[f"lag({place}, {back}) {over} AS _place_{back}" for back in backs],
+        *[f"`{name}` AS `_0_{name}`" for name in measures],
+        *[f"lag(`{name}`, {b}) {over} AS `_{b}_{name}`" for name in measures for b in backs],
+    )
+    steps = [f" - greatest(1, _place_{back - 1} - _place_{back})" for back in backs]
+    placed = rows.selectExpr(
+        "*", *[f"_place_0 + _row - _periods{''.join(steps[:b])} AS _at_{b}" for b in range(size)]
     )
-    positions = [F.col(place) + F.col("_row") - F.col("_periods")]
-    for back in range(1, size):
-        step = F.greatest(F.lit(1), earlier(place, back - 1) - earlier(place, back))
-        positions.append(positions[-1] - step)
-    first_end = F.when(F.col("_row") == 1, 0).otherwise(positions[0])
-    last_end = positions[0] + F.greatest(F.lit(0), F.col("_next") - F.col(place) - 1)
-    ends = rows.select(
-        "*",
-        *[position.alias(f"_at_{back}") for back, position in enumerate(positions)],
-        F.explode(F.sequence(first_end, last_end)).alias("_end"),
+    ends = placed.selectExpr(
+        "*", "explode(sequence(IF(_row = 1, 0, _at_0), _at_0 + greatest(0, _gap))) AS _end"
     )
 
-    def value(name: str, lag: int) -> Column:
-        position = F.col("_end") - lag
-        return F.coalesce(
-            *[
-                F.when(F.col(f"_at_{back}") == position, earlier(name, back))
-                for back in range(lag + 1)
-            ]
-        )
+    def value(name: str, lag: int) -> str:
+        rows_there = " ".join(f"WHEN _at_{back} THEN `_{back}_{name}`" for back in range(lag + 1))
+        return f"CASE _end - {lag} {rows_there} END"
 
-    number = (F.col("_end") - (size - 1)).alias(WINDOW)
-    windows = ends.select(*keys, number, *_lag_columns(measures, size, value))
-    return windows.where(F.col(WINDOW) >= 0)
+    number = f"_end - {size - 1} AS {WINDOW}"
+    return ends.selectExpr(*keys, number, *_lags(measures, size, value)).where(f"{WINDOW} >= 0")

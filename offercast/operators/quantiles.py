@@ -2,7 +2,7 @@
 
 Spark's exact `percentile` holds every distinct value in one task. Here a histogram with a
 bounded number of cells finds the cell that holds each wanted rank, and further passes split
-only those cells. Two or three passes are usual, and a 64-bit value needs seven at most.
+only those cells. Two to four passes are usual, as each one narrows a cell a thousandfold.
 """
 
 import math
@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offercast.errors import DataError
 from offercast.functions.scalars import number
-from offercast.runtime import collect_bounded, small_table
+from offercast.runtime import collect_bounded
 
 Group = tuple
 Share = float | Fraction
@@ -25,9 +26,7 @@ Share = float | Fraction
 SKETCH_ACCURACY = 5_000
 MAX_CELLS = 4_000_000
 
-_CELLS_PER_DOUBLING = 32
-_SMALLEST_EXPONENT = -1075
-_PARTS_PER_CELL = 1024
+_FIRST_BITS, _BITS_PER_PASS = 6, 10
 
 
 def as_fraction(share: Share) -> Fraction:
@@ -38,21 +37,25 @@ def as_fraction(share: Share) -> Fraction:
     return exact
 
 
-def logarithmic_cell(value: Column) -> Column:
-    """A cell number that never falls as the value rises, for values of any magnitude."""
-    doublings = F.coalesce(F.log2(F.abs(value)) - _SMALLEST_EXPONENT, F.lit(0.0))
-    return F.floor(F.signum(value) * doublings * _CELLS_PER_DOUBLING)
+def floating_grid(bits: int) -> str:
+    """Cells that keep a double's binary exponent and `bits` of its digits, at any magnitude."""
+    exponent = "least(greatest(floor(log2(abs(_value))), -1000), 1000)"
+    return f"{exponent}, rint(_value * pow(2, -{exponent}) * pow(2, {bits}))"
+
+
+def integer_grid(bits: int) -> str:
+    """Cells that keep the leading `bits` of a BIGINT, for values spread over its whole range."""
+    return f"shiftright(_value, {max(64 - bits, 0)})"
 
 
 class _Cell(NamedTuple):
     """A run of the sorted values of one group."""
 
-    group: Group
-    coarse: int
     low: float
     high: float
-    first_rank: int
     size: int
+    id: int
+    first_rank: int
 
     def value_at(self, rank: int) -> float | None:
         """The value at `rank`, if the cell's ends settle it."""
@@ -61,11 +64,11 @@ class _Cell(NamedTuple):
         return self.high if rank == self.first_rank + self.size - 1 else None
 
 
-def _in_rank_order(group: Group, summaries: Iterable[Sequence], first_rank: int) -> list[_Cell]:
+def _in_rank_order(summaries: Iterable[Sequence], first_rank: int) -> list[_Cell]:
     cells = []
-    for low, high, size, coarse in sorted(summaries):
-        cells.append(_Cell(group, coarse, low, high, first_rank, size))
-        first_rank += size
+    for summary in sorted(summaries):
+        cells.append(_Cell(*summary, first_rank))
+        first_rank += cells[-1].size
     return cells
 
 
@@ -73,21 +76,18 @@ def _holding(cells: Sequence[_Cell], rank: int) -> _Cell:
     return cells[bisect_right(cells, rank, key=lambda cell: cell.first_rank) - 1]
 
 
-def _summaries(values: DataFrame, by: Sequence[str], part: Column) -> dict[Group, list]:
-    cells = values.groupBy(*by, "_coarse", part.alias("_part")).agg(
-        F.min("_value").alias("_min"), F.max("_value").alias("_max"), F.count("*").alias("_size")
-    )
-    cells = cells.select(*by, "_min", "_max", "_size", "_coarse")
+def _histogram(values: DataFrame, by: Sequence[str]) -> dict[Group, list]:
+    cells = values.groupBy(*by, "_cell").agg(F.min("_value"), F.max("_value"), F.count("*"))
     grouped = defaultdict(list)
-    for row in collect_bounded(cells, MAX_CELLS, "histogram cells: use fewer groups"):
-        grouped[row[: len(by)]].append(row[len(by) :])
+    for *group, cell, low, high, size in collect_bounded(cells, MAX_CELLS, "cells in all groups"):
+        grouped[tuple(group)].append((low, high, size, cell))
     return grouped
 
 
 class OrderStatistics:
     """The sorted non-null values of each group, looked up by zero-based rank.
 
-    `counts` holds each group's number of values. `coarse` assigns the first histogram's cells.
+    `counts` holds each group's number of values.
     """
 
     def __init__(
@@ -95,15 +95,18 @@ class OrderStatistics:
         df: DataFrame,
         value: Column,
         by: Sequence[str] = (),
-        coarse: Callable[[Column], Column] = logarithmic_cell,
+        grid: Callable[[int], str] = floating_grid,
     ) -> None:
-        self._by = list(by)
-        self._values = df.select(*by, value.alias("_value"), coarse(value).alias("_coarse")).where(
-            "_value IS NOT NULL"
+        group = "".join(f"isnull(`{name}`), `{name}`, " for name in by)
+        self._grid = grid
+        self._values = (
+            df.select(*by, value.alias("_value"))
+            .where("_value IS NOT NULL")
+            .selectExpr("*", f"xxhash64({group}{grid(_FIRST_BITS)}) AS _cell")
         )
         self._cells = {
-            group: _in_rank_order(group, summaries, 0)
-            for group, summaries in _summaries(self._values, by, F.lit(0)).items()
+            group: _in_rank_order(summaries, 0)
+            for group, summaries in _histogram(self._values, by).items()
         }
         self.counts = {
             group: cells[-1].first_rank + cells[-1].size for group, cells in self._cells.items()
@@ -116,36 +119,21 @@ class OrderStatistics:
             for group, wanted in ranks.items()
             for rank in wanted
         }
-        while unsettled := {key for key, cell in cells.items() if cell.value_at(key[1]) is None}:
-            parts = self._split(list({cells[key] for key in unsettled}))
-            cells |= {key: _holding(parts[cells[key]], key[1]) for key in unsettled}
+        values, bits = self._values, _FIRST_BITS
+        while unsettled := {key: c for key, c in cells.items() if c.value_at(key[1]) is None}:
+            bits += _BITS_PER_PASS
+            ids = ", ".join(map(str, {cell.id for cell in unsettled.values()}))
+            values = values.where(f"_cell IN ({ids})").selectExpr(
+                "_value", "_cell AS _parent", f"xxhash64(_cell, {self._grid(bits)}) AS _cell"
+            )
+            parts = _histogram(values, ["_parent"])
+            for (group, rank), cell in unsettled.items():
+                finer = _in_rank_order(parts[(cell.id,)], cell.first_rank)
+                if sum(part.size for part in finer) != cell.size:
+                    raise DataError("the rows changed between two passes over them")
+                cells[group, rank] = _holding(finer, rank)
         return {key: cell.value_at(key[1]) for key, cell in cells.items()}
 
-    def _split(self, cells: list[_Cell]) -> dict[_Cell, list[_Cell]]:
-        """Cut each cell into parts of equal width. There is at most one cell per wanted rank."""
-        types = dict(self._values.dtypes)
-        keys = [*self._by, "_coarse"]
-        bounds = small_table(
-            self._values.sparkSession,
-            [(*cell.group, cell.coarse, cell.low, cell.high, n) for n, cell in enumerate(cells)],
-            {
-                **{f"_of_{name}": types[name] for name in keys},
-                "_low": types["_value"],
-                "_high": types["_value"],
-                "_cell": "int",
-            },
-        )
-        same_cell = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in keys]
-        inside = self._values.join(F.broadcast(bounds), same_cell).where(
-            "_value >= _low AND _value <= _high"
-        )
-        part = F.expr(f"floor((_value - _low) / (_high - _low) * {_PARTS_PER_CELL})")
-        parts = _summaries(inside, ["_cell"], part)
-        return {
-            cell: _in_rank_order(cell.group, parts[(n,)], cell.first_rank)
-            for n, cell in enumerate(cells)
-        }
-
 
 class Quantile(NamedTuple):
     """The two sorted values around a quantile's position, and how far it lies between them."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError
-from offercast.operators.quantiles import Group, OrderStatistics, Share, as_fraction
+from offercast.operators.quantiles import Group, OrderStatistics, Share, as_fraction, integer_grid
 from offercast.operators.statistics import MAX_CLASSES
 from offercast.runtime import collect_bounded, small_table
 
@@ -97,7 +97,7 @@ def _deal(
     # xxHash64 maps distinct BIGINT keys to distinct values, so the order has no ties. The name is
     # part of the seed, which makes folds independent of an earlier split.
     draw = F.xxhash64(F.lit(f"{name}:{seed}"), key)
-    order = OrderStatistics(df, draw, strata, coarse=lambda value: F.shiftright(value, 57))
+    order = OrderStatistics(df, draw, strata, integer_grid)
     if len(order.counts) > MAX_STRATA:
         raise DataError(f"{', '.join(strata)} make more than {MAX_STRATA:,} strata")
     parts = part_sizes(order.counts)

@@ -51,6 +51,9 @@ class HotKeys:
         return df.where(self.pieces() == 1), df.where(self.pieces() > 1)
 
 
+NO_HOT_KEYS = HotKeys((), {})
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the slots whose rows exceed the typical slot by `spark.offercast.hotKeyRows`."""
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

@@ -1,12 +1,13 @@
 """Column statistics. Every one starts from counts that each task takes before the shuffle."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from offercast.functions.scalars import number
+from offercast.functions.scalars import literal, number
 from offercast.runtime import collect_bounded, small_table
 
 MAX_CLASSES = 10_000
@@ -31,14 +32,14 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     by its column's type, and both are null for a missing value.
     """
     texts = set(columns_of_kind(df, "text"))
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-    cells = []
-    for place, name in enumerate(columns):
-        value = (F.col(name), no_number) if name in texts else (no_text, number(name))
-        cells += [F.lit(place), *value]
-    long = df.select(F.stack(F.lit(len(columns)), *cells).alias("place", "text", "number"))
+    values = df.select(*[name if name in texts else number(name).alias(name) for name in columns])
+    cells = [
+        f"{place}, `{name}`, double(NULL)" if name in texts else f"{place}, string(NULL), `{name}`"
+        for place, name in enumerate(columns)
+    ]
+    long = values.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, text, number)")
     counts = long.groupBy("place", "text", "number").agg(F.count("*").alias("n"))
-    name = F.lit(list(columns))[F.col("place")]
+    name = literal(list(columns), "array<string>")[F.col("place")]
     return counts.select(name.alias("column_name"), "text", "number", "n")
 
 
@@ -79,6 +80,35 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | Non
     return df.agg(*[F.avg(number(name)).alias(name) for name in columns]).first().asDict()
 
 
+class Moments(NamedTuple):
+    """A numeric column's counts, extremes, mean and population variance."""
+
+    n_filled: int = 0
+    n_null: int = 0
+    low: float | None = None
+    high: float | None = None
+    mean: float | None = None
+    variance: float | None = None
+
+    def filled_with(self, value: float) -> "Moments":
+        """The moments after every gap has become `value`, which is one of the column's values."""
+        n_rows = self.n_filled + self.n_null
+        share, distance = self.n_null / n_rows, value - self.mean
+        variance = (1 - share) * (self.variance + share * distance * distance)
+        return Moments(n_rows, 0, self.low, self.high, self.mean + share * distance, variance)
+
+
+def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each numeric column, from one scan."""
+    if not columns:
+        return {}
+    long = df.select(F.posexplode(F.array(*map(number, columns))).alias("place", "x"))
+    measures = ["count(x)", "count_if(x IS NULL)", "min(x)", "max(x)", "avg(x)", "var_pop(x)"]
+    summary = long.groupBy("place").agg(*map(F.expr, measures))
+    found = {place: Moments(*values) for place, *values in summary.collect()}
+    return {name: found.get(place, Moments()) for place, name in enumerate(columns)}
+
+
 def frequent_values(df: DataFrame, column: str, by: Sequence[str], share: float) -> DataFrame:
     """Per group, the numbers that make up at least `share` of the values, in one pass.
 

@@ -1,17 +1,20 @@
-"""The training and scoring tables: both lag panels, products, customers and labels."""
+"""The training and scoring tables: both lag panels, products, customers and labels.
 
-from dataclasses import dataclass, replace
+Each input is shuffled by pair once. The windows and the joins with targets, labels and products
+all happen in that partitioning, and only the join with customers needs another.
+"""
+
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.config import Calendar, FeatureConfig
 from offercast.functions.scalars import not_among
 from offercast.operators.cleaning import recode_values
 from offercast.operators.ordering import first_per_key, period_index
-from offercast.operators.skew import HotKeys, find_hot_keys, spread_join
+from offercast.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, spread_join
 from offercast.plans.customers import customer_profile
 from offercast.plans.histories import allowed_targets, history_windows
 from offercast.runtime import in_parallel, stage
@@ -19,21 +22,45 @@ from offercast.sources.book import Book
 
 INPUTS = (*s.EXTRACTS, s.RULES, s.DENIED)
 
+# Up to this many windows per pair, looking through them is cheaper than another shuffle.
+_FEW_WINDOWS = 24
+
 
 def with_known_label(df: DataFrame) -> DataFrame:
     """The rows that were accepted or refused."""
-    return df.where(F.col(s.LABEL).isin(0, 1))
+    return df.where(f"{s.LABEL} IN (0, 1)")
 
 
 def product_dimension(
     labelled: DataFrame, rules: DataFrame, config: FeatureConfig = FeatureConfig()
 ) -> DataFrame:
     """Each pair's first product and booking system, recoded, unless the product is excluded."""
-    first = first_per_key(labelled.select(*s.PAIR, s.LINE, *s.PRODUCTS), s.PAIR, [s.LINE])
-    recoded = recode_values(first.drop(s.LINE), rules, s.PRODUCTS)
+    first = first_per_key(labelled, s.PAIR_KEY, [s.LINE]).select(*s.PAIR, *s.PRODUCTS)
+    recoded = recode_values(first, rules, s.PRODUCTS)
     return recoded.where(not_among(s.PRODUCT, config.excluded_products))
 
 
+def label_windows(
+    labelled: DataFrame, config: FeatureConfig = FeatureConfig()
+) -> tuple[DataFrame, int]:
+    """The labelled lines with their month's number in `window_idx`, and the number of months."""
+    lines = labelled.select(s.LINE, *s.PAIR, s.ORIGINAL, s.RESPONSE_MONTH, s.LABEL)
+    return period_index(lines, s.RESPONSE_MONTH, s.WINDOW, config.label_months)
+
+
+def _join_on_window(
+    rows: DataFrame, windows: DataFrame, last_window: int, hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Inner-join `rows` by pair and window to a table of the windows up to `last_window`."""
+    # Both sides are as large as the book, which Spark's estimates behind a generator do not show.
+    windows = windows.hint("merge")
+    if last_window >= _FEW_WINDOWS:
+        return spread_join(rows, windows, [*s.PAIR_KEY, s.WINDOW], "inner", hot)
+    # Written as a difference, the window stays out of the join key, and so out of the partitioning.
+    joined = spread_join(rows, windows.withColumnRenamed(s.WINDOW, "_at"), s.PAIR_KEY, "inner", hot)
+    return joined.where(f"{s.WINDOW} - _at = 0").drop("_at")
+
+
 @dataclass(frozen=True)
 class Labels:
     """The labelled lines, with the i-th response month numbered as window i."""
@@ -54,63 +81,49 @@ class Labels:
 
     def attach(self, windows: DataFrame) -> DataFrame:
         """One row per labelled line that meets a window of its pair and number."""
-        return spread_join(self.lines, windows, [*s.PAIR, s.WINDOW], "inner", self.hot_pairs)
-
-
-def label_windows(
-    labelled: DataFrame, config: FeatureConfig = FeatureConfig()
-) -> tuple[DataFrame, int]:
-    """The labelled lines with their month's number in `window_idx`, and the number of months."""
-    lines = labelled.select(s.LINE, *s.PAIR, s.ORIGINAL, s.RESPONSE_MONTH, s.LABEL)
-    return period_index(lines, s.RESPONSE_MONTH, s.WINDOW, config.label_months)
+        reachable = windows.where(f"{s.WINDOW} <= {self.last_window}")
+        return _join_on_window(self.lines, reachable, self.last_window, self.hot_pairs)
 
 
 @dataclass(frozen=True)
-class Dimensions:
-    """Customers and products, with the hot keys of the rows that they will be added to."""
+class Customers:
+    """The customer profile, with the hot customers of the rows that it will be added to."""
 
-    customers: DataFrame
-    products: DataFrame
-    hot_customers: HotKeys
-    hot_pairs: HotKeys
+    profile: DataFrame
+    hot: HotKeys
 
     @classmethod
-    def build(cls, book: Book, config: FeatureConfig, pairs: DataFrame) -> "Dimensions":
-        """`pairs` is an input whose keys are as frequent as in the rows to be enriched."""
-        rules = book[s.RULES]
-        parts = in_parallel(
+    def build(cls, book: Book, config: FeatureConfig, *sized_like: str) -> "Customers":
+        """`sized_like` names the inputs in which customers are as large as in those rows."""
+        owners = reduce(DataFrame.union, [book[table].select(s.CUSTOMER) for table in sized_like])
+        profile, hot = in_parallel(
             book.spark,
-            partial(customer_profile, book[s.SNAPSHOTS], rules, config.profile),
-            partial(product_dimension, book[s.LABELLED], rules, config),
-            partial(find_hot_keys, pairs, [s.CUSTOMER]),
-            partial(find_hot_keys, pairs, s.PAIR),
-        )
-        return cls(*parts)
-
-    def staged(self) -> "Dimensions":
-        """The same dimensions, computed once for several uses."""
-        customers, products = in_parallel(
-            self.customers.sparkSession,
-            partial(stage, self.customers, "profile"),
-            partial(stage, self.products, "products"),
+            partial(customer_profile, book[s.SNAPSHOTS], book[s.RULES], config.profile),
+            partial(find_hot_keys, owners, [s.CUSTOMER]),
         )
-        return replace(self, customers=customers, products=products)
+        return cls(profile, hot)
 
-    def add_customers(self, df: DataFrame) -> DataFrame:
-        return spread_join(df, self.customers, [s.CUSTOMER], "left", self.hot_customers)
+    def add_to(self, df: DataFrame) -> DataFrame:
+        return spread_join(df, self.profile, [s.CUSTOMER], "left", self.hot)
 
-    def add_products(self, df: DataFrame) -> DataFrame:
-        return spread_join(df, self.products, s.PAIR, "left", self.hot_pairs)
 
-    def enrich(self, df: DataFrame, schema: s.Schema) -> DataFrame:
-        """Add both. Products come first, while the rows are still partitioned by pair."""
-        return self.add_customers(self.add_products(df)).select(*schema)
+def add_products(windows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each pair's product to its few windows."""
+    return windows.join(products, [*s.PAIR_KEY], "left")
 
 
-def lag_panels(
+def _products(book: Book, config: FeatureConfig) -> DataFrame:
+    return product_dimension(book[s.LABELLED], book[s.RULES], config)
+
+
+def _panel_inputs(book: Book) -> tuple[DataFrame, DataFrame, DataFrame]:
+    scores, payments, targets, denied = book.open(s.SCORES, s.PAYMENTS, s.TARGETS, s.DENIED)
+    return scores, payments, allowed_targets(targets, denied)
+
+
+def _lag_panels(
     scores: DataFrame, payments: DataFrame, pairs: DataFrame, calendar: Calendar, last_window: int
 ) -> list[DataFrame]:
-    """The score windows and the payment windows of `pairs`, up to `last_window`."""
     return in_parallel(
         scores.sparkSession,
         partial(history_windows, scores, s.SCORES, pairs, calendar, last_window),
@@ -118,103 +131,98 @@ def lag_panels(
     )
 
 
-def _panel_inputs(book: Book) -> tuple[DataFrame, DataFrame, DataFrame]:
-    scores, payments, targets, denied = book.open(s.SCORES, s.PAYMENTS, s.TARGETS, s.DENIED)
-    return scores, payments, allowed_targets(targets, denied)
-
-
-def matched_panels(book: Book, config: FeatureConfig, last_window: int) -> DataFrame:
+def matched_panels(book: Book, calendar: Calendar, last_window: int) -> DataFrame:
     """The windows up to `last_window` that an allowed target has in both histories."""
-    scores, payments = lag_panels(*_panel_inputs(book), config.calendar, last_window)
-    return scores.join(payments, [*s.PAIR, s.WINDOW])
+    return _join_on_window(*_lag_panels(*_panel_inputs(book), calendar, last_window), last_window)
 
 
 def scoring_windows(
     scores: DataFrame, payments: DataFrame, pairs: DataFrame, calendar: Calendar
 ) -> DataFrame:
-    """The calendar's last window. Joined by pair alone, the panels need no further shuffle."""
+    """The calendar's last window, for those of `pairs` that have both histories."""
     window = calendar.scoring_window
-    score_lags, payment_lags = (
-        panel.where(F.col(s.WINDOW) == window)
-        for panel in lag_panels(scores, payments, pairs, calendar, window)
-    )
-    return score_lags.join(payment_lags.drop(s.WINDOW), [*s.PAIR])
+    panels = _lag_panels(scores, payments, pairs, calendar, window)
+    return _join_on_window(*[panel.where(f"{s.WINDOW} = {window}") for panel in panels], window)
 
 
 def labelled_windows(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The rows of the training table, before customers and products are added."""
+    """The rows of the training table, without customers and products."""
+    book.open(s.LABELLED, s.SCORES, s.PAYMENTS, s.TARGETS, s.DENIED)
     labels = Labels.build(book, config)
-    return labels.attach(matched_panels(book, config, labels.last_window))
-
-
-def training_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """One row per labelled line of a target pair with both histories. Nothing is imputed."""
-    book.open(*INPUTS)
-    dimensions, windows = in_parallel(
-        book.spark,
-        partial(Dimensions.build, book, config, book[s.LABELLED]),
-        partial(labelled_windows, book, config),
-    )
-    return dimensions.enrich(windows, s.training_schema(config.calendar.window_size))
+    return labels.attach(matched_panels(book, config.calendar, labels.last_window))
 
 
 def scoring_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFrame:
     """One row per target pair with both histories, holding the calendar's last window."""
     book.open(*INPUTS)
-    dimensions, windows = in_parallel(
+    customers, products, windows = in_parallel(
         book.spark,
-        partial(Dimensions.build, book, config, book[s.TARGETS]),
+        partial(Customers.build, book, config, s.TARGETS),
+        partial(_products, book, config),
         partial(scoring_windows, *_panel_inputs(book), config.calendar),
     )
-    return dimensions.enrich(windows, s.scoring_schema(config.calendar.window_size))
+    rows = customers.add_to(add_products(windows, products))
+    return rows.select(*s.scoring_schema(config.calendar.window_size))
+
+
+def training_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """One row per labelled line of a target pair with both histories. Nothing is imputed."""
+    return FeatureTables.build(book, config, reused=False).training()
 
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """Both tables and their checks, from parts that are computed once."""
+    """Both tables and their checks, from the same parts."""
 
-    config: FeatureConfig
-    panels: DataFrame
-    dimensions: Dimensions
+    calendar: Calendar
     labels: Labels
+    panels: DataFrame
+    products: DataFrame
+    customers: Customers
 
     @classmethod
-    def build(cls, book: Book, config: FeatureConfig = FeatureConfig()) -> "FeatureTables":
+    def build(
+        cls, book: Book, config: FeatureConfig = FeatureConfig(), reused: bool = True
+    ) -> "FeatureTables":
+        """Fit the parts. If they will be `reused`, the histories and products are processed now."""
         book.open(*INPUTS)
-        pairs = book[s.LABELLED].select(*s.PAIR).unionByName(book[s.TARGETS].select(*s.PAIR))
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            return stage(df, name) if reused else df
 
         def labels_and_panels() -> tuple[Labels, DataFrame]:
             labels = Labels.build(book, config)
             last_window = max(labels.last_window, config.calendar.scoring_window)
-            return labels, stage(matched_panels(book, config, last_window), "panels")
+            return labels, kept(matched_panels(book, config.calendar, last_window), "panels")
 
-        dimensions, (labels, panels) = in_parallel(
-            book.spark, lambda: Dimensions.build(book, config, pairs).staged(), labels_and_panels
+        customers, (labels, panels), products = in_parallel(
+            book.spark,
+            partial(Customers.build, book, config, s.LABELLED, s.TARGETS),
+            labels_and_panels,
+            lambda: kept(_products(book, config), "products"),
         )
-        return cls(config, panels, dimensions, labels)
+        return cls(config.calendar, labels, panels, products, customers)
 
     def labelled_windows(self) -> DataFrame:
         return self.labels.attach(self.panels)
 
     def training(self) -> DataFrame:
-        schema = s.training_schema(self.config.calendar.window_size)
-        return self.dimensions.enrich(self.labelled_windows(), schema)
+        rows = self.customers.add_to(self.labels.attach(add_products(self.panels, self.products)))
+        return rows.select(*s.training_schema(self.calendar.window_size))
 
     def scoring(self) -> DataFrame:
-        calendar = self.config.calendar
-        windows = self.panels.where(F.col(s.WINDOW) == calendar.scoring_window)
-        return self.dimensions.enrich(windows, s.scoring_schema(calendar.window_size))
+        windows = self.panels.where(f"{s.WINDOW} = {self.calendar.scoring_window}")
+        rows = self.customers.add_to(add_products(windows, self.products))
+        return rows.select(*s.scoring_schema(self.calendar.window_size))
 
     def stage_counts(self) -> DataFrame:
         """First-window rows after each join. A difference among the first three means fan-out."""
-        stages = {"panels": self.panels.where(F.col(s.WINDOW) == 0).select(*s.PAIR, s.WINDOW)}
-        stages["customers"] = self.dimensions.add_customers(stages["panels"])
-        stages["products"] = self.dimensions.add_products(stages["customers"])
+        stages = {"panels": self.panels.where(f"{s.WINDOW} = 0").select(*s.PAIR, s.WINDOW)}
+        stages["customers"] = self.customers.add_to(stages["panels"])
+        stages["products"] = add_products(stages["customers"], self.products)
         stages["labels"] = self.labels.attach(stages["products"])
         counts = [
-            rows.agg(F.count("*").alias("n_rows")).select(
-                F.lit(number).cast("bigint").alias("stage_no"), F.lit(name).alias("stage"), "n_rows"
-            )
+            rows.selectExpr(f"{number}L AS stage_no", f"'{name}' AS stage", "count(*) AS n_rows")
             for number, (name, rows) in enumerate(stages.items(), start=1)
         ]
         return reduce(DataFrame.unionByName, counts)

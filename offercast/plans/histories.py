@@ -17,6 +17,7 @@ from offercast.runtime import in_parallel
 
 MEASURES = {s.SCORES: s.PROBABILITIES, s.PAYMENTS: (s.PAID,)}
 HISTORIES = tuple(MEASURES)
+PAIR_MONTH = (*s.PAIR_KEY, s.MONTH)
 
 _LAST_DAILY_MONTH = 2**63 // 100 - 1
 
@@ -45,7 +46,7 @@ def calendar_lines(
 
 def allowed_targets(targets: DataFrame, denied: DataFrame) -> DataFrame:
     """The distinct target pairs whose payments may be used."""
-    return targets.select(*s.PAIR).join(denied, s.CUSTOMER, "left_anti").distinct()
+    return targets.join(denied, s.CUSTOMER, "left_anti").select(*s.PAIR_KEY).distinct()
 
 
 def history_windows(
@@ -56,9 +57,9 @@ def history_windows(
     last_window: int | None = None,
 ) -> DataFrame:
     """The lag windows of `pairs`, or of the whole book, with a null entry per missing month."""
-    return calendar_windows(
+    windows = calendar_windows(
         between_months(history, table, calendar.first, calendar.last),
-        s.PAIR,
+        s.PAIR_KEY,
         s.MONTH,
         calendar.months,
         tiebreak=s.LINE,
@@ -67,6 +68,7 @@ def history_windows(
         entities=pairs,
         last_window=last_window,
     )
+    return windows.select(*s.PAIR, s.WINDOW, *s.lag_names(MEASURES[table], calendar.window_size))
 
 
 def sorted_payments(
@@ -75,7 +77,7 @@ def sorted_payments(
     """The calendar's payments of `pairs`, numbered and laid out by pair, month and line."""
     columns = [s.LINE, *s.PAIR, s.MONTH, s.PAID]
     lines = calendar_lines(payments, s.PAYMENTS, calendar).select(*columns)
-    kept = restrict_to_keys(lines, pairs, s.PAIR)
+    kept = restrict_to_keys(lines, pairs, s.PAIR_KEY)
     return number_rows(kept, [*s.PAIR, s.MONTH, s.LINE], "sort_no", 1).select("sort_no", *columns)
 
 
@@ -123,11 +125,11 @@ def with_earlier_months(labelled: DataFrame, histories: dict[str, DataFrame], si
         for table, history in histories.items()
     }
     monthly = monthly_values(needed)
-    measures = [name for name in monthly.columns if name not in (*s.PAIR, s.MONTH)]
+    measures = [name for name in monthly.columns if name not in PAIR_MONTH]
     joined = labelled
     for lag, month in enumerate(months):
         lagged = monthly.withColumnsRenamed({name: f"{name}_{lag}" for name in measures})
-        joined = spread_join(joined.withColumn(s.MONTH, month), lagged, [*s.PAIR, s.MONTH], hot=hot)
+        joined = spread_join(joined.withColumn(s.MONTH, month), lagged, PAIR_MONTH, hot=hot)
     return joined.select(*labelled.columns, *s.lag_names(measures, size))
 
 
@@ -139,4 +141,4 @@ def monthly_values(histories: dict[str, DataFrame]) -> DataFrame:
         lines.append(history.select(*s.PAIR, s.MONTH, F.col(s.LINE).alias(table), *measures))
         values += [F.max_by(name, table).alias(name) for name in measures]
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lines)
-    return drop_nulls(together, [*s.PAIR, s.MONTH]).groupBy(*s.PAIR, s.MONTH).agg(*values)
+    return drop_nulls(together, PAIR_MONTH).groupBy(*PAIR_MONTH).agg(*values)

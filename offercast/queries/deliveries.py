@@ -13,25 +13,25 @@ DELIVERY_MONTH = 202401
 
 def infer_file_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered file's column types, to show where the files of one feed disagree."""
-    return deliveries.infer_file_schemas(Book(spark, folder)[s.DELIVERED])
+    return deliveries.infer_file_schemas(Book(spark, folder).delivery())
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered lines that cannot be loaded, each with its reason."""
-    delivered = Book(spark, folder)[s.DELIVERED]
+    delivered = Book(spark, folder).delivery()
     return jobs.quarantine_bad_lines(delivered, scratch_folder(spark, "store"))
 
 
 def load_customer_files(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered customer files as one typed table."""
-    delivered = Book(spark, folder)[s.DELIVERED]
+    delivered = Book(spark, folder).delivery()
     return jobs.load_feed(delivered, s.SNAPSHOTS, scratch_folder(spark, "store"))
 
 
 def upsert_latest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's stored latest record after the delivery has been merged in."""
-    snapshots, delivered = Book(spark, folder).open(s.SNAPSHOTS, s.DELIVERED)
-    return jobs.upsert_latest_customers(snapshots, delivered, scratch_folder(spark, "store"))
+    book, store = Book(spark, folder), scratch_folder(spark, "store")
+    return jobs.upsert_latest_customers(book[s.SNAPSHOTS], book.delivery(), store)
 
 
 def merge_late_payments(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def across_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over the cores if it has too few partitions for the work that each row needs."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def in_parallel(spark: SparkSession, *calls: Callable[[], object], workers: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(calls) < 2:

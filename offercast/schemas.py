@@ -38,6 +38,8 @@ PRODUCT = "producto"
 BOOKING_SYSTEM = "aplicativo"
 
 PAIR = (CUSTOMER, OBLIGATION)
+# The pair as a join or window key. Spark sorts fastest with the more selective column first.
+PAIR_KEY = (OBLIGATION, CUSTOMER)
 SNAPSHOT_DATE = ("year", "month", "ingestion_day")
 PROBABILITIES = (PROPENSITY, EARLY_WARNING, SELF_CURE)
 

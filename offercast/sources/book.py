@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.errors import InputError, require_columns
-from offercast.runtime import in_parallel
-from offercast.schemas import TABLES, Schema, content_schema
+from offercast.runtime import across_all_cores, in_parallel
+from offercast.schemas import DELIVERED, FILE, TABLES, Schema, content_schema
 from offercast.sources import files
 from offercast.sources.csv_files import load_csv, read_headers, write_csv
 from offercast.sources.outputs import resolve
@@ -95,6 +95,10 @@ class Book:
     def __getitem__(self, table: str) -> DataFrame:
         return self.open(table)[0]
 
+    def delivery(self) -> DataFrame:
+        """The delivered files, spread over the cores: a row here is a whole file to parse."""
+        return across_all_cores(self[DELIVERED], FILE)
+
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Book":
         """This book with some tables exchanged."""
         return Book(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import InputError, require_columns
-from offercast.functions.csv_text import inferred_type, is_filled, parse
+from offercast.functions.csv_text import inferred_type, null_if_spelled
 from offercast.runtime import in_parallel, small_table, stage
 from offercast.schemas import LINE, Schema, typed
 from offercast.sources import files
@@ -122,14 +122,13 @@ def _scan(
             lineSep=line_end if multiline else None,
             **_DIALECT,
         )
-        values = [_typed(f"_{header.index(name)}", name, kind) for name, kind in schema.items()]
-        parts.append(fields.select(*values, *extra))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _typed(field: str, name: str, kind: str) -> Column:
-    text = F.col(field)
-    if kind == "string":
-        return parse(text, kind).alias(name)
-    failure = F.raise_error(F.concat(F.lit(f"{name} must be a {kind}, but holds: "), text))
-    return F.when(is_filled(text), F.coalesce(parse(text, kind), failure)).alias(name)
+        texts = [null_if_spelled(F.col(f"_{header.index(name)}")).alias(name) for name in schema]
+        parts.append(fields.select(*texts, *extra))
+
+    # With ANSI mode off, a cast would turn an unreadable number into null without a word.
+    cast = "CAST(`{0}` AS {1})"
+    if spark.conf.get("spark.sql.ansi.enabled").lower() != "true":
+        failure = "raise_error('{0} must be a {1}, but holds: ' || `{0}`)"
+        cast = f"IF(`{{0}}` IS NULL, NULL, coalesce(TRY_{cast}, {failure}))"
+    values = {name: F.expr(cast.format(name, kind)) for name, kind in schema.items()}
+    return reduce(DataFrame.unionByName, parts).withColumns(values)

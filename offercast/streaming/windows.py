@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offercast import schemas as s
 from offercast.config import Calendar, FeatureConfig
 from offercast.operators.skew import restrict_to_keys
-from offercast.plans.features import Dimensions, scoring_windows
+from offercast.plans.features import Customers, add_products, product_dimension, scoring_windows
 from offercast.plans.histories import HISTORIES, allowed_targets, calendar_lines, history_windows
 from offercast.runtime import in_parallel, stage
 from offercast.sources.book import Book
@@ -30,7 +30,7 @@ def _keep_lines(
     stored: StoredTable, lines: DataFrame, table: str, pairs: DataFrame, batch_id: int
 ) -> DataFrame:
     """Append a batch's lines of `pairs`, and return all lines so far."""
-    stored.append(restrict_to_keys(lines, pairs, s.PAIR).select(*s.TABLES[table]), batch_id)
+    stored.append(restrict_to_keys(lines, pairs, s.PAIR_KEY).select(*s.TABLES[table]), batch_id)
     return stored.read()
 
 
@@ -68,11 +68,12 @@ def scoring_table(
     delivered a line. Customers and products are taken from the book when the job starts.
     """
     spark = book.spark
-    targets, *_ = book.open(s.TARGETS, s.DENIED, s.SNAPSHOTS, s.LABELLED, s.RULES)
-    pairs, dimensions = in_parallel(
+    labelled, rules, *_ = book.open(s.LABELLED, s.RULES, s.SNAPSHOTS, s.TARGETS, s.DENIED)
+    pairs, customers, products = in_parallel(
         spark,
         partial(_static_pairs, book),
-        lambda: Dimensions.build(book, config, targets).staged(),
+        partial(Customers.build, book, config, s.TARGETS),
+        lambda: stage(product_dimension(labelled, rules, config), "products"),
     )
     stored = {table: StoredTable(spark, f"{output}/{table}") for table in HISTORIES}
     rows = StoredTable(spark, f"{output}/table", s.PAIR)
@@ -85,7 +86,7 @@ def scoring_table(
 
         histories = in_parallel(spark, *[partial(keep, table) for table in HISTORIES])
         windows = scoring_windows(*histories, batch, config.calendar)
-        rows.upsert(dimensions.enrich(windows, schema), batch_id)
+        rows.upsert(customers.add_to(add_products(windows, products)).select(*schema), batch_id)
 
     score_lines, payment_lines = (
         calendar_lines(stream, table, config.calendar).withColumn("feed", F.lit(table))
