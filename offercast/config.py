@@ -61,12 +61,14 @@ class FeatureConfig:
 
     Label months are numbered as they occur in the data, so a month without labels shifts the
     later ones. Listing `label_months` pins month i to window i and leaves out other months.
+    Likewise a repeated month shifts a pair's later windows, unless it is forbidden.
     """
 
     calendar: Calendar = Calendar()
     profile: ProfileConfig = ProfileConfig()
     excluded_products: tuple[str, ...] = ("especial", "digital")
     label_months: tuple[int, ...] | None = None
+    forbid_repeated_months: bool = False
 
     def moved_to(self, last_month: int) -> "FeatureConfig":
         return replace(self, calendar=self.calendar.moved_to(last_month))

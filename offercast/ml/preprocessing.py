@@ -171,6 +171,11 @@ class Preprocessor(_Learned):
     def settled(self) -> "Preprocessor":
         return replace(self, scaler=self.scaler.settled())
 
+    def sources(self) -> list[str]:
+        """For each element of the vector, the predictor that it comes from."""
+        slots = [name for name, values in self.encoder.categories.items() for _ in values]
+        return [*self.scaler.means, *slots, *self.logged]
+
     def transform(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:
         """The columns `keep` and the vector, as an array of doubles without null or NaN."""
         require_columns(df.columns, self.imputer.modes, "the table to encode")

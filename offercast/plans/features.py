@@ -16,7 +16,7 @@ from offercast.operators.cleaning import recode_values
 from offercast.operators.ordering import first_per_key, period_index
 from offercast.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, spread_join
 from offercast.plans.customers import customer_profile
-from offercast.plans.histories import allowed_targets, history_windows
+from offercast.plans.histories import allowed_targets, history_windows, require_no_repeated_months
 from offercast.runtime import in_parallel, stage
 from offercast.sources.book import Book
 
@@ -122,26 +122,29 @@ def _panel_inputs(book: Book) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _lag_panels(
-    scores: DataFrame, payments: DataFrame, pairs: DataFrame, calendar: Calendar, last_window: int
+    scores: DataFrame, payments: DataFrame, pairs: DataFrame, config: FeatureConfig, last_window: int
 ) -> list[DataFrame]:
+    def panel(history: DataFrame, table: str) -> DataFrame:
+        if config.forbid_repeated_months:
+            require_no_repeated_months(history, table, pairs, config.calendar)
+        return history_windows(history, table, pairs, config.calendar, last_window)
+
     return in_parallel(
-        scores.sparkSession,
-        partial(history_windows, scores, s.SCORES, pairs, calendar, last_window),
-        partial(history_windows, payments, s.PAYMENTS, pairs, calendar, last_window),
+        scores.sparkSession, partial(panel, scores, s.SCORES), partial(panel, payments, s.PAYMENTS)
     )
 
 
-def matched_panels(book: Book, calendar: Calendar, last_window: int) -> DataFrame:
+def matched_panels(book: Book, config: FeatureConfig, last_window: int) -> DataFrame:
     """The windows up to `last_window` that an allowed target has in both histories."""
-    return _join_on_window(*_lag_panels(*_panel_inputs(book), calendar, last_window), last_window)
+    return _join_on_window(*_lag_panels(*_panel_inputs(book), config, last_window), last_window)
 
 
 def scoring_windows(
-    scores: DataFrame, payments: DataFrame, pairs: DataFrame, calendar: Calendar
+    scores: DataFrame, payments: DataFrame, pairs: DataFrame, config: FeatureConfig
 ) -> DataFrame:
     """The calendar's last window, for those of `pairs` that have both histories."""
-    window = calendar.scoring_window
-    panels = _lag_panels(scores, payments, pairs, calendar, window)
+    window = config.calendar.scoring_window
+    panels = _lag_panels(scores, payments, pairs, config, window)
     return _join_on_window(*[panel.where(f"{s.WINDOW} = {window}") for panel in panels], window)
 
 
@@ -149,7 +152,7 @@ def labelled_windows(book: Book, config: FeatureConfig = FeatureConfig()) -> Dat
     """The rows of the training table, without customers and products."""
     book.open(s.LABELLED, s.SCORES, s.PAYMENTS, s.TARGETS, s.DENIED)
     labels = Labels.build(book, config)
-    return labels.attach(matched_panels(book, config.calendar, labels.last_window))
+    return labels.attach(matched_panels(book, config, labels.last_window))
 
 
 def scoring_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -159,7 +162,7 @@ def scoring_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFr
         book.spark,
         partial(Customers.build, book, config, s.TARGETS),
         partial(_products, book, config),
-        partial(scoring_windows, *_panel_inputs(book), config.calendar),
+        partial(scoring_windows, *_panel_inputs(book), config),
     )
     rows = customers.add_to(add_products(windows, products))
     return rows.select(*s.scoring_schema(config.calendar.window_size))
@@ -193,7 +196,7 @@ class FeatureTables:
         def labels_and_panels() -> tuple[Labels, DataFrame]:
             labels = Labels.build(book, config)
             last_window = max(labels.last_window, config.calendar.scoring_window)
-            return labels, kept(matched_panels(book, config.calendar, last_window), "panels")
+            return labels, kept(matched_panels(book, config, last_window), "panels")
 
         customers, (labels, panels), products = in_parallel(
             book.spark,

@@ -10,7 +10,7 @@ from offercast.config import Calendar
 from offercast.functions.dates import months_before, year_month
 from offercast.operators.cleaning import drop_nulls, nan_to_null
 from offercast.operators.ordering import number_rows
-from offercast.operators.panel import calendar_windows, within_periods
+from offercast.operators.panel import calendar_windows, require_one_row_per_period, within_periods
 from offercast.operators.skew import find_hot_keys, restrict_to_keys, spread_join
 from offercast.plans.customers import latest_snapshots
 from offercast.runtime import in_parallel
@@ -71,6 +71,14 @@ def history_windows(
     return windows.select(*s.PAIR, s.WINDOW, *s.lag_names(MEASURES[table], calendar.window_size))
 
 
+def require_no_repeated_months(
+    history: DataFrame, table: str, pairs: DataFrame, calendar: Calendar
+) -> None:
+    """Fail if one of `pairs` has several lines in a month of the calendar."""
+    lines = restrict_to_keys(calendar_lines(history, table, calendar), pairs, s.PAIR_KEY)
+    require_one_row_per_period(lines, s.PAIR_KEY, s.MONTH)
+
+
 def sorted_payments(
     payments: DataFrame, pairs: DataFrame, calendar: Calendar = Calendar()
 ) -> DataFrame:

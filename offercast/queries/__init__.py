@@ -4,3 +4,20 @@ Each takes a session and the folder that holds the book's tables, and returns a
 that runs a job sends the job's outputs to a scratch folder; to keep them, call the job itself.
 `sql/` states the results again in DuckDB's SQL, for the tests to compare with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not entry.ispkg:
+            members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+            found |= {n: f for n, f in members if f.__module__ == entry.name and n[0] != "_"}
+    return found

@@ -85,7 +85,7 @@ def scoring_table(
             return _keep_lines(stored[table], lines, table, pairs, batch_id)
 
         histories = in_parallel(spark, *[partial(keep, table) for table in HISTORIES])
-        windows = scoring_windows(*histories, batch, config.calendar)
+        windows = scoring_windows(*histories, batch, config)
         rows.upsert(customers.add_to(add_products(windows, products)).select(*schema), batch_id)
 
     score_lines, payment_lines = (
