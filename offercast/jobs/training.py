@@ -31,8 +31,8 @@ Grid = str | Sequence[Settings]
 
 def fit_on_train(split_rows: DataFrame, *settings: Settings) -> list[Classifier]:
     """Fit each of `settings` on the train rows. They share one preprocessing."""
-    with training_set(part(split_rows, TRAIN), column_roles(split_rows)) as data:
-        return in_parallel(split_rows.sparkSession, *[partial(data.fit, one) for one in settings])
+    data = training_set(part(split_rows, TRAIN), column_roles(split_rows))
+    return in_parallel(split_rows.sparkSession, *[partial(data.fit, one) for one in settings])
 
 
 def fit_and_save(training: DataFrame, output: str, settings: Settings) -> str:
@@ -96,8 +96,8 @@ def train_and_score(
 
 
 def _search(split_rows: DataFrame, candidates: Grid) -> Search:
-    with training_set(part(split_rows, TRAIN), column_roles(split_rows), N_FOLDS) as data:
-        return grid_search(data, grid(candidates) if isinstance(candidates, str) else candidates)
+    data = training_set(part(split_rows, TRAIN), column_roles(split_rows), N_FOLDS)
+    return grid_search(data, grid(candidates) if isinstance(candidates, str) else candidates)
 
 
 def _keep(spark: SparkSession, search: Search, folder: str) -> None:

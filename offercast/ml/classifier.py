@@ -2,8 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,14 +15,14 @@ from offercast.errors import InputError
 from offercast.ml.preprocessing import Preprocessor
 from offercast.ml.trees import Settings, describe, from_description
 from offercast.operators.sampling import FOLD, stratified_folds
-from offercast.runtime import cached, in_parallel
+from offercast.runtime import checkpoint, in_parallel
 from offercast.schemas import PREDICTION, PROBABILITY
 from offercast.sources import files
 from offercast.sources.outputs import resolve
 
 # MLlib seeds its sampling per partition. So the number of partitions follows from the number of
 # rows alone, never from the cluster: small tables get a few, large ones one per _MOST_ROWS.
-_FEW_PARTITIONS, _FEWEST_ROWS, _MOST_ROWS = 8, 8_000, 250_000
+_FEW_PARTITIONS, _FEWEST_ROWS, _MOST_ROWS = 8, 3_000, 250_000
 
 # Declaring the two classes saves MLlib a pass over the rows.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -108,12 +107,11 @@ class TrainingSet:
         return Classifier(self.preprocessor, settings, model)
 
 
-@contextmanager
-def training_set(rows: DataFrame, roles: Roles, n_folds: int = 1) -> Iterator[TrainingSet]:
-    """Learn the preprocessing on `rows` and hold their vectors for the fits inside the block.
+def training_set(rows: DataFrame, roles: Roles, n_folds: int = 1) -> TrainingSet:
+    """Learn the preprocessing on `rows` and checkpoint their vectors.
 
-    The vectors are partitioned and sorted by key. So equal rows give equal models however they
-    were stored, and a partition that is lost with its executor comes back the same.
+    The vectors are partitioned and sorted by key. So equal rows give equal models, however they
+    were stored and whichever executors are lost on the way.
     """
 
     def assign_folds() -> tuple[DataFrame, dict[tuple[int, int], int]]:
@@ -135,5 +133,4 @@ def training_set(rows: DataFrame, roles: Roles, n_folds: int = 1) -> Iterator[Tr
     laid_out = folded.repartition(partitions, roles.key).sortWithinPartitions(roles.key)
     label = F.col(roles.label).cast("double").alias("label", metadata=_BINARY)
     encoded = _vectors(preprocessor, laid_out, [roles.label, FOLD]).select("features", label, FOLD)
-    with cached(encoded) as vectors:
-        yield TrainingSet(preprocessor, vectors, n_folds, sizes)
+    return TrainingSet(preprocessor, checkpoint(encoded), n_folds, sizes)

@@ -18,6 +18,7 @@ from offercast.runtime import in_parallel
 MEASURES = {s.SCORES: s.PROBABILITIES, s.PAYMENTS: (s.PAID,)}
 HISTORIES = tuple(MEASURES)
 PAIR_MONTH = (*s.PAIR_KEY, s.MONTH)
+MAX_LISTED_CUSTOMERS = 256
 
 _LAST_DAILY_MONTH = 2**63 // 100 - 1
 
@@ -45,8 +46,13 @@ def calendar_lines(
 
 
 def allowed_targets(targets: DataFrame, denied: DataFrame) -> DataFrame:
-    """The distinct target pairs whose payments may be used."""
-    return targets.join(denied, s.CUSTOMER, "left_anti").select(*s.PAIR_KEY).distinct()
+    """The distinct target pairs whose payments may be used. A short deny list becomes a filter."""
+    listed = drop_nulls(denied, [s.CUSTOMER]).limit(MAX_LISTED_CUSTOMERS + 1).collect()
+    if len(listed) <= MAX_LISTED_CUSTOMERS:
+        allowed = targets.where(~F.col(s.CUSTOMER).isin([row[s.CUSTOMER] for row in listed]))
+    else:
+        allowed = spread_join(targets, denied, [s.CUSTOMER], "left_anti")
+    return allowed.select(*s.PAIR_KEY).distinct()
 
 
 def history_windows(

@@ -1,6 +1,7 @@
 """Headed CSV files, read and written by Spark's CSV source and bound by column name."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial, reduce
@@ -15,7 +16,9 @@ from offercast.runtime import in_parallel, small_table, stage
 from offercast.schemas import LINE, Schema, typed
 from offercast.sources import files
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# A quote is escaped by doubling it, and no other character has a special meaning.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -99,7 +102,7 @@ def load_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = T
         shifts.append((file, block, next_line - first_id))
         next_line += size
     table = small_table(spark, shifts, {"_file": "string", "_block": "bigint", "_shift": "bigint"})
-    numbered = rows.join(F.broadcast(table), ["_file", "_block"])
+    numbered = rows.join(table, ["_file", "_block"])
     return numbered.withColumn(LINE, F.expr("_id + _shift")).select(*schema)
 
 
@@ -114,7 +117,7 @@ def _scan(
     for header, line_end, paths in layouts:
         require_columns(header, schema, paths[0])
         fields = spark.read.csv(
-            paths,
+            [_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths],
             schema=", ".join(f"_{n} string" for n in range(len(header))),
             mode="FAILFAST",
             multiLine=multiline,

@@ -57,10 +57,12 @@ def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, with its line end."""
+    """The first line of a plain or compressed UTF-8 file, with its line end."""
     system, location = _locate(spark, path)
-    head = b""
-    with closing(system.open(location)) as stream:
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(location)
+    raw, head = system.open(location), b""
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
         while b"\n" not in head and (block := stream.readNBytes(4096)):
             head += block
     line, end, _ = head.partition(b"\n")

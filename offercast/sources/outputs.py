@@ -111,8 +111,8 @@ class StoredTable:
         layers = [reader.parquet(*appended), *map(reader.parquet, upserted)]
         numbered = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
         changes = reduce(DataFrame.unionByName, numbered[1:])
-        newest = changes.groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
-        rows = spread_join(numbered[0].unionByName(changes), newest, self._keys)
+        newest = changes.groupBy(*version.notes["keys"]).agg(F.max("_layer").alias("_newest"))
+        rows = spread_join(numbered[0].unionByName(changes), newest, version.notes["keys"])
         return rows.where("_layer = nvl(_newest, 0)").select(*layers[0].columns)
 
     def has_reached(self, mark: int) -> bool:
@@ -122,7 +122,8 @@ class StoredTable:
     def replace(self, df: DataFrame, mark: int | None = None) -> None:
         """Make `df` the whole table."""
         mark = self._notes().get("mark") if mark is None else mark
-        with self._output.publish(schema=ddl(dict(df.dtypes)), mark=mark) as version:
+        schema = ddl(dict(df.dtypes))
+        with self._output.publish(schema=schema, keys=self._keys, mark=mark) as version:
             df.write.parquet(version.path)
             version.notes.update(appended=[version.name], upserted=[])
 
@@ -143,8 +144,9 @@ class StoredTable:
         if not notes:
             self.replace(df, mark)
         elif mark is None or not self.has_reached(mark):
-            if ddl(dict(df.dtypes)) != notes["schema"]:
-                raise InputError(f"{self._output.location} has the columns {notes['schema']}")
+            if (ddl(dict(df.dtypes)), self._keys) != (notes["schema"], notes["keys"]):
+                layout = f"the keys {notes['keys']} and the columns {notes['schema']}"
+                raise InputError(f"{self._output.location} has {layout}")
             with self._output.publish(**notes) as version:
                 df.write.parquet(version.path)
                 version.notes[kind] = [*notes[kind], version.name]

@@ -1,7 +1,6 @@
-"""Streams that keep one small value per key, in Spark's state store.
+"""Streams that keep one small value per key.
 
-Both are plain streaming aggregates, so every task combines its rows before the shuffle and a
-large key costs no more than a small one.
+Every task combines its rows before the shuffle, so a large key costs no more than a small one.
 """
 
 from pyspark.sql import DataFrame
@@ -12,23 +11,21 @@ from offercast.functions.dates import months_before
 from offercast.operators.cleaning import drop_nulls, nan_to_null
 from offercast.operators.metrics import confusion_counts, macro_f1_of_counts
 from offercast.operators.ordering import newest_first
+from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys, spread_join
 from offercast.plans.features import with_known_label
-from offercast.plans.histories import monthly_values, with_month
+from offercast.plans.histories import PAIR_MONTH, monthly_values, with_month
 from offercast.plans.responses import score_as_class
 from offercast.runtime import stage
 from offercast.sources.outputs import StoredTable
 from offercast.streaming.feeds import StreamJob, start
 
 
-def _keep_updated(rows: DataFrame, key: str, output: str, every: str | None) -> StreamJob:
-    """After each batch, upsert the keys that it changed. The batch id is the change's mark."""
-    table = StoredTable(rows.sparkSession, f"{output}/table", [key])
-    writer = rows.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob([start(writer, f"{output}/checkpoint", every)], table.read)
-
-
 def latest_customers(snapshots: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Keep each customer's latest record and number of snapshots, in whatever order they come."""
+    """Keep each customer's latest record and number of snapshots, in whatever order they come.
+
+    Spark's state store holds the records, and each batch upserts the customers that it changed.
+    A batch that is run again must rebuild its state, and then upserts the same rows.
+    """
     record = F.struct(s.LINE, *s.SNAPSHOT_DATE, *s.ATTRIBUTES)
     latest = F.min_by(record, F.struct(*newest_first(s.SNAPSHOT_DATE, [s.LINE])))
     customers = (
@@ -37,26 +34,40 @@ def latest_customers(snapshots: DataFrame, output: str, every: str | None = None
         .agg(latest.alias("record"), F.count("*").alias("n_snapshots"))
         .select(s.CUSTOMER, "record.*", "n_snapshots")
     )
-    return _keep_updated(customers, s.CUSTOMER, output, every)
+    table = StoredTable(snapshots.sparkSession, f"{output}/table", [s.CUSTOMER])
+    writer = customers.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
+    query = start(writer.outputMode("update"), f"{output}/checkpoint", every)
+    return StreamJob([query], table.read)
 
 
 def response_monitor(
     labelled: DataFrame, scores: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
-    """Keep, per response month, the confusion counts and macro-F1 of the static `scores`."""
+    """Keep, per response month, the confusion counts and macro-F1 of the static `scores`.
+
+    Each batch adds its counts to the stored ones. Its id is the table's mark, so it counts once.
+    """
     propensities = with_month(scores.select(s.LINE, *s.PAIR, s.CUT_OFF, s.PROPENSITY), s.SCORES)
-    classes = monthly_values({s.SCORES: propensities}).select(
-        *s.PAIR, s.MONTH, score_as_class(F.col(s.PROPENSITY)).alias(s.PREDICTION)
-    )
-    months = (
-        with_known_label(labelled)
-        .withColumn(s.MONTH, months_before(F.col(s.RESPONSE_MONTH), 1))
-        .join(stage(classes, "classes"), [*s.PAIR, s.MONTH], "left")
-        .groupBy(s.RESPONSE_MONTH)
-        .agg(
+    prediction = score_as_class(F.col(s.PROPENSITY)).alias(s.PREDICTION)
+    monthly = monthly_values({s.SCORES: propensities})
+    classes = stage(monthly.select(*PAIR_MONTH, prediction), "classes")
+    table = StoredTable(labelled.sparkSession, f"{output}/table")
+
+    def add(responses: DataFrame, batch_id: int) -> None:
+        if table.has_reached(batch_id):
+            return
+        # Narrowing the static side first lets a small batch avoid shuffling it.
+        asked = restrict_to_keys(classes, responses, PAIR_MONTH, NO_HOT_KEYS)
+        months = spread_join(responses, asked, PAIR_MONTH).groupBy(s.RESPONSE_MONTH)
+        counts = months.agg(
             F.count_if(F.isnull(s.PREDICTION)).alias("n_unscored"),
             *confusion_counts(s.LABEL, s.PREDICTION),
         )
-        .withColumn("macro_f1", macro_f1_of_counts())
-    )
-    return _keep_updated(months, s.RESPONSE_MONTH, output, every)
+        if table.exists():
+            both = counts.unionByName(table.read().drop("macro_f1")).groupBy(s.RESPONSE_MONTH)
+            counts = both.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+        table.replace(counts.withColumn("macro_f1", macro_f1_of_counts()), batch_id)
+
+    month_before = months_before(F.col(s.RESPONSE_MONTH), 1)
+    writer = with_known_label(labelled).withColumn(s.MONTH, month_before).writeStream
+    return StreamJob([start(writer.foreachBatch(add), f"{output}/checkpoint", every)], table.read)

@@ -1,6 +1,4 @@
-"""Streams that need no state. Spark's file sink commits each of their batches exactly once."""
-
-from functools import partial
+"""Streams in which each arriving row is handled on its own and appended, exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from offercast import schemas as s
 from offercast.functions.dates import is_real_month, year_month
 from offercast.ml.classifier import Classifier
-from offercast.plans.answers import answer_columns
+from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys
+from offercast.plans.answers import answer_targets
 from offercast.sources.deliveries import bad_lines, good_lines, parse_feed
+from offercast.sources.outputs import StoredTable
 from offercast.streaming.feeds import StreamJob, start
 
 MONTH_FOLDER = "month"
 
 
-def _append(
-    rows: DataFrame, output: str, name: str, every: str | None, *partitions: str
-) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-    return start(writer.partitionBy(*partitions), f"{output}/checkpoint/{name}", every)
-
-
-def _read(rows: DataFrame, output: str) -> DataFrame:
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/table")
-    return stored.select(*rows.columns)
-
-
 def payment_files(delivered: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Append the good lines of arriving payment files to a table stored by month.
 
@@ -37,21 +25,32 @@ def payment_files(delivered: DataFrame, output: str, every: str | None = None) -
     parsed = parse_feed(delivered, s.PAYMENTS)
     lines = good_lines(parsed).withColumn(s.MONTH, year_month(F.col(s.CUT_OFF)))
     folder = F.when(is_real_month(F.col(s.MONTH)), F.col(s.MONTH)).otherwise(0)
-    queries = [
-        _append(lines.withColumn(MONTH_FOLDER, folder), output, "table", every, MONTH_FOLDER),
-        _append(bad_lines(parsed), output, "quarantine", every),
-    ]
-    return StreamJob(queries, partial(_read, lines, output))
+
+    def sink(rows: DataFrame, name: str, *partitions: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
+        return start(writer.partitionBy(*partitions), f"{output}/checkpoint/{name}", every)
+
+    def read() -> DataFrame:
+        reader = delivered.sparkSession.read.schema(lines.schema)
+        return reader.parquet(f"{output}/table").select(*lines.columns)
+
+    table = sink(lines.withColumn(MONTH_FOLDER, folder), "table", MONTH_FOLDER)
+    return StreamJob([table, sink(bad_lines(parsed), "quarantine")], read)
 
 
 def target_answers(
     targets: DataFrame, scoring: DataFrame, model: str, output: str, every: str | None = None
 ) -> StreamJob:
-    """Answer arriving targets with the model saved at `model` and the stored table `scoring`."""
+    """Answer arriving targets with the model saved at `model` and the stored table `scoring`.
+
+    The model is loaded once. A batch scores only its own pairs, and each of them once.
+    """
     classifier = Classifier.load(targets.sparkSession, model)
-    ids = [*s.PAIR, s.ORIGINAL]
-    known = targets.select(*ids).join(scoring.withColumn("known", F.lit(True)), [*s.PAIR], "left")
-    answers = classifier.predict(known, [*ids, "known"]).select(
-        *answer_columns(F.when(F.col("known"), F.col(s.PREDICTION)))
-    )
-    return StreamJob([_append(answers, output, "table", every)], partial(_read, answers, output))
+    answers = StoredTable(targets.sparkSession, f"{output}/table")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        asked = restrict_to_keys(scoring, batch, s.PAIR_KEY, NO_HOT_KEYS)
+        answers.append(answer_targets(batch, classifier.predict(asked, s.PAIR)), batch_id)
+
+    writer = targets.writeStream.foreachBatch(answer)
+    return StreamJob([start(writer, f"{output}/checkpoint", every)], answers.read)

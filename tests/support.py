@@ -1,13 +1,16 @@
 """Sessions, small hand-made tables and comparisons for the tests."""
 
+import io
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.runtime import small_table
@@ -106,3 +109,37 @@ def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     names, expected = run_sql(folder, statement)
     assert actual.columns == names
     assert_same_rows(actual, expected)
+
+
+def plan(df: DataFrame) -> str:
+    """The physical plan, before any adaptive changes."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def largest_partition(df: DataFrame) -> int:
+    return max(Counter(column(df.withColumn("_task", F.spark_partition_id()), "_task")).values())
+
+
+def macro_f1(pairs: Iterable[tuple[int, int]]) -> float:
+    """Macro-F1 of (label, prediction) pairs, by the definition."""
+    seen = Counter(pairs)
+    wrong = seen[0, 1] + seen[1, 0]
+    return sum(2 * seen[c, c] / (2 * seen[c, c] + wrong) for c in (0, 1)) / 2
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_at(patch, owner: object, name: str, when=lambda *args, **kwargs: True) -> None:
+    """Make the calls of `owner.name` that `when` picks raise `Stop` instead of running."""
+    original = getattr(owner, name)
+
+    def stopping(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stop
+        return original(*args, **kwargs)
+
+    patch.setattr(owner, name, stopping)
