@@ -76,7 +76,6 @@ _SAVED_MODEL = _option("--saved-model", "the folder of a saved model", required=
 _BOOK = (
     _option("--input", "the folder of <table>.parquet or <table>.csv", required=True),
     _option("--table", "read one table from elsewhere", metavar="NAME=PATH", **_REPEATABLE),
-    _option("--one-line-records", "no CSV field holds a line break: split large files", **_FLAG),
 )
 _CALENDAR = (
     _option("--first-month", "the calendar's first month", type=int, default=Calendar.first),
@@ -103,7 +102,7 @@ _STREAM = (
 
 
 def _book(spark: SparkSession, args: Namespace) -> Book:
-    return Book(spark, args.input, locations=dict(args.table), multiline=not args.one_line_records)
+    return Book(spark, args.input, locations=dict(args.table))
 
 
 def _calendar(args: Namespace) -> Calendar:
@@ -147,7 +146,6 @@ def run(spark: SparkSession, args: Namespace) -> str:
         _grid(args),
         _config(args),
         locations=dict(args.table),
-        multiline=not args.one_line_records,
         single_file=args.single_file,
     )
     return _latest(spark, f"{args.output}/{end_to_end.ANSWER}")
@@ -270,7 +268,8 @@ def stream_payment_windows(spark: SparkSession, args: Namespace) -> None:
 @_command(*_BOOK, *_STREAM, *_FEATURES)
 def stream_scoring_table(spark: SparkSession, args: Namespace) -> None:
     """Keep the scoring table while scores and payments arrive."""
-    feeds, book = [_feed(spark, args, table) for table in (s.SCORES, s.PAYMENTS)], _book(spark, args)
+    book = _book(spark, args)
+    feeds = [_feed(spark, args, table) for table in (s.SCORES, s.PAYMENTS)]
     windows.scoring_table(*feeds, book, args.output, _config(args), args.every).wait()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def literal(values: list | dict, kind: str) -> Column:
     """A constant array or map of the type `kind`. `lit` would call the JVM once per element."""
-    return F.from_json(F.lit(json.dumps(values)), kind)
+    return F.from_json(F.lit(json.dumps(values, default=str)), kind)
 
 
 def number(name: str) -> Column:

@@ -1,7 +1,7 @@
 """Fitting and tuning models, and the whole model job.
 
 `training` is a stored training table, since these jobs read it several times. Only its train
-rows reach the preprocessing, the folds and the trees. A saved model lies at `<output>/latest/model`.
+rows reach the preprocessing, the folds and the trees. Models are saved at `<output>/latest/model`.
 """
 
 from collections.abc import Sequence

@@ -144,7 +144,11 @@ class Preprocessor(_Learned):
 
     @classmethod
     def fit(
-        cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], logged: Sequence[str]
+        cls,
+        df: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        logged: Sequence[str],
     ) -> "Preprocessor":
         """Learn the three steps as they apply to filled rows, in passes that run side by side.
 

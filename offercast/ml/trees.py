@@ -2,6 +2,7 @@
 
 Settings sort by their fields in the order written, which is how a search breaks ties. `fit`
 takes rows with a `features` vector and a 0/1 `label`, and the number of rows of each class.
+MLlib tries at most `max_bins` thresholds per feature.
 """
 
 import math
@@ -22,6 +23,8 @@ from offercast.operators.sampling import balanced_weights, weight_of
 
 DEEPEST = 30
 
+# Beyond this depth, remembering each row's node is cheaper than sending the trees to every task.
+_SHALLOW = 10
 # Sums of multiples of this are exact, so they do not depend on the order in which tasks finish.
 _WEIGHT_GRAIN = 2.0**-12
 # Near even odds, MLlib's drop in summed squared residuals is this multiple of the drop in log loss.
@@ -35,6 +38,7 @@ class Forest:
     min_split: int = 10
     n_trees: int = 300
     max_depth: int = DEEPEST
+    max_bins: int = 32
     seed: int = 42
 
     kind: ClassVar = "forest"
@@ -57,6 +61,8 @@ class Forest:
             minInstancesPerNode=math.ceil(self.min_split / 2),
             bootstrap=False,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=self.max_depth > _SHALLOW,
+            maxBins=self.max_bins,
             weightCol="weight",
             seed=self.seed,
         ).fit(rows.withColumn("weight", weight_of("label", weights)))
@@ -85,6 +91,7 @@ class Boosted:
     n_rounds: int = 300
     row_share: float = 0.8
     positive_weight: float = 1.5
+    max_bins: int = 32
     seed: int = 42
 
     kind: ClassVar = "boosted"
@@ -107,6 +114,7 @@ class Boosted:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             minInfoGain=_VARIANCE_PER_LOSS * self.min_gain / total_weight,
+            maxBins=self.max_bins,
             weightCol="weight",
             seed=self.seed,
         ).fit(rows.withColumn("weight", weight_of("label", {1: self.positive_weight})))

@@ -32,7 +32,7 @@ def connected_components(
     edges = drop_nulls(links, [left, right]).select(F.col(left).alias("a"), F.col(right).alias("b"))
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
-        members = _contract(edges, len(steps), links_per_chunk)
+        members = _merge_within_tasks(edges, len(steps), links_per_chunk)
         steps.append(members.where("is_home").select("node", "home"))
         edges = members.where("group != home").selectExpr("group AS a", "home AS b")
 
@@ -42,11 +42,13 @@ def connected_components(
         labels = spread_join(step, above, ["home"]).selectExpr("node", "nvl(top, home) AS home")
         labels = stage(labels, "labels")
 
-    totals = labels.groupBy("home").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    totals = labels.groupBy("home").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return spread_join(labels, totals, ["home"], "inner").select("node", "component", "size")
 
 
-def _contract(edges: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
+def _merge_within_tasks(edges: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
     """Each node with each local `group` that holds it. One of these groups is its `home`."""
 
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

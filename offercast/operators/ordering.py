@@ -28,7 +28,7 @@ def first_per_key(
     key sends at most `n` rows per task, however large it is.
     """
     if n > MAX_PARTIAL_RANK:
-        raise ValueError(f"Spark limits a key before the shuffle only up to {MAX_PARTIAL_RANK} rows")
+        raise ValueError(f"Spark cuts a key before the shuffle only up to {MAX_PARTIAL_RANK} rows")
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_rank", rank).where(f"_rank <= {n}").drop("_rank")
 

@@ -4,12 +4,14 @@ A window is a run of `size` consecutive entries of one entity. Windows are numbe
 `window_idx`, and each measure gives one column per lag: suffix 0 is the newest entry.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError
+from offercast.functions.scalars import literal
 from offercast.operators.cleaning import drop_nulls
 from offercast.operators.ordering import MAX_PARTIAL_RANK, first_per_key, number_rows, place_in
 from offercast.operators.skew import (
@@ -39,12 +41,23 @@ def densify_periods(
 ) -> DataFrame:
     """Keep the rows in `periods`, and add a null row for each period that an entity lacks.
 
-    The rows themselves are not shuffled, only each entity's set of periods, which cannot be
-    larger than `periods`.
+    The rows themselves are not shuffled, only one bit per entity and period.
     """
+    periods = sorted(set(periods))
     rows = within_periods(df, keys, period, periods)
-    missing = F.array_except(F.lit(list(periods)), F.collect_set(period))
-    gaps = rows.groupBy(*keys).agg(missing.alias(period)).withColumn(period, F.explode(period))
+    words = [
+        F.expr(f"bit_or(IF(_place div 64 = {word}, shiftleft(1L, int(_place % 64)), 0))")
+        for word in range(math.ceil(len(periods) / 64))
+    ]
+    calendar = literal(periods, f"array<{dict(df.dtypes)[period]}>")
+    gaps = (
+        rows.withColumn("_place", place_in(periods, rows, period))
+        .groupBy(*keys)
+        .agg(F.array(*words).alias("_seen"))
+        .select(*keys, "_seen", F.posexplode(calendar).alias("_place", period))
+        .where("bit_get(_seen[int(_place div 64)], _place % 64) = 0")
+        .select(*keys, period)
+    )
     return rows.unionByName(gaps, allowMissingColumns=True)
 
 

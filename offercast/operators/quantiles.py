@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offercast.errors import DataError
 from offercast.functions.scalars import number
-from offercast.runtime import collect_bounded
+from offercast.runtime import collect_bounded, for_sketching
 
 Group = tuple
 Share = float | Fraction
@@ -180,17 +180,22 @@ def exact_quantiles_by(
     }
 
 
-def approx_quantiles(column: str, shares: Sequence[Share]) -> Column:
-    """An aggregate that estimates the quantiles in one pass. Each is a value of the column."""
-    return F.percentile_approx(number(column), [float(share) for share in shares], SKETCH_ACCURACY)
+def approx_quantiles_by(
+    df: DataFrame, column: str, shares: Sequence[Share], by: Sequence[str]
+) -> dict[Group, Distribution]:
+    """Like `exact_quantiles_by`, from one pass. Each estimate is a value of the column."""
+    estimates = F.percentile_approx(number(column), list(map(float, shares)), SKETCH_ACCURACY)
+    sketched = for_sketching(df).groupBy(*by).agg(F.count(number(column)), estimates)
+    return {
+        tuple(group): Distribution(count, [Quantile(value, value, 0.0) for value in values])
+        for *group, count, values in collect_bounded(sketched, MAX_CELLS, "groups")
+        if count
+    }
 
 
 def quantiles(
     df: DataFrame, column: str, shares: Sequence[Share], exact: bool = True
 ) -> list[Quantile]:
     """The column's quantiles, ignoring null and NaN; an empty list if it has no values."""
-    if exact:
-        found = exact_quantiles_by(df, column, shares, by=())
-        return found[()].quantiles if found else []
-    estimates = df.agg(approx_quantiles(column, shares)).first()[0]
-    return [Quantile(value, value, 0.0) for value in estimates or []]
+    found = (exact_quantiles_by if exact else approx_quantiles_by)(df, column, shares, by=())
+    return found[()].quantiles if found else []

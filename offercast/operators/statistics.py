@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from offercast.functions.scalars import literal, number
-from offercast.runtime import collect_bounded, small_table
+from offercast.runtime import collect_bounded, for_sketching, small_table
 
 MAX_CLASSES = 10_000
 
@@ -118,7 +118,7 @@ def frequent_values(df: DataFrame, column: str, by: Sequence[str], share: float)
     listed = round(2 / share)
     # Adding zero turns -0.0 into 0.0, which the sketch would keep apart.
     values = df.select(*by, (number(column) + 0.0).alias(column)).where(F.col(column).isNotNull())
-    sketched = values.groupBy(*by).agg(
+    sketched = for_sketching(values).groupBy(*by).agg(
         F.count("*").alias("n_values"),
         F.expr(f"approx_top_k(`{column}`, {listed}, {10 * listed})").alias("top"),
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial, reduce
+from itertools import zip_longest
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from offercast import schemas as s
 from offercast.config import Calendar, ProfileConfig
 from offercast.functions.dates import is_real_date, is_real_day, is_real_month, year_month
-from offercast.functions.scalars import not_among, number
+from offercast.functions.scalars import not_among
 from offercast.operators.cleaning import drop_nulls, nan_to_null
-from offercast.operators.quantiles import approx_quantiles, exact_quantiles_by
+from offercast.operators.quantiles import approx_quantiles_by, exact_quantiles_by
 from offercast.operators.skew import find_hot_keys, spread_join
 from offercast.plans.customers import RECODED
 from offercast.plans.histories import HISTORIES, calendar_lines
-from offercast.runtime import small_table
+from offercast.runtime import for_sketching, small_table
 from offercast.sources.book import Book
 
 CUT_PERCENTS = (1, 2, 20, 40, 60, 80, 98, 99)
@@ -166,7 +167,7 @@ def approx_monthly_coverage(book: Book, calendar: Calendar = Calendar()) -> Data
     sketches = [F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in ids.items()]
     monthly = _union(
         lines.groupBy("table_name", s.MONTH).agg(F.count("*").alias("n_lines"), *sketches)
-        for lines in _history_lines(book, calendar)
+        for lines in map(for_sketching, _history_lines(book, calendar))
     )
     merged = (
         monthly.withColumn(s.MONTH, F.explode(F.array(s.MONTH, F.lit(0))))
@@ -175,7 +176,7 @@ def approx_monthly_coverage(book: Book, calendar: Calendar = Calendar()) -> Data
     )
     # A sketch that was never merged estimates from the order of its updates. After a union with
     # itself, the estimate depends on the set of ids alone.
-    return merged.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in ids})
+    return merged.withColumns({n: F.hll_sketch_estimate(F.hll_union(n, n)) for n in ids})
 
 
 def amounts(book: Book, attributes: Sequence[str]) -> DataFrame:
@@ -193,19 +194,12 @@ def money_quantiles(
     percents: Sequence[int] = CUT_PERCENTS,
 ) -> DataFrame:
     """Quantiles of payments and of `attributes`. All measures share the same passes."""
-    values = amounts(book, attributes)
+    measure = exact_quantiles_by if exact else approx_quantiles_by
     shares = [Fraction(percent, 100) for percent in percents]
-    if exact:
-        by_group = exact_quantiles_by(values, "amount", shares, ["column_name"])
-        found = {name: (n, [q.value for q in at]) for (name,), (n, at) in by_group.items()}
-    else:
-        sketched = values.groupBy("column_name").agg(
-            F.count(number("amount")), approx_quantiles("amount", shares)
-        )
-        found = {name: (n, estimates) for name, n, estimates in sketched.collect() if n}
-
+    found = measure(amounts(book, attributes), "amount", shares, ["column_name"])
     rows = []
     for name in (s.PAID, *attributes):
-        n_values, levels = found.get(name, (0, [None] * len(percents)))
-        rows += [(name, percent, n_values, level) for percent, level in zip(percents, levels)]
+        n_values, levels = found.get((name,), (0, []))
+        values = [level.value for level in levels]
+        rows += [(name, pct, n_values, value) for pct, value in zip_longest(percents, values)]
     return small_table(book.spark, rows, _QUANTILE_ROWS)

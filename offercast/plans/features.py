@@ -52,8 +52,6 @@ def _join_on_window(
     rows: DataFrame, windows: DataFrame, last_window: int, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Inner-join `rows` by pair and window to a table of the windows up to `last_window`."""
-    # Both sides are as large as the book, which Spark's estimates behind a generator do not show.
-    windows = windows.hint("merge")
     if last_window >= _FEW_WINDOWS:
         return spread_join(rows, windows, [*s.PAIR_KEY, s.WINDOW], "inner", hot)
     # Written as a difference, the window stays out of the join key, and so out of the partitioning.
@@ -122,12 +120,17 @@ def _panel_inputs(book: Book) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _lag_panels(
-    scores: DataFrame, payments: DataFrame, pairs: DataFrame, config: FeatureConfig, last_window: int
+    scores: DataFrame,
+    payments: DataFrame,
+    pairs: DataFrame,
+    config: FeatureConfig,
+    last_window: int,
 ) -> list[DataFrame]:
     def panel(history: DataFrame, table: str) -> DataFrame:
         if config.forbid_repeated_months:
             require_no_repeated_months(history, table, pairs, config.calendar)
-        return history_windows(history, table, pairs, config.calendar, last_window)
+        # A panel must not be broadcast, but Spark's size estimate misses the rows that gaps add.
+        return history_windows(history, table, pairs, config.calendar, last_window).hint("merge")
 
     return in_parallel(
         scores.sparkSession, partial(panel, scores, s.SCORES), partial(panel, payments, s.PAYMENTS)

@@ -122,7 +122,9 @@ def customer_payment_windows(
     )
 
 
-def with_earlier_months(labelled: DataFrame, histories: dict[str, DataFrame], size: int) -> DataFrame:
+def with_earlier_months(
+    labelled: DataFrame, histories: dict[str, DataFrame], size: int
+) -> DataFrame:
     """Add the histories' measures of the `size` calendar months before each response month.
 
     Suffix 0 is the month just before. Unlike lag windows, this goes by the calendar, so repeated

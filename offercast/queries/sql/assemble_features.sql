@@ -44,6 +44,8 @@ WITH used AS (
     WHERE dataset = 'scoring' AND regexp_matches(predictor, '^(pago_|tot)')
 )
 SELECT
-    nit_enmascarado, num_oblig_enmascarado, list(element ORDER BY block, predictor, slot) AS features
+    nit_enmascarado,
+    num_oblig_enmascarado,
+    list(element ORDER BY block, predictor, slot) AS features
 FROM elements
 GROUP BY nit_enmascarado, num_oblig_enmascarado

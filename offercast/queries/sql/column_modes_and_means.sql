@@ -1,3 +1,4 @@
+-- For a table with rows. Without any, the query still lists all thirteen attributes.
 -- uses: attribute_values
 WITH modes AS (
     SELECT column_name, word AS mode_text, x AS mode_number, count(*) AS n

@@ -14,7 +14,9 @@ WITH numbers AS (
     )
 ), deciles AS (
     SELECT predictor, list(below + (above - below) * (tenths % 10 / 10)) AS edges
-    FROM (SELECT *, xs[tenths // 10 + 1] AS below, xs[(tenths + 9) // 10 + 1] AS above FROM positions)
+    FROM (
+        SELECT *, xs[tenths // 10 + 1] AS below, xs[(tenths + 9) // 10 + 1] AS above FROM positions
+    )
     GROUP BY predictor
 ), binned AS (
     SELECT

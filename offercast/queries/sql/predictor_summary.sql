@@ -1,3 +1,4 @@
+-- For tables with rows. Without any, the query still lists all predictors.
 -- uses: build_feature_tables
 WITH cells AS (
     SELECT dataset, predictor, 'numeric' AS kind, x, (x + 0)::VARCHAR AS shown

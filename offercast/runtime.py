@@ -20,6 +20,7 @@ from offercast.schemas import Schema, ddl
 from offercast.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+MAX_SKETCHES = 4096
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,13 +67,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def across_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over the cores if it has too few partitions for the work that each row needs."""
+    """Spread a scan of rows that each need much work, if it has fewer partitions than cores."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Bound the number of tasks, because one task must merge the sketches that they all make."""
+    return df.coalesce(MAX_SKETCHES)
+
+
 def in_parallel(spark: SparkSession, *calls: Callable[[], object], workers: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     if len(calls) < 2:

@@ -32,10 +32,10 @@ def conform(df: DataFrame, schema: Schema, what: str) -> DataFrame:
     return df if df.columns == list(schema) else df.select(*schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     path = resolve(spark, path)
     if _is_csv(path):
-        return load_csv(spark, path, schema, multiline)
+        return load_csv(spark, path, schema)
     if not files.exists(spark, path):
         raise InputError(f"there is no table at {path}")
     return conform(spark.read.parquet(path), schema, path)
@@ -63,13 +63,11 @@ class Book:
         *,
         locations: Mapping[str, str] | None = None,
         tables: Mapping[str, DataFrame] | None = None,
-        multiline: bool = True,
     ) -> None:
         self.spark = spark
         self._folder = folder
         self._locations = dict(locations or {})
         self._tables = dict(tables or {})
-        self._multiline = multiline
 
     def path(self, table: str) -> str:
         if table in self._locations:
@@ -85,10 +83,7 @@ class Book:
         for table, path in paths.items():
             if _is_csv(path):
                 read_headers(self.spark, path, content_schema(table))
-        reads = [
-            partial(read_table, self.spark, path, TABLES[table], self._multiline)
-            for table, path in paths.items()
-        ]
+        reads = [partial(read_table, self.spark, paths[table], TABLES[table]) for table in paths]
         self._tables.update(zip(paths, in_parallel(self.spark, *reads)))
         return [self._tables[table] for table in tables]
 
@@ -101,10 +96,5 @@ class Book:
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Book":
         """This book with some tables exchanged."""
-        return Book(
-            self.spark,
-            self._folder,
-            locations=self._locations,
-            tables={**self._tables, **tables},
-            multiline=self._multiline,
-        )
+        exchanged = {**self._tables, **tables}
+        return Book(self.spark, self._folder, locations=self._locations, tables=exchanged)

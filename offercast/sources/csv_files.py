@@ -15,6 +15,9 @@ from offercast.functions.csv_text import inferred_type, null_if_spelled
 from offercast.runtime import in_parallel, small_table, stage
 from offercast.schemas import LINE, Schema, typed
 from offercast.sources import files
+from offercast.sources.files import DataFile
+
+LARGE_FILE_BYTES = 32 * 2**20
 
 # A quote is escaped by doubling it, and no other character has a special meaning.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -40,53 +43,50 @@ class Layout(NamedTuple):
 
     header: list[str]
     line_end: str
-    paths: list[str]
+    files: list[DataFile]
 
 
 def read_headers(spark: SparkSession, path: str, needed: Iterable[str] = ()) -> list[Layout]:
     """The layouts of a file or folder. A file that lacks a `needed` column fails, by name."""
     listed = files.data_files(spark, path) if files.exists(spark, path) else []
-    paths = [file.path for file in listed if file.size]
-    if not paths:
+    listed = [file for file in listed if file.size]
+    if not listed:
         raise InputError(f"there is no CSV file at {path}")
-    lines = in_parallel(spark, *[partial(files.first_line, spark, file) for file in paths])
+    lines = in_parallel(spark, *[partial(files.first_line, spark, file.path) for file in listed])
     by_line = defaultdict(list)
-    for file, line in zip(paths, lines):
+    for file, line in zip(listed, lines):
         by_line[line].append(file)
     layouts = [
         Layout(next(csv.reader([line]), []), "\r\n" if line.endswith("\r\n") else "\n", alike)
         for line, alike in by_line.items()
     ]
     for layout in layouts:
-        require_columns(layout.header, needed, layout.paths[0])
+        require_columns(layout.header, needed, layout.files[0].path)
     return layouts
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read the columns of `schema` from a file or folder, by each file's own header.
 
     A missing column fails at once and an unreadable number when it is read; both are named.
     Without a schema, the first file's columns are read and one pass infers their types.
-    Where no field holds a line break, turn `multiline` off: Spark can then split large files.
     """
-    layouts = read_headers(spark, path, schema or ())
+    layouts = read_headers(spark, path)
     if schema is None:
-        texts = _scan(spark, layouts, typed("string", layouts[0].header), multiline)
+        texts = _scan(spark, layouts, typed("string", layouts[0].header))
         kinds = texts.agg(*[inferred_type(F.col(f"`{name}`")) for name in texts.columns]).first()
         schema = dict(zip(texts.columns, kinds))
-    return _scan(spark, layouts, schema, multiline)
+    return _scan(spark, layouts, schema)
 
 
-def load_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """`read_csv`, parsed once into a scratch table for jobs that scan their input repeatedly.
 
     If the schema has `line_no` and the files do not, their records are numbered in file order.
     """
     layouts = read_headers(spark, path)
     if LINE not in schema or any(LINE in layout.header for layout in layouts):
-        return stage(_scan(spark, layouts, schema, multiline), "csv")
+        return stage(_scan(spark, layouts, schema), "csv")
 
     content = {name: kind for name, kind in schema.items() if name != LINE}
     place = [
@@ -94,7 +94,7 @@ def load_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = T
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     ]
-    rows = stage(_scan(spark, layouts, content, multiline, place), "csv")
+    rows = stage(_scan(spark, layouts, content, place), "csv")
     # Ids are consecutive within a block, and the blocks are the splits that Spark just scheduled.
     blocks = rows.groupBy("_file", "_block").agg(F.min("_id"), F.count("*")).collect()
     shifts, next_line = [], 1
@@ -106,23 +106,28 @@ def load_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = T
     return numbered.withColumn(LINE, F.expr("_id + _shift")).select(*schema)
 
 
+def _can_be_split(spark: SparkSession, paths: list[str], line_end: str) -> bool:
+    """Whether every line is a whole record. A line break inside quotes leaves an odd number."""
+    lines = spark.read.text(paths, lineSep=line_end)
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _scan(
-    spark: SparkSession,
-    layouts: Iterable[Layout],
-    schema: Schema,
-    multiline: bool,
-    extra: Iterable[Column] = (),
+    spark: SparkSession, layouts: Iterable[Layout], schema: Schema, extra: Iterable[Column] = ()
 ) -> DataFrame:
     parts = []
-    for header, line_end, paths in layouts:
-        require_columns(header, schema, paths[0])
+    for header, line_end, alike in layouts:
+        require_columns(header, schema, alike[0].path)
+        paths = [_GLOB_SIGNS.sub(r"\\\g<0>", file.path) for file in alike]
+        # Spark reads a multi-line file in one task, so large files are checked for the need.
+        large = any(file.size > LARGE_FILE_BYTES for file in alike)
         fields = spark.read.csv(
-            [_GLOB_SIGNS.sub(r"\\\g<0>", path) for path in paths],
+            paths,
             schema=", ".join(f"_{n} string" for n in range(len(header))),
             mode="FAILFAST",
-            multiLine=multiline,
+            multiLine=not (large and _can_be_split(spark, paths, line_end)),
             # Left to itself, the parser would rewrite the line breaks inside quoted text.
-            lineSep=line_end if multiline else None,
+            lineSep=line_end,
             **_DIALECT,
         )
         texts = [null_if_spelled(F.col(f"_{header.index(name)}")).alias(name) for name in schema]

@@ -49,15 +49,21 @@ class Output:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self._number = 0
 
     def current(self) -> Version | None:
         """The last version that was finished, if any."""
-        names = files.children(self.spark, f"{self.location}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        if not self._number:
+            names = files.children(self.spark, f"{self.location}/_versions")
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._number = max(numbers, default=0)
+        # A stream asks in every batch, so later versions are found without listing all again.
+        while files.exists(self.spark, self._record(self._number + 1)):
+            self._number += 1
+        if not self._number:
             return None
-        record = files.read_json(self.spark, self._record(max(numbers)))
-        return Version(max(numbers), f"{self.location}/{record['folder']}", record["notes"])
+        record = files.read_json(self.spark, self._record(self._number))
+        return Version(self._number, f"{self.location}/{record['folder']}", record["notes"])
 
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:

@@ -18,10 +18,14 @@ _TEXTS = ["", " ", "NA", "None", 'a "b", c', "x\r\ny", "x\ny", "x\ry", "#", "\\"
 
 def _snapshot(customer, year, month, day, text="F", age=40.0, money=(2.5e6, 3e7)):
     income, assets = money
-    attributes = (text, age, text, text, NAN, -0.0, income, assets, None, text, text, 650_001.0, 1.0)
+    attributes = (text, age, text, text, NAN, -0.0, income, assets, None, text, text, 650001.0, 1.0)
     return (customer, year, month, day, *attributes)
 
 
+def _snapshot_file(*dated_customers):
+    return s.SNAPSHOTS, "\n".join([_SNAPSHOTS, *[f"{key},{_RECORD}" for key in dated_customers]])
+
+
 _ROWS = {
     s.TARGETS: [
         *[(n, n, n, 202401) for n in range(1, 20)],
@@ -64,7 +68,8 @@ _ROWS = {
     s.DELIVERED: [
         (s.PAYMENTS, f'{_PAYMENTS}\r\n1,1,20230601,5\r\n\r\n"2","2","20231201","1e3"\n1,1,2,3\r'),
         (s.PAYMENTS, f'{_PAYMENTS}\n1,1,"2"3,4\n1,1,2",4\n"1,1,2,4\n1,1,2\n1,1,2,3,\n \n,,,\n'),
-        (s.PAYMENTS, f"{_PAYMENTS}\n+1,001,20230701,.5\n1,1,2,1e999\n1,1,2, 1\n1,1,2.0,1\n1,1,2,1d"),
+        (s.PAYMENTS, f"{_PAYMENTS}\n+1,001,20230701,.5\n1,1,2,1e999\n1,1,2, 1"),
+        (s.PAYMENTS, f"{_PAYMENTS}\n1,1,2.0,1\n1,1,2,1d"),
         (s.PAYMENTS, f"{_PAYMENTS}\n{LARGEST},{-LARGEST - 1},NA,5.\n{LARGEST + 1},1,2,3\n1,1,2,-"),
         (s.PAYMENTS, f'"pago_total",{_PAYMENTS},NA\n7,19,19,20230801,x,"a,""b"""\n'),
         (s.PAYMENTS, f'{_PAYMENTS},"\n1,1,2,3,4\n'),
@@ -72,8 +77,8 @@ _ROWS = {
         (s.PAYMENTS, f"{_PAYMENTS}\r\n"),
         (s.PAYMENTS, ""),
         ("Payment_History", "a,b,,d\n1,2,NA,x\n3,,null,1\n"),
-        (s.SNAPSHOTS, f"{_SNAPSHOTS}\n1,2023,3,1,{_RECORD}\n2,2023,3,2,{_RECORD}\n,2024,1,1,{_RECORD}"),
-        (s.SNAPSHOTS, f"{_SNAPSHOTS}\n2,2023,3,2,{_RECORD}\n4,2024,,1,{_RECORD}\n16,1,1,1,{_RECORD}"),
+        _snapshot_file("1,2023,3,1", "2,2023,3,2", ",2024,1,1"),
+        _snapshot_file("2,2023,3,2", "4,2024,,1", "16,1,1,1"),
         (s.LABELLED, ",".join(s.content_schema(s.LABELLED)) + "\n17,,17,1,1,A,3\n17,1,17,1,,B,03"),
     ],
 }

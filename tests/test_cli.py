@@ -33,7 +33,8 @@ def test_features_then_training_then_scoring(spark, offercast, sample, tmp_path)
     assert len(list(Path(folder, "answer.csv").glob("*.csv"))) == 1
     assert spark.read.parquet(f"{folder}/candidates.parquet").count() == 2
     offercast(f"score --saved-model {tmp_path}/job/latest/model {tables} --output {tmp_path}/again")
-    assert rows(read_answer(spark, f"{tmp_path}/again")) == rows(read_answer(spark, f"{tmp_path}/job"))
+    first, second = (rows(read_answer(spark, f"{tmp_path}/{name}")) for name in ("job", "again"))
+    assert first == second
 
 
 def test_a_stream_catches_up_and_stops(spark, offercast, sample, tmp_path):

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from offercast import schemas as s
 from offercast.errors import InputError
 from offercast.functions.csv_text import NULL_SPELLINGS
+from offercast.sources import csv_files
 from offercast.sources.book import Book
 from offercast.sources.csv_files import load_csv, read_csv, write_csv
 from tests.support import frame, rows, settings
@@ -22,6 +23,12 @@ RECORDS = st.tuples(
 )
 
 
+@pytest.fixture(params=["small files", "large files"])
+def either_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+
+
 @given(st.lists(RECORDS, min_size=30, max_size=60))
 @example([(text, 0.1 + 0.2, 2**63 - 1) for text in [*NULL_SPELLINGS, "03", " NA", '"', "\r", "\\"]])
 @example([])
@@ -34,7 +41,7 @@ def test_a_round_trip_changes_nothing_but_null_spellings(spark, tmp_path_factory
     assert back == table.replace(NULL_SPELLINGS, None).collect()
 
 
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, either_size):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfid,code\r\n1,03\r\n\r\n2,"a ""b"""')
     (tmp_path / "b [1].csv").write_bytes(b'code,extra,id,id\nNA,x,3,9\n"N/A",x,nan,9\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"code,id\nD,4\n"))
@@ -61,17 +68,26 @@ def test_an_unreadable_number_fails_by_name(spark, tmp_path, ansi):
     assert "amount" in str(failure.value) and "sin dato" in str(failure.value)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_records_are_numbered_in_file_order(spark, tmp_path, multiline):
+@pytest.mark.parametrize("code, is_split", [('a ""b""\r', True), ("a\nb", False)])
+def test_a_large_file_is_split_where_that_is_safe(spark, tmp_path, monkeypatch, code, is_split):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1500)
+    (tmp_path / "a.csv").write_text("id,code\n" + "".join(f'{n},"{code}"\n' for n in range(900)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        table = read_csv(spark, str(tmp_path), SCHEMA)
+        assert (table.rdd.getNumPartitions() > 1) == is_split
+        assert rows(table) == [(n, code.replace('""', '"')) for n in range(900)]
+
+
+def test_records_are_numbered_in_file_order(spark, tmp_path, either_size):
     for name, ids in {"a.csv": range(100), "b.csv": range(100, 3000)}.items():
         (tmp_path / name).write_text("id\n" + "".join(f"{n}\n" for n in ids))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
-        loaded = load_csv(spark, str(tmp_path), {s.LINE: "bigint", "id": "bigint"}, multiline)
+        loaded = load_csv(spark, str(tmp_path), {s.LINE: "bigint", "id": "bigint"})
     assert rows(loaded) == [(n + 1, n) for n in range(3000)]
 
 
 def test_a_book_names_what_is_missing_or_mistyped(spark, tmp_path):
-    (tmp_path / f"{s.PAYMENTS}.csv").write_text("nit_enmascarado,num_oblig_enmascarado,fecha_corte\n")
+    (tmp_path / f"{s.PAYMENTS}.csv").write_text(",".join([*s.PAIR, s.CUT_OFF]))
     frame(spark, f"{s.CUSTOMER} string", ["1"]).write.parquet(f"{tmp_path}/{s.DENIED}.parquet")
     book = Book(spark, str(tmp_path), locations={s.TARGETS: f"{tmp_path}/{s.DENIED}.parquet"})
     for name, message in {

@@ -56,7 +56,8 @@ def test_scores_on_and_next_to_every_threshold(spark):
 
 def test_log_loss_is_finite_and_skips_improper_probabilities(spark):
     lines = [("a", 1, 0.0), ("a", 0, 0.75), ("a", 1, 1.5), ("a", 1, NAN), ("b", 1, 1.0)]
-    losses = metrics.log_loss(frame(spark, "g string, label int, p double", lines), "label", "p", "g")
+    table = frame(spark, "month string, label int, p double", lines)
+    losses = metrics.log_loss(table, "label", "p", ["month"])
     assert_same_rows(
         losses, [("a", 2, (math.log(1e15) + math.log(4)) / 2, math.log(2)), ("b", 1, 0.0, 0.0)]
     )

@@ -115,7 +115,7 @@ def test_tuning_keeps_the_best_model(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("kind", SHORT)
-def test_the_whole_model_job(spark, book, paths, table, tmp_path, kind, assert_beats_existing_score):
+def test_the_model_job(spark, book, paths, table, tmp_path, kind, assert_beats_existing_score):
     tables = (paths.training_table, paths.scoring_table, book.path(s.TARGETS))
     output = f"{tmp_path}/job"
     answers = rows(training.train_and_score(spark, *tables, output, SHORT_GRIDS[kind]))
@@ -153,7 +153,7 @@ def test_the_model_job_checks_its_tables(spark, book, paths, tmp_path):
 def test_importances_and_lift(spark, table):
     split_rows = split_training(table.withColumn(s.AGE, F.lit(40.0)))
     [classifier] = training.fit_on_train(split_rows, SHORT["forest"])
-    shares = {name: x for _, name, x in rows(diagnostics.predictor_importances(spark, [classifier]))}
+    shares = dict(rows(diagnostics.predictor_importances(spark, [classifier]).drop("model")))
     assert (len(shares), sum(shares.values()), shares[s.AGE]) == (27, pytest.approx(1), 0)
 
     predicted = classifier.predict(part(split_rows, "test"), [s.LABEL])

@@ -89,7 +89,7 @@ def test_a_search_with_shared_fits_matches_separate_fits(spark, data):
         for fold, f1 in enumerate(fold_f1):
             model = settings.fit(data.vectors.where(f"fold != {fold}"), data.class_counts(fold))
             guesses = classify(model, data.vectors.where(f"fold = {fold}"), ["label"])
-            assert f1 == pytest.approx(macro_f1((label, guess) for label, _, guess in rows(guesses)))
+            assert f1 == pytest.approx(macro_f1(rows(guesses.select("label", "prediction"))))
     table = search.table(spark).collect()
     [best] = [row for row in table if row.is_best]
     assert best.mean_f1 == max(row.mean_f1 for row in table) == fmean(best.fold_f1)

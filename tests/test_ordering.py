@@ -18,7 +18,8 @@ def test_the_latest_row_is_taken_whole_and_ties_go_to_the_first_line(spark):
 
 @pytest.mark.parametrize("n", [1, ordering.MAX_PARTIAL_RANK])
 def test_a_key_is_cut_down_before_the_shuffle(spark, n):
-    first = ordering.first_per_key(spark.range(10**6).selectExpr("id", "id % 3 key"), ["key"], ["id"], n)
+    lines = spark.range(10**6).selectExpr("id", "id % 3 AS key")
+    first = ordering.first_per_key(lines, ["key"], ["id"], n)
     before_shuffle = plan(first).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
 

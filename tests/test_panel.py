@@ -65,15 +65,24 @@ def test_repeated_entities_multiply_nothing(spark, either_path):
 
 
 def test_gaps_are_null_and_other_periods_vanish(spark):
-    lines = frame(spark, COLUMNS, [(1, 7, 1, 10.0), (2, 7, 1, 10.0), (3, 7, 9, 1.0), (4, 8, 9, 1.0)])
+    values = [(1, 7, 1, 10.0), (2, 7, 1, 10.0), (3, 7, 9, 1.0), (4, 8, 9, 1.0)]
+    lines = frame(spark, COLUMNS, values)
     dense = panel.densify_periods(lines, ["key"], "month", [1, 2])
     assert rows(dense) == [(None, 7, 2, None), (1, 7, 1, 10), (2, 7, 1, 10)]
     with pytest.raises(DataError, match="more than once"):
         panel.require_one_row_per_period(lines, ["key"], "month")
 
 
+def test_a_calendar_of_many_periods(spark):
+    lines = frame(spark, "key int, day int", [(1, day) for day in (0, 63, 64, 129)])
+    assert rows(panel.densify_periods(lines, ["key"], "day", range(130))) == [
+        (1, day) for day in range(130)
+    ]
+
+
 def test_one_entity_with_all_rows_is_spread_over_the_tasks(spark):
-    lines = spark.range(20_000).selectExpr("id AS line", "id * 0 AS key", "3L AS month", "1D * id AS x")
+    columns = ["id AS line", "id * 0 AS key", "3L AS month", "double(id) AS x"]
+    lines = spark.range(20_000).selectExpr(*columns)
     with settings(spark, {HOT_KEY_ROWS: 1000, "spark.sql.adaptive.enabled": False}):
         found = windows(lines)
         assert largest_partition(found) < 6000

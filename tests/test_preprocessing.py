@@ -9,7 +9,8 @@ from tests.support import NAN, column, frame
 
 def test_later_rows_are_filled_with_what_earlier_rows_taught(spark):
     columns = "x double, word string, flag bigint"
-    fitting = frame(spark, columns, [(1.0, "", 1), (1.0, "b", 1), (2.0, None, 0), (NAN, None, None)])
+    values = [(1.0, "", 1), (1.0, "b", 1), (2.0, None, 0), (NAN, None, None)]
+    fitting = frame(spark, columns, values)
     later = frame(spark, columns, [(2.0, "b", 0), (2.0, "b", 0), (NAN, None, None)])
     imputer = ModeImputer.fit(fitting, fitting.columns)
     assert imputer.transform(later).collect() == [(2, "b", 0), (2, "b", 0), (1, "", 1)]
@@ -45,7 +46,8 @@ def test_slots_are_ordered_and_unseen_values_give_zeros(spark):
 
 def test_the_whole_vector_survives_saving(spark, tmp_path):
     columns = "paid double, word string"
-    fitting = frame(spark, columns, [(0.0, 'ñ"'), (None, "a"), (4.0, None), (4.0, 'ñ"'), (0.0, None)])
+    values = [(0.0, 'ñ"'), (None, "a"), (4.0, None), (4.0, 'ñ"'), (0.0, None)]
+    fitting = frame(spark, columns, values)
     fitted = Preprocessor.fit(fitting, ["paid"], ["word"], ["paid"])
     fitted.save(spark, f"{tmp_path}/learned.json")
     loaded = Preprocessor.load(spark, f"{tmp_path}/learned.json")

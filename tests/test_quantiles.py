@@ -38,7 +38,8 @@ def test_a_column_without_values_has_no_quantiles(spark, exact):
 @example([math.nextafter(2.0**1023, 0, steps=n) for n in range(9)] + [1.7e308, -1.7e308])
 @example([math.nextafter(-1024.0, toward, steps=n) for n in range(9) for toward in (0, -2000)])
 def test_every_rank_matches_a_sort(spark, values):
-    found = OrderStatistics(frame(spark, "x double", values), F.col("x")).at({(): range(len(values))})
+    ordered = OrderStatistics(frame(spark, "x double", values), F.col("x"))
+    found = ordered.at({(): range(len(values))})
     assert [found[(), rank] for rank in range(len(values))] == sorted(values)
 
 

@@ -16,7 +16,10 @@ def plan_of(spark, sample):
     """The plan of a query when no table is small enough to be broadcast."""
 
     def explain(name):
-        wide = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+        wide = {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.maxMetadataStringLength": 999,
+        }
         with settings(spark, wide):
             return plan(QUERIES[name](spark, sample))
 
@@ -49,7 +52,7 @@ def test_fitted_steps_shuffle_no_rows(plan_of, name):
 def test_the_training_table_shuffles_each_input_once(plan_of):
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of("training_table"))
     keys = [re.sub(r"#\d+L?", "", key) for key in keys]
-    # Scores, payments, labels, products and the targets of each history; then both sides by customer.
+    # By pair: scores, payments, labels, products and each history's targets.
     assert sorted(keys) == [s.CUSTOMER] * 2 + [", ".join(s.PAIR_KEY)] * 6
 
 

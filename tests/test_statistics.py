@@ -11,7 +11,8 @@ from tests.support import NAN, assert_same_rows, frame, rows
 def test_statistics_of_mixed_and_empty_columns(spark):
     # By code point the fullwidth tilde comes before the emoji; by UTF-16 unit it would not.
     values = [("\U0001f600", 2.0, None), ("～", -0.0, NAN), (None, 0.0, None), (None, 2.0, NAN)]
-    found = statistics.column_statistics(frame(spark, "a string, b double, c double", values), "abc")
+    table = frame(spark, "a string, b double, c double", values)
+    found = statistics.column_statistics(table, table.columns)
     measures = ["n_filled", "n_null", "n_distinct", "mode_text", "mode_number", "mode_count"]
     assert_same_rows(
         found.select("column_name", *measures, "mean_value"),

@@ -64,11 +64,12 @@ def test_response_monitor(book, run_with_restart):
     counts = scored.agg(*confusion_counts(s.LABEL, s.PREDICTION))
     assert rows(kept.where("macro_f1 IS NOT NULL").select(*counts.columns)) == rows(counts)
     totals = kept.selectExpr(s.RESPONSE_MONTH, "n_unscored + tp + fp + fn + tn")
-    assert rows(totals) == rows(with_known_label(book[s.LABELLED]).groupBy(s.RESPONSE_MONTH).count())
+    responses = with_known_label(book[s.LABELLED])
+    assert rows(totals) == rows(responses.groupBy(s.RESPONSE_MONTH).count())
 
 
 def test_payment_windows(book, odd_book, run_with_restart, either_path):
-    kept = run_with_restart(lambda lines, out: windows.payment_windows(lines, book, out), s.PAYMENTS)
+    kept = run_with_restart(lambda feed, out: windows.payment_windows(feed, book, out), s.PAYMENTS)
     assert_matches_sql(kept, odd_book, sql.statement("payment_windows"))
 
 
