@@ -34,11 +34,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name = run.__name__.replace("_", "-")
         options = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for add in groups:
+        for add in (*groups, _SPARK_SETTING):
             add(options)
     args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     try:
-        location = args.run(SparkSession.getActiveSession() or build_session(), args)
+        location = args.run(spark, args)
     except (InputError, DataError) as error:
         parser.exit(1, f"offercast: {error}\n")
     if location:
@@ -67,6 +68,7 @@ def _assignment(text: str) -> tuple[str, str]:
 _REPEATABLE = {"type": _assignment, "action": "append", "default": []}
 _FLAG = {"action": "store_true"}
 
+_SPARK_SETTING = _option("--conf", "a Spark setting", metavar="KEY=VALUE", **_REPEATABLE)
 _OUTPUT = _option("--output", "where the result goes", required=True)
 _STORE = _option("--store", "the folder of the stored tables", required=True)
 _SINGLE_FILE = _option("--single-file", "write the answer as one file", **_FLAG)

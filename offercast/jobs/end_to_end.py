@@ -35,6 +35,7 @@ def files_to_answer(
     is skipped if its current version was made from the same files and settings. One that was
     stopped halfway never became current, so it is run again. `features_only` stops between them.
     """
+    output_folder = output_folder.rstrip("/")
     book = Book(spark, input_folder, locations=locations)
     features = Output(spark, f"{output_folder}/{FEATURES}")
     inputs = _fingerprint(config, [files.data_files(spark, book.path(table)) for table in INPUTS])

@@ -21,6 +21,7 @@ from offercast.operators.skew import (
     restrict_to_keys,
     spread_join,
 )
+from offercast.runtime import stage
 from offercast.schemas import WINDOW, lag_names
 
 
@@ -98,11 +99,8 @@ def calendar_windows(
     rows = within_periods(df, keys, period, periods).select(*keys, *order, *measures)
     hot = find_hot_keys(rows, keys)
 
-    def wanted(part: DataFrame, its_hot_keys: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        return part if entities is None else restrict_to_keys(part, entities, keys, its_hot_keys)
-
     def sorted_path(part: DataFrame) -> DataFrame:
-        placed = wanted(part).withColumn(period, place_in(periods, part, period))
+        placed = _only(entities, part, keys).withColumn(period, place_in(periods, part, period))
         return _gap_filling_windows(placed, keys, order, len(periods), measures, size)
 
     if not hot:
@@ -114,13 +112,18 @@ def calendar_windows(
         windows = sorted_path(ordinary.unionByName(leading))
     else:
         ordinary, heavy = hot.split(rows)
-        dense = wanted(densify_periods(heavy, keys, period, periods), hot)
+        dense = densify_periods(heavy, keys, period, periods)
         windows = sorted_path(ordinary).unionByName(
-            _split_windows(dense, hot, order, measures, size)
+            _split_windows(dense, hot, order, measures, size, entities)
         )
     return windows if last_window is None else windows.where(F.col(WINDOW) <= last_window)
 
 
+def _only(entities: DataFrame | None, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the `entities`, if any are given, in a table without hot keys."""
+    return df if entities is None else restrict_to_keys(df, entities, keys, NO_HOT_KEYS)
+
+
 def _over(keys: Sequence[str], order: Sequence[str]) -> str:
     ascending = ", ".join(f"`{name}` NULLS LAST" for name in order)
     return f"OVER (PARTITION BY {', '.join(f'`{name}`' for name in keys)} ORDER BY {ascending})"
@@ -142,7 +145,12 @@ def _sorted_windows(
 
 
 def _split_windows(
-    df: DataFrame, hot: HotKeys, order: Sequence[str], measures: Sequence[str], size: int
+    df: DataFrame,
+    hot: HotKeys,
+    order: Sequence[str],
+    measures: Sequence[str],
+    size: int,
+    entities: DataFrame | None = None,
 ) -> DataFrame:
     """Windows of entities of any size: no step groups more than `size` rows.
 
@@ -151,6 +159,8 @@ def _split_windows(
     keys = hot.keys
     numbered = number_rows(df, [*keys, *order], "_row").select(*keys, "_row", *measures)
     spans = numbered.groupBy(*keys).agg(F.min("_row").alias("_from"), F.max("_row").alias("_to"))
+    # Once they are staged, Spark knows how few the spans are and joins them without a shuffle.
+    spans = stage(_only(entities, spans, keys), "spans")
     members = (
         spread_join(numbered, spans, keys, "inner", hot)
         .selectExpr("*", f"explode(sequence(0, {size - 1})) AS _lag")

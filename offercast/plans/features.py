@@ -176,6 +176,11 @@ def training_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataF
     return FeatureTables.build(book, config, reused=False).training()
 
 
+def staged_training_table(book: Book, config: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """The training table as a scratch table, for jobs that read it many times."""
+    return stage(FeatureTables.build(book, config).training(), "training")
+
+
 @dataclass(frozen=True)
 class FeatureTables:
     """Both tables and their checks, from the same parts."""

@@ -10,13 +10,13 @@ from offercast import schemas as s
 from offercast.jobs import evaluation, scoring, training
 from offercast.jobs.features import build_feature_tables
 from offercast.ml.trees import SHORT, SHORT_GRIDS
-from offercast.plans.features import FeatureTables, training_table
+from offercast.plans.features import FeatureTables, staged_training_table
 from offercast.runtime import scratch_folder, stage
 from offercast.sources.book import Book
 
 
 def _training_and_output(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
-    return stage(training_table(Book(spark, folder)), "training"), scratch_folder(spark, "model")
+    return staged_training_table(Book(spark, folder)), scratch_folder(spark, "model")
 
 
 def _train_and_score(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of one loan book, checked against their declared schemas.
 
-A file or folder whose name ends in `.csv` holds headed CSV. Any other holds Parquet.
+A file or folder whose name ends in `.csv` holds headed CSV. Any other holds Parquet, either
+plain or as a `StoredTable`.
 """
 
 from collections.abc import Mapping
@@ -13,7 +14,7 @@ from offercast.runtime import across_all_cores, in_parallel
 from offercast.schemas import DELIVERED, FILE, TABLES, Schema, content_schema
 from offercast.sources import files
 from offercast.sources.csv_files import load_csv, read_headers, write_csv
-from offercast.sources.outputs import resolve
+from offercast.sources.outputs import StoredTable, resolve
 
 FORMATS = ("parquet", "csv")
 
@@ -38,7 +39,8 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         return load_csv(spark, path, schema)
     if not files.exists(spark, path):
         raise InputError(f"there is no table at {path}")
-    return conform(spark.read.parquet(path), schema, path)
+    stored = StoredTable(spark, path)
+    return conform(stored.read() if stored.exists() else spark.read.parquet(path), schema, path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

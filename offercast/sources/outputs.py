@@ -86,6 +86,15 @@ def resolve(spark: SparkSession, path: str) -> str:
     return f"{version.path}/{rest}".rstrip("/") if version else path
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:
+    """Record the settings of a table that grows over many runs, and refuse any others later."""
+    path = f"{folder}/_settings.json"
+    if not files.exists(spark, path):
+        files.write_json(spark, path, repr(settings))
+    elif (pinned := files.read_json(spark, path)) != repr(settings):
+        raise InputError(f"{folder} was built with {pinned}; other settings need a new folder")
+
+
 class StoredTable:
     """A Parquet table whose appends and upserts are atomic and write only the changed rows.
 
@@ -100,12 +109,12 @@ class StoredTable:
         self._keys = list(keys)
 
     def exists(self) -> bool:
-        return self._output.current() is not None
+        return "schema" in self._notes()
 
     def read(self) -> DataFrame:
-        version = self._output.current()
-        if version is None:
+        if not self.exists():
             raise InputError(f"there is no stored table at {self._output.location}")
+        version = self._output.current()
         reader = self._output.spark.read.schema(version.notes["schema"])
         appended, upserted = (
             [f"{self._output.location}/{name}" for name in version.notes[kind]]

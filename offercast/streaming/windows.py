@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.config import Calendar, FeatureConfig
-from offercast.operators.skew import restrict_to_keys
+from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys
 from offercast.plans.features import Customers, add_products, product_dimension, scoring_windows
 from offercast.plans.histories import HISTORIES, allowed_targets, calendar_lines, history_windows
 from offercast.runtime import in_parallel, stage
 from offercast.sources.book import Book
-from offercast.sources.outputs import StoredTable
+from offercast.sources.outputs import StoredTable, pin_settings
 from offercast.streaming.feeds import StreamJob, start
 
 
@@ -42,6 +42,7 @@ def payment_windows(
     every: str | None = None,
 ) -> StreamJob:
     """Keep the payment windows of the book's allowed targets while `payments` arrive."""
+    pin_settings(book.spark, output, calendar)
     pairs = _static_pairs(book)
     stored = StoredTable(book.spark, f"{output}/{s.PAYMENTS}")
     windows = StoredTable(book.spark, f"{output}/table", s.PAIR)
@@ -68,6 +69,7 @@ def scoring_table(
     delivered a line. Customers and products are taken from the book when the job starts.
     """
     spark = book.spark
+    pin_settings(spark, output, config)
     labelled, rules, *_ = book.open(s.LABELLED, s.RULES, s.SNAPSHOTS, s.TARGETS, s.DENIED)
     pairs, customers, products = in_parallel(
         spark,
@@ -86,7 +88,11 @@ def scoring_table(
 
         histories = in_parallel(spark, *[partial(keep, table) for table in HISTORIES])
         windows = scoring_windows(*histories, batch, config)
-        rows.upsert(customers.add_to(add_products(windows, products)).select(*schema), batch_id)
+        # Narrowing the static tables first lets a small batch avoid shuffling them.
+        its_products = restrict_to_keys(products, batch, s.PAIR_KEY, NO_HOT_KEYS)
+        its_profile = restrict_to_keys(customers.profile, batch, [s.CUSTOMER], NO_HOT_KEYS)
+        rebuilt = Customers(its_profile, customers.hot).add_to(add_products(windows, its_products))
+        rows.upsert(rebuilt.select(*schema), batch_id)
 
     score_lines, payment_lines = (
         calendar_lines(stream, table, config.calendar).withColumn("feed", F.lit(table))

@@ -5,9 +5,13 @@ import pytest
 from offercast import schemas as s
 from offercast.cli import main
 from offercast.jobs.scoring import read_answer
-from offercast.sources.book import Book
+from offercast.jobs.training import fit_and_save
+from offercast.ml.trees import Boosted
+from offercast.plans.features import staged_training_table
+from offercast.queries import sql
+from offercast.sources.book import Book, read_table
 from offercast.sources.outputs import StoredTable
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -37,12 +41,45 @@ def test_features_then_training_then_scoring(spark, offercast, sample, tmp_path)
     assert first == second
 
 
-def test_a_stream_catches_up_and_stops(spark, offercast, sample, tmp_path):
-    snapshots = Book(spark, sample)[s.SNAPSHOTS].dropna(subset=s.CUSTOMER)
-    snapshots.repartition(2).write.parquet(f"{tmp_path}/{s.SNAPSHOTS}")
-    offercast(f"stream-customers --landing {tmp_path} --output {tmp_path}/out --files-per-batch 1")
-    kept = StoredTable(spark, f"{tmp_path}/out/table").read()
-    assert kept.groupBy().sum("n_snapshots").first()[0] == snapshots.count()
+def test_one_command_from_the_inputs_to_the_answer(spark, offercast, sample, tmp_path):
+    offercast(f"run --input {sample} --output {tmp_path}/ --short --approximate")
+    offercast(f"baseline --input {sample} --output {tmp_path}/baseline")
+    for name in ("answer", "baseline"):
+        answer = read_answer(spark, f"{tmp_path}/{name}")
+        assert answer.count() == Book(spark, sample)[s.TARGETS].count()
+
+
+def test_the_delivery_commands_share_a_store(spark, offercast, sample, tmp_path):
+    options = f"--input {sample} --store {tmp_path}"
+    for command in (f"load-feed --feed {s.PAYMENTS}", "upsert-customers", "merge-payments"):
+        offercast(f"{command} {options}")
+    results = {
+        "roll_forward_scoring_table": spark.read.parquet(
+            offercast(f"roll-forward {options} --to-month 202401")
+        ),
+        "upsert_latest_customers": StoredTable(spark, f"{tmp_path}/latest_customers").read(),
+        "merge_late_payments": StoredTable(spark, f"{tmp_path}/payment_windows").read(),
+    }
+    for name, result in results.items():
+        assert_matches_sql(result, sample, sql.statement(name))
+
+
+def test_the_streams_catch_up_and_feed_each_other(spark, offercast, sample, tmp_path):
+    book = Book(spark, sample)
+    for name in (*s.EXTRACTS, s.DELIVERED):
+        book[name].write.parquet(f"{tmp_path}/{name}")
+    model = fit_and_save(staged_training_table(book), f"{tmp_path}/model", Boosted(n_rounds=1))
+    streams = {
+        "payment-files": "",
+        "customers": "",
+        **dict.fromkeys(("responses", "payment-windows", "scoring-table"), f"--input {sample}"),
+        "answers": f"--saved-model {model} --scoring {tmp_path}/scoring-table/table",
+    }
+    for name, options in streams.items():
+        offercast(f"stream-{name} --landing {tmp_path} --output {tmp_path}/{name} {options}")
+        assert not read_table(spark, f"{tmp_path}/{name}/table", {}).isEmpty()
+    answers = StoredTable(spark, f"{tmp_path}/answers/table").read()
+    assert answers.count() == book[s.TARGETS].count() > answers.where("NOT scored").count()
 
 
 def test_queries_are_listed_and_shown(offercast, sample):
