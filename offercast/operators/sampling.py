@@ -20,7 +20,7 @@ from offercast.runtime import collect_bounded, small_table
 
 SPLIT, FOLD = "split", "fold"
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
-MAX_STRATA = 10_000
+MAX_BROADCAST_STRATA = 10_000
 
 Sizes = Mapping[Group, int]
 
@@ -98,8 +98,6 @@ def _deal(
     # part of the seed, which makes folds independent of an earlier split.
     draw = F.xxhash64(F.lit(f"{name}:{seed}"), key)
     order = OrderStatistics(df, draw, strata, integer_grid)
-    if len(order.counts) > MAX_STRATA:
-        raise DataError(f"{', '.join(strata)} make more than {MAX_STRATA:,} strata")
     parts = part_sizes(order.counts)
     ends = {stratum: list(accumulate(part[stratum] for part in parts)) for stratum in order.counts}
     last_draws = order.at({stratum: [end - 1 for end in at if end] for stratum, at in ends.items()})
@@ -113,10 +111,12 @@ def _deal(
         ],
         {**{f"_of_{column}": types[column] for column in strata}, "_last": "array<bigint>"},
     )
+    if len(ends) <= MAX_BROADCAST_STRATA:
+        limits = F.broadcast(limits)
     same_stratum = [F.col(column).eqNullSafe(F.col(f"_of_{column}")) for column in strata]
     beyond = [F.when(draw <= F.col("_last")[n], 0).otherwise(1) for n in range(len(parts))]
     part = sum(beyond, F.lit(0)).cast("bigint")
-    return df.join(F.broadcast(limits), same_stratum).select(*df.columns, part.alias(name))
+    return df.join(limits, same_stratum).select(*df.columns, part.alias(name))
 
 
 def class_counts(df: DataFrame, label: str) -> dict[int, int]:

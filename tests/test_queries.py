@@ -40,6 +40,16 @@ def test_query_matches_its_sql_with_hot_keys(spark, odd_book, at_scale, name):
     assert_matches_sql(QUERIES[name](spark, odd_book), odd_book, sql.statement(name))
 
 
+@pytest.mark.parametrize("name", ["payment_windows", "obligation_families", "predictor_summary"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_book, at_scale, name):
+    result = QUERIES[name](spark, odd_book)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(held, True)
+    assert_matches_sql(result, odd_book, sql.statement(name))
+
+
 def expected(folder, name):
     names, found = run_sql(folder, sql.statement(name))
     return [dict(zip(names, row)) for row in found]

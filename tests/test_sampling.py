@@ -63,6 +63,13 @@ def test_the_choice_is_exact_random_and_independent_of_storage(spark):
     assert len(chosen & held_out(table, seed=1)) == pytest.approx(1200, rel=0.15)
 
 
+def test_more_strata_than_are_broadcast(spark, at_scale):
+    n_strata = sampling.MAX_BROADCAST_STRATA + 1
+    table = spark.range(5 * n_strata).selectExpr("id", "id div 5 AS stratum")
+    split = sampling.stratified_split(table, ["stratum"], "id", {"test": 0.2})
+    assert sorted(column(split.where("split = 'test'"), "stratum")) == list(range(n_strata))
+
+
 def test_a_stratum_of_one_row_is_an_error(spark):
     with pytest.raises(DataError, match="only one row"):
         sampling.train_val_test_split(strata(spark, {1: 9, 2: 1}), ["stratum"], "key")
