@@ -7,7 +7,8 @@ Whatever outlives a task is written under the shared folder that the cluster nam
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ from offercast.sources import files
 SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_SKETCHES = 4096
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming it."""
@@ -35,8 +38,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """Make a new, empty folder in the shared one. It lasts until the application ends."""
-    return files.make_temporary(spark, shared_folder(spark), f"offercast-{name}")
+    """Make a new, empty folder in the shared one.
+
+    It lasts until the enclosing `scratch_scope` ends or, outside any, until the application does.
+    """
+    folder = files.TemporaryFolder(spark, shared_folder(spark), f"offercast-{name}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
@@ -85,7 +102,8 @@ def in_parallel(spark: SparkSession, *calls: Callable[[], object], workers: int
         return [call() for call in calls]
     pool = ThreadPoolExecutor(workers)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        targets = [inheritable_thread_target(spark)(call) for call in calls]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -47,13 +47,18 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     return sorted(found)
 
 
-def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new, random name. That folder alone is removed when the JVM exits."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a new, random name. It lasts until `remove`, or until the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -75,11 +80,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
-        stream.write(json.dumps(content, indent=2, ensure_ascii=False).encode())
+        stream.write(content)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} exists already")
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2, ensure_ascii=False).encode())
