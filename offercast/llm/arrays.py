@@ -125,7 +125,8 @@ def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     covered = min(size, 8)
     hashes = mix(eight_bytes_at(data)[:-covered] & LOW_BYTES[covered])
     while step := min(covered, size - covered):
-        hashes = mix(hashes[:-step] * _SCRAMBLE + hashes[step:])
+        hashes, later = hashes[:-step] * (mix(np.uint64([covered])) | np.uint64(1)), hashes[step:]
+        hashes += later
         covered += step
     return hashes
 

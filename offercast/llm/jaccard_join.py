@@ -163,7 +163,9 @@ def _postings(suspects: DataFrame, scheme: Scheme) -> DataFrame:
     schema = "doc_id bigint, band int, spare int, segment int, signature bigint, deleted boolean"
     index = stage(map_blocks(spread(suspects), index_sets, schema), "index")
     hot = find_hot_keys(index, ["signature"])
-    reachable = stage(restrict_to_keys(index, index.where("NOT deleted"), ["signature"], hot), "live")
+    # Two deletions never look each other up, so an entry matters only beside a whole subset.
+    reachable = restrict_to_keys(index, index.where("NOT deleted"), ["signature"], hot)
+    reachable = stage(reachable, "reachable")
     lengths = reachable.groupBy("signature").agg(
         F.count_if(~F.col("deleted")).alias("n_whole"), F.count_if("deleted").alias("n_deleted")
     )
@@ -192,7 +194,8 @@ def _lookups(postings: DataFrame) -> DataFrame:
     dearest = Window.partitionBy("doc_id", "band").orderBy(
         F.desc("price"), F.desc("step"), "segment"
     )
-    ranked = segments.select(*key, F.inline("steps")).withColumn("rank", F.row_number().over(dearest))
+    steps = segments.select(*key, F.inline("steps"))
+    ranked = steps.withColumn("rank", F.row_number().over(dearest))
     return ranked.where("rank > spare").select("doc_id", F.inline("lists"))
 
 

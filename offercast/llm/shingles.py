@@ -66,7 +66,7 @@ def numbered_shingles(column: pa.Array, n: int) -> Ragged:
 
 
 class Placement(NamedTuple):
-    """A set (`owner`) in a size `band`, where it differs from a partner in under `needed` shingles."""
+    """Sets (`owner`) in size bands. A partner in the `band` differs in under `needed` shingles."""
 
     owner: np.ndarray
     band: np.ndarray
@@ -122,7 +122,8 @@ class Scheme:
         segment, sizes = ranges(0, placed.n_segments), sets.sizes[placed.owner]
         signature = mix((placed.band[placement] + 1 << 32 | segment).view(np.uint64))
         shingle = sets.values[ranges(sets.bounds[placed.owner], sizes)]
-        subset = (shingle >> np.uint64(34)).view(np.int64) * np.repeat(placed.n_segments, sizes) >> 30
+        high_bits = (shingle >> np.uint64(34)).view(np.int64)
+        subset = high_bits * np.repeat(placed.n_segments, sizes) >> 30
         subset += np.repeat(np.cumsum(placed.n_segments) - placed.n_segments, sizes)
         np.add.at(signature, subset, shingle)
         return Subsets(placement, segment, signature.view(np.int64), shingle.view(np.int64), subset)

@@ -44,22 +44,26 @@ WITH RECURSIVE split AS (
         '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 1) + 1),
-        lambda place: array_to_string(words[place:place + 3], ' ')
-    )) AS shingle
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM split
-    WHERE len(words) > 0
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text
+    ) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id
-), links AS (
+), shared AS MATERIALIZED (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
     SELECT a, b
-    FROM (
-        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
-        FROM shingles x JOIN shingles y ON x.shingle = y.shingle AND x.doc_id <> y.doc_id
-        GROUP BY ALL
-    ) JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 85 * (x.n_shingles + y.n_shingles - common)
 ), reached AS (
     SELECT doc_id, doc_id AS other FROM documents

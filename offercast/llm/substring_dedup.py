@@ -6,14 +6,15 @@ strings, so equal windows have equal anchors. Neighbouring windows mostly share
 of them is a *segment*.
 
 1. Segments whose anchor occurs only once hold no repeat. Finding them moves no text.
-2. Segments with the same anchor and 64-bit digest are one *form*, which is fetched once.
-3. Forms are shuffled by anchor, and each block of them gets a suffix array. Windows that share
-   all their bytes with a neighbour in it, or whose form has several copies, are repeated.
-4. An anchor with too many forms for a block is *crowded*. Its forms go through these steps again
-   as texts, with longer anchors. The longest anchor is the window itself, which has one form.
+2. Segments with the same anchor and 64-bit digest are counted as copies of one *form*, so a
+   passage travels once however many texts hold it. A form with several copies is repeated whole.
+3. Forms are fetched and shuffled by anchor, and each block of them gets a suffix array. A window
+   that shares all its bytes with a neighbour in that array is repeated.
+4. An anchor with too many forms for a block is *crowded*. It is split as finely as can be: each
+   window of its forms becomes a segment that is its own anchor, and step 2 settles them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +56,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 1000) ->
     if min_length < 1 or crowd < 1:
         raise ValueError("min_length and crowd must be positive")
     texts = with_version(spread(id_and_text(docs)))
-    anchor_sizes = sorted({max(1, min_length // 4), min_length - min_length // 12, min_length})
-    spans = _repeated_spans(texts, min_length, anchor_sizes, crowd)
+    spans = _repeated_spans(texts, min_length, crowd)
 
     def cut_out(block: pa.RecordBatch) -> Columns:
         whole = utf8_bytes(block["text"])
@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 1000) ->
         keep[ranges(starts, ends - starts)] = False
         lost = np.bincount(owners, ends - starts, len(whole)).astype(np.int64)
         kept = Ragged.of_sizes(whole.values[keep], whole.sizes - lost)
-        return block["doc_id"], whole.sizes, _as_lists(whole, owners, starts, ends), kept.to_binary()
+        runs = _as_lists(whole, owners, starts, ends)
+        return block["doc_id"], whole.sizes, runs, kept.to_binary()
 
     removed = "removed array<struct<start: int, end: int>>"
     schema = f"doc_id bigint, n_bytes bigint, {removed}, kept binary"
@@ -73,35 +74,30 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 1000) ->
 
 
 @stored
-def _repeated_spans(
-    texts: DataFrame, length: int, anchor_sizes: Sequence[int], crowd: int
-) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """For each text that has repeated windows, ascending `spans` that cover just those."""
-    segments = _shared_segments(texts, length, anchor_sizes[0])
-    forms = _forms(segments, texts)
-    found = []
-    if len(anchor_sizes) > 1:
-        crowds = stage(forms.groupBy("anchor").count().where(F.col("count") > crowd), "crowds")
-        if not crowds.isEmpty():
-            marked = spread_join(forms, crowds, ["anchor"])
-            forms, crowded = marked.where("count IS NULL"), marked.where("count IS NOT NULL")
-            as_texts = crowded.select(*_FORM, "text").toDF(*ROW_KEY, "text")
-            found.append(_repeated_spans(as_texts, length, anchor_sizes[1:], crowd))
-            whole = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
-            found.append(crowded.where("copies > 1").select(*_FORM, whole))
-    in_forms = _repeats_in_forms(forms.select(*_FORM, "copies", "text"), length)
-    for more in found:
-        in_forms = in_forms.union(more)
-
-    placed = spread_join(segments, in_forms, _FORM, "inner")
-    spans = placed.select(*ROW_KEY, F.col("start").alias("base"), F.inline("spans"))
+    segments = _shared_segments(texts, length, max(1, length // 4), ["anchor"])
+    first = F.min(F.struct(*ROW_KEY, "start", "end")).alias("first")
+    forms = segments.groupBy(_FORM).agg(F.count("*").alias("copies"), first)
+    forms = stage(forms.select(*_FORM, "copies", "first.*"), "forms")
+    fetched = _fetch_open_forms(forms, texts)
+
+    copied = forms.where("copies > 1").selectExpr(*_FORM, "0 AS start", "end - start AS end")
+    repeats = copied.union(_repeats_in_forms(fetched.where(F.col("n_forms") <= crowd), length))
+    crowded = fetched.where(F.col("n_forms") > crowd).select(*_FORM, "text").toDF(*ROW_KEY, "text")
+    if not crowded.isEmpty():
+        windows = _shared_segments(crowded, length, length, _FORM)
+        repeats = repeats.union(windows.select(*ROW_KEY, "start", "end"))
+
+    bases = segments.select(*ROW_KEY, *_FORM, F.col("start").alias("base"))
     span = F.struct(*[(F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")])
-    return spans.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    by_text = spread_join(bases, repeats, _FORM, "inner").groupBy(ROW_KEY)
+    return by_text.agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 @stored
-def _shared_segments(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
-    """Where the segments lie whose anchor is not theirs alone."""
+def _shared_segments(texts: DataFrame, length: int, anchor_size: int, key: list[str]) -> DataFrame:
+    """Where the segments lie whose `key` is not theirs alone."""
 
     def cut_segments(block: pa.RecordBatch) -> Columns:
         whole = utf8_bytes(block["text"])
@@ -112,8 +108,8 @@ def _shared_segments(texts: DataFrame, length: int, anchor_size: int) -> DataFra
 
     schema = "doc_id bigint, version bigint, start int, end int, anchor bigint, digest bigint"
     segments = stage(map_blocks(texts, cut_segments, schema), "segments")
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return spread_join(segments, shared, ["anchor"], "left_semi")
+    shared = segments.groupBy(key).count().where("count > 1").select(key)
+    return spread_join(segments, shared, key, "left_semi")
 
 
 def anchored_segments(texts: Ragged, length: int, anchor_size: int) -> Spans:
@@ -136,20 +132,22 @@ def anchored_segments(texts: Ragged, length: int, anchor_size: int) -> Spans:
 
 
 @stored
-def _forms(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each form with its number of `copies` and its bytes as `text`."""
-    first = F.min(F.struct(*ROW_KEY, "start", "end")).alias("first")
-    forms = segments.groupBy(_FORM).agg(F.count("*").alias("copies"), first).select("*", "first.*")
-    span = F.struct("start", "end", *_FORM, "copies")
-    wanted = forms.groupBy(ROW_KEY).agg(F.collect_list(span).alias("spans"))
+def _fetch_open_forms(forms: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes, as `text`, of the `n_forms` of each anchor that has a form with only one copy."""
+    anchors = forms.groupBy("anchor").agg(
+        F.count("*").alias("n_forms"), F.min("copies").alias("fewest")
+    )
+    needed = spread_join(forms, anchors.where("fewest = 1"), ["anchor"], "inner")
+    span = F.struct("start", "end", *_FORM, "n_forms")
+    wanted = needed.groupBy(ROW_KEY).agg(F.collect_list(span).alias("spans"))
 
     def fetch_forms(block: pa.RecordBatch) -> Columns:
         whole, spans = utf8_bytes(block["text"]), block["spans"].flatten()
         raw, (_, starts, ends) = whole.values.tobytes(), _listed_spans(block["spans"], whole)
         pieces = [raw[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return *map(spans.field, [*_FORM, "copies"]), pieces
+        return *map(spans.field, [*_FORM, "n_forms"]), pieces
 
-    schema = "anchor bigint, digest bigint, copies bigint, text binary"
+    schema = "anchor bigint, digest bigint, n_forms bigint, text binary"
     return map_blocks(texts.join(wanted, ROW_KEY), fetch_forms, schema)
 
 
@@ -157,24 +155,22 @@ def _repeats_in_forms(forms: DataFrame, length: int) -> DataFrame:
     def sort_suffixes(batches: Batches) -> Iterator[Columns]:
         for block in group_blocks(batches, "anchor"):
             whole = utf8_bytes(block["text"])
-            starts = _repeated_windows(whole, block["copies"].to_numpy(), length)
-            spans = _merged(whole.owner_of(starts), starts, starts + length)
-            yield block["anchor"], block["digest"], _as_lists(whole, *spans)
+            windows = _repeated_windows(whole, length)
+            owners, starts, ends = _merged(whole.owner_of(windows), windows, windows + length)
+            keys, base = [block[name].take(owners) for name in _FORM], whole.bounds[owners]
+            yield *keys, starts - base, ends - base
 
-    by_anchor = forms.repartition("anchor").sortWithinPartitions("anchor")
-    schema = "anchor bigint, digest bigint, spans array<struct<start: int, end: int>>"
-    return map_tasks(by_anchor, sort_suffixes, schema).where(F.size("spans") > 0)
+    by_anchor = forms.select(*_FORM, "text").repartition("anchor").sortWithinPartitions("anchor")
+    return map_tasks(by_anchor, sort_suffixes, "anchor bigint, digest bigint, start int, end int")
 
 
-def _repeated_windows(forms: Ragged, copies: np.ndarray, length: int) -> np.ndarray:
-    n_windows = forms.sizes - length + 1
+def _repeated_windows(forms: Ragged, length: int) -> np.ndarray:
     is_window, repeated = np.zeros((2, len(forms.values)), bool)
-    is_window[ranges(forms.bounds[:-1], n_windows)] = True
+    is_window[ranges(forms.bounds[:-1], forms.sizes - length + 1)] = True
     order = suffix_array(forms.values, length)
     order = order[is_window[order]]
     equal = adjacent_common_prefixes(forms.values, order, length) == length
     repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
-    repeated[ranges(forms.bounds[:-1], n_windows * (copies > 1))] = True
     return np.flatnonzero(repeated)
 
 
