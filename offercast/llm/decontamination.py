@@ -49,15 +49,16 @@ def benchmark_matches(
 
 def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     """Stream the items, a partition at a time. There is always at least one block."""
-    usable = items.selectExpr("CAST(item_id AS bigint) AS item_id", "text").dropna().distinct()
-    block, size = [], 0
+    usable = items.selectExpr("CAST(item_id AS bigint) AS item_id", "text").dropna()
+    block, size = set(), 0
     for item in usable.toLocalIterator():
         if size >= block_chars:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += len(item.text) + 1
-    yield block
+            yield sorted(block)
+            block, size = set(), 0
+        if item not in block:
+            block.add(item)
+            size += len(item.text) + 1
+    yield sorted(block)
 
 
 @stored
