@@ -58,7 +58,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the slots whose rows exceed the typical slot by `spark.offercast.hotKeyRows`."""
     limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     counts = df.groupBy(_slot(keys).alias("slot")).count()
-    sizes = dict(counts.where(F.col("count") > limit // 2).collect())
+    one_wave = counts.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+    sizes = dict(one_wave.where(F.col("count") > limit // 2).collect())
     typical = statistics.median([*sizes.values(), *[0] * (SLOTS - len(sizes))])
     slots_by_pieces = defaultdict(list)
     for slot, size in sorted(sizes.items()):
