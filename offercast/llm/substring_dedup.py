@@ -114,13 +114,18 @@ def _shared_segments(texts: DataFrame, length: int, anchor_size: int, key: list[
 
 def anchored_segments(texts: Ragged, length: int, anchor_size: int) -> Spans:
     """The anchor, first byte and end of each segment. Every window lies in exactly one."""
-    lows, reach, covered = window_hashes(texts.values, anchor_size), length - anchor_size + 1, 1
+    hashes = window_hashes(texts.values, anchor_size)
+    lows, reach, covered = hashes, length - anchor_size + 1, 1
     while step := min(covered, reach - covered):
         lows = np.minimum(lows[:-step], lows[step:])
         covered += step
     begins, long = np.zeros(len(lows) + 1, bool), texts.sizes >= length
     begins[1:-1] = lows[1:] != lows[:-1]
     begins[texts.bounds[:-1][long]] = begins[texts.bounds[1:][long] - length + 1] = True
+    # A run can hold two equal windows only if its anchor slides out and a twin takes over.
+    # Cutting at the first such place keeps that anchor from being counted as unique.
+    takeovers = np.flatnonzero((hashes[: len(lows)] == lows)[:-1] & ~begins[1:-1]) + 1
+    begins[takeovers[run_starts(np.searchsorted(np.flatnonzero(begins), takeovers))]] = True
     cuts = np.flatnonzero(begins)
     within_text = cuts[:-1] + length <= texts.bounds[texts.owner_of(cuts[:-1]) + 1]
     firsts, stops = cuts[:-1][within_text], cuts[1:][within_text]
