@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.arrays import Ragged, fingerprints, ranges, utf8_bytes, window_hashes
+from offercast.llm.arrays import Ragged, fingerprints, ranges, run_starts, utf8_bytes, window_hashes
 from offercast.llm.suffix_arrays import adjacent_common_prefixes, suffix_array
 from offercast.llm.tasks import (
     ROW_KEY,
