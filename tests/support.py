@@ -31,6 +31,8 @@ def start_session() -> SparkSession:
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -93,10 +95,12 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
         assert _close(left, right), f"{left} instead of {right}"
 
 
-def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
+def run_sql(
+    folder: str, statement: str, tables: Iterable[str] = s.TABLES
+) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in `folder`."""
     with duckdb.connect() as database:
-        for name in s.TABLES:
+        for name in tables:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             # Parquet statistics leave out NaN, so a view could skip rows that a table keeps.
@@ -105,8 +109,10 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
-    names, expected = run_sql(folder, statement)
+def assert_matches_sql(
+    actual: DataFrame, folder: str, statement: str, tables: Iterable[str] = s.TABLES
+) -> None:
+    names, expected = run_sql(folder, statement, tables)
     assert actual.columns == names
     assert_same_rows(actual, expected)
 
