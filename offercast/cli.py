@@ -11,8 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from offercast import schemas as s
 from offercast.config import Calendar, FeatureConfig, ProfileConfig
 from offercast.errors import DataError, InputError
-from offercast.jobs import deliveries, end_to_end, features, scoring, training
+from offercast.jobs import (
+    deliveries,
+    end_to_end,
+    features,
+    promotion,
+    rehearsal,
+    scoring,
+    thresholds,
+    training,
+)
 from offercast.ml import trees
+from offercast.plans.features import FeatureTables
 from offercast.queries import catalog
 from offercast.session import build_session
 from offercast.sources.book import FORMATS, Book, read_table, write_table
@@ -67,6 +77,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 _REPEATABLE = {"type": _assignment, "action": "append", "default": []}
 _FLAG = {"action": "store_true"}
+_EMPTY_TABLE = {"dest": "empty", "action": "append_const", "default": []}
 
 _SPARK_SETTING = _option("--conf", "a Spark setting", metavar="KEY=VALUE", **_REPEATABLE)
 _OUTPUT = _option("--output", "where the result goes", required=True)
@@ -78,6 +89,8 @@ _SAVED_MODEL = _option("--saved-model", "the folder of a saved model", required=
 _BOOK = (
     _option("--input", "the folder of <table>.parquet or <table>.csv", required=True),
     _option("--table", "read one table from elsewhere", metavar="NAME=PATH", **_REPEATABLE),
+    _option("--no-rules", "recode nothing", const=s.RULES, **_EMPTY_TABLE),
+    _option("--nobody-denied", "leave no customer out", const=s.DENIED, **_EMPTY_TABLE),
 )
 _CALENDAR = (
     _option("--first-month", "the calendar's first month", type=int, default=Calendar.first),
@@ -90,8 +103,10 @@ _FEATURES = (
     _option("--label-months", "pin these months to windows 0, 1, ...", type=int, nargs="+"),
     _option("--forbid-repeated-months", "fail if a target has two lines in a month", **_FLAG),
 )
+_KIND = _option("--model", "the kind of model", choices=trees.KINDS, default="boosted")
+_MODEL = (_KIND, _option("--set", "replace one default setting", metavar="NAME=A", **_REPEATABLE))
 _GRID = (
-    _option("--model", "the kind of model", choices=trees.KINDS, default="boosted"),
+    _KIND,
     _option("--grid", "replace one list of the full grid", metavar="NAME=A,B", **_REPEATABLE),
     _option("--short", "try only two small candidates", **_FLAG),
 )
@@ -104,7 +119,7 @@ _STREAM = (
 
 
 def _book(spark: SparkSession, args: Namespace) -> Book:
-    return Book(spark, args.input, locations=dict(args.table))
+    return Book(spark, args.input, locations=dict(args.table), empty=args.empty)
 
 
 def _calendar(args: Namespace) -> Calendar:
@@ -126,6 +141,10 @@ def _grid(args: Namespace) -> list[trees.Settings]:
     return trees.grid(args.model, **{name: json.loads(f"[{values}]") for name, values in args.grid})
 
 
+def _settings(args: Namespace) -> trees.Settings:
+    return trees.KINDS[args.model](**{name: json.loads(value) for name, value in args.set})
+
+
 def _scoring_table(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.scoring, s.scoring_schema(args.window_size))
 
@@ -148,6 +167,7 @@ def run(spark: SparkSession, args: Namespace) -> str:
         _grid(args),
         _config(args),
         locations=dict(args.table),
+        empty=args.empty,
         single_file=args.single_file,
     )
     return _latest(spark, f"{args.output}/{end_to_end.ANSWER}")
@@ -199,6 +219,47 @@ def score(spark: SparkSession, args: Namespace) -> str:
     return _latest(spark, args.output)
 
 
+@_command(*_BOOK, _OUTPUT, *_FEATURES, *_MODEL)
+def tune_cut_off(spark: SparkSession, args: Namespace) -> str:
+    """Fit one model and write the answer at the cut-off that validates best."""
+    book = _book(spark, args)
+    tables = FeatureTables.build(book, _config(args)).staged()
+    thresholds.answer_with_tuned_cut_off(*tables, book[s.TARGETS], args.output, _settings(args))
+    return _latest(spark, args.output)
+
+
+@_command(
+    *_BOOK,
+    _OUTPUT,
+    *_FEATURES,
+    *_MODEL,
+    _option("--month", "the labelled month to answer for", type=int, required=True),
+)
+def rehearse(spark: SparkSession, args: Namespace) -> str:
+    """Answer a past month from what was known before it, and grade that answer."""
+    rehearsal.rehearse(_book(spark, args), args.output, args.month, _settings(args), _config(args))
+    return _latest(spark, args.output)
+
+
+@_command(
+    _option("--answer", "the answer file", required=True),
+    _option("--outcomes", "a table of the three ids and the outcome", required=True),
+    _OUTPUT,
+)
+def grade(spark: SparkSession, args: Namespace) -> str:
+    """Write the classification report of an answer file."""
+    columns = s.typed("bigint", (*s.PAIR, s.ORIGINAL, s.LABEL))
+    rehearsal.grade_answer(args.answer, read_table(spark, args.outcomes, columns), args.output)
+    return args.output
+
+
+@_command(*_BOOK, _STORE, *_FEATURES, *_MODEL)
+def retrain(spark: SparkSession, args: Namespace) -> str:
+    """Retrain with a delivery, and put the better of the old and the new model in use."""
+    promotion.retrain_and_promote(_book(spark, args), args.store, _settings(args), _config(args))
+    return promotion.model_in_use(spark, args.store)
+
+
 @_command(*_BOOK, _OUTPUT, *_CALENDAR, _SINGLE_FILE)
 def baseline(spark: SparkSession, args: Namespace) -> str:
     """Write the answer that the existing propensity score gives."""
@@ -286,10 +347,11 @@ def stream_answers(spark: SparkSession, args: Namespace) -> None:
     _option("name", "the query; without one, all are listed", nargs="?"),
     _option("--input", "the folder of the input tables", default="."),
     _option("--output", "a new folder for the whole result; otherwise its first rows are shown"),
+    _option("--short", "fit small models instead of the full ones", **_FLAG),
 )
 def query(spark: SparkSession, args: Namespace) -> str | None:
     """Run one of the named audits, reports and tables."""
-    queries = catalog()
+    queries = catalog(args.short)
     if args.name is None:
         return "\n".join(f"{name}: {queries[name].__doc__}" for name in sorted(queries))
     if args.name not in queries:

@@ -41,6 +41,10 @@ class Calendar:
         """A calendar of the same length that ends in the month `last`."""
         return Calendar(_month(_ordinal(last) - len(self.months) + 1), last, self.window_size)
 
+    def ending_before(self, month: int) -> "Calendar":
+        """The calendar with the same start that ends just before `month`."""
+        return replace(self, last=_month(_ordinal(month) - 1))
+
 
 @dataclass(frozen=True)
 class ProfileConfig:

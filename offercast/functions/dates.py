@@ -11,9 +11,9 @@ def _hundreds(value: Column) -> Column:
     return F.call_function("div", value, F.lit(100))
 
 
-def year_month(day: Column) -> Column:
-    """The month of a yyyyMMdd number, which is not validated."""
-    return _hundreds(day)
+def year_month(day: Column, is_date: bool = False) -> Column:
+    """The month of a yyyyMMdd number, which is not validated, or of a DATE."""
+    return month_number(F.year(day), F.month(day)) if is_date else _hundreds(day)
 
 
 def month_number(year: Column, month: Column) -> Column:

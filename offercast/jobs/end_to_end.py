@@ -1,7 +1,7 @@
 """Everything from the extracts to the answer file, in two stages that a restart can reuse."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,7 @@ def files_to_answer(
     config: FeatureConfig = FeatureConfig(),
     *,
     locations: Mapping[str, str] | None = None,
+    empty: Collection[str] = (),
     single_file: bool = False,
     features_only: bool = False,
 ) -> DataFrame | None:
@@ -34,11 +35,14 @@ def files_to_answer(
     `model` is 'forest' or 'boosted' for that kind's full grid, or a list of candidates. A stage
     is skipped if its current version was made from the same files and settings. One that was
     stopped halfway never became current, so it is run again. `features_only` stops between them.
+    `empty` names the tables, such as the rules or the deny list, that have no rows and no file.
     """
     output_folder = output_folder.rstrip("/")
-    book = Book(spark, input_folder, locations=locations)
+    book = Book(spark, input_folder, locations=locations, empty=empty)
     features = Output(spark, f"{output_folder}/{FEATURES}")
-    inputs = _fingerprint(config, [files.data_files(spark, book.path(table)) for table in INPUTS])
+    sources = [book.path(table) for table in INPUTS if table not in empty]
+    listed = files.listing(spark, *sources).selectExpr("count(*)", "bit_xor(xxhash64(*))")
+    inputs = _fingerprint(config, sources, tuple(listed.first()))
     if not _is_finished(features, inputs):
         build_feature_tables(book, features.location, config, file_format="csv", fingerprint=inputs)
     if features_only:

@@ -3,7 +3,8 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.config import Calendar, FeatureConfig
@@ -11,7 +12,7 @@ from offercast.plans.features import FeatureTables
 from offercast.plans.histories import allowed_targets, sorted_payments
 from offercast.plans.responses import log_histogram
 from offercast.runtime import in_parallel, written
-from offercast.sources.book import Book, write_table
+from offercast.sources.book import Book, read_table, write_table
 from offercast.sources.csv_files import read_csv, write_csv
 from offercast.sources.outputs import Output
 
@@ -28,6 +29,14 @@ class FeatureFiles(NamedTuple):
     def under(cls, folder: str, file_format: str) -> "FeatureFiles":
         return cls(*[f"{folder}/{name}.{file_format}" for name in cls._fields])
 
+    def both_tables(self, spark: SparkSession, window_size: int = 3) -> DataFrame:
+        """The rows of the training and of the scoring table, told apart by `dataset`."""
+        training = read_table(spark, self.training_table, s.training_schema(window_size))
+        scoring = read_table(spark, self.scoring_table, s.scoring_schema(window_size))
+        return training.select(F.lit("training").alias("dataset"), "*").unionByName(
+            scoring.withColumn("dataset", F.lit("scoring")), allowMissingColumns=True
+        )
+
 
 def build_feature_tables(
     book: Book,
@@ -58,6 +67,26 @@ def build_feature_tables(
     return paths
 
 
+def extracts_to_feature_tables(
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    config: FeatureConfig = FeatureConfig(),
+    *,
+    no_rules: bool = False,
+    nobody_denied: bool = False,
+) -> DataFrame:
+    """`build_feature_tables` from a folder of plain CSV extracts; returns both stored tables.
+
+    `record_no` is a training row's place among the records of the labelled extract.
+    """
+    stated = {s.RULES: no_rules, s.DENIED: nobody_denied}
+    book = Book(spark, input_folder, empty=[table for table in stated if stated[table]])
+    paths = build_feature_tables(book, output, config)
+    tables = paths.both_tables(spark, config.calendar.window_size)
+    return tables.withColumnRenamed(s.LINE, "record_no")
+
+
 def export_feature_files(table: DataFrame, output: str) -> DataFrame:
     """Publish a feature table as headed CSV files, and return it as read back from them."""
     with Output(table.sparkSession, output).publish() as version:

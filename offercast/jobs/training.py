@@ -32,7 +32,8 @@ Grid = str | Sequence[Settings]
 def fit_on_train(split_rows: DataFrame, *settings: Settings) -> list[Classifier]:
     """Fit each of `settings` on the train rows. They share one preprocessing."""
     data = training_set(part(split_rows, TRAIN), column_roles(split_rows))
-    return in_parallel(split_rows.sparkSession, *[partial(data.fit, one) for one in settings])
+    fits = [partial(data.fit, one) for one in settings]
+    return in_parallel(split_rows.sparkSession, *fits, workers=data.fits_at_once(settings))
 
 
 def fit_and_save(training: DataFrame, output: str, settings: Settings) -> str:

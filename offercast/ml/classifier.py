@@ -5,21 +5,30 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, batched
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offercast.errors import InputError
+from offercast.errors import DataError, InputError
 from offercast.ml.preprocessing import Preprocessor
 from offercast.ml.trees import Settings, describe, from_description
+from offercast.operators.metrics import surprise
 from offercast.operators.sampling import FOLD, stratified_folds
-from offercast.runtime import checkpoint, in_parallel
+from offercast.runtime import checkpoint, in_parallel, scratch_scope, stage
 from offercast.schemas import PREDICTION, PROBABILITY
 from offercast.sources import files
 from offercast.sources.outputs import resolve
 
+EVEN_ODDS = 50
+
+# MLlib grows trees on the application's heap. They may take this share, at so much for each node.
+_HEAP_SHARE, _NODE_BYTES = 0.6, 300
+# Applying more trees than this one by one, in one plan, makes the plan too deep.
+_TREES_PER_PASS = 25
+
 # MLlib seeds its sampling per partition. So the number of partitions follows from the number of
 # rows alone, never from the cluster: small tables get a few, large ones one per _MOST_ROWS.
 _FEW_PARTITIONS, _FEWEST_ROWS, _MOST_ROWS = 8, 8_000, 250_000
@@ -42,15 +51,13 @@ class Roles:
         return Preprocessor.fit(rows, self.numeric, self.categorical, self.logged)
 
 
-def _vectors(preprocessor: Preprocessor, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return preprocessor.transform(rows, keep).withColumn("features", array_to_vector("features"))
-
-
-def classify(model: Model, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """`keep`, the `probability` of class 1, and the `prediction`: 1 if that exceeds a half."""
+def classify(
+    model: Model, vectors: DataFrame, keep: Sequence[str], threshold_pct: int = EVEN_ODDS
+) -> DataFrame:
+    """`keep`, the `probability` of class 1, and the `prediction`: 1 if that exceeds the cut-off."""
     scored = model.transform(vectors)
     scored = scored.select(*keep, vector_to_array("probability")[1].alias(PROBABILITY))
-    return scored.withColumn(PREDICTION, (F.col(PROBABILITY) > 0.5).cast("bigint"))
+    return scored.withColumn(PREDICTION, (F.col(PROBABILITY) > threshold_pct / 100).cast("bigint"))
 
 
 @dataclass(frozen=True)
@@ -58,32 +65,51 @@ class Classifier:
     preprocessor: Preprocessor
     settings: Settings
     model: Model
+    threshold_pct: int = EVEN_ODDS
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Classify a batch or a stream row by row. A missing predictor column fails, by name."""
-        return classify(self.model, _vectors(self.preprocessor, rows, keep), keep)
+        return classify(self.model, self.preprocessor.vectors(rows, keep), keep, self.threshold_pct)
+
+    def tree_shapes(self) -> list[tuple[int, int]]:
+        """The depth and the number of leaves of each tree."""
+        return [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in self.model._java_obj.trees()]
 
+    @scratch_scope()
     def loss_by_round(self, rows: DataFrame, label: str) -> list[float]:
-        """The unweighted mean log loss of boosted trees on `rows` after each tree, in one pass."""
-        vectors = _vectors(self.preprocessor, rows, [label])
-        unweighted = vectors.select("features", F.col(label).alias("label"), F.expr("1D AS weight"))
-        # MLlib reports the deviance, which is twice the log loss.
-        return [deviance / 2 for deviance in self.model.evaluateEachIteration(unweighted)]
+        """The unweighted mean `surprise` of boosted trees on `rows` after each tree."""
+        scored = self.preprocessor.vectors(rows, [label]).withColumn("margin", F.lit(0.0))
+        # MLlib's margin is half the log odds of class 1.
+        towards_label, losses = 4 * F.col(label) - 2, []
+        for trees in batched(zip(self.model.trees, self.model.treeWeights), _TREES_PER_PASS):
+            scored, steps = stage(scored, "margins"), []
+            for number, (tree, weight) in enumerate(trees):
+                scored = tree.transform(scored).withColumnRenamed("prediction", f"_tree_{number}")
+                steps.append(weight * F.col(f"_tree_{number}"))
+            _, *margins = accumulate(steps, initial=F.col("margin"))
+            given = [1 / (1 + F.exp(-towards_label * margin)) for margin in margins]
+            losses += scored.agg(*[F.avg(surprise(p)).alias("loss") for p in given]).first()
+            scored = scored.select("features", label, margins[-1].alias("margin"))
+        return losses
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a new folder. The settings come last, so they mark it as complete."""
         self.model.write().save(f"{folder}/trees")
         self.preprocessor.save(spark, f"{folder}/preprocessing.json")
-        files.write_json(spark, f"{folder}/settings.json", describe(self.settings))
+        description = describe(self.settings) | {"threshold_pct": self.threshold_pct}
+        files.write_json(spark, f"{folder}/settings.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         folder = resolve(spark, folder)
         if not files.exists(spark, f"{folder}/settings.json"):
             raise InputError(f"there is no saved model at {folder}")
-        settings = from_description(files.read_json(spark, f"{folder}/settings.json"))
+        description = files.read_json(spark, f"{folder}/settings.json")
+        threshold_pct = description.pop("threshold_pct", EVEN_ODDS)
+        settings = from_description(description)
         preprocessor = Preprocessor.load(spark, f"{folder}/preprocessing.json")
-        return cls(preprocessor, settings, settings.model_class.load(f"{folder}/trees"))
+        model = settings.model_class.load(f"{folder}/trees")
+        return cls(preprocessor, settings, model, threshold_pct)
 
 
 @dataclass(frozen=True)
@@ -102,7 +128,21 @@ class TrainingSet:
                 counts[label] += size
         return counts
 
+    def fits_at_once(self, candidates: Sequence[Settings], most: int = 6) -> int:
+        """How many of these models the heap can hold side by side. Fails if not even one."""
+        n_rows = sum(self.sizes.values())
+        largest = max(candidates, key=lambda settings: settings.estimated_nodes(n_rows))
+        needed = largest.estimated_nodes(n_rows) * _NODE_BYTES / _HEAP_SHARE
+        heap = self.vectors.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+        if needed > heap:
+            raise DataError(
+                f"{largest} on {n_rows:,} rows needs a heap of about {needed / 2**30:,.1f} GiB;"
+                " raise spark.driver.memory, or ask for fewer or smaller trees"
+            )
+        return min(most, int(heap // needed))
+
     def fit(self, settings: Settings) -> Classifier:
+        self.fits_at_once([settings])
         model = settings.fit(self.vectors, self.class_counts())
         return Classifier(self.preprocessor, settings, model)
 
@@ -130,7 +170,8 @@ def training_set(rows: DataFrame, roles: Roles, n_folds: int = 1) -> TrainingSet
     partitions = max(
         min(_FEW_PARTITIONS, math.ceil(n_rows / _FEWEST_ROWS)), math.ceil(n_rows / _MOST_ROWS)
     )
-    laid_out = folded.repartition(partitions, roles.key).sortWithinPartitions(roles.key)
+    vectors = preprocessor.vectors(folded, [roles.key, roles.label, FOLD])
+    laid_out = vectors.repartition(partitions, roles.key).sortWithinPartitions(roles.key)
     label = F.col(roles.label).cast("double").alias("label", metadata=_BINARY)
-    encoded = _vectors(preprocessor, laid_out, [roles.label, FOLD]).select("features", label, FOLD)
-    return TrainingSet(preprocessor, checkpoint(encoded), n_folds, sizes)
+    encoded = checkpoint(laid_out.select("features", label, FOLD))
+    return TrainingSet(preprocessor, encoded, n_folds, sizes)

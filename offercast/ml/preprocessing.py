@@ -1,7 +1,7 @@
 """Imputing, scaling and encoding: learned on one table and applied to any other.
 
-Each step is a small frozen value. `fit` takes one distributed pass and `transform` is a plain
-projection, so it works on streams and a row's result never depends on other rows. MLlib's own
+Each step is a small frozen value. `fit` takes one distributed pass and `transform` goes row by
+row, so it works on streams and a row's result never depends on other rows. MLlib's own
 stages differ in ways that matter here: its imputer takes no text, and its scaler divides by the
 sample deviation.
 """
@@ -11,19 +11,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError, require_columns
 from offercast.functions.scalars import literal, log1p_or_zero, number
+from offercast.operators.skew import NO_HOT_KEYS, spread_join
 from offercast.operators.statistics import Moments, column_modes, column_moments
-from offercast.runtime import collect_bounded, in_parallel
+from offercast.runtime import in_parallel, small_table
 from offercast.sources import files
 
-# Every slot is an element of every feature vector, so more than this means an id among the inputs.
-MAX_SLOTS = 100_000
+# A column with more categories than this finds its slot by a join, not in a literal list.
+MAX_LISTED_CATEGORIES = 256
 
 _SETTLED_BITS = 30
+_SLOT = "_slot_of_"
 
 
 class _Learned:
@@ -115,22 +118,40 @@ class OneHot(_Learned):
         categories = {name: [] for name in columns}
         if columns:
             pairs = df.unpivot([], list(columns), "name", "value").where("value IS NOT NULL")
-            for name, value in sorted(collect_bounded(pairs.distinct(), MAX_SLOTS, "categories")):
+            for name, value in sorted(pairs.distinct().collect()):
                 categories[name].append(value)
         return cls(categories)
 
+    def indexed(self, df: DataFrame) -> DataFrame:
+        """Add for each column the place of its value; for an unseen one, the number of values."""
+        columns, slots = df.columns, []
+        for name, values in self.categories.items():
+            slot = _SLOT + name
+            if len(values) <= MAX_LISTED_CATEGORIES:
+                position = F.array_position(literal(values, "array<string>"), F.col(name))
+                place = F.pmod(position - 1, F.lit(len(values) + 1))
+            else:
+                numbered = [(value, index) for index, value in enumerate(values)]
+                places = small_table(df.sparkSession, numbered, {name: "string", slot: "int"})
+                df = spread_join(df, places, [name], hot=NO_HOT_KEYS if df.isStreaming else None)
+                place = F.col(slot)
+            levels = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+            slots.append(F.nvl(place, F.lit(len(values))).cast("int").alias(slot, metadata=levels))
+        return df.select(*columns, *slots)
+
     def slots(self, kind: str = "int") -> Column:
-        """All slots as one array. The expression does not grow with the number of categories."""
+        """All slots of an `indexed` table as one array."""
+        zero, one = F.lit(0).cast(kind), F.lit(1).cast(kind)
 
-        def block(name: str, values: list[str]) -> Column:
-            seen = literal(values, "array<string>")
-            return F.transform(seen, lambda value: value.eqNullSafe(F.col(name)).cast(kind))
+        def block(slot: Column, size: int) -> Column:
+            parts = F.array_repeat(zero, slot), F.array(one), F.array_repeat(zero, size - slot)
+            return F.slice(F.concat(*parts), 1, size)
 
-        blocks = [block(*column) for column in self.categories.items()]
+        blocks = [block(F.col(_SLOT + name), len(seen)) for name, seen in self.categories.items()]
         return F.concat(literal([], f"array<{kind}>"), *blocks)
 
     def transform(self, df: DataFrame, output: str = "encoded") -> DataFrame:
-        return df.withColumn(output, self.slots())
+        return self.indexed(df).select(*df.columns, self.slots().alias(output))
 
 
 @dataclass(frozen=True)
@@ -182,10 +203,29 @@ class Preprocessor(_Learned):
 
     def transform(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:
         """The columns `keep` and the vector, as an array of doubles without null or NaN."""
-        require_columns(df.columns, self.imputer.modes, "the table to encode")
         vector = F.concat(
             F.array(*self.scaler.scaled().values()),
             self.encoder.slots("double"),
             F.array(*map(log1p_or_zero, self.logged)),
         )
-        return self.imputer.transform(df).select(*keep, vector.alias(output))
+        return self._indexed(df, keep).select(*keep, vector.alias(output))
+
+    def vectors(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """`transform` for MLlib: `features` are vectors that do not store their empty slots."""
+        scaled = {f"_scaled_{name}": value for name, value in self.scaler.scaled().items()}
+        logged = {f"_log_{name}": log1p_or_zero(name) for name in self.logged}
+        blocks = {_SLOT + name: f"_block_{name}" for name in self.encoder.categories}
+        rows = self._indexed(df, keep).withColumns(scaled | logged)
+        if blocks:
+            # The slots declare their number, so this `fit` reads no rows.
+            encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
+            rows = encoder.fit(rows).transform(rows)
+        parts = [*scaled, *blocks.values(), *logged]
+        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        size = {"ml_attr": {"num_attrs": len(self.sources())}}
+        return rows.select(*keep, "features").withMetadata("features", size)
+
+    def _indexed(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        require_columns(df.columns, self.imputer.modes, "the table to encode")
+        needed = df.select(*dict.fromkeys([*keep, *self.imputer.modes]))
+        return self.encoder.indexed(self.imputer.transform(needed))

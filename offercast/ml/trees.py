@@ -29,6 +29,13 @@ _SHALLOW = 10
 _WEIGHT_GRAIN = 2.0**-12
 # Near even odds, MLlib's drop in summed squared residuals is this multiple of the drop in log loss.
 _VARIANCE_PER_LOSS = 8
+# Near even odds, setting rows of one class apart lowers the summed log loss by this much for each.
+_LOSS_PER_ROW = 0.5
+
+
+def _scala_class(name: str) -> Any:
+    """Only Scala has the constructors that make a model of given trees."""
+    return getattr(SparkSession.active()._jvm, f"org.apache.spark.ml.classification.{name}")
 
 
 @dataclass(frozen=True, order=True, kw_only=True)
@@ -67,21 +74,28 @@ class Forest:
             seed=self.seed,
         ).fit(rows.withColumn("weight", weight_of("label", weights)))
 
+    def estimated_nodes(self, n_rows: int) -> int:
+        return self.n_trees * min(2 ** (self.max_depth + 1), 2 * n_rows // self.min_split + 1)
+
     def family(self) -> "Forest":
-        """Settings of one family share a fit in a search. Each forest needs its own."""
-        return self
+        """Settings that differ only in size share a fit: the smaller are its first trees."""
+        return replace(self, n_trees=0)
 
     def taken_from(self, model: RandomForestClassificationModel) -> RandomForestClassificationModel:
-        return model
+        """The first `n_trees` trees of a larger forest."""
+        first = model._java_obj.trees()[: self.n_trees]
+        construct = _scala_class("RandomForestClassificationModel")
+        return self.model_class(construct(model.uid, first, model.numFeatures, model.numClasses))
 
 
 @dataclass(frozen=True, order=True, kw_only=True)
 class Boosted:
     """Gradient-boosted trees with logistic loss and extra weight on class 1.
 
-    `min_gain` is the least drop in summed loss that justifies a split. MLlib bounds the mean drop
-    in a node, so the two agree at the root and MLlib is more lenient further down. It also draws
-    the `feature_share` anew for each node, not once per tree.
+    `min_gain` is the least drop in summed loss that justifies a split. MLlib has no such bound, so
+    two of its own stand in: the mean drop must reach what `min_gain` asks of the root, and a child
+    needs more rows than could earn `min_gain` by being set apart. MLlib also draws the
+    `feature_share` anew for each node, and gives the first tree weight 1 at any learning rate.
     """
 
     feature_share: float = 0.8
@@ -113,24 +127,25 @@ class Boosted:
             stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
+            minInstancesPerNode=1 + int(self.min_gain / _LOSS_PER_ROW),
             minInfoGain=_VARIANCE_PER_LOSS * self.min_gain / total_weight,
             maxBins=self.max_bins,
             weightCol="weight",
             seed=self.seed,
         ).fit(rows.withColumn("weight", weight_of("label", {1: self.positive_weight})))
 
+    def estimated_nodes(self, n_rows: int) -> int:
+        return self.n_rounds * min(2 ** (self.max_depth + 1), 2 * n_rows + 1)
+
     def family(self) -> "Boosted":
         """Settings that differ only in length share a fit: the shorter are its first trees."""
         return replace(self, n_rounds=0)
 
     def taken_from(self, model: GBTClassificationModel) -> GBTClassificationModel:
-        """The first `n_rounds` trees of a longer model. Only Scala has this constructor."""
-        if model.getNumTrees == self.n_rounds:
-            return model
-        jvm, longer, n = SparkSession.active()._jvm, model._java_obj, self.n_rounds
-        construct = getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-        shorter = construct(model.uid, longer.trees()[:n], longer.treeWeights()[:n])
-        return GBTClassificationModel(shorter)
+        """The first `n_rounds` trees of a longer model."""
+        longer, n = model._java_obj, self.n_rounds
+        construct = _scala_class("GBTClassificationModel")
+        return self.model_class(construct(model.uid, longer.trees()[:n], longer.treeWeights()[:n]))
 
 
 Settings = Forest | Boosted
@@ -159,5 +174,5 @@ SHORT = {
 }
 SHORT_GRIDS = {
     Forest.kind: [replace(SHORT[Forest.kind], min_split=rows) for rows in (10, 30)],
-    Boosted.kind: [replace(SHORT[Boosted.kind], n_rounds=trees) for trees in (5, 10)],
+    Boosted.kind: [replace(SHORT[Boosted.kind], max_depth=depth) for depth in (2, 3)],
 }

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.functions.scalars import ratio
+from offercast.operators.ordering import running_sums
 
 CONFUSION = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 SMALLEST_PROBABILITY = 1e-15
@@ -73,14 +74,18 @@ def classification_report(
     return counts.withColumn("classes", classes).select(*by, F.inline(F.concat("classes", summary)))
 
 
-def confusion_by_threshold(df: DataFrame, label: str, score: str) -> DataFrame:
+def confusion_by_threshold(
+    df: DataFrame, label: str, score: str, exceeding: bool = False
+) -> DataFrame:
     """The confusion counts and macro-F1 of `score >= threshold_pct / 100`, from 1 to 99.
 
+    With `exceeding`, a score that equals a threshold does not reach it.
     Rows are counted once, by how many thresholds they reach, instead of once per threshold.
     """
     value = F.col(score)
     nearest = F.rint(F.greatest(F.lit(0.0), F.least(value, F.lit(1.0))) * 100)
-    reached = F.when(value >= nearest / 100, nearest).otherwise(nearest - 1)
+    reaches_nearest = value > nearest / 100 if exceeding else value >= nearest / 100
+    reached = F.when(reaches_nearest, nearest).otherwise(nearest - 1)
     levels = (
         df.where(F.col(label).isin(0, 1) & value.isNotNull() & ~F.isnan(value))
         .groupBy(F.col(label).alias("actual"), reached.alias("reached"))
@@ -101,6 +106,29 @@ def confusion_by_threshold(df: DataFrame, label: str, score: str) -> DataFrame:
     return thresholds.select("threshold_pct", *counts).withColumn("macro_f1", macro_f1_of_counts())
 
 
+def ranking_quality(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the exact `roc_auc` and Kolmogorov-Smirnov distance `ks` of a score.
+
+    Ties count half. Rows without a score are left out, and both are null if a class is absent.
+    """
+    scored = df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(score))
+    levels = scored.groupBy(*by, score).agg(
+        F.sum(label).alias("ones"), F.sum(1 - F.col(label)).alias("zeros")
+    )
+    zero_share = "try_divide(zeros_so_far - zeros / 2, zeros_total)"
+    gap = "try_divide(ones_so_far, ones_total) - try_divide(zeros_so_far, zeros_total)"
+    return (
+        running_sums(levels, by, [score], ["ones", "zeros"])
+        .groupBy(*by)
+        .agg(
+            F.expr("sum(ones + zeros) AS n_lines"),
+            F.expr("sum(ones) AS n_accepted"),
+            F.expr(f"try_divide(sum(ones * {zero_share}), sum(ones)) AS roc_auc"),
+            F.expr(f"max(abs({gap})) AS ks"),
+        )
+    )
+
+
 def surprise(probability: Column) -> Column:
     """The loss of giving `probability` to the true class. It is finite, even for 0."""
     return 0.0 - F.log(F.greatest(probability, F.lit(SMALLEST_PROBABILITY)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offercast.functions.scalars import literal
 from offercast.operators.skew import spread_join
-from offercast.runtime import checkpoint
+from offercast.runtime import checkpoint, stage
 
 MAX_LISTED_PERIODS = 256
 MAX_PARTIAL_RANK = 999
@@ -66,6 +66,25 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
     return placed.withColumn(name, offsets[range_no] + F.col(name) % 2**_PLACE_BITS)
 
 
+def running_sums(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add each column's sum `_so_far` in the unique `order`, and its `_total`, within groups `by`.
+
+    A group of any size is cut into ranges. Each range is summed by its own task and shifted by the
+    sums of the ranges before it.
+    """
+    ranged = df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranged, key = stage(ranged, "ranges"), [*by, "_range"]
+    sums = ranged.groupBy(key).agg(*[F.sum(name).alias(name) for name in columns])
+    group, within = Window.partitionBy(*by or [F.lit(0)]), Window.partitionBy(key).orderBy(*order)
+    totals = {f"{n}_total": F.sum(n).over(group) for n in columns}
+    before = {f"{n}_so_far": F.sum(n).over(group.orderBy("_range")) - F.col(n) for n in columns}
+    shifts = sums.withColumns(totals | before).drop(*columns)
+    so_far = {f"{n}_so_far": F.col(f"{n}_so_far") + F.sum(n).over(within) for n in columns}
+    return ranged.join(shifts, key).withColumns(so_far).drop("_range")
+
+
 def period_index(
     df: DataFrame, period: str, name: str, periods: Sequence | None = None
 ) -> tuple[DataFrame, int]:

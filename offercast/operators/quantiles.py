@@ -12,12 +12,12 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError
-from offercast.functions.scalars import number
-from offercast.runtime import collect_bounded, for_sketching
+from offercast.functions.scalars import literal, number
+from offercast.runtime import SKETCH_GROUP, collect_bounded, with_sketch_group
 
 Group = tuple
 Share = float | Fraction
@@ -183,9 +183,24 @@ def exact_quantiles_by(
 def approx_quantiles_by(
     df: DataFrame, column: str, shares: Sequence[Share], by: Sequence[str]
 ) -> dict[Group, Distribution]:
-    """Like `exact_quantiles_by`, from one pass. Each estimate is a value of the column."""
-    estimates = F.percentile_approx(number(column), list(map(float, shares)), SKETCH_ACCURACY)
-    sketched = for_sketching(df).groupBy(*by).agg(F.count(number(column)), estimates)
+    """Like `exact_quantiles_by`, from one pass. Each estimate is a value of the column.
+
+    Each group of partitions is sketched into evenly spaced points, which stand for equal parts of
+    its rows. The points of all groups are then ranked together. Either step takes half the error.
+    """
+    middles = [(n + 0.5) / SKETCH_ACCURACY for n in range(SKETCH_ACCURACY)]
+    value, spacing = number(column), literal(middles, "array<double>")
+    partly = with_sketch_group(df).groupBy(*by, SKETCH_GROUP).agg(
+        F.count(value).alias("_n"),
+        F.percentile_approx(value, spacing, 2 * SKETCH_ACCURACY).alias("_points"),
+    )
+    group = Window.partitionBy(*by or [F.lit(0)])
+    points = partly.select(*by, "_n", F.explode("_points").alias("_point")).withColumn(
+        "_share", F.sum("_n").over(group.orderBy("_point")) / F.sum("_n").over(group)
+    )
+    estimates = [F.min(F.when(F.col("_share") >= float(p), F.col("_point"))) for p in shares]
+    n_values = F.expr(f"sum(_n) div {SKETCH_ACCURACY}")
+    sketched = points.groupBy(*by).agg(n_values, F.array(*estimates))
     return {
         tuple(group): Distribution(count, [Quantile(value, value, 0.0) for value in values])
         for *group, count, values in collect_bounded(sketched, MAX_CELLS, "groups")

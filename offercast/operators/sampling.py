@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError
+from offercast.operators.ordering import running_sums
 from offercast.operators.quantiles import Group, OrderStatistics, Share, as_fraction, integer_grid
+from offercast.operators.skew import spread_join
 from offercast.operators.statistics import MAX_CLASSES
-from offercast.runtime import collect_bounded, small_table
+from offercast.runtime import collect_bounded, small_table, stage
 
 SPLIT, FOLD = "split", "fold"
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -71,6 +73,32 @@ def train_val_test_split(
     return stratified_split(df, strata, key, {TEST: test_share, VALIDATION: validation_share}, seed)
 
 
+def grouped_split(
+    df: DataFrame, group: str, share: Share = 0.2, large_share: Share = 0.05, seed: int = 42
+) -> DataFrame:
+    """Add `is_large` and `split`, keeping together all rows with one non-null value of `group`.
+
+    A group with more than `large_share` of the rows is large and goes to train. The others are
+    lined up by a seeded hash. Test and then validation each take `share` of all rows from that
+    line, or half of it if that is less; a group goes where its middle lies.
+    """
+    sizes = stage(df.groupBy(group).agg(F.count("*").alias("size")), "sizes")
+    n_rows = sizes.agg(F.sum("size")).first()[0] or 0
+    is_large = F.col("size") > math.floor(n_rows * as_fraction(large_share))
+    line = sizes.select(
+        group,
+        is_large.alias("is_large"),
+        F.when(is_large, 0).otherwise(F.col("size")).alias("rows"),
+        F.xxhash64(F.lit(f"{SPLIT}:{seed}"), group).alias("draw"),
+    )
+    aim = F.least(F.lit(float(n_rows * as_fraction(share))), F.col("rows_total") / 2)
+    middle = F.col("rows_so_far") - F.col("rows") / 2
+    split = F.when(F.col("is_large") | (middle >= 2 * aim), TRAIN).when(middle < aim, TEST)
+    placed = running_sums(line, [], ["draw", group], ["rows"])
+    splits = placed.select(group, "is_large", split.otherwise(VALIDATION).alias(SPLIT))
+    return spread_join(df, splits, [group], "inner").select(*df.columns, "is_large", SPLIT)
+
+
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 3, seed: int = 42) -> DataFrame:
     """Add `fold`, from 0 to k - 1. Within a class, the folds' sizes differ by at most one."""
     if k < 2:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from offercast.functions.scalars import literal, number
-from offercast.runtime import collect_bounded, for_sketching, small_table
+from offercast.runtime import SKETCH_GROUP, collect_bounded, small_table, with_sketch_group
 
 MAX_CLASSES = 10_000
 
@@ -118,9 +118,14 @@ def frequent_values(df: DataFrame, column: str, by: Sequence[str], share: float)
     listed = round(2 / share)
     # Adding zero turns -0.0 into 0.0, which the sketch would keep apart.
     values = df.select(*by, (number(column) + 0.0).alias(column)).where(F.col(column).isNotNull())
-    sketched = for_sketching(values).groupBy(*by).agg(
+    partly = with_sketch_group(values).groupBy(*by, SKETCH_GROUP).agg(
         F.count("*").alias("n_values"),
-        F.expr(f"approx_top_k(`{column}`, {listed}, {10 * listed})").alias("top"),
+        F.expr(f"approx_top_k_accumulate(`{column}`, {10 * listed})").alias("sketch"),
+    )
+    merged = f"approx_top_k_combine(sketch, {10 * listed})"
+    sketched = partly.groupBy(*by).agg(
+        F.sum("n_values").alias("n_values"),
+        F.expr(f"approx_top_k_estimate({merged}, {listed})").alias("top"),
     )
     found = sketched.select(*by, "n_values", F.inline("top").alias(column, "est_count"))
     return found.where(F.col("est_count") >= 0.75 * share * F.col("n_values")).select(

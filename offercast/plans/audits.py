@@ -18,7 +18,7 @@ from offercast.operators.quantiles import approx_quantiles_by, exact_quantiles_b
 from offercast.operators.skew import find_hot_keys, spread_join
 from offercast.plans.customers import RECODED
 from offercast.plans.histories import HISTORIES, calendar_lines
-from offercast.runtime import for_sketching, small_table
+from offercast.runtime import SKETCH_GROUP, small_table, with_sketch_group
 from offercast.sources.book import Book
 
 CUT_PERCENTS = (1, 2, 20, 40, 60, 80, 98, 99)
@@ -165,9 +165,10 @@ def approx_monthly_coverage(book: Book, calendar: Calendar = Calendar()) -> Data
     """
     ids = {"n_customers": F.col(s.CUSTOMER), "n_pairs": F.xxhash64(*s.PAIR)}
     sketches = [F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in ids.items()]
+    n_lines = F.count("*").alias("n_lines")
     monthly = _union(
-        lines.groupBy("table_name", s.MONTH).agg(F.count("*").alias("n_lines"), *sketches)
-        for lines in map(for_sketching, _history_lines(book, calendar))
+        lines.groupBy("table_name", s.MONTH, SKETCH_GROUP).agg(n_lines, *sketches)
+        for lines in map(with_sketch_group, _history_lines(book, calendar))
     )
     merged = (
         monthly.withColumn(s.MONTH, F.explode(F.array(s.MONTH, F.lit(0))))

@@ -226,6 +226,14 @@ class FeatureTables:
         rows = self.customers.add_to(add_products(windows, self.products))
         return rows.select(*s.scoring_schema(self.calendar.window_size))
 
+    def staged(self) -> list[DataFrame]:
+        """The training and the scoring table as scratch tables."""
+        return in_parallel(
+            self.panels.sparkSession,
+            lambda: stage(self.training(), "training"),
+            lambda: stage(self.scoring(), "scoring"),
+        )
+
     def stage_counts(self) -> DataFrame:
         """First-window rows after each join. A difference among the first three means fan-out."""
         stages = {"panels": self.panels.where(f"{s.WINDOW} = 0").select(*s.PAIR, s.WINDOW)}

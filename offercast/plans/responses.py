@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.operators.cleaning import QuantileBins, drop_nulls
+from offercast.operators.metrics import ranking_quality
 from offercast.operators.statistics import class_histogram, column_statistics, columns_of_kind
 from offercast.plans.features import with_known_label
 from offercast.plans.histories import with_earlier_months
 from offercast.runtime import stage
 
 SCORE_CUT_OFF = 0.5
+ALL_MONTHS = 0
 
 
 def score_as_class(score: Column) -> Column:
@@ -34,6 +36,17 @@ def scored_responses(labelled: DataFrame, scores: DataFrame) -> DataFrame:
     return drop_nulls(matched, [s.PROPENSITY])
 
 
+def score_ranking_quality(labelled: DataFrame, scores: DataFrame) -> DataFrame:
+    """How well each score of the month before ranks the responses, by month and over all."""
+    responses = with_known_label(labelled).select(*s.PAIR, s.RESPONSE_MONTH, s.LABEL)
+    matched = with_earlier_months(responses, {s.SCORES: scores}, size=1)
+    values = [F.col(f"{name}_0").alias(name) for name in s.PROBABILITIES]
+    long = matched.unpivot([s.RESPONSE_MONTH, s.LABEL], values, "score_name", "score")
+    months = F.explode(F.array(s.RESPONSE_MONTH, F.lit(ALL_MONTHS)))
+    by = ["score_name", s.RESPONSE_MONTH]
+    return ranking_quality(long.withColumn(s.RESPONSE_MONTH, months), s.LABEL, "score", by)
+
+
 def _acceptance(count: str) -> list[Column]:
     return [
         F.count("*").alias(count),

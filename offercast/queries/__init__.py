@@ -13,11 +13,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query by name: the public functions of this package's modules."""
+def catalog(short: bool = False) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules.
+
+    With `short`, the queries that fit models are those of `offercast.short_runs`.
+    """
     found = {}
     for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
         if not entry.ispkg:
             members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
             found |= {n: f for n, f in members if f.__module__ == entry.name and n[0] != "_"}
+    if short:
+        short_runs = importlib.import_module("offercast.short_runs")
+        found = {name: getattr(short_runs, name, query) for name, query in found.items()}
     return found

@@ -1,24 +1,19 @@
 """Queries that build and describe the feature tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.jobs import features as job
 from offercast.operators.components import connected_components
 from offercast.plans import features, responses
 from offercast.runtime import scratch_folder
-from offercast.sources.book import Book, read_table
+from offercast.sources.book import Book
 
 
 def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run the feature job and return both stored tables, told apart by `dataset`."""
     paths = job.build_feature_tables(Book(spark, folder), scratch_folder(spark, "features"))
-    training = read_table(spark, paths.training_table, s.training_schema())
-    scoring = read_table(spark, paths.scoring_table, s.scoring_schema())
-    return training.select(F.lit("training").alias("dataset"), "*").unionByName(
-        scoring.withColumn("dataset", F.lit("scoring")), allowMissingColumns=True
-    )
+    return paths.both_tables(spark)
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:

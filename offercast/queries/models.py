@@ -1,15 +1,19 @@
 """Queries that fit, judge and apply models.
 
-These are short runs: they use all rows, but fewer candidates and fewer, shallower trees than the
-jobs do by default.
+Each takes its settings or its grid, and defaults to the full ones. A full grid takes hours even on
+a small book; `offercast.short_runs` has the same queries with small models.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast import schemas as s
-from offercast.jobs import evaluation, scoring, training
+from offercast.config import Calendar
+from offercast.jobs import evaluation, promotion, rehearsal, scoring, thresholds, training
 from offercast.jobs.features import build_feature_tables
-from offercast.ml.trees import SHORT, SHORT_GRIDS
+from offercast.jobs.training import Grid
+from offercast.ml.trees import Boosted, Forest, Settings
 from offercast.plans.features import FeatureTables, staged_training_table
 from offercast.runtime import scratch_folder, stage
 from offercast.sources.book import Book
@@ -19,7 +23,7 @@ def _training_and_output(spark: SparkSession, folder: str) -> tuple[DataFrame, s
     return staged_training_table(Book(spark, folder)), scratch_folder(spark, "model")
 
 
-def _train_and_score(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+def _train_and_score(spark: SparkSession, folder: str, grid: Grid) -> DataFrame:
     book = Book(spark, folder)
     paths = build_feature_tables(book, scratch_folder(spark, "features"), checks=False)
     return training.train_and_score(
@@ -28,63 +32,111 @@ def _train_and_score(spark: SparkSession, folder: str, kind: str) -> DataFrame:
         paths.scoring_table,
         book.path(s.TARGETS),
         scratch_folder(spark, "answer"),
-        SHORT_GRIDS[kind],
+        grid,
     )
 
 
-def forest_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def forest_train_and_score(spark: SparkSession, folder: str, grid: Grid = "forest") -> DataFrame:
     """The answer for every target from the whole model job, with a tuned random forest."""
-    return _train_and_score(spark, folder, "forest")
+    return _train_and_score(spark, folder, grid)
 
 
-def boosted_train_and_score(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_train_and_score(spark: SparkSession, folder: str, grid: Grid = "boosted") -> DataFrame:
     """The answer for every target from the whole model job, with tuned boosted trees."""
-    return _train_and_score(spark, folder, "boosted")
+    return _train_and_score(spark, folder, grid)
 
 
-def forest_fit_predict(spark: SparkSession, folder: str) -> DataFrame:
+def forest_fit_predict(spark: SparkSession, folder: str, settings: Forest = Forest()) -> DataFrame:
     """One random forest's prediction for every train, validation and test row."""
-    return evaluation.fit_predict(*_training_and_output(spark, folder), SHORT["forest"])
+    return evaluation.fit_predict(*_training_and_output(spark, folder), settings)
 
 
-def boosted_fit_predict(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_fit_predict(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
     """One boosted model's prediction for every train, validation and test row."""
-    return evaluation.fit_predict(*_training_and_output(spark, folder), SHORT["boosted"])
+    return evaluation.fit_predict(*_training_and_output(spark, folder), settings)
 
 
-def forest_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def forest_grid_search(spark: SparkSession, folder: str, grid: Grid = "forest") -> DataFrame:
     """The cross-validated macro-F1 of each forest candidate. The best is refitted and saved."""
-    return training.tune(*_training_and_output(spark, folder), SHORT_GRIDS["forest"])
+    return training.tune(*_training_and_output(spark, folder), grid)
 
 
-def boosted_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_grid_search(spark: SparkSession, folder: str, grid: Grid = "boosted") -> DataFrame:
     """The cross-validated macro-F1 of each boosted candidate. The best is refitted and saved."""
-    return training.tune(*_training_and_output(spark, folder), SHORT_GRIDS["boosted"])
+    return training.tune(*_training_and_output(spark, folder), grid)
 
 
-def model_holdout_reports(spark: SparkSession, folder: str) -> DataFrame:
+def model_holdout_reports(
+    spark: SparkSession, folder: str, settings: Sequence[Settings] = (Forest(), Boosted())
+) -> DataFrame:
     """Both models' classification reports on the same validation and test rows."""
-    return evaluation.compare_models(*_training_and_output(spark, folder), list(SHORT.values()))
+    return evaluation.compare_models(*_training_and_output(spark, folder), settings)
 
 
-def out_of_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_time_backtest(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
     """Each label window as predicted by boosted trees that saw only the earlier windows."""
-    return evaluation.backtest(*_training_and_output(spark, folder), SHORT["boosted"])
+    return evaluation.backtest(*_training_and_output(spark, folder), settings)
 
 
-def boosting_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
     """The train and validation log loss after every boosted tree."""
-    return evaluation.loss_curve(*_training_and_output(spark, folder), SHORT["boosted"])
+    return evaluation.loss_curve(*_training_and_output(spark, folder), settings)
 
 
-def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+def saved_model_scoring(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
     """The scoring rows as predicted by a boosted model that was saved and loaded again."""
     tables = FeatureTables.build(Book(spark, folder))
     rows = stage(tables.training(), "training")
-    model = training.fit_and_save(rows, scratch_folder(spark, "model"), SHORT["boosted"])
+    model = training.fit_and_save(rows, scratch_folder(spark, "model"), settings)
     return scoring.score_with_saved_model(tables.scoring(), model, scratch_folder(spark, "scores"))
 
 
+def tuned_threshold_answer(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
+    """The answer for every target at the cut-off with the best validation macro-F1."""
+    book = Book(spark, folder)
+    tables, output = FeatureTables.build(book).staged(), scratch_folder(spark, "answer")
+    return thresholds.answer_with_tuned_cut_off(*tables, book[s.TARGETS], output, settings)
+
+
+def graded_answer_rehearsal(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
+    """The offers of the calendar's last month, answered from earlier data and graded."""
+    output = scratch_folder(spark, "rehearsal")
+    return rehearsal.rehearse(Book(spark, folder), output, Calendar.last, settings)
+
+
+def retrain_and_promote(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
+    """The model before and after the delivery, graded on the newest month, and which is in use."""
+    store = scratch_folder(spark, "store")
+    return promotion.retrain_and_promote(Book(spark, folder), store, settings)
+
+
+def full_size_model_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The shape of every tree, and the quality, of both models at their full default size."""
+    return evaluation.tree_report(*_training_and_output(spark, folder))
+
+
+def split_gain_pruning(
+    spark: SparkSession, folder: str, n_rounds: int = Boosted.n_rounds
+) -> DataFrame:
+    """How far a minimum gain of 1 prunes boosted trees of the grid's greatest depth."""
+    deepest = Boosted(n_rounds=n_rounds, max_depth=max(Boosted.full_grid["max_depth"]))
+    return evaluation.pruning_report(*_training_and_output(spark, folder), deepest)
+
+
 def answer_from_latest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline answer file that the existing propensity score gives without any model."""
     return scoring.answer_from_latest_scores(Book(spark, folder), scratch_folder(spark, "answer"))

@@ -42,6 +42,13 @@ def train_val_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return split_training(keys).select(s.LINE, *STRATA, stratum, sampling.SPLIT)
 
 
+def customer_grouped_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows split about 60/20/20 so that no customer is in two splits."""
+    rows = with_known_label(labelled_windows(Book(spark, folder)))
+    keys = stage(rows.select(s.LINE, s.CUSTOMER, *STRATA), "keys")
+    return sampling.grouped_split(keys, s.CUSTOMER)
+
+
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The offers dealt into three cross-validation folds with equal class shares."""
     rows = _responses(spark, folder).select(s.LINE, s.LABEL)

@@ -36,3 +36,8 @@ def macro_f1_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def propensity_log_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The propensity's monthly log loss, beside that of a constant guess."""
     return metrics.log_loss(_scored(spark, folder), s.LABEL, s.PROPENSITY, [s.RESPONSE_MONTH])
+
+
+def score_ranking_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each existing score's exact ROC area and Kolmogorov-Smirnov distance; month 0 is all."""
+    return responses.score_ranking_quality(*Book(spark, folder).open(s.LABELLED, s.SCORES))

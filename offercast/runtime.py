@@ -13,6 +13,7 @@ from contextvars import ContextVar, copy_context
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,7 @@ from offercast.schemas import Schema, ddl
 from offercast.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-MAX_SKETCHES = 4096
+SKETCH_GROUP, SKETCHES_PER_MERGE = "_sketch_group", 1024
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
@@ -91,9 +92,9 @@ def across_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """Bound the number of tasks, because one task must merge the sketches that they all make."""
-    return df.coalesce(MAX_SKETCHES)
+def with_sketch_group(df: DataFrame) -> DataFrame:
+    """Add `SKETCH_GROUP`. Merge sketches by it first, so that no task gets one from every other."""
+    return df.withColumn(SKETCH_GROUP, F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
 
 
 def in_parallel(spark: SparkSession, *calls: Callable[[], object], workers: int = 8) -> list:

@@ -4,16 +4,16 @@ A file or folder whose name ends in `.csv` holds headed CSV. Any other holds Par
 plain or as a `StoredTable`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.errors import InputError, require_columns
-from offercast.runtime import across_all_cores, in_parallel
-from offercast.schemas import DELIVERED, FILE, TABLES, Schema, content_schema
+from offercast.runtime import across_all_cores, in_parallel, small_table
+from offercast.schemas import DELIVERED, FILE, TABLES, Schema
 from offercast.sources import files
-from offercast.sources.csv_files import load_csv, read_headers, write_csv
+from offercast.sources.csv_files import read_csv, write_csv
 from offercast.sources.outputs import StoredTable, resolve
 
 FORMATS = ("parquet", "csv")
@@ -36,7 +36,7 @@ def conform(df: DataFrame, schema: Schema, what: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     path = resolve(spark, path)
     if _is_csv(path):
-        return load_csv(spark, path, schema)
+        return read_csv(spark, path, schema)
     if not files.exists(spark, path):
         raise InputError(f"there is no table at {path}")
     stored = StoredTable(spark, path)
@@ -55,7 +55,8 @@ class Book:
     """Input tables by name, each opened when it is first asked for.
 
     A table is taken from `tables` if it is given there, else read from its entry in `locations`,
-    else from `<folder>/<table>.parquet` or `<folder>/<table>.csv`.
+    else from `<folder>/<table>.parquet` or `<folder>/<table>.csv`. Tables named in `empty` have no
+    rows and need no file, which is how a caller states that there are no rules or nobody denied.
     """
 
     def __init__(
@@ -65,11 +66,13 @@ class Book:
         *,
         locations: Mapping[str, str] | None = None,
         tables: Mapping[str, DataFrame] | None = None,
+        empty: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self._folder = folder
         self._locations = dict(locations or {})
-        self._tables = dict(tables or {})
+        self._tables = {table: small_table(spark, [], TABLES[table]) for table in empty}
+        self._tables.update(tables or {})
 
     def path(self, table: str) -> str:
         if table in self._locations:
@@ -80,11 +83,8 @@ class Book:
         raise InputError(f"there is neither {table}.parquet nor {table}.csv in {self._folder}")
 
     def open(self, *tables: str) -> list[DataFrame]:
-        """Open tables side by side. A missing file or column fails before any rows are read."""
+        """Open tables side by side. A missing file or column, or a bad CSV record, fails here."""
         paths = {table: self.path(table) for table in tables if table not in self._tables}
-        for table, path in paths.items():
-            if _is_csv(path):
-                read_headers(self.spark, path, content_schema(table))
         reads = [partial(read_table, self.spark, paths[table], TABLES[table]) for table in paths]
         self._tables.update(zip(paths, in_parallel(self.spark, *reads)))
         return [self._tables[table] for table in tables]

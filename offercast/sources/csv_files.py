@@ -1,27 +1,30 @@
-"""Headed CSV files, read and written by Spark's CSV source and bound by column name."""
+"""Headed CSV files, bound by column name and checked record by record.
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import partial, reduce
-from typing import NamedTuple
+Spark's CSV source forgives broken quoting, and cannot split a file that may have a line break
+inside quotes. So files are read as lines, which any file splits into, and the lines of such
+records are put together again. The same rules hold for files of every size, and only one summary
+row comes back to the application however many files there are.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offercast.errors import InputError, require_columns
-from offercast.functions.csv_text import inferred_type, null_if_spelled
-from offercast.runtime import in_parallel, small_table, stage
+from offercast.errors import DataError, InputError, require_columns
+from offercast.functions.csv_text import inferred_type, parse
+from offercast.functions.scalars import literal
+from offercast.operators.ordering import number_rows
+from offercast.runtime import scratch_folder, scratch_scope, stage, written
 from offercast.schemas import LINE, Schema, typed
 from offercast.sources import files
-from offercast.sources.files import DataFile
+from offercast.sources.records import header_names, places_of, typed_records
 
-LARGE_FILE_BYTES = 32 * 2**20
+# A quote that stays open for longer than this is taken to be a stray one.
+MAX_RECORD_BYTES = 2**28
 
 # A quote is escaped by doubling it, and no other character has a special meaning.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
+# A file is read in splits, which are named by the `block` at which they start.
+_SPLIT = ["file", "block"]
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -38,105 +41,128 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
-class Layout(NamedTuple):
-    """The files that share one header line."""
-
-    header: list[str]
-    line_end: str
-    files: list[DataFile]
+def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+    """Parse the columns of `schema` from a file or folder into a scratch table.
 
+    Each file is bound by its own header. LF and CRLF end a record, except inside quotes, and empty
+    lines are skipped. A missing column, malformed quoting, a wrong number of fields or a number
+    that is not finite decimal text fails at once, and names the file.
 
-def read_headers(spark: SparkSession, path: str, needed: Iterable[str] = ()) -> list[Layout]:
-    """The layouts of a file or folder. A file that lacks a `needed` column fails, by name."""
-    listed = files.data_files(spark, path) if files.exists(spark, path) else []
-    listed = [file for file in listed if file.size]
-    if not listed:
+    If the schema has `line_no` and no file does, the records are numbered from 1 in file order.
+    Without a schema, the first file's columns are read and their types are inferred.
+    """
+    if not files.exists(spark, path):
         raise InputError(f"there is no CSV file at {path}")
-    lines = in_parallel(spark, *[partial(files.first_line, spark, file.path) for file in listed])
-    by_line = defaultdict(list)
-    for file, line in zip(listed, lines):
-        by_line[line].append(file)
-    layouts = [
-        Layout(next(csv.reader([line]), []), "\r\n" if line.endswith("\r\n") else "\n", alike)
-        for line, alike in by_line.items()
-    ]
-    for layout in layouts:
-        require_columns(layout.header, needed, layout.files[0].path)
-    return layouts
+    folder = scratch_folder(spark, "csv")
+    with scratch_scope():
+        return written(_table(_lines(spark, path), path, schema), f"{folder}/rows")
+
+
+def _table(lines: DataFrame, path: str, schema: Schema | None) -> DataFrame:
+    records, splits = lines, _splits(lines)
+    summary = _summary(splits, schema or {})
+    if summary.n_odd:
+        records = stage(_whole_records(lines, splits), "records")
+        splits = _splits(records)
+        summary = _summary(splits, schema or {})
+    if summary.first is None:
+        raise InputError(f"there is no CSV file at {path}")
+    if schema is None:
+        texts = _parsed(records, splits, typed("string", summary.first.header or [""]))
+        columns = [texts[place] for place in range(len(texts.columns))]
+        kinds = texts.agg(*map(inferred_type, columns)).first()
+        return texts.select(*map(parse, columns, kinds)).toDF(*texts.columns)
+    numbered = LINE in schema and not summary.any_line_no
+    content = {name: kind for name, kind in schema.items() if not (numbered and name == LINE)}
+    require_columns(summary.poorest.header, content, summary.poorest.name)
+    return _parsed(records, splits, content, numbered).select(*[f"`{name}`" for name in schema])
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, with any CR at its end. `id` gives their order within a split."""
+    lines = spark.read.text(files.literally(path), lineSep="\n", recursiveFileLookup=True)
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    return stage(placed, "lines")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """Read the columns of `schema` from a file or folder, by each file's own header.
+def _is_odd() -> Column:
+    """1 for a line with an odd number of quotes, which opens or closes a record of several."""
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
 
-    A missing column fails at once and an unreadable number when it is read; both are named.
-    Without a schema, the first file's columns are read and one pass infers their types.
-    """
-    layouts = read_headers(spark, path)
-    if schema is None:
-        texts = _scan(spark, layouts, typed("string", layouts[0].header))
-        kinds = texts.agg(*[inferred_type(F.col(f"`{name}`")) for name in texts.columns]).first()
-        schema = dict(zip(texts.columns, kinds))
-    return _scan(spark, layouts, schema)
 
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-def load_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """`read_csv`, parsed once into a scratch table for jobs that scan their input repeatedly.
 
-    If the schema has `line_no` and the files do not, their records are numbered in file order.
-    """
-    layouts = read_headers(spark, path)
-    if LINE not in schema or any(LINE in layout.header for layout in layouts):
-        return stage(_scan(spark, layouts, schema), "csv")
-
-    content = {name: kind for name, kind in schema.items() if name != LINE}
-    place = [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    ]
-    rows = stage(_scan(spark, layouts, content, place), "csv")
-    # Ids are consecutive within a block, and the blocks are the splits that Spark just scheduled.
-    blocks = rows.groupBy("_file", "_block").agg(F.min("_id"), F.count("*")).collect()
-    shifts, next_line = [], 1
-    for file, block, first_id, size in sorted(blocks):
-        shifts.append((file, block, next_line - first_id))
-        next_line += size
-    table = small_table(spark, shifts, {"_file": "string", "_block": "bigint", "_shift": "bigint"})
-    numbered = rows.join(table, ["_file", "_block"])
-    return numbered.withColumn(LINE, F.expr("_id + _shift")).select(*schema)
-
-
-def _can_be_split(spark: SparkSession, paths: list[str], line_end: str) -> bool:
-    """Whether every line is a whole record. A line break inside quotes leaves an odd number."""
-    lines = spark.read.text(paths, lineSep=line_end)
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _scan(
-    spark: SparkSession, layouts: Iterable[Layout], schema: Schema, extra: Iterable[Column] = ()
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split with its file's `name` and `header`, and the odd lines before it and in all."""
+    opening = F.when(F.col("block") == 0, F.struct("id", "line"))
+    splits = lines.groupBy(_SPLIT).agg(F.min(opening).alias("head"), F.sum(_is_odd()).alias("odd"))
+    file = Window.partitionBy("file")
+    counted = splits.select(
+        *_SPLIT,
+        F.col("head.id").alias("header_id"),
+        F.min("head.line").over(file).alias("header"),
+        F.sum("odd").over(file).alias("n_odd"),
+        (F.sum("odd").over(file.orderBy("block")) - F.col("odd")).alias("odd_before"),
+    )
+    readable = {
+        "name": F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))),
+        "header": header_names(_without_line_end(F.col("header"))),
+    }
+    return stage(counted.withColumns(readable), "splits")
+
+
+def _summary(splits: DataFrame, schema: Schema) -> Row:
+    """The `first` file, and the `poorest`: the one with the fewest columns of `schema`."""
+    present = F.size(F.array_intersect("header", literal(list(schema), "array<string>")))
+    return splits.agg(
+        F.max("n_odd").alias("n_odd"),
+        F.bool_or(F.array_contains("header", LINE)).alias("any_line_no"),
+        F.min(F.struct("name", "header")).alias("first"),
+        F.min(F.struct(present, "name", "header")).alias("poorest"),
+    ).first()
+
+
+def _whole_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Join the lines from each odd line to the next. Files without odd lines stay as they are."""
+    affected = splits.where("n_odd > 0").select(*_SPLIT, "name", "odd_before")
+    so_far = F.sum("odd").over(Window.partitionBy(_SPLIT).orderBy("id"))
+    counted = lines.join(affected, _SPLIT).withColumn("odd", _is_odd())
+    counted = counted.withColumn("before", F.col("odd_before") + so_far - F.col("odd"))
+    is_part = F.expr("odd = 1 OR before % 2 = 1")
+    groups = counted.where(is_part).groupBy("file", "name", F.expr("before div 2"))
+
+    sizes = groups.agg(F.sum("odd").alias("ends"), F.sum(F.octet_length("line") + 1).alias("size"))
+    if unclosed := sizes.where(f"ends < 2 OR size > {MAX_RECORD_BYTES}").first():
+        raise DataError(f"{unclosed.name} has a record with bad_shape: a quote is never closed")
+    parts = groups.agg(F.sort_array(F.collect_list(F.struct("block", "id", "line"))).alias("parts"))
+    joined = parts.selectExpr("file", "parts[0].block", "parts[0].id", "concat_ws('\n', parts.line)")
+    single = counted.where(~is_part).select(*lines.columns)
+    return lines.join(affected, _SPLIT, "left_anti").union(single).union(joined)
+
+
+def _parsed(
+    records: DataFrame, splits: DataFrame, schema: Schema, numbered: bool = False
 ) -> DataFrame:
-    parts = []
-    for header, line_end, alike in layouts:
-        require_columns(header, schema, alike[0].path)
-        paths = [_GLOB_SIGNS.sub(r"\\\g<0>", file.path) for file in alike]
-        # Spark reads a multi-line file in one task, so large files are checked for the need.
-        large = any(file.size > LARGE_FILE_BYTES for file in alike)
-        fields = spark.read.csv(
-            paths,
-            schema=", ".join(f"_{n} string" for n in range(len(header))),
-            mode="FAILFAST",
-            multiLine=not (large and _can_be_split(spark, paths, line_end)),
-            # Left to itself, the parser would rewrite the line breaks inside quoted text.
-            lineSep=line_end,
-            **_DIALECT,
-        )
-        texts = [null_if_spelled(F.col(f"_{header.index(name)}")).alias(name) for name in schema]
-        parts.append(fields.select(*texts, *extra))
-
-    # With ANSI mode off, a cast would turn an unreadable number into null without a word.
-    cast = "CAST(`{0}` AS {1})"
-    if spark.conf.get("spark.sql.ansi.enabled").lower() != "true":
-        failure = "raise_error('{0} must be a {1}, but holds: ' || `{0}`)"
-        cast = f"IF(`{{0}}` IS NULL, NULL, coalesce(TRY_{cast}, {failure}))"
-    values = {name: F.expr(cast.format(name, kind)) for name, kind in schema.items()}
-    return reduce(DataFrame.unionByName, parts).withColumns(values)
+    places = places_of(literal(list(schema), "array<string>"))
+    layouts = splits.withColumns({"places": places, "width": F.size("header")})
+    lines = records.join(layouts, _SPLIT).withColumn("raw_line", _without_line_end(F.col("line")))
+    data = lines.where("NOT id <=> header_id AND raw_line != ''")
+    # Values go by their place until the end, so that any column name will do.
+    values = {f"_{place}": kind for place, kind in enumerate(schema.values())}
+    order = ["name", "block", "id"]
+    judged = typed_records(data, values, [*order, "header", "raw_line"])
+    fault = F.when(F.isnotnull("reason"), F.struct("name", "reason", "header", "raw_line"))
+    table = stage(judged.select(*order, *values, fault.alias("fault")), "parsed")
+    if found := table.where("fault.reason IS NOT NULL").select("fault.*").first():
+        shown = f"{found.raw_line[:200]!r} under {','.join(found.header)[:200]!r}"
+        raise DataError(f"{found.name} has a record with {found.reason}: {shown}")
+    if not numbered:
+        return table.select(*values).toDF(*schema)
+    return number_rows(table.drop("fault"), order, LINE, 1).select(LINE, *values).toDF(LINE, *schema)

@@ -1,17 +1,12 @@
 """Listings and small text files, through Hadoop, so that any path Spark can read will do."""
 
 import json
+import re
 import uuid
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
-from pyspark.sql import SparkSession
-
-
-class DataFile(NamedTuple):
-    path: str
-    size: int
-    modified: int
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -32,19 +27,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[DataFile]:
-    """The file at `path` or the files below it, in name order, without hidden ones."""
-    system, location = _locate(spark, path)
-    found = []
-    for status in system.listStatus(location):
-        child = status.getPath().toString()
-        if child.rpartition("/")[2].startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            found += data_files(spark, child)
-        else:
-            found.append(DataFile(child, status.getLen(), status.getModificationTime()))
-    return sorted(found)
+def literally(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of each visible file at or below `paths`."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([*map(literally, paths)]).select("path", "length", "modificationTime")
 
 
 class TemporaryFolder:
@@ -61,19 +52,6 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a plain or compressed UTF-8 file, with its line end."""
-    system, location = _locate(spark, path)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(system.getConf()).getCodec(location)
-    raw, head = system.open(location), b""
-    with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        while b"\n" not in head and (block := stream.readNBytes(4096)):
-            head += block
-    line, end, _ = head.partition(b"\n")
-    return (line + end).decode("utf-8-sig")
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

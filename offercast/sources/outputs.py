@@ -11,8 +11,9 @@ output in one step, and nothing is ever overwritten or deleted:
 In a path, the element `latest` stands for the current folder. A location has one writer at a time.
 """
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import InputError
-from offercast.operators.skew import spread_join
+from offercast.operators.skew import HotKeys, find_hot_keys, spread_join
+from offercast.runtime import written
 from offercast.schemas import ddl
 from offercast.sources import files
 
 LATEST = "latest"
-MAX_LAYERS = 24
+LAYERS_PER_MERGE = 8
 
 
 @dataclass
@@ -98,37 +100,54 @@ def pin_settings(spark: SparkSession, folder: str, settings: object) -> None:
 class StoredTable:
     """A Parquet table whose appends and upserts are atomic and write only the changed rows.
 
-    Each version lists the folders that make up the table. An upsert's folder hides the earlier
-    rows of the `keys` it holds. After `MAX_LAYERS` changes, the table is written anew as one.
-    A change may carry a `mark`, a rising number such as a batch id: if the table has reached
-    that mark already, the change is skipped, so a retry applies nothing twice.
+    Each version lists the layers that make up the table: a base and later changes. In a table with
+    `keys`, a layer hides the earlier rows of the keys it holds. `LAYERS_PER_MERGE` layers of equal
+    tier are merged into one of the next, so layers stay few and the base is never written again.
+
+    A change may carry a `mark`, a rising number such as a batch id: if the table has reached that
+    mark already, the change is skipped, so a retry applies nothing twice. `arrange` orders the
+    rows of every layer. The distinct values of the column `ledger` are committed beside each.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str] = (),
+        *,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        ledger: str | None = None,
+    ) -> None:
         self._output = Output(spark, location)
-        self._keys = list(keys)
+        self._keys, self._arrange, self._ledger = list(keys), arrange, ledger
 
     def exists(self) -> bool:
-        return "schema" in self._notes()
+        return "layers" in self._notes()
 
     def read(self) -> DataFrame:
+        """The table's rows. This starts no job."""
         if not self.exists():
             raise InputError(f"there is no stored table at {self._output.location}")
+        notes = self._notes()
+        return self._rows(notes, notes["layers"])
+
+    def read_ledger(self) -> DataFrame:
+        """The values of the `ledger` column, without a look at the rows."""
+        folders = [f"{self._folder(layer)}-ledger" for layer in self._notes()["layers"]]
+        schema = self.read().select(self._ledger).schema
+        return self._output.spark.read.schema(schema).parquet(*folders)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that earlier versions needed. They may be deleted once nothing reads them."""
         version = self._output.current()
-        reader = self._output.spark.read.schema(version.notes["schema"])
-        appended, upserted = (
-            [f"{self._output.location}/{name}" for name in version.notes[kind]]
-            for kind in ("appended", "upserted")
-        )
-        if not upserted:
-            return reader.parquet(*appended)
-
-        layers = [reader.parquet(*appended), *map(reader.parquet, upserted)]
-        numbered = [layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
-        changes = reduce(DataFrame.unionByName, numbered[1:])
-        newest = changes.groupBy(*version.notes["keys"]).agg(F.max("_layer").alias("_newest"))
-        rows = spread_join(numbered[0].unionByName(changes), newest, version.notes["keys"])
-        return rows.where("_layer = nvl(_newest, 0)").select(*layers[0].columns)
+        used = {layer["folder"] for layer in version.notes["layers"]}
+        names = files.children(self._output.spark, self._output.location)
+        parsed = filter(None, (re.fullmatch(r"(v(\d{8})-\w{8})(-ledger)?", name) for name in names))
+        return [
+            f"{self._output.location}/{name[0]}"
+            for name in parsed
+            if name[1] not in used and int(name[2]) <= version.number
+        ]
 
     def has_reached(self, mark: int) -> bool:
         reached = self._notes().get("mark")
@@ -136,38 +155,66 @@ class StoredTable:
 
     def replace(self, df: DataFrame, mark: int | None = None) -> None:
         """Make `df` the whole table."""
-        mark = self._notes().get("mark") if mark is None else mark
-        schema = ddl(dict(df.dtypes))
-        with self._output.publish(schema=schema, keys=self._keys, mark=mark) as version:
-            df.write.parquet(version.path)
-            version.notes.update(appended=[version.name], upserted=[])
+        self._publish([], df, 0, mark)
 
     def append(self, df: DataFrame, mark: int | None = None) -> None:
         """Add the rows of `df` to a table without keys."""
         if self._keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        self._add(df, "appended", mark)
+        self._add(df, mark)
 
     def upsert(self, df: DataFrame, mark: int | None = None) -> None:
         """Make the rows of `df` the only rows of their keys, which may not be null."""
         if not self._keys:
             raise ValueError("an upsert needs a table with keys")
-        self._add(df, "upserted", mark)
+        self._add(df, mark)
 
-    def _add(self, df: DataFrame, kind: str, mark: int | None) -> None:
+    def _add(self, df: DataFrame, mark: int | None) -> None:
         notes = self._notes()
-        if not notes:
-            self.replace(df, mark)
-        elif mark is None or not self.has_reached(mark):
-            if (ddl(dict(df.dtypes)), self._keys) != (notes["schema"], notes["keys"]):
-                layout = f"the keys {notes['keys']} and the columns {notes['schema']}"
-                raise InputError(f"{self._output.location} has {layout}")
-            with self._output.publish(**notes) as version:
-                df.write.parquet(version.path)
-                version.notes[kind] = [*notes[kind], version.name]
-                version.notes["mark"] = notes["mark"] if mark is None else mark
-            if len(version.notes[kind]) > MAX_LAYERS:
-                self.replace(self.read())
+        if mark is not None and self.has_reached(mark):
+            return
+        if notes and (ddl(dict(df.dtypes)), self._keys) != (notes["schema"], notes["keys"]):
+            layout = f"the keys {notes['keys']} and the columns {notes['schema']}"
+            raise InputError(f"{self._output.location} has {layout}")
+        notes = self._publish(notes["layers"] if notes else [], df, 0, mark)
+        while len(layers := notes["layers"]) > LAYERS_PER_MERGE:
+            older, newest = layers[:-LAYERS_PER_MERGE], layers[-LAYERS_PER_MERGE:]
+            if newest[0]["tier"] != newest[-1]["tier"]:
+                break
+            notes = self._publish(older, self._rows(notes, newest), newest[0]["tier"] + 1, None)
+
+    def _publish(self, below: list[dict], df: DataFrame, tier: int, mark: int | None) -> dict:
+        """Make current a version with the layers `below` and, on top of them, the rows of `df`."""
+        mark = self._notes().get("mark") if mark is None else mark
+        schema = ddl(dict(df.dtypes))
+        with self._output.publish(schema=schema, keys=self._keys, mark=mark) as version:
+            rows = written(self._arrange(df), version.path)
+            if self._ledger:
+                rows.select(self._ledger).distinct().write.parquet(f"{version.path}-ledger")
+            hot = find_hot_keys(rows, self._keys).slots_by_pieces if self._keys else {}
+            layer = {"folder": version.name, "tier": tier, "hot": list(hot.items())}
+            version.notes["layers"] = [*below, layer]
+        return version.notes
+
+    def _rows(self, notes: dict[str, Any], layers: list[dict]) -> DataFrame:
+        reader, keys = self._output.spark.read.schema(notes["schema"]), notes["keys"]
+        if not keys or len(layers) == 1:
+            return reader.parquet(*map(self._folder, layers))
+        hot_slots: dict[int, list[int]] = {}
+        for pieces, slots in (entry for layer in layers for entry in layer["hot"]):
+            hot_slots.setdefault(pieces, []).extend(slots)
+        first, *later = [
+            reader.parquet(self._folder(layer)).withColumn("_layer", F.lit(number))
+            for number, layer in enumerate(layers)
+        ]
+        changes = reduce(DataFrame.unionByName, later)
+        newest = changes.groupBy(keys).agg(F.max("_layer").alias("_newest"))
+        hot = HotKeys(tuple(keys), hot_slots)
+        rows = spread_join(first.unionByName(changes), newest, keys, "left", hot)
+        return rows.where("_layer = nvl(_newest, 0)").select(*first.columns[:-1])
+
+    def _folder(self, layer: dict) -> str:
+        return f"{self._output.location}/{layer['folder']}"
 
     def _notes(self) -> dict[str, Any]:
         version = self._output.current()

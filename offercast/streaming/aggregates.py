@@ -11,11 +11,12 @@ from offercast.functions.dates import months_before
 from offercast.operators.cleaning import drop_nulls, nan_to_null
 from offercast.operators.metrics import confusion_counts, macro_f1_of_counts
 from offercast.operators.ordering import newest_first
-from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys, spread_join
+from offercast.operators.skew import spread_join
 from offercast.plans.features import with_known_label
 from offercast.plans.histories import PAIR_MONTH, monthly_values, with_month
 from offercast.plans.responses import score_as_class
-from offercast.runtime import stage
+from offercast.runtime import scratch_scope, stage
+from offercast.sources.clustering import TouchedPairs, by_obligation
 from offercast.sources.outputs import StoredTable
 from offercast.streaming.feeds import StreamJob, start
 
@@ -50,14 +51,15 @@ def response_monitor(
     propensities = with_month(scores.select(s.LINE, *s.PAIR, s.CUT_OFF, s.PROPENSITY), s.SCORES)
     prediction = score_as_class(F.col(s.PROPENSITY)).alias(s.PREDICTION)
     monthly = monthly_values({s.SCORES: propensities})
-    classes = stage(monthly.select(*PAIR_MONTH, prediction), "classes")
+    classes = stage(by_obligation(monthly.select(*PAIR_MONTH, prediction)), "classes")
     table = StoredTable(labelled.sparkSession, f"{output}/table")
 
+    @scratch_scope()
     def add(responses: DataFrame, batch_id: int) -> None:
         if table.has_reached(batch_id):
             return
         # Narrowing the static side first lets a small batch avoid shuffling it.
-        asked = restrict_to_keys(classes, responses, PAIR_MONTH, NO_HOT_KEYS)
+        asked = TouchedPairs.of(responses).rows_in(classes)
         months = spread_join(responses, asked, PAIR_MONTH).groupBy(s.RESPONSE_MONTH)
         counts = months.agg(
             F.count_if(F.isnull(s.PREDICTION)).alias("n_unscored"),

@@ -1,41 +1,52 @@
 """Streams in which each arriving row is handled on its own and appended, exactly once."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from offercast import schemas as s
 from offercast.functions.dates import is_real_month, year_month
 from offercast.ml.classifier import Classifier
-from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys
 from offercast.plans.answers import answer_targets
-from offercast.sources.deliveries import bad_lines, good_lines, parse_feed
+from offercast.runtime import scratch_scope, stage
+from offercast.sources.clustering import TouchedPairs, by_obligation
+from offercast.sources.deliveries import QUARANTINE, good_lines, parse_feed
 from offercast.sources.outputs import StoredTable
 from offercast.streaming.feeds import StreamJob, start
 
-MONTH_FOLDER = "month"
+STATUS_FOLDER, MONTH_FOLDER = "status", "month"
+LOADED, QUARANTINED = "loaded", "quarantined"
 
 
 def payment_files(delivered: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Append the good lines of arriving payment files to a table stored by month.
+    """Append the lines of arriving payment files to `<output>/table`, parsing each file once.
 
-    Lines without a real month share the folder of month 0, so garbage cannot multiply folders.
-    Bad lines go to `<output>/quarantine`.
+    Good lines lie under `status=loaded`, by month. Those without a real month share the folder of
+    month 0, so garbage cannot multiply folders. Bad lines lie under `status=quarantined`, and
+    `quarantined_lines` reads them. Both kinds of a batch are committed together.
     """
-    parsed = parse_feed(delivered, s.PAYMENTS)
-    lines = good_lines(parsed).withColumn(s.MONTH, year_month(F.col(s.CUT_OFF)))
-    folder = F.when(is_real_month(F.col(s.MONTH)), F.col(s.MONTH)).otherwise(0)
+    parsed = parse_feed(delivered, s.PAYMENTS).withColumn(s.MONTH, year_month(F.col(s.CUT_OFF)))
+    good, month = F.isnull("reason"), F.col(s.MONTH)
+    stored = {
+        "raw_line": F.when(~good, F.col("raw_line")),
+        STATUS_FOLDER: F.when(good, LOADED).otherwise(QUARANTINED),
+        MONTH_FOLDER: F.when(good & is_real_month(month), month).otherwise(0),
+    }
+    writer = parsed.withColumns(stored).writeStream.partitionBy(STATUS_FOLDER, MONTH_FOLDER)
+    sink = writer.format("parquet").option("path", f"{output}/table")
+    read = partial(_lines, delivered.sparkSession, output, LOADED, dict(good_lines(parsed).dtypes))
+    return StreamJob([start(sink, f"{output}/checkpoint", every)], read)
+
 
-    def sink(rows: DataFrame, name: str, *partitions: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-        return start(writer.partitionBy(*partitions), f"{output}/checkpoint/{name}", every)
+def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that `payment_files` has set aside, with their reasons."""
+    return _lines(spark, output, QUARANTINED, QUARANTINE)
 
-    def read() -> DataFrame:
-        reader = delivered.sparkSession.read.schema(lines.schema)
-        return reader.parquet(f"{output}/table").select(*lines.columns)
 
-    table = sink(lines.withColumn(MONTH_FOLDER, folder), "table", MONTH_FOLDER)
-    return StreamJob([table, sink(bad_lines(parsed), "quarantine")], read)
+def _lines(spark: SparkSession, output: str, status: str, schema: s.Schema) -> DataFrame:
+    reader = spark.read.schema(s.ddl({**schema, STATUS_FOLDER: "string"}))
+    return reader.parquet(f"{output}/table").where(F.col(STATUS_FOLDER) == status).select(*schema)
 
 
 def target_answers(
@@ -47,9 +58,11 @@ def target_answers(
     """
     classifier = Classifier.load(targets.sparkSession, model)
     answers = StoredTable(targets.sparkSession, f"{output}/table")
+    by_pair = stage(by_obligation(scoring), "scoring")
 
+    @scratch_scope()
     def answer(batch: DataFrame, batch_id: int) -> None:
-        asked = restrict_to_keys(scoring, batch, s.PAIR_KEY, NO_HOT_KEYS)
+        asked = TouchedPairs.of(batch).rows_in(by_pair)
         answers.append(answer_targets(batch, classifier.predict(asked, s.PAIR)), batch_id)
 
     writer = targets.writeStream.foreachBatch(answer)

@@ -1,9 +1,10 @@
 """Streams that keep lag windows current.
 
 A late line can shift all later windows of its pair, so the pair's lines must be kept. They have no
-bound, which rules out per-key state. They go to a stored table instead, and each batch rebuilds
-the pairs that it touched with the batch operators. Every write carries the batch id as its mark,
-so a batch that is run again after a stop changes nothing twice.
+bound, which rules out per-key state. They go to a stored table instead, sorted by obligation. Each
+batch reads the lines of the pairs that it touched, once, and rebuilds these with the batch
+operators. Every write carries the batch id as its mark, so a batch that is run again after a stop
+changes nothing twice.
 """
 
 from functools import partial
@@ -16,22 +17,23 @@ from offercast.config import Calendar, FeatureConfig
 from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys
 from offercast.plans.features import Customers, add_products, product_dimension, scoring_windows
 from offercast.plans.histories import HISTORIES, allowed_targets, calendar_lines, history_windows
-from offercast.runtime import in_parallel, stage
+from offercast.runtime import in_parallel, scratch_scope, stage
 from offercast.sources.book import Book
+from offercast.sources.clustering import TouchedPairs, by_obligation
 from offercast.sources.outputs import StoredTable, pin_settings
 from offercast.streaming.feeds import StreamJob, start
 
 
 def _static_pairs(book: Book) -> DataFrame:
-    return stage(allowed_targets(*book.open(s.TARGETS, s.DENIED)), "targets")
+    return stage(by_obligation(allowed_targets(*book.open(s.TARGETS, s.DENIED))), "targets")
 
 
 def _keep_lines(
-    stored: StoredTable, lines: DataFrame, table: str, pairs: DataFrame, batch_id: int
+    stored: StoredTable, lines: DataFrame, table: str, touched: TouchedPairs, batch_id: int
 ) -> DataFrame:
-    """Append a batch's lines of `pairs`, and return all lines so far."""
-    stored.append(restrict_to_keys(lines, pairs, s.PAIR_KEY).select(*s.TABLES[table]), batch_id)
-    return stored.read()
+    """Append a batch's lines of the `touched` pairs, and return all lines of these so far."""
+    stored.append(touched.rows_in(lines).select(*s.TABLES[table]), batch_id)
+    return stage(touched.rows_in(stored.read()), "lines")
 
 
 def payment_windows(
@@ -44,12 +46,14 @@ def payment_windows(
     """Keep the payment windows of the book's allowed targets while `payments` arrive."""
     pin_settings(book.spark, output, calendar)
     pairs = _static_pairs(book)
-    stored = StoredTable(book.spark, f"{output}/{s.PAYMENTS}")
+    stored = StoredTable(book.spark, f"{output}/{s.PAYMENTS}", arrange=by_obligation)
     windows = StoredTable(book.spark, f"{output}/table", s.PAIR)
 
+    @scratch_scope()
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        history = _keep_lines(stored, batch, s.PAYMENTS, pairs, batch_id)
-        windows.upsert(history_windows(history, s.PAYMENTS, batch, calendar), batch_id)
+        touched = TouchedPairs.of(batch).among(pairs)
+        history = _keep_lines(stored, batch, s.PAYMENTS, touched, batch_id)
+        windows.upsert(history_windows(history, s.PAYMENTS, None, calendar), batch_id)
 
     writer = calendar_lines(payments, s.PAYMENTS, calendar).writeStream.foreachBatch(refresh)
     return StreamJob([start(writer, f"{output}/checkpoint", every)], windows.read)
@@ -75,22 +79,27 @@ def scoring_table(
         spark,
         partial(_static_pairs, book),
         partial(Customers.build, book, config, s.TARGETS),
-        lambda: stage(product_dimension(labelled, rules, config), "products"),
+        lambda: stage(by_obligation(product_dimension(labelled, rules, config)), "products"),
     )
-    stored = {table: StoredTable(spark, f"{output}/{table}") for table in HISTORIES}
+    stored = {
+        table: StoredTable(spark, f"{output}/{table}", arrange=by_obligation) for table in HISTORIES
+    }
     rows = StoredTable(spark, f"{output}/table", s.PAIR)
     schema = s.scoring_schema(config.calendar.window_size)
 
+    @scratch_scope()
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        touched = TouchedPairs.of(batch).among(pairs)
+
         def keep(table: str) -> DataFrame:
             lines = batch.where(F.col("feed") == table)
-            return _keep_lines(stored[table], lines, table, pairs, batch_id)
+            return _keep_lines(stored[table], lines, table, touched, batch_id)
 
         histories = in_parallel(spark, *[partial(keep, table) for table in HISTORIES])
-        windows = scoring_windows(*histories, batch, config)
+        windows = scoring_windows(*histories, touched.pairs, config)
         # Narrowing the static tables first lets a small batch avoid shuffling them.
-        its_products = restrict_to_keys(products, batch, s.PAIR_KEY, NO_HOT_KEYS)
-        its_profile = restrict_to_keys(customers.profile, batch, [s.CUSTOMER], NO_HOT_KEYS)
+        its_products = touched.rows_in(products)
+        its_profile = restrict_to_keys(customers.profile, touched.pairs, [s.CUSTOMER], NO_HOT_KEYS)
         rebuilt = Customers(its_profile, customers.hot).add_to(add_products(windows, its_products))
         rows.upsert(rebuilt.select(*schema), batch_id)
 

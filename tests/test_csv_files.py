@@ -7,11 +7,11 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from offercast import schemas as s
-from offercast.errors import InputError
+from offercast.errors import DataError, InputError
 from offercast.functions.csv_text import NULL_SPELLINGS
 from offercast.sources import csv_files
 from offercast.sources.book import Book
-from offercast.sources.csv_files import load_csv, read_csv, write_csv
+from offercast.sources.csv_files import read_csv, write_csv
 from tests.support import frame, rows, settings
 
 SCHEMA = {"id": "bigint", "code": "string"}
@@ -23,12 +23,6 @@ RECORDS = st.tuples(
 )
 
 
-@pytest.fixture(params=["small files", "large files"])
-def either_size(request, monkeypatch):
-    if request.param == "large files":
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-
-
 @given(st.lists(RECORDS, min_size=30, max_size=60))
 @example([(text, 0.1 + 0.2, 2**63 - 1) for text in [*NULL_SPELLINGS, "03", " NA", '"', "\r", "\\"]])
 @example([])
@@ -41,7 +35,7 @@ def test_a_round_trip_changes_nothing_but_null_spellings(spark, tmp_path_factory
     assert back == table.replace(NULL_SPELLINGS, None).collect()
 
 
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path, either_size):
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfid,code\r\n1,03\r\n\r\n2,"a ""b"""')
     (tmp_path / "b [1].csv").write_bytes(b'code,extra,id,id\nNA,x,3,9\n"N/A",x,nan,9\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"code,id\nD,4\n"))
@@ -68,21 +62,60 @@ def test_an_unreadable_number_fails_by_name(spark, tmp_path, ansi):
     assert "amount" in str(failure.value) and "sin dato" in str(failure.value)
 
 
-@pytest.mark.parametrize("code, is_split", [('a ""b""\r', True), ("a\nb", False)])
-def test_a_large_file_is_split_where_that_is_safe(spark, tmp_path, monkeypatch, code, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1500)
+@pytest.mark.parametrize("code", ['a ""b""\r', "a\nb", '\r\n\n"",\n'])
+def test_a_large_file_is_split_whatever_its_quotes_hold(spark, tmp_path, code):
     (tmp_path / "a.csv").write_text("id,code\n" + "".join(f'{n},"{code}"\n' for n in range(900)))
+    (tmp_path / "b.csv").write_text("id,code\n900,plain\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
         table = read_csv(spark, str(tmp_path), SCHEMA)
-        assert (table.rdd.getNumPartitions() > 1) == is_split
-        assert rows(table) == [(n, code.replace('""', '"')) for n in range(900)]
+        assert csv_files._lines(spark, str(tmp_path)).select("block").distinct().count() > 4
+    assert rows(table) == [*[(n, code.replace('""', '"')) for n in range(900)], (900, "plain")]
+
+
+@pytest.mark.parametrize(
+    "record, reason",
+    [
+        ("1,1,234.50,x", "bad_shape"),
+        ("1,2", "bad_shape"),
+        ("   ", "bad_shape"),
+        ('1,2,"never closed', "bad_shape"),
+        ('1,2,"a"b', "bad_shape"),
+        ('1,2,stray"\n1,2,again"', "bad_shape"),
+        ("1,Infinity,x", "bad_number"),
+        ("1,1e999,x", "bad_number"),
+        ("1,12d,x", "bad_number"),
+    ],
+)
+def test_a_bad_record_fails_by_file_at_any_size(spark, tmp_path, record, reason):
+    used = {"id": "bigint", "amount": "double"}
+    for name, n_good, schema in [("small", 1, used | {"note": "string"}), ("large", 900, used)]:
+        good = "1,2.5,x\n" * n_good
+        (tmp_path / f"{name} +.csv").write_text(f"id,amount,note\n{good}{record}\n{good}")
+        with (
+            settings(spark, {"spark.sql.files.maxPartitionBytes": 6000}),
+            pytest.raises(DataError, match=rf"{name} \+.csv has a record with {reason}"),
+        ):
+            read_csv(spark, f"{tmp_path}/{name} +.csv", schema)
+
+
+def test_line_ends_may_be_mixed(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'id,"un\nused",code\n1,,D\r\n2,,NA\r\n\r\n3,,"x\r\ny"\n4,,z')
+    found = read_csv(spark, str(tmp_path), {s.LINE: "bigint", **SCHEMA})
+    assert rows(found) == [(1, 1, "D"), (2, 2, None), (3, 3, "x\r\ny"), (4, 4, "z")]
+
+
+def test_thousands_of_files(spark, tmp_path):
+    for n in range(2000):
+        (tmp_path / f"{n:04}.csv").write_text(f"id,x{n}\n{n},\n" if n % 2 else f"x,id\n,{n}")
+    loaded = read_csv(spark, str(tmp_path), {s.LINE: "bigint", "id": "bigint"})
+    assert rows(loaded) == [(n + 1, n) for n in range(2000)]
 
 
-def test_records_are_numbered_in_file_order(spark, tmp_path, either_size):
+def test_records_are_numbered_in_file_order(spark, tmp_path):
     for name, ids in {"a.csv": range(100), "b.csv": range(100, 3000)}.items():
         (tmp_path / name).write_text("id\n" + "".join(f"{n}\n" for n in ids))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
-        loaded = load_csv(spark, str(tmp_path), {s.LINE: "bigint", "id": "bigint"})
+        loaded = read_csv(spark, str(tmp_path), {s.LINE: "bigint", "id": "bigint"})
     assert rows(loaded) == [(n + 1, n) for n in range(3000)]
 
 

@@ -6,8 +6,9 @@ from statistics import fmean
 import pytest
 
 from offercast import schemas as s
+from offercast import short_runs
 from offercast.plans.answers import answer_targets
-from offercast.queries import diagnostics, features, models, preparation
+from offercast.queries import features, preparation
 from offercast.sources.book import Book
 from tests.support import macro_f1, rows
 
@@ -15,8 +16,8 @@ from tests.support import macro_f1, rows
 @pytest.fixture(scope="module")
 def predicted(spark, odd_book):
     return {
-        "forest": rows(models.forest_fit_predict(spark, odd_book)),
-        "boosted": rows(models.boosted_fit_predict(spark, odd_book)),
+        "forest": rows(short_runs.forest_fit_predict(spark, odd_book)),
+        "boosted": rows(short_runs.boosted_fit_predict(spark, odd_book)),
     }
 
 
@@ -28,7 +29,7 @@ def test_every_split_row_gets_a_prediction(spark, odd_book, predicted):
 
 
 def test_the_reports_follow_from_the_predictions(spark, odd_book, predicted):
-    reports = models.model_holdout_reports(spark, odd_book).where("row_name = 'macro avg'")
+    reports = short_runs.model_holdout_reports(spark, odd_book).where("row_name = 'macro avg'")
     assert reports.count() == 4
     for report in reports.collect():
         judged = [(row[2], row[4]) for row in predicted[report.model] if row[1] == report.split]
@@ -36,7 +37,7 @@ def test_the_reports_follow_from_the_predictions(spark, odd_book, predicted):
 
 
 def test_the_loss_curve_ends_at_the_fitted_model(spark, odd_book, predicted):
-    last = max(models.boosting_loss_curve(spark, odd_book).collect())
+    last = max(short_runs.boosting_loss_curve(spark, odd_book).collect())
     for split in ("train", "validation"):
         given = [p if y else 1 - p for _, name, y, p, _ in predicted["boosted"] if name == split]
         assert last[f"n_{split}"] == len(given)
@@ -44,23 +45,23 @@ def test_the_loss_curve_ends_at_the_fitted_model(spark, odd_book, predicted):
 
 
 def test_the_deciles_hold_every_test_row(spark, odd_book, predicted):
-    deciles = diagnostics.model_lift_by_decile(spark, odd_book).collect()
+    deciles = short_runs.model_lift_by_decile(spark, odd_book).collect()
     total = sum(p for _, split, _, p, _ in predicted["boosted"] if split == "test")
     assert sum(row.n_rows * row.mean_probability for row in deciles) == pytest.approx(total)
 
 
 def test_each_model_shares_out_all_importance(spark, odd_book):
-    totals = diagnostics.predictor_importances(spark, odd_book).groupBy("model").sum("importance")
+    totals = short_runs.predictor_importances(spark, odd_book).groupBy("model").sum("importance")
     assert rows(totals) == [("boosted", pytest.approx(1)), ("forest", pytest.approx(1))]
 
 
 def test_the_backtest_covers_all_but_the_first_window(spark, odd_book):
     later = preparation.train_val_test_split(spark, odd_book).where(f"{s.WINDOW} > 0")
-    found = rows(models.out_of_time_backtest(spark, odd_book))
+    found = rows(short_runs.out_of_time_backtest(spark, odd_book))
     assert [row[:3] for row in found] == [row[:3] for row in rows(later)]
 
 
-@pytest.mark.parametrize("query", [models.forest_grid_search, models.boosted_grid_search])
+@pytest.mark.parametrize("query", [short_runs.forest_grid_search, short_runs.boosted_grid_search])
 def test_a_search_has_one_best_candidate(spark, odd_book, query):
     candidates = query(spark, odd_book).collect()
     [best] = [row for row in candidates if row.is_best]
@@ -68,7 +69,9 @@ def test_a_search_has_one_best_candidate(spark, odd_book, query):
     assert best.mean_f1 == max(fmean(row.fold_f1) for row in candidates)
 
 
-@pytest.mark.parametrize("query", [models.forest_train_and_score, models.boosted_train_and_score])
+@pytest.mark.parametrize(
+    "query", [short_runs.forest_train_and_score, short_runs.boosted_train_and_score]
+)
 def test_every_target_is_answered(spark, odd_book, query):
     scorable = features.scoring_table(spark, odd_book).selectExpr(*s.PAIR, "1L AS prediction")
     expected = rows(answer_targets(Book(spark, odd_book)[s.TARGETS], scorable))
@@ -78,6 +81,6 @@ def test_every_target_is_answered(spark, odd_book, query):
 
 
 def test_the_saved_model_scores_every_pair(spark, odd_book):
-    scored = models.saved_model_scoring(spark, odd_book).where("probability BETWEEN 0 AND 1")
+    scored = short_runs.saved_model_scoring(spark, odd_book).where("probability BETWEEN 0 AND 1")
     pairs = features.scoring_table(spark, odd_book).select(*s.PAIR)
     assert rows(scored.select(*s.PAIR)) == rows(pairs)

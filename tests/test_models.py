@@ -7,6 +7,8 @@ from statistics import fmean
 
 import pytest
 
+from offercast.errors import DataError
+from offercast.ml import classifier as classifiers
 from offercast.ml import trees
 from offercast.ml.classifier import Classifier, Roles, classify, training_set
 from offercast.ml.search import grid_search
@@ -101,10 +103,40 @@ def test_a_tie_goes_to_the_lowest_settings(data):
     assert grid_search(data, stumps).best.settings == Forest(n_trees=2, min_split=8000)
 
 
-def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(spark, data):
+def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(spark, data, monkeypatch):
+    monkeypatch.setattr(classifiers, "_TREES_PER_PASS", 3)
     unseen = examples(spark, 2)
     curve = data.fit(BOOSTED).loss_by_round(unseen, "outcome")
     for n in (1, BOOSTED.n_rounds):
         predicted = rows(data.fit(replace(BOOSTED, n_rounds=n)).predict(unseen, ["outcome"]))
         loss = fmean(-math.log(p if outcome else 1 - p) for outcome, p, _ in predicted)
         assert curve[n - 1] == pytest.approx(loss)
+
+
+def test_the_loss_of_a_certain_mistake_has_a_floor(spark):
+    accepted = frame(spark, COLUMNS, [(n, 1, 1.0, 1.0, "a") for n in range(20)])
+    fitted = training_set(accepted, ROLES).fit(Boosted(n_rounds=1))
+    weights = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    weights[0] = 500.0
+    construct = trees._scala_class("GBTClassificationModel")
+    certain = Boosted.model_class(construct("certain", fitted.model._java_obj.trees(), weights))
+    refused = frame(spark, COLUMNS, [(0, 0, 1.0, 1.0, "a")])
+    curve = replace(fitted, model=certain).loss_by_round(refused, "outcome")
+    assert curve == [pytest.approx(-math.log(1e-15))]
+
+
+def test_forests_of_several_sizes_share_their_fits(data, monkeypatch):
+    fit, sizes = Forest.fit, []
+    monkeypatch.setattr(Forest, "fit", lambda one, *on: sizes.append(one.n_trees) or fit(one, *on))
+    search = grid_search(data, [replace(FOREST, n_trees=1), FOREST])
+    assert sizes == [8, 8, 8, search.best.settings.n_trees]
+    assert search.candidates[0].fold_f1 != search.candidates[1].fold_f1
+
+
+def test_the_number_of_fits_at_once_follows_their_size(data):
+    def with_rows(count):
+        return replace(data, sizes={(0, 0): count})
+
+    assert 1 <= with_rows(100_000).fits_at_once([Forest()]) < data.fits_at_once([Forest()])
+    with pytest.raises(DataError, match="needs a heap"):
+        with_rows(10**9).fit(Forest())

@@ -41,9 +41,9 @@ def test_a_rerun_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-@pytest.mark.parametrize("layers", [1, 24])
+@pytest.mark.parametrize("layers", [2, 8])
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, monkeypatch, either_path, layers):
-    monkeypatch.setattr(outputs, "MAX_LAYERS", layers)
+    monkeypatch.setattr(outputs, "LAYERS_PER_MERGE", layers)
     table = StoredTable(spark, str(tmp_path), ["key"])
     table.upsert(pairs(spark, *[(1, "a")] * 9, (2, "a"), (3, "a")), mark=0)
     table.upsert(pairs(spark, (1, "b"), (2, "b"), (2, "b")), mark=1)

@@ -62,3 +62,12 @@ def test_the_whole_vector_survives_saving(spark, tmp_path):
     ]
     with pytest.raises(InputError, match="word"):
         loaded.transform(later.drop("word"), [])
+
+
+def test_very_many_categories_give_sparse_vectors(spark):
+    rows = spark.range(100_001).selectExpr("id", "double(id % 2) AS x", "string(id + 1000000) AS w")
+    fitted = Preprocessor.fit(rows, ["x"], ["w"], ["x"])
+    later = frame(spark, "id bigint, x double, w string", [(0, 1.0, "1100000"), (1, 1.0, "new")])
+    last, unseen = (row.features for row in sorted(fitted.vectors(later, ["id"]).collect()))
+    assert (list(last.indices), list(unseen.indices)) == ([0, 100_001, 100_002], [0, 100_002])
+    assert min(fitted.transform(later, ["id"]).collect()).features == last.toArray().tolist()

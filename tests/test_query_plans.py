@@ -6,6 +6,8 @@ import pytest
 
 from offercast import schemas as s
 from offercast.queries import catalog
+from offercast.sources.book import Book
+from offercast.sources.deliveries import all_bad_lines
 from tests.support import plan, settings
 
 QUERIES = catalog()
@@ -61,3 +63,7 @@ def test_months_and_columns_are_chosen_in_the_scan(plan_of):
     assert "LessThanOrEqual(pago_total" in plan_of("trim_payment_outliers")
     report = plan_of("propensity_class_report")
     assert "LessThanOrEqual(fecha_corte,202311)" in report and s.SELF_CURE not in report
+
+
+def test_all_feeds_are_judged_in_one_scan(spark, sample):
+    assert plan(all_bad_lines(Book(spark, sample)[s.DELIVERED])).count("FileScan") == 1

@@ -97,9 +97,9 @@ def test_payment_files(spark, book, odd_book, run_with_restart, tmp_path):
     kept = run_with_restart(appends.payment_files, s.DELIVERED)
     assert_matches_sql(kept.drop(s.MONTH), odd_book, sql.statement("delivered_payments"))
     assert kept.where(f"NOT {s.MONTH} <=> {s.CUT_OFF} div 100").isEmpty()
-    assert (tmp_path / "out/table/month=202401").is_dir()
+    assert (tmp_path / "out/table/status=loaded/month=202401").is_dir()
     rejected = bad_lines(parse_feed(book[s.DELIVERED], s.PAYMENTS))
-    assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine")) == rows(rejected)
+    assert rows(appends.quarantined_lines(spark, f"{tmp_path}/out")) == rows(rejected)
 
 
 def test_target_answers(spark, book, run_with_restart, tmp_path):
