@@ -142,7 +142,8 @@ def _whole_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     if unclosed := sizes.where(f"ends < 2 OR size > {MAX_RECORD_BYTES}").first():
         raise DataError(f"{unclosed.name} has a record with bad_shape: a quote is never closed")
     parts = groups.agg(F.sort_array(F.collect_list(F.struct("block", "id", "line"))).alias("parts"))
-    joined = parts.selectExpr("file", "parts[0].block", "parts[0].id", "concat_ws('\n', parts.line)")
+    opening = F.col("parts")[0]
+    joined = parts.select("file", opening["block"], opening["id"], F.concat_ws("\n", "parts.line"))
     single = counted.where(~is_part).select(*lines.columns)
     return lines.join(affected, _SPLIT, "left_anti").union(single).union(joined)
 
@@ -165,4 +166,5 @@ def _parsed(
         raise DataError(f"{found.name} has a record with {found.reason}: {shown}")
     if not numbered:
         return table.select(*values).toDF(*schema)
-    return number_rows(table.drop("fault"), order, LINE, 1).select(LINE, *values).toDF(LINE, *schema)
+    in_order = number_rows(table.drop("fault"), order, LINE, 1)
+    return in_order.select(LINE, *values).toDF(LINE, *schema)

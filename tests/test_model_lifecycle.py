@@ -12,11 +12,12 @@ from offercast.jobs import evaluation, promotion, rehearsal, thresholds
 from offercast.jobs.scoring import read_answer
 from offercast.ml.classifier import Classifier
 from offercast.ml.trees import Boosted, Forest
-from offercast.plans.features import FeatureTables
+from offercast.plans.features import FeatureTables, with_known_label
 from offercast.plans.modelling import part, split_training
 from offercast.sources import files
 from offercast.sources.book import Book
-from tests.support import Stop, frame, macro_f1, rows, stop_at
+from offercast.sources.outputs import resolve
+from tests.support import Stop, column, frame, macro_f1, rows, stop_at
 
 SMALL = Boosted(n_rounds=2, max_depth=2)
 
@@ -77,7 +78,7 @@ def test_grading_needs_one_class_for_every_outcome(spark, tmp_path, lines):
         rehearsal.grade_answer(f"{tmp_path}/answer.csv", outcomes, f"{tmp_path}/report")
 
 
-def test_a_stop_keeps_the_old_model_and_a_rerun_promotes(spark, book, tables, tmp_path, monkeypatch):
+def test_promotion_after_a_stop(spark, book, tables, tmp_path, monkeypatch):
     store = str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_at(patch, files, "write_json", lambda _, path, content: "/retrained/_versions" in path)
@@ -85,10 +86,14 @@ def test_a_stop_keeps_the_old_model_and_a_rerun_promotes(spark, book, tables, tm
     assert "/current/v00000001" in promotion.model_in_use(spark, store)
 
     current, retrained = sorted(promotion.retrain_and_promote(book, store, SMALL).collect())
-    assert current.n_fit == tables[0].where(f"{s.LABEL} IN (0, 1)").count() <= retrained.n_fit
+    enlarged = spark.read.parquet(resolve(spark, f"{store}/training_table/latest"))
+    before, after = (column(with_known_label(df), s.RESPONSE_MONTH) for df in (tables[0], enlarged))
+    assert current.n_holdout == retrained.n_holdout == after.count(max(after))
+    assert current.n_fit == sum(month < max(after) for month in before)
+    assert retrained.n_fit == len(after) - retrained.n_holdout
     assert retrained.in_use == (retrained.macro_f1 > current.macro_f1) != current.in_use
     for row in (current, retrained):
-        assert (row.tp + row.fn, row.fp + row.tn) == (row.n_accepted, row.n_holdout - row.n_accepted)
+        assert row.tp + row.fn == row.n_accepted == row.n_holdout - row.fp - row.tn
         assert (f"/{row.model}/v00000001" in promotion.model_in_use(spark, store)) == row.in_use
 
 

@@ -42,4 +42,5 @@ def test_sketches_merge_in_two_levels(spark, monkeypatch):
     found = [level.value for level in quantiles(uneven, "id", [0.5, 0.95], exact=False)]
     assert found == pytest.approx([50_000, 95_000], abs=100_000 / SKETCH_ACCURACY + 1)
     spiked = uneven.selectExpr("IF(id % 10 = 0, 0, id) AS x")
-    assert rows(frequent_values(spiked, "x", [], 0.05)) == [(0, 100_000, pytest.approx(10_000, 0.1))]
+    frequent = frequent_values(spiked, "x", [], 0.05)
+    assert rows(frequent) == [(0, 100_000, pytest.approx(10_000, 0.1))]

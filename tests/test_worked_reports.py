@@ -2,10 +2,11 @@
 
 import math
 
-import pytest
+from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.config import Calendar
+from offercast.functions.dates import year_month
 from offercast.operators.metrics import ranking_quality
 from offercast.plans import audits, customers, diagnostics, histories, responses
 from offercast.sources.book import Book
@@ -40,13 +41,13 @@ def snapshot(n, day=1, **attributes):
 def test_validate_inputs(spark):
     book = book_of(
         spark,
-        customer_snapshots=[snapshot(1, 28, edad_cli=18), snapshot(1, 29, edad_cli=91), snapshot(2)],
+        customer_snapshots=[snapshot(1, 28, edad_cli=18), snapshot(1, 29, edad_cli=91)],
         score_history=[score(1, 202305, NAN), score(1, 202305, None), score(None, 202313, 1.0)],
         payment_history=[payment(1, 20230901, 0), payment(1, 20230931, -1), payment(1, None)],
         labelled_obligations=[offer(1, label=None), offer(1, label=0)],
     )
     assert rows(audits.validate_inputs(book)) == [
-        (s.SNAPSHOTS, 3, 0, 0, 0, 1, 1),
+        (s.SNAPSHOTS, 2, 0, 0, 0, 1, 1),
         (s.LABELLED, 2, 0, 0, 1, 0, 1),
         (s.PAYMENTS, 3, 0, 0, 1, 2, 1),
         (s.SCORES, 3, 1, 1, 1, 1, 0),
@@ -122,8 +123,8 @@ def test_customer_payment_windows(spark):
     lines = [payment(1, 20230501, 2), payment(1, 20230531, 3, 7), payment(1, 20230701, NAN)]
     lines += [payment(1, 20230801, -1), payment(2, 20230601, 0), payment(3, 20230430)]
     snapshots = table(spark, s.SNAPSHOTS, [snapshot(1, 2, segm="new"), snapshot(1, 1, segm="old")])
-    payments = table(spark, s.PAYMENTS, lines)
-    assert rows(histories.customer_payment_windows(payments, snapshots, Calendar(202305, 202308))) == [
+    payments, calendar = table(spark, s.PAYMENTS, lines), Calendar(202305, 202308)
+    assert rows(histories.customer_payment_windows(payments, snapshots, calendar)) == [
         (1, 0, 5, None, None, "new"),
         (1, 1, None, None, -1, "new"),
         (2, 0, None, 0, None, None),
@@ -195,7 +196,7 @@ def test_lag_alignment(spark):
 
 def test_predictor_drift(spark):
     training = frame(spark, "x double, segm string", [(1.0, "a"), (None, "b")])
-    scoring = frame(spark, "x double, segm string", [(0.0, "a"), (1.0, "a"), (1.0, "a"), (None, "a")])
+    scoring = frame(spark, "x double, segm string", [(x, "a") for x in (0.0, 1.0, 1.0, None)])
     vanished = (0.5 - 1e-6) * math.log(0.5 / 1e-6)
     expected = [("segm", 2, 0.5 * math.log(2) + vanished), ("x", 2, 0.25 * math.log(3))]
     assert_same_rows(diagnostics.predictor_drift(training, scoring), expected)
@@ -207,3 +208,8 @@ def test_ranking_quality(spark):
     scored = frame(spark, "kind string, label bigint, score double", values)
     expected = [("mixed", 5, 3, 4 / 6, 1 / 3), ("one class", 1, 1, None, None)]
     assert_same_rows(ranking_quality(scored, "label", "score", ["kind"]), expected)
+
+
+def test_the_month_of_a_date(spark):
+    day = F.lit("2024-02-29").cast("date")
+    assert rows(spark.range(1).select(year_month(day, is_date=True))) == [(202402,)]
