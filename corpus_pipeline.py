@@ -97,7 +97,7 @@ def _column(name: str) -> Column:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are written first, so that Spark knows their size and moves no text if it is small."""
+    """The ids are written first, so Spark knows their size and moves no text if they are few."""
     ids = stage(rejected.select("doc_id"), "rejected")
     kept = docs.where(F.col("doc_id").isNotNull()).join(ids, "doc_id", "left_anti")
     return kept.select(*map(_column, docs.columns))
