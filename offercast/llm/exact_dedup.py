@@ -25,6 +25,7 @@ from offercast.llm.tasks import (
     with_version,
 )
 from offercast.operators.skew import spread_join
+from offercast.runtime import stage
 
 # Whether a place is a cut depends on this many bytes before it.
 _CONTEXT = 16
@@ -44,7 +45,7 @@ def exact_duplicates(
     groups = recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    grouped = spread_join(recipes, groups, ["recipe"], "inner")
+    grouped = spread_join(recipes, stage(groups, "groups"), ["recipe"], "inner")
     return grouped.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
 
 

@@ -104,7 +104,7 @@ def _profiles(texts: DataFrame, scheme: Scheme) -> DataFrame:
     originals = by_id.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("copies")
     )
-    return spread_join(by_id, originals, ["digest"], "inner")
+    return spread_join(by_id, stage(originals, "originals"), ["digest"], "inner")
 
 
 @stored
@@ -224,7 +224,7 @@ def _neighbourhoods(suspects: DataFrame, scheme: Scheme, tile_bytes: int) -> Dat
     sizes = members.groupBy("leader").agg(
         _tiles_for(tile_bytes).alias("n_tiles"), F.count("*").alias("n_members")
     )
-    return spread_join(members, sizes.where("n_members > 1"), ["leader"], "inner")
+    return spread_join(members, stage(sizes.where("n_members > 1"), "sizes"), ["leader"], "inner")
 
 
 def _tiles_for(tile_bytes: int) -> Column:
@@ -251,10 +251,10 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_bytes: int) ->
     rank = F.struct(F.coalesce("size", F.lit(1)), F.coalesce("component", "doc_id"))
     hot = find_hot_keys(members, ["leader"])
     ranked = members.join(components, "doc_id", "left").withColumn("rank", rank)
-    tops = ranked.groupBy("leader").agg(F.max("rank").alias("top"))
+    tops = stage(ranked.groupBy("leader").agg(F.max("rank").alias("top")), "tops")
     strays = spread_join(ranked, tops, ["leader"], "inner", hot).where("reads AND rank != top")
     strays = stage(strays.select(*members.columns), "strays")
-    heights = strays.groupBy("leader").agg(_tiles_for(tile_bytes).alias("n_rows"))
+    heights = stage(strays.groupBy("leader").agg(_tiles_for(tile_bytes).alias("n_rows")), "heights")
 
     def dealt(side: DataFrame, row: Column, column: Column) -> DataFrame:
         sized = spread_join(side, heights, ["leader"], "inner", hot)

@@ -65,7 +65,8 @@ def test_components_with_odd_rows(spark):
     long, tie = prose(1, 50_000), [f"w{n}" for n in range(23)]
     ties = [" ".join(tie), " ".join(tie[:20]), " ".join(tie[4:])]
     texts = [*ties, *ODD_TEXTS, "X", long, long.upper() + " more", *drifting_copies(1)]
-    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, long), (900, "a"), (900, "b")])
+    odd_ids = [(0, texts[0]), (None, long), (900, "a"), (900, "b")]
+    docs = documents(spark, [*enumerate(texts), *odd_ids])
     found = rows(near_duplicates(docs, 4, 0.85))
     assert found == [*plain_components(texts, 4, 0.85), (900, 1, 900)]
     assert found[:3] == [(0, 20, 0), (1, 17, 0), (2, 16, 2)]

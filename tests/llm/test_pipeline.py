@@ -87,5 +87,6 @@ def test_a_query_matches_its_sql(spark, query, statement):
 def test_a_model_is_right_on_held_out_documents(spark, query, table, is_right):
     tables = data_folder("sf0.01")
     judged = query(spark, tables).join(queries.read_table(spark, tables, table), "doc_id")
-    n_rows, accuracy = judged.where("held_out").selectExpr("count(*)", f"avg(int({is_right}))").first()
+    held_out = judged.where("held_out")
+    n_rows, accuracy = held_out.selectExpr("count(*)", f"avg(int({is_right}))").first()
     assert n_rows > 100 and accuracy > 0.97

@@ -26,7 +26,7 @@ def edited(draw, original, n_edits, fresh):
 def test_licences_are_found_wherever_they_stand(spark):
     notices = {
         f"{prose(1, 90_000)}\nReleased under the MIT License.": "MIT",
-        f"{prose(2, 9)} LICENCED under the Apache\n Licence version 2.0; {prose(3, 9)}": "Apache-2.0",
+        f"{prose(2, 9)} LICENCED under the Apache\n Licence version 2.0; and so on": "Apache-2.0",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",

@@ -98,7 +98,8 @@ def test_packed_sequences_give_the_documents_back(spark, library):
     restored = defaultdict(list)
     for piece in sorted(pieces.collect()):
         assert piece.start == len(restored[piece.doc_id]) < piece.doc_tokens
-        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        restored[piece.doc_id] += ids.tolist()
     assert restored == {n: [*library(text), 7] for n, text in enumerate(texts)}
     lengths = list(map(len, sequences.values()))
     assert max(lengths) == 128 and sum(lengths) == sum(map(len, restored.values()))
