@@ -10,10 +10,12 @@ of them is a *segment*.
    passage travels once however many texts hold it. A form with several copies is repeated whole.
 3. Forms are fetched and shuffled by anchor, and each block of them gets a suffix array. A window
    that shares all its bytes with a neighbour in that array is repeated.
-4. An anchor with too many forms for a block is *crowded*. It is split as finely as can be: each
-   window of its forms becomes a segment that is its own anchor, and step 2 settles them.
+4. An anchor with too many forms for a block is *crowded*. Its forms go through these steps again as
+   texts, with longer anchors that take in more of what tells them apart. The longest anchor is the
+   window itself, which has one form.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +41,8 @@ from offercast.operators.skew import spread_join
 from offercast.runtime import stage
 
 _FORM = ["anchor", "digest"]
+# For a crowded anchor, the next anchors have this many times fewer places within a window.
+_NARROWING = 4
 
 type Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -56,7 +60,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 1000) ->
     if min_length < 1 or crowd < 1:
         raise ValueError("min_length and crowd must be positive")
     texts = with_version(spread(id_and_text(docs)))
-    spans = _repeated_spans(texts, min_length, crowd)
+    spans = _repeated_spans(texts, min_length, max(1, min_length // 4), crowd)
 
     def cut_out(block: pa.RecordBatch) -> Columns:
         whole = utf8_bytes(block["text"])
@@ -74,20 +78,22 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 1000) ->
 
 
 @stored
-def _repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, anchor_size: int, crowd: int) -> DataFrame:
     """For each text that has repeated windows, ascending `spans` that cover just those."""
-    segments = _shared_segments(texts, length, max(1, length // 4), ["anchor"])
+    segments = _shared_segments(texts, length, anchor_size)
     first = F.min(F.struct(*ROW_KEY, "start", "end")).alias("first")
     forms = segments.groupBy(_FORM).agg(F.count("*").alias("copies"), first)
     forms = stage(forms.select(*_FORM, "copies", "first.*"), "forms")
     fetched = _fetch_open_forms(forms, texts)
 
     copied = forms.where("copies > 1").selectExpr(*_FORM, "0 AS start", "end - start AS end")
-    repeats = copied.union(_repeats_in_forms(fetched.where(F.col("n_forms") <= crowd), length))
-    crowded = fetched.where(F.col("n_forms") > crowd).select(*_FORM, "text").toDF(*ROW_KEY, "text")
+    is_crowded = (F.col("n_forms") > crowd) & F.lit(anchor_size < length)
+    repeats = copied.union(_repeats_in_forms(fetched.where(~is_crowded), length))
+    crowded = fetched.where(is_crowded).select(*_FORM, "text").toDF(*ROW_KEY, "text")
     if not crowded.isEmpty():
-        windows = _shared_segments(crowded, length, length, _FORM)
-        repeats = repeats.union(windows.select(*ROW_KEY, "start", "end"))
+        longer = length + 1 - math.ceil((length + 1 - anchor_size) / _NARROWING)
+        found = _repeated_spans(crowded, length, longer, crowd)
+        repeats = repeats.union(found.select(*ROW_KEY, F.inline("spans")))
 
     bases = segments.select(*ROW_KEY, *_FORM, F.col("start").alias("base"))
     span = F.struct(*[(F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")])
@@ -96,8 +102,8 @@ def _repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
 
 
 @stored
-def _shared_segments(texts: DataFrame, length: int, anchor_size: int, key: list[str]) -> DataFrame:
-    """Where the segments lie whose `key` is not theirs alone."""
+def _shared_segments(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
+    """Where the segments lie whose anchor is not theirs alone."""
 
     def cut_segments(block: pa.RecordBatch) -> Columns:
         whole = utf8_bytes(block["text"])
@@ -108,8 +114,8 @@ def _shared_segments(texts: DataFrame, length: int, anchor_size: int, key: list[
 
     schema = "doc_id bigint, version bigint, start int, end int, anchor bigint, digest bigint"
     segments = stage(map_blocks(texts, cut_segments, schema), "segments")
-    shared = segments.groupBy(key).count().where("count > 1").select(key)
-    return spread_join(segments, shared, key, "left_semi")
+    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+    return spread_join(segments, stage(shared, "anchors"), ["anchor"], "left_semi")
 
 
 def anchored_segments(texts: Ragged, length: int, anchor_size: int) -> Spans:
@@ -142,7 +148,7 @@ def _fetch_open_forms(forms: DataFrame, texts: DataFrame) -> DataFrame:
     anchors = forms.groupBy("anchor").agg(
         F.count("*").alias("n_forms"), F.min("copies").alias("fewest")
     )
-    needed = spread_join(forms, anchors.where("fewest = 1"), ["anchor"], "inner")
+    needed = spread_join(forms, stage(anchors.where("fewest = 1"), "anchors"), ["anchor"], "inner")
     span = F.struct("start", "end", *_FORM, "n_forms")
     wanted = needed.groupBy(ROW_KEY).agg(F.collect_list(span).alias("spans"))
 
