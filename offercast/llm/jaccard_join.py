@@ -39,6 +39,7 @@ from offercast.llm.tasks import (
     stored,
 )
 from offercast.operators.components import LINKS_PER_CHUNK, connected_components
+from offercast.operators.ordering import first_per_key
 from offercast.operators.skew import find_hot_keys, restrict_to_keys, spread_join
 from offercast.runtime import stage
 
@@ -130,13 +131,14 @@ def _unsettled(profiles: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFra
     placements = profiles.where("doc_id = original").select("*", F.inline("bands"))
     counted = placements.join(own, ["doc_id", "band", "copies"], "left")
     # The counts of a repeated id may mix several texts, and so prove nothing.
-    return counted.where("n_rows > 1 OR nvl(n_own, 0) < needed").select("doc_id", "digest")
+    return counted.where("n_rows > 1 OR nvl(n_own, 0) < needed").select("doc_id").distinct()
 
 
 @stored
 def _texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    key = ["doc_id", "digest"]
-    return _with_digest(texts).join(wanted, key, "left_semi").dropDuplicates(key).drop("digest")
+    """One text for each wanted id. Ids alone are the smallest side that this join can have."""
+    rows = _with_digest(texts.join(wanted, "doc_id", "left_semi"))
+    return first_per_key(rows, ["doc_id"], ["digest"]).drop("digest")
 
 
 @stored
