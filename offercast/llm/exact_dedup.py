@@ -11,17 +11,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offercast.llm.arrays import Ragged, fingerprints, ranges, utf8_bytes, window_hashes
 from offercast.llm.tasks import (
     ROW_KEY,
     Columns,
+    each_row_once,
     id_and_text,
     map_blocks,
     spread,
     stored,
+    version_of,
     with_version,
 )
 from offercast.operators.skew import spread_join
@@ -32,28 +34,51 @@ _CONTEXT = 16
 
 
 def exact_duplicates(
-    docs: DataFrame, chunk_bytes: int = 1024, fingerprint_bits: int = 64
+    docs: DataFrame,
+    chunk_bytes: int = 1024,
+    fingerprint_bits: int = 64,
+    carry: Column | None = None,
 ) -> DataFrame:
     """For each document: `doc_id`, the `keep_id` of its group, `group_size` and `kept`.
 
     A group holds the documents with identical text, and its largest id is kept. Null and empty
     texts form one group. A repeated row counts once and gives one row; different texts under one
     id give a row each. `chunk_bytes` is the usual size of a chunk. Neither it nor
-    `fingerprint_bits` can change the result.
+    `fingerprint_bits` can change the result. `carry`, an expression of `doc_id` and `text` such
+    as a digest, is returned as `carried`.
     """
-    recipes = chunk_recipes(docs, chunk_bytes, fingerprint_bits)
+    grouped = _with_groups(chunk_recipes(docs, chunk_bytes, fingerprint_bits))
+    columns = ["doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept"]
+    if carry is None:
+        return grouped.selectExpr(*columns)
+    carried = with_version(id_and_text(docs)).select(*ROW_KEY, carry.alias("carried")).distinct()
+    return grouped.join(carried, ROW_KEY).selectExpr(*columns, "carried")
+
+
+def drop_exact_duplicates(docs: DataFrame, chunk_bytes: int = 1024) -> DataFrame:
+    """The rows that `exact_duplicates` keeps, unchanged and with all their columns.
+
+    Of rows that agree in id and text, one stays. Rows without an id go.
+    """
+    grouped = _with_groups(chunk_recipes(docs, chunk_bytes))
+    copies = stage(grouped.where("doc_id != keep_id").select(*ROW_KEY), "copies")
+    rows = each_row_once(docs.where(F.col("doc_id").isNotNull()))
+    is_copy = [rows["doc_id"] == copies["doc_id"], version_of(rows["text"]) == copies["version"]]
+    return rows.join(copies, is_copy, "left_anti")
+
+
+def _with_groups(recipes: DataFrame) -> DataFrame:
     groups = recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    grouped = spread_join(recipes, stage(groups, "groups"), ["recipe"], "inner")
-    return grouped.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
+    return spread_join(recipes, stage(groups, "groups"), ["recipe"], "inner")
 
 
 @stored
 def chunk_recipes(
     docs: DataFrame, chunk_bytes: int = 1024, fingerprint_bits: int = 64
 ) -> DataFrame:
-    """Each `doc_id` with its `recipe`: the verified identifiers of its chunks, in order.
+    """Each `ROW_KEY` with its `recipe`: the verified identifiers of its chunks, in order.
 
     An identifier is the chunk's fingerprint. If different chunks have that fingerprint, it also
     holds the chunk itself.
@@ -62,7 +87,7 @@ def chunk_recipes(
     marked = chunks.join(_clashes(chunks), "fingerprint", "left")
     identifier = F.struct("fingerprint", F.when(F.col("clash"), F.col("chunk")).alias("chunk"))
     steps = F.sort_array(F.collect_set(F.struct("place", identifier.alias("identifier"))))
-    return marked.groupBy(ROW_KEY).agg(steps["identifier"].alias("recipe")).drop("version")
+    return marked.groupBy(ROW_KEY).agg(steps["identifier"].alias("recipe"))
 
 
 @stored

@@ -91,9 +91,8 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of those with its text."""
-    docs = read_table(spark, folder, "documents")
-    digests = id_and_text(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    groups = exact_duplicates(read_table(spark, folder, "documents"), carry=F.sha2("text", 256))
+    return groups.withColumnRenamed("carried", "text_sha256")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql.types import StructType
 import offercast
 from offercast.errors import require_columns
 from offercast.llm.arrays import utf8_bytes
-from offercast.runtime import collect_bounded, scratch_folder, scratch_scope, shared_folder, written
+from offercast.runtime import (
+    collect_bounded,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+    stage,
+    written,
+)
 from offercast.sources import files
 
 BLOCK_BYTES = 2**18
@@ -41,9 +48,28 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.where(doc_id.isNotNull()).select(doc_id.alias("doc_id"), text.alias("text"), *more)
 
 
+def version_of(text: Column) -> Column:
+    """What tells apart the texts under one id. Null and empty are the same text."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def with_version(texts: DataFrame) -> DataFrame:
     """Add the rest of `ROW_KEY`, so that findings reach the right text even if ids repeat."""
-    return texts.withColumn("version", F.xxhash64("text"))
+    return texts.withColumn("version", version_of(F.col("text")))
+
+
+def each_row_once(docs: DataFrame) -> DataFrame:
+    """Any one of the rows that agree in `doc_id` and `text`, with all its columns.
+
+    Ids are counted first, so where none repeats, no text is read or shuffled for this.
+    """
+    counts = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n_rows"))
+    repeated = stage(counts.where("n_rows > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    same_id = docs["doc_id"] == repeated["doc_id"]
+    once = docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, same_id, "left_anti").union(once)
 
 
 def useful_tasks(df: DataFrame) -> int:
