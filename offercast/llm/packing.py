@@ -99,6 +99,18 @@ def sequence_ids(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))
 
 
+def padded_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+    """`sequence_ids` for a trainer: after `length` real tokens, `pad_id` fills up to `capacity`.
+
+    A sequence whose length is a power of two can be batched as it is, and gets no padding.
+    No sequence is ever shortened.
+    """
+    length = F.col("length")
+    size = F.when(F.bit_count(length) == 1, length).otherwise(F.greatest(length, F.lit(capacity)))
+    ids = F.rpad("ids", (4 * size).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    return sequence_ids(pieces).withColumn("ids", ids)
+
+
 def differencing(sizes: Sequence[int], n_windows: int) -> list[Window]:
     """Share items among `n_windows` so that the loads are nearly equal: (load, items) for each.
 
