@@ -9,7 +9,6 @@ sample deviation.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 from offercast.errors import DataError, require_columns
 from offercast.functions.scalars import literal, log1p_or_zero, number
 from offercast.operators.skew import NO_HOT_KEYS, spread_join
-from offercast.operators.statistics import Moments, column_modes, column_moments
-from offercast.runtime import in_parallel, small_table
+from offercast.operators.statistics import Moments, column_modes, column_moments, profile_columns
+from offercast.runtime import small_table
 from offercast.sources import files
 
 # A column with more categories than this finds its slot by a join, not in a literal list.
@@ -52,7 +51,10 @@ class ModeImputer(_Learned):
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "ModeImputer":
-        modes = column_modes(df, columns)
+        return cls.from_modes(column_modes(df, columns))
+
+    @classmethod
+    def from_modes(cls, modes: Mapping[str, str | float | None]) -> "ModeImputer":
         if empty := [name for name, mode in modes.items() if mode is None]:
             raise DataError(f"the fitting rows hold no value of {', '.join(empty)}")
         return cls(modes)
@@ -171,17 +173,14 @@ class Preprocessor(_Learned):
         categorical: Sequence[str],
         logged: Sequence[str],
     ) -> "Preprocessor":
-        """Learn the three steps as they apply to filled rows, in passes that run side by side.
+        """Learn the three steps as they apply to filled rows, from one scan of `df`.
 
         Filling adds no category, and its effect on means and deviations follows from the counts.
         """
-        imputer, encoder, moments = in_parallel(
-            df.sparkSession,
-            partial(ModeImputer.fit, df, list(dict.fromkeys([*numeric, *categorical, *logged]))),
-            partial(OneHot.fit, df, categorical),
-            partial(column_moments, df, numeric),
-        )
-        filled = {name: column.filled_with(imputer.modes[name]) for name, column in moments.items()}
+        profile = profile_columns(df, list(dict.fromkeys([*numeric, *categorical, *logged])))
+        imputer = ModeImputer.from_modes(profile.modes)
+        encoder = OneHot({name: profile.categories[name] for name in categorical})
+        filled = {name: profile.moments[name].filled_with(imputer.modes[name]) for name in numeric}
         return cls(imputer, Standardizer.from_moments(filled), encoder, list(logged))
 
     @classmethod

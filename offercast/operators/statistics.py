@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -109,6 +109,61 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     return {name: found.get(place, Moments()) for place, name in enumerate(columns)}
 
 
+class Profile(NamedTuple):
+    """By column: the mode, the sorted text values, and the moments of the numbers."""
+
+    modes: dict[str, str | float | None]
+    categories: dict[str, list[str]]
+    moments: dict[str, Moments]
+
+
+def profile_columns(df: DataFrame, columns: Sequence[str]) -> Profile:
+    """What `column_modes` and `column_moments` give, and every text value, from a single scan."""
+    found = {name: [] for name in columns}
+    for row in _summarise_counts(value_counts(df, columns)).collect():
+        found[row.column_name].append(row)
+    profile = Profile({}, {}, {})
+    for name, rows in found.items():
+        _, text, value = min((row.mode for row in rows if row.mode), default=(0, None, None))
+        numbers = [Moments(*row.moments) for row in rows if row.text is None]
+        profile.modes[name] = value if text is None else text
+        profile.categories[name] = sorted(row.text for row in rows if row.text is not None)
+        profile.moments[name] = numbers[0] if numbers else Moments()
+    return profile
+
+
+def _summarise_counts(counts: DataFrame) -> DataFrame:
+    """Reduce `value_counts` to a row for each text value and one for the rest of each column.
+
+    Spark has no weighted variance, and sums of squares lose their digits far from zero. So equally
+    frequent numbers, which need no weights, are summarised first, and those parts are then pooled.
+    """
+    key = ["column_name", "text"]
+    parts = counts.groupBy(*key, "n").agg(
+        F.expr("n * count(number)").alias("n_filled"),
+        F.expr("n * count_if(number IS NULL)").alias("n_null"),
+        F.min("number").alias("low"),
+        F.max("number").alias("high"),
+        F.avg("number").alias("mean"),
+        F.var_pop("number").alias("variance"),
+    )
+    weight, column = F.col("n_filled"), Window.partitionBy(*key)
+    centre = F.try_divide(F.sum(weight * F.col("mean")).over(column), F.sum(weight).over(column))
+    squares = weight * (F.col("variance") + (F.col("mean") - F.col("centre")) ** 2)
+    moments = F.struct(
+        F.sum(weight),
+        F.sum("n_null"),
+        F.min("low"),
+        F.max("high"),
+        F.min("centre"),
+        F.try_divide(F.sum(squares), F.sum(weight)),
+    )
+    filled = F.col("text").isNotNull() | F.col("low").isNotNull()
+    mode = F.min(F.when(filled, F.struct(-F.col("n"), "text", "low")))
+    pooled = parts.withColumn("centre", centre).groupBy(*key)
+    return pooled.agg(mode.alias("mode"), moments.alias("moments"))
+
+
 def frequent_values(df: DataFrame, column: str, by: Sequence[str], share: float) -> DataFrame:
     """Per group, the numbers that make up at least `share` of the values, in one pass.
 

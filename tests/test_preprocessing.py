@@ -64,6 +64,41 @@ def test_the_whole_vector_survives_saving(spark, tmp_path):
         loaded.transform(later.drop("word"), [])
 
 
+def test_fitting_at_once_learns_what_the_steps_learn_in_turn(spark):
+    rows = spark.range(500).selectExpr(
+        "IF(id % 7 = 0, NULL, 1e9 + floor(sqrt(id))) AS far",
+        "IF(id < 100, double('NaN'), id % 4) AS tied",
+        "0.1D AS same",
+        "nullif(string(id % 5), '0') AS word",
+    )
+    numeric = ["far", "tied", "same"]
+    fitted = Preprocessor.fit(rows, numeric, ["word"], [])
+    assert fitted.imputer == ModeImputer.fit(rows, rows.columns)
+    assert fitted.encoder == OneHot.fit(rows, ["word"])
+    scaler = Standardizer.fit(fitted.imputer.transform(rows), numeric)
+    assert fitted.scaler.means == pytest.approx(scaler.means, rel=1e-14)
+    assert fitted.scaler.deviations == pytest.approx(scaler.deviations, rel=1e-7)
+
+
+def test_fitting_reads_each_row_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(50).selectExpr("double(id) AS x", "string(id % 3) AS word")
+    Preprocessor.fit(rows.mapInArrow(counting, rows.schema), ["x"], ["word"], ["x"])
+    assert n_read.value == 50
+
+
+@pytest.mark.parametrize("values", [[], [(NAN, None)]], ids=["no rows", "only gaps"])
+def test_fitting_names_the_columns_without_values(spark, values):
+    with pytest.raises(DataError, match="no value of x, word"):
+        Preprocessor.fit(frame(spark, "x double, word string", values), ["x"], ["word"], [])
+
+
 def test_very_many_categories_give_sparse_vectors(spark):
     rows = spark.range(100_001).selectExpr("id", "double(id % 2) AS x", "string(id + 1000000) AS w")
     fitted = Preprocessor.fit(rows, ["x"], ["w"], ["x"])
