@@ -4,6 +4,8 @@ Whatever outlives a task is written under the shared folder that the cluster nam
 `spark.checkpoint.dir`, so a lost executor costs a retry and nothing else.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -34,10 +36,17 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not folder and context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="offercast-"))
+        context.setCheckpointDir(folder or _own_local_folder())
     return (folder or context.getCheckpointDir()).rstrip("/")
 
 
+def _own_local_folder() -> str:
+    """A new folder on this machine, which is removed when the application ends."""
+    folder = tempfile.mkdtemp(prefix="offercast-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a new, empty folder in the shared one.
 
