@@ -20,7 +20,7 @@ from offercast.llm.line_dedup import remove_boilerplate
 from offercast.llm.packing import pack_documents
 from offercast.llm.quality import score_quality
 from offercast.llm.queries import SEQUENCE_TOKENS, read_table, tokenizer_path
-from offercast.llm.tasks import stored_table
+from offercast.llm.tasks import each_row_once, stored_table
 from offercast.runtime import stage
 from offercast.session import build_session
 
@@ -60,8 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words belong to no group, and stay.
     """
     groups = near_duplicates(docs, shingle_words=5, threshold=0.8)
-    kept = _without(docs, groups.where("doc_id != component_id"))
-    return kept.dropDuplicates(["doc_id", "text"])
+    return _without(each_row_once(docs), groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
