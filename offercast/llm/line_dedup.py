@@ -7,6 +7,7 @@ however common a line is. Only lines whose estimate is too close to call are cou
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ def remove_boilerplate(
     keep_first: bool = False,
     sketch_bits: int = 12,
     carry: Column | None = None,
+    max_broadcast_lines: int = 2**19,
 ) -> DataFrame:
     """Remove from every text the lines that occur on at least `min_sites` values of `site`.
 
@@ -36,13 +38,23 @@ def remove_boilerplate(
     Lines end at LF and are compared without outer spaces, tabs and CR. Blank lines always stay.
     A null or empty text has no lines and comes back empty. All null sites count as one site.
     Repeated rows add no site, and are each returned.
+
+    Up to `max_broadcast_lines` boilerplate lines are broadcast as hashes, and no text is shuffled.
+    More are joined to the documents, which gives the same rows.
     """
     require_columns(docs.columns, [site], "the table of documents")
     if min_sites < 1:
         raise ValueError("min_sites must be positive")
-    removals = _removals(docs, site, min_sites, keep_first, sketch_bits)
+    hashed = hashed_lines(docs, site)
+    hot = find_hot_keys(hashed, ["line_hash"])
+    boilerplate = widespread_lines(hashed, min_sites, sketch_bits, hot)
     carried = [] if carry is None else [carry.alias("carried")]
-    texts = with_version(id_and_text(docs, *carried)).join(removals, ROW_KEY, "left")
+    texts = id_and_text(docs, *carried)
+    if boilerplate.count() <= max_broadcast_lines:
+        texts = texts.withColumn("removed", _looked_up(boilerplate, keep_first))
+    else:
+        removals = _removals(hashed, boilerplate, keep_first, hot)
+        texts = with_version(texts).join(removals, ROW_KEY, "left")
 
     lines, removed = F.col("lines"), F.col("removed")
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -62,11 +74,15 @@ def hashed_lines(docs: DataFrame, site: str) -> DataFrame:
     texts = with_version(spread(id_and_text(docs, F.xxhash64(site).alias("site"))))
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = texts.select(*ROW_KEY, "site", numbered)
-    line_hash = F.unhex(F.md5(F.btrim("line", F.lit(" \t\r")))).alias("line_hash")
     filled = lines.where(F.col("line").rlike(r"[^ \t\r]"))
-    return filled.select(*ROW_KEY, "site", "number", line_hash)
+    return filled.select(*ROW_KEY, "site", "number", _line_hash(F.col("line")).alias("line_hash"))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.unhex(F.md5(F.btrim(line, F.lit(" \t\r"))))
 
 
+@stored
 def widespread_lines(
     lines: DataFrame, min_sites: int, sketch_bits: int = 12, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -90,13 +106,31 @@ def widespread_lines(
     return exact.unionByName(possible.where(certain).withColumn("is_exact", F.lit(False)))
 
 
+def _looked_up(boilerplate: DataFrame, keep_first: bool) -> Column:
+    """The numbers of a row's lines that go, from a `boilerplate` table of checked size."""
+    first_holders = dict(boilerplate.select("line_hash", "first_doc_id").collect())
+    shared = boilerplate.sparkSession.sparkContext.broadcast(first_holders)
+
+    @F.arrow_udf("array<int>")
+    def listed_lines(doc_ids: pa.Array, hashes: pa.Array) -> pa.Array:
+        firsts = shared.value
+
+        def going(doc_id: int, lines: list[bytes]) -> list[int]:
+            listed = ((n, firsts[line]) for n, line in enumerate(lines) if line in firsts)
+            return [n for n, first in listed if not (keep_first and first == doc_id)]
+
+        return pa.array(map(going, doc_ids.to_pylist(), hashes.to_pylist()), pa.list_(pa.int32()))
+
+    # The mark keeps Spark from repeating the lookup below a later filter.
+    return listed_lines.asNondeterministic()(
+        "doc_id", F.transform(F.split("text", "\n"), _line_hash)
+    )
+
+
 @stored
 def _removals(
-    docs: DataFrame, site: str, min_sites: int, keep_first: bool, sketch_bits: int
+    lines: DataFrame, boilerplate: DataFrame, keep_first: bool, hot: HotKeys
 ) -> DataFrame:
-    lines = hashed_lines(docs, site)
-    hot = find_hot_keys(lines, ["line_hash"])
-    boilerplate = stage(widespread_lines(lines, min_sites, sketch_bits, hot), "boilerplate")
     found = spread_join(lines, boilerplate, ["line_hash"], "inner", hot)
     if keep_first:
         found = found.where("doc_id != first_doc_id")
