@@ -1,4 +1,4 @@
-"""Listings and small text files, through Hadoop, so that any path Spark can read will do."""
+"""Listings and small files, through Hadoop, so that any path Spark can read will do."""
 
 import json
 import re
@@ -52,10 +52,14 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
