@@ -47,6 +47,28 @@ def count_tokens(
     return map_blocks(spread(id_and_text(docs)), count_prefixes, schema, BLOCK_BYTES)
 
 
+def truncate_texts(docs: DataFrame, tokenizer_path: str, budget: int) -> DataFrame:
+    """Cut every text to its longest prefix that is encoded into at most `budget` tokens.
+
+    Returns per row `doc_id`, that `text`, its `n_tokens` and whether it was `truncated`. A cut
+    never splits a character. A null or empty text comes back empty, and repeated rows are each
+    cut. Nothing is shuffled.
+    """
+    if budget < 0:
+        raise ValueError("a token budget cannot be negative")
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
+
+    def cut_to_budget(block: pa.RecordBatch) -> Columns:
+        texts, rows = strings(block["text"]), []
+        for text, table in zip(texts, encoder_of(tokenizer.value).prefix_counts(texts)):
+            _, n_chars, n_tokens = _truncation(table, budget)
+            rows.append((text[:n_chars], n_tokens, n_chars < len(text)))
+        return block["doc_id"], *zip(*rows)
+
+    schema = "doc_id bigint, text string, n_tokens bigint, truncated boolean"
+    return map_blocks(spread(id_and_text(docs)), cut_to_budget, schema, BLOCK_BYTES)
+
+
 def _truncation(table: np.ndarray, budget: int) -> tuple[int, int, int]:
     n_chars = np.flatnonzero(table <= budget).item(-1)
     return budget, n_chars, table.item(n_chars)
