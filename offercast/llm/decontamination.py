@@ -11,6 +11,7 @@ from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
@@ -23,7 +24,11 @@ _SCHEMA = "doc_id bigint, item_id bigint, distance int, item_words int, start bi
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.2, block_chars: int = 2**23
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = 0.2,
+    block_chars: int = 2**23,
+    excerpt_words: int | None = None,
 ) -> DataFrame:
     """One row for each document and item of `items` (`item_id`, `text`) that occurs in it.
 
@@ -32,6 +37,9 @@ def benchmark_matches(
     The row has the least `distance`, and the zero-based characters `start` to `end` of the first
     passage with that distance.
 
+    With `excerpt_words`, a longer item is looked for as excerpts of that many words, and gives a
+    row for each that occurs. They overlap by half, so a quotation half as long again holds one.
+
     Items are broadcast in blocks of about `block_chars` characters, and each block is one scan
     of the documents, which are never shuffled. Texts and items without a word, and items without
     an id, match nothing. Repeated rows of either table add no result row.
@@ -39,9 +47,12 @@ def benchmark_matches(
     require_columns(items.columns, ["item_id", "text"], "the table of benchmark items")
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
+    if excerpt_words is not None and excerpt_words < 2:
+        raise ValueError("an excerpt needs at least two words")
     texts, found = spread(id_and_text(docs)), []
     for block in _item_blocks(items, block_chars):
-        index = docs.sparkSession.sparkContext.broadcast(_PieceIndex(block, error_rate))
+        pieces = _PieceIndex(block, error_rate, excerpt_words)
+        index = docs.sparkSession.sparkContext.broadcast(pieces)
         found.append(_matches(texts, index))
         index.destroy()
     return reduce(lambda left, right: left.union(right), found).distinct()
@@ -74,9 +85,11 @@ def _matches(texts: DataFrame, index: Broadcast) -> DataFrame:
 class _PieceIndex:
     """The pieces of some items, by the hash of their words."""
 
-    def __init__(self, items: Sequence[Row], error_rate: float):
-        self._ids = [item.item_id for item in items]
-        self._words = plain_words(code_points([item.text for item in items])).hashes().rows()
+    def __init__(self, items: Sequence[Row], error_rate: float, excerpt_words: int | None):
+        whole = plain_words(code_points([item.text for item in items])).hashes().rows()
+        excerpts = [_excerpts(words, excerpt_words) for words in whole]
+        self._ids = [item.item_id for item, parts in zip(items, excerpts) for _ in parts]
+        self._words = [words for parts in excerpts for words in parts]
         rate = Fraction(str(error_rate))
         self._budgets = [int(rate * len(words)) for words in self._words]
         self._pieces: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -124,6 +137,13 @@ class _PieceIndex:
         return origins
 
 
+def _excerpts(words: np.ndarray, size: int | None) -> list[np.ndarray]:
+    if size is None or len(words) <= size:
+        return [words]
+    last = len(words) - size
+    return [words[start : start + size] for start in [*range(0, last, size // 2), last]]
+
+
 def _merged(ascending: Iterable[tuple[int, int]]) -> list[list[int]]:
     spans: list[list[int]] = []
     for low, high in ascending:

@@ -106,6 +106,18 @@ def test_matches_are_those_of_comparing_everything(spark):
         assert plain_distance(items[item_id], passage)[0] == distance
 
 
+def test_excerpts_find_a_partial_quotation_wherever_it_starts(spark):
+    passage = [f"w{n}" for n in range(207)]
+    quotes = [f"{prose(n, 9)} {' '.join(passage[n : n + 30])} {prose(n, 7)}" for n in range(178)]
+    others = [(200, " ".join(passage[50:65])), (201, "A short item."), (202, None)]
+    docs = documents(spark, [*enumerate(quotes), *others])
+    items = frame(spark, ITEMS, [(1, " ".join(passage)), (2, "short item"), (3, "")])
+    assert [row[:2] for row in rows(benchmark_matches(docs, items))] == [(201, 2)]
+    found = benchmark_matches(docs, items, excerpt_words=20)
+    nearest = found.groupBy("doc_id", "item_id", "item_words").min("distance")
+    assert rows(nearest) == [*[(n, 1, 20, 0) for n in range(178)], (201, 2, 2, 0)]
+
+
 def test_odd_documents_and_items(spark):
     question = "Which planet is closest to the Sun?"
     listed = [(1, question), (1, question), (2, "テキスト"), (3, None), (4, "?!"), (None, "x")]
