@@ -5,28 +5,37 @@ import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast import schemas as s
 from offercast.config import Calendar, FeatureConfig, ProfileConfig
-from offercast.errors import DataError, InputError
+from offercast.errors import DataError, InputError, Paused
+from offercast.functions.charsets import UTF_8
 from offercast.jobs import (
+    cross_validation,
     deliveries,
     end_to_end,
+    explaining,
+    extracts,
     features,
+    forests,
     promotion,
     rehearsal,
     scoring,
     thresholds,
     training,
 )
+from offercast.jobs.training_store import TrainingStore
 from offercast.ml import trees
+from offercast.plans import bucketed
 from offercast.plans.features import FeatureTables
 from offercast.queries import catalog
 from offercast.session import build_session
 from offercast.sources.book import FORMATS, Book, read_table, write_table
-from offercast.sources.outputs import LATEST, resolve
+from offercast.sources.outputs import LATEST, Output, resolve
+from offercast.sources.pair_buckets import BucketedBook
 from offercast.streaming import aggregates, appends, windows
 from offercast.streaming.feeds import read_feed
 
@@ -52,6 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         location = args.run(spark, args)
     except (InputError, DataError) as error:
         parser.exit(1, f"offercast: {error}\n")
+    except Paused as progress:
+        location = str(progress)
     if location:
         print(location)
 
@@ -84,11 +95,14 @@ _OUTPUT = _option("--output", "where the result goes", required=True)
 _STORE = _option("--store", "the folder of the stored tables", required=True)
 _SINGLE_FILE = _option("--single-file", "write the answer as one file", **_FLAG)
 _WINDOW = _option("--window-size", "entries per lag window", type=int, default=Calendar.window_size)
+_TRAINING = _option("--training", "the training table", required=True)
+_CHARSET = _option("--charset", "for CSV that is not UTF-8", metavar="NAME=CHARSET", **_REPEATABLE)
 _SCORING = _option("--scoring", "the scoring table", required=True)
 _SAVED_MODEL = _option("--saved-model", "the folder of a saved model", required=True)
 _BOOK = (
     _option("--input", "the folder of <table>.parquet or <table>.csv", required=True),
     _option("--table", "read one table from elsewhere", metavar="NAME=PATH", **_REPEATABLE),
+    _CHARSET,
     _option("--no-rules", "recode nothing", const=s.RULES, **_EMPTY_TABLE),
     _option("--nobody-denied", "leave no customer out", const=s.DENIED, **_EMPTY_TABLE),
 )
@@ -104,7 +118,8 @@ _FEATURES = (
     _option("--forbid-repeated-months", "fail if a target has two lines in a month", **_FLAG),
 )
 _KIND = _option("--model", "the kind of model", choices=trees.KINDS, default="boosted")
-_MODEL = (_KIND, _option("--set", "replace one default setting", metavar="NAME=A", **_REPEATABLE))
+_SETTING = _option("--set", "replace one default setting", metavar="NAME=A", **_REPEATABLE)
+_MODEL = (_KIND, _SETTING)
 _GRID = (
     _KIND,
     _option("--grid", "replace one list of the full grid", metavar="NAME=A,B", **_REPEATABLE),
@@ -119,7 +134,8 @@ _STREAM = (
 
 
 def _book(spark: SparkSession, args: Namespace) -> Book:
-    return Book(spark, args.input, locations=dict(args.table), empty=args.empty)
+    locations, charsets = dict(args.table), dict(args.charset)
+    return Book(spark, args.input, locations=locations, empty=args.empty, charsets=charsets)
 
 
 def _calendar(args: Namespace) -> Calendar:
@@ -141,8 +157,12 @@ def _grid(args: Namespace) -> list[trees.Settings]:
     return trees.grid(args.model, **{name: json.loads(f"[{values}]") for name, values in args.grid})
 
 
-def _settings(args: Namespace) -> trees.Settings:
-    return trees.KINDS[args.model](**{name: json.loads(value) for name, value in args.set})
+def _settings(args: Namespace, kind: str | None = None) -> trees.Settings:
+    return trees.KINDS[kind or args.model](**{name: json.loads(value) for name, value in args.set})
+
+
+def _training_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_table(spark, args.training, s.training_schema(args.window_size))
 
 
 def _scoring_table(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -168,6 +188,7 @@ def run(spark: SparkSession, args: Namespace) -> str:
         _config(args),
         locations=dict(args.table),
         empty=args.empty,
+        charsets=dict(args.charset),
         single_file=args.single_file,
     )
     return _latest(spark, f"{args.output}/{end_to_end.ANSWER}")
@@ -187,7 +208,7 @@ def build_features(spark: SparkSession, args: Namespace) -> str:
 
 
 @_command(
-    _option("--training", "the training table", required=True),
+    _TRAINING,
     _SCORING,
     _option("--targets", "the obligations to answer for", required=True),
     _OUTPUT,
@@ -210,6 +231,67 @@ def train(spark: SparkSession, args: Namespace) -> str:
     return _latest(spark, args.output)
 
 
+@_command(
+    _TRAINING,
+    _OUTPUT,
+    _WINDOW,
+    *_GRID,
+    _option("--stop-after", "pause once this many more results are recorded", type=int),
+)
+def search(spark: SparkSession, args: Namespace) -> str:
+    """Search a grid, going on from any earlier run with this output, and save the best model."""
+    training.search_grid(_training_table(spark, args), args.output, _grid(args), args.stop_after)
+    return _latest(spark, args.output)
+
+
+@_command(
+    _TRAINING,
+    _option("--trees", "the number of trees to reach", type=int, required=True),
+    _option("--saved-model", "the forest to extend; otherwise a new one is started"),
+    _OUTPUT,
+    _WINDOW,
+    _SETTING,
+)
+def grow_forest(spark: SparkSession, args: Namespace) -> str:
+    """Fit a forest of any size, or add trees to a saved one."""
+    rows = _training_table(spark, args)
+    if not args.saved_model:
+        settings = replace(_settings(args, trees.Forest.kind), n_trees=args.trees)
+        return forests.start_forest(rows, args.output, settings).path
+    if args.set:
+        raise InputError("a saved forest keeps its settings")
+    return forests.extend_forest(rows, args.saved_model, args.trees, args.output).path
+
+
+@_command(_TRAINING, _OUTPUT, _WINDOW, *_MODEL)
+def cross_validate(spark: SparkSession, args: Namespace) -> str:
+    """Predict every labelled row with a preprocessing and model that never saw its fold."""
+    cross_validation.cross_validate(_training_table(spark, args), args.output, _settings(args))
+    return _latest(spark, args.output)
+
+
+@_command(_TRAINING, _SCORING, _OUTPUT, _WINDOW)
+def encode(spark: SparkSession, args: Namespace) -> str:
+    """Write the dictionary of the feature vector's slots, and the scoring rows' vectors."""
+    tables = _training_table(spark, args), _scoring_table(spark, args)
+    explaining.publish_dictionary(*tables, args.output)
+    return _latest(spark, args.output)
+
+
+@_command(_TRAINING, _OUTPUT, _WINDOW, _SETTING)
+def fit_explainable(spark: SparkSession, args: Namespace) -> str:
+    """Fit boosted trees and save them with what `explain` needs."""
+    settings = _settings(args, trees.Boosted.kind)
+    return explaining.fit_explainable(_training_table(spark, args), args.output, settings)
+
+
+@_command(_SAVED_MODEL, _SCORING, _OUTPUT, _WINDOW)
+def explain(spark: SparkSession, args: Namespace) -> str:
+    """Write how much each predictor raised or lowered every row's odds."""
+    explaining.explain(_scoring_table(spark, args), args.saved_model, args.output)
+    return _latest(spark, args.output)
+
+
 @_command(_SAVED_MODEL, _SCORING, _option("--targets", "also answer for these"), _OUTPUT, _WINDOW)
 def score(spark: SparkSession, args: Namespace) -> str:
     """Score a table with a saved model."""
@@ -302,6 +384,50 @@ def roll_forward(spark: SparkSession, args: Namespace) -> str:
     return _latest(spark, f"{args.store}/scoring_table")
 
 
+@_command(*_BOOK, _STORE, *_FEATURES)
+def update_training(spark: SparkSession, args: Namespace) -> str:
+    """Apply a delivery to the stored training table and log the changes. The first run fills it."""
+    book, store = _book(spark, args), TrainingStore(spark, args.store)
+    if not store.exists():
+        store.start(book, _config(args))
+    store.apply(book.delivery())
+    return _latest(spark, f"{args.store}/training")
+
+
+@_command(
+    _option("--feed", "the table that the extracts hold", choices=s.EXTRACTS, required=True),
+    _option("--extract", "a CSV file or folder", metavar="NAME=PATH", **_REPEATABLE),
+    _CHARSET,
+    _STORE,
+)
+def load_extracts(spark: SparkSession, args: Namespace) -> str:
+    """Add extracts to a typed table, each once, and refuse those that are wrongly encoded."""
+    charsets = dict(args.charset)
+    listed = [extracts.Extract(n, path, charsets.get(n, UTF_8)) for n, path in args.extract]
+    if refused := extracts.load_extracts(spark, listed, args.feed, args.store):
+        reasons = [f"{name} is refused: {file} is not valid {used}" for name, used, file in refused]
+        raise DataError("; ".join(reasons))
+    return f"{args.store}/{args.feed}"
+
+
+@_command(*_BOOK, _OUTPUT, _option("--buckets", "how many; by default, by size", type=int))
+def store_by_pair(spark: SparkSession, args: Namespace) -> str:
+    """Store a book in buckets by pair, for `build-from-buckets`."""
+    BucketedBook.store(_book(spark, args), args.output, args.buckets)
+    return args.output
+
+
+@_command(_option("--input", "the output of `store-by-pair`", required=True), _OUTPUT, *_FEATURES)
+def build_from_buckets(spark: SparkSession, args: Namespace) -> str:
+    """Write the training and scoring tables of a bucketed book, without a shuffle by pair."""
+    tables = bucketed.feature_tables(BucketedBook.open(spark, args.input), _config(args))
+    with Output(spark, args.output).publish() as version:
+        paths = features.FeatureFiles.under(version.path, "parquet")
+        for table, path in zip(tables, (paths.training_table, paths.scoring_table)):
+            write_table(table, path)
+    return version.path
+
+
 @_command(*_STREAM)
 def stream_payment_files(spark: SparkSession, args: Namespace) -> None:
     """Ingest arriving payment files into a table stored by month."""

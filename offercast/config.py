@@ -74,5 +74,12 @@ class FeatureConfig:
     label_months: tuple[int, ...] | None = None
     forbid_repeated_months: bool = False
 
+    @classmethod
+    def from_dict(cls, fields: dict) -> "FeatureConfig":
+        """The settings whose `asdict` was kept as JSON."""
+        lists = {name: tuple(value) for name, value in fields.items() if isinstance(value, list)}
+        calendar, profile = Calendar(**fields["calendar"]), ProfileConfig(**fields["profile"])
+        return cls(**fields | lists | {"calendar": calendar, "profile": profile})
+
     def moved_to(self, last_month: int) -> "FeatureConfig":
         return replace(self, calendar=self.calendar.moved_to(last_month))

@@ -11,6 +11,18 @@ class DataError(ValueError):
     """The values cannot support the computation, as with a stratum of one row."""
 
 
+class EncodingError(DataError):
+    """A file holds bytes that are not valid in its character set."""
+
+    def __init__(self, file: str, charset: str) -> None:
+        super().__init__(f"{file} is not valid {charset}; declare its character set")
+        self.file = file
+
+
+class Paused(Exception):
+    """A job did the share of its work that it was asked for. Running it again continues it."""
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:
     """Fail, naming every needed column that `what` lacks."""
     found = set(present)

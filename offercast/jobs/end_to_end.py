@@ -27,6 +27,7 @@ def files_to_answer(
     *,
     locations: Mapping[str, str] | None = None,
     empty: Collection[str] = (),
+    charsets: Mapping[str, str] | None = None,
     single_file: bool = False,
     features_only: bool = False,
 ) -> DataFrame | None:
@@ -35,14 +36,15 @@ def files_to_answer(
     `model` is 'forest' or 'boosted' for that kind's full grid, or a list of candidates. A stage
     is skipped if its current version was made from the same files and settings. One that was
     stopped halfway never became current, so it is run again. `features_only` stops between them.
-    `empty` names the tables, such as the rules or the deny list, that have no rows and no file.
+    `empty` names the tables, such as the rules or the deny list, that have no rows and no file,
+    and `charsets` the character set of any that is not UTF-8.
     """
     output_folder = output_folder.rstrip("/")
-    book = Book(spark, input_folder, locations=locations, empty=empty)
+    book = Book(spark, input_folder, locations=locations, empty=empty, charsets=charsets)
     features = Output(spark, f"{output_folder}/{FEATURES}")
     sources = [book.path(table) for table in INPUTS if table not in empty]
     listed = files.listing(spark, *sources).selectExpr("count(*)", "bit_xor(xxhash64(*))")
-    inputs = _fingerprint(config, sources, tuple(listed.first()))
+    inputs = _fingerprint(config, sources, [*map(book.charset, INPUTS)], tuple(listed.first()))
     if not _is_finished(features, inputs):
         build_feature_tables(book, features.location, config, file_format="csv", fingerprint=inputs)
     if features_only:
@@ -60,6 +62,7 @@ def files_to_answer(
             answer.location,
             model,
             window_size=config.calendar.window_size,
+            targets_charset=book.charset(s.TARGETS),
             single_file=single_file,
             fingerprint=inputs,
         )

@@ -2,6 +2,7 @@
 
 `training` is a stored training table, since these jobs read it several times. Only its train
 rows reach the preprocessing, the folds and the trees. Models are saved at `<output>/latest/model`.
+A search keeps its progress in `<output>/search`, so a job that is started again goes on from there.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast import schemas as s
+from offercast.functions.charsets import UTF_8
 from offercast.jobs.scoring import PREDICTIONS, write_answer
-from offercast.ml.classifier import Classifier, training_set
+from offercast.ml.classifier import Classifier, models_at_once, training_set
 from offercast.ml.search import Search, grid_search
 from offercast.ml.trees import Settings, grid
 from offercast.operators.sampling import TRAIN
@@ -24,6 +26,8 @@ from offercast.sources.outputs import Output
 MODEL = "model"
 CANDIDATES = "candidates.parquet"
 REPORTS = "reports.csv"
+FOLD_RESULTS = "fold_results.parquet"
+SEARCH = "search"
 N_FOLDS = 3
 
 Grid = str | Sequence[Settings]
@@ -33,7 +37,8 @@ def fit_on_train(split_rows: DataFrame, *settings: Settings) -> list[Classifier]
     """Fit each of `settings` on the train rows. They share one preprocessing."""
     data = training_set(part(split_rows, TRAIN), column_roles(split_rows))
     fits = [partial(data.fit, one) for one in settings]
-    return in_parallel(split_rows.sparkSession, *fits, workers=data.fits_at_once(settings))
+    spark = split_rows.sparkSession
+    return in_parallel(spark, *fits, workers=models_at_once(spark, settings, data.n_rows))
 
 
 def fit_and_save(training: DataFrame, output: str, settings: Settings) -> str:
@@ -44,16 +49,28 @@ def fit_and_save(training: DataFrame, output: str, settings: Settings) -> str:
     return f"{version.path}/{MODEL}"
 
 
-def tune(training: DataFrame, output: str, candidates: Grid) -> DataFrame:
-    """Publish the best model of a grid and the scores of all candidates, and return these.
+def write_reports(classifier: Classifier, split_rows: DataFrame, folder: str) -> None:
+    write_table(holdout_reports(classifier, split_rows), f"{folder}/{REPORTS}")
+
+
+def search_grid(
+    training: DataFrame, output: str, candidates: Grid, stop_after: int | None = None
+) -> Search:
+    """Publish the best model of a grid, its reports, and the scores of all candidates and folds.
 
-    `candidates` is a list of settings, or 'forest' or 'boosted' for that kind's full grid.
+    `candidates` is a list of settings, or 'forest' or 'boosted' for that kind's full grid. With
+    `stop_after`, a long search is done in instalments: see `grid_search`.
     """
-    spark = training.sparkSession
-    search = _search(split_training(training), candidates)
-    with Output(spark, output).publish() as version:
-        _keep(spark, search, version.path)
-    return search.table(spark)
+    split_rows = split_training(training)
+    search = _search(split_rows, candidates, output, stop_after)
+    with Output(training.sparkSession, output).publish() as version:
+        _keep(search, split_rows, version.path)
+    return search
+
+
+def tune(training: DataFrame, output: str, candidates: Grid) -> DataFrame:
+    """Run `search_grid` and return one row per candidate."""
+    return search_grid(training, output, candidates).table(training.sparkSession)
 
 
 def train_and_score(
@@ -65,25 +82,23 @@ def train_and_score(
     candidates: Grid,
     *,
     window_size: int = 3,
+    targets_charset: str = UTF_8,
     single_file: bool = False,
     fingerprint: str | None = None,
 ) -> DataFrame:
     """Split, preprocess, tune, report and score; return each target's `id`, `scored` and class.
 
     One version of `output` gets the answer file, the predictions, the validation and test
-    reports, the scores of all `candidates` (see `tune`) and the refitted model.
+    reports, the scores of all `candidates` (see `search_grid`) and the refitted model.
     """
     training, scoring, targets = in_parallel(
         spark,
         partial(read_table, spark, training_path, s.training_schema(window_size)),
         partial(read_table, spark, scoring_path, s.scoring_schema(window_size)),
-        partial(read_table, spark, targets_path, s.TABLES[s.TARGETS]),
+        partial(read_table, spark, targets_path, s.TABLES[s.TARGETS], targets_charset),
     )
     split_rows = split_training(training)
-    search = _search(split_rows, candidates)
-
-    def report(folder: str) -> None:
-        write_table(holdout_reports(search.best, split_rows), f"{folder}/{REPORTS}")
+    search = _search(split_rows, candidates, output)
 
     def answer(folder: str) -> DataFrame:
         predictions = written(search.best.predict(scoring, s.PAIR), f"{folder}/{PREDICTIONS}")
@@ -92,18 +107,24 @@ def train_and_score(
         return answers
 
     with Output(spark, output).publish(fingerprint=fingerprint) as version:
-        steps = (answer, report, partial(_keep, spark, search))
+        steps = (answer, partial(_keep, search, split_rows))
         return in_parallel(spark, *[partial(step, version.path) for step in steps])[0]
 
 
-def _search(split_rows: DataFrame, candidates: Grid) -> Search:
+def _search(
+    split_rows: DataFrame, candidates: Grid, output: str, stop_after: int | None = None
+) -> Search:
     data = training_set(part(split_rows, TRAIN), column_roles(split_rows), N_FOLDS)
-    return grid_search(data, grid(candidates) if isinstance(candidates, str) else candidates)
+    listed = grid(candidates) if isinstance(candidates, str) else candidates
+    return grid_search(data, listed, f"{output}/{SEARCH}", stop_after)
 
 
-def _keep(spark: SparkSession, search: Search, folder: str) -> None:
+def _keep(search: Search, split_rows: DataFrame, folder: str) -> None:
+    spark = split_rows.sparkSession
     in_parallel(
         spark,
         partial(search.best.save, spark, f"{folder}/{MODEL}"),
-        partial(write_table, search.table(spark), f"{folder}/{CANDIDATES}"),
+        partial(write_reports, search.best, split_rows, folder),
+        partial(write_table, search.table(spark).coalesce(1), f"{folder}/{CANDIDATES}"),
+        partial(write_table, search.fold_table(spark).coalesce(1), f"{folder}/{FOLD_RESULTS}"),
     )

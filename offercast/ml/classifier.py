@@ -1,40 +1,43 @@
 """A fitted preprocessing and model that predict, save and load as one."""
 
-import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from itertools import accumulate, batched
 
-from pyspark.ml import Model
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError, InputError
+from offercast.ml.forest import ShardedForest, nodes_per_shard
 from offercast.ml.preprocessing import Preprocessor
-from offercast.ml.trees import Settings, describe, from_description
+from offercast.ml.trees import (
+    KEY,
+    Forest,
+    Settings,
+    describe,
+    fits_at_once,
+    from_description,
+    laid_out,
+    require_heap,
+)
 from offercast.operators.metrics import surprise
 from offercast.operators.sampling import FOLD, stratified_folds
-from offercast.runtime import checkpoint, in_parallel, scratch_scope, stage
+from offercast.runtime import in_parallel, scratch_scope, stage
 from offercast.schemas import PREDICTION, PROBABILITY
 from offercast.sources import files
 from offercast.sources.outputs import resolve
 
 EVEN_ODDS = 50
+TREES, DICTIONARY = "trees", "dictionary.parquet"
 
-# MLlib grows trees on the application's heap. They may take this share, at so much for each node.
-_HEAP_SHARE, _NODE_BYTES = 0.6, 300
 # Applying more trees than this one by one, in one plan, makes the plan too deep.
 _TREES_PER_PASS = 25
 
-# MLlib seeds its sampling per partition. So the number of partitions follows from the number of
-# rows alone, never from the cluster: small tables get a few, large ones one per _MOST_ROWS.
-_FEW_PARTITIONS, _FEWEST_ROWS, _MOST_ROWS = 8, 8_000, 250_000
-
-# Declaring the two classes saves MLlib a pass over the rows.
-_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+type Trees = ShardedForest | GBTClassificationModel
 
 
 @dataclass(frozen=True)
@@ -51,30 +54,81 @@ class Roles:
         return Preprocessor.fit(rows, self.numeric, self.categorical, self.logged)
 
 
+def fit_trees(settings: Settings, vectors: DataFrame, counts: Mapping[int, int]) -> Trees:
+    """Fit on `laid_out` vectors. Boosted trees that the heap cannot hold are refused at once."""
+    if isinstance(settings, Forest):
+        return ShardedForest(vectors.sparkSession).grown(settings, vectors, counts)
+    require_heap(vectors.sparkSession, settings, sum(counts.values()))
+    return settings.fit(vectors, counts)
+
+
+def models_at_once(spark: SparkSession, candidates: Sequence[Settings], n_rows: int) -> int:
+    """How many calls of `fit_trees` the heap allows side by side."""
+    return fits_at_once(spark, max(settings.estimated_nodes(n_rows) for settings in candidates))
+
+
+def save_trees(spark: SparkSession, model: Trees, folder: str) -> None:
+    if isinstance(model, ShardedForest):
+        model.save(spark, folder)
+    else:
+        model.write().save(folder)
+
+
+def load_trees(spark: SparkSession, kind: str, folder: str) -> Trees:
+    if kind == Forest.kind:
+        return ShardedForest.load(spark, folder)
+    return GBTClassificationModel.load(folder)
+
+
+def predicted_class(probability: str, threshold_pct: int = EVEN_ODDS) -> Column:
+    """1 if the probability exceeds the cut-off, and otherwise 0."""
+    return (F.col(probability) > threshold_pct / 100).cast("bigint")
+
+
 def classify(
-    model: Model, vectors: DataFrame, keep: Sequence[str], threshold_pct: int = EVEN_ODDS
+    model: Trees, vectors: DataFrame, keep: Sequence[str], threshold_pct: int = EVEN_ODDS
 ) -> DataFrame:
     """`keep`, the `probability` of class 1, and the `prediction`: 1 if that exceeds the cut-off."""
-    scored = model.transform(vectors)
-    scored = scored.select(*keep, vector_to_array("probability")[1].alias(PROBABILITY))
-    return scored.withColumn(PREDICTION, (F.col(PROBABILITY) > threshold_pct / 100).cast("bigint"))
+    if isinstance(model, ShardedForest):
+        scored = model.probabilities(vectors, keep, {PROBABILITY: len(model.tree_shapes())})
+    else:
+        scored = model.transform(vectors)
+        scored = scored.select(*keep, vector_to_array("probability")[1].alias(PROBABILITY))
+    return scored.withColumn(PREDICTION, predicted_class(PROBABILITY, threshold_pct))
 
 
 @dataclass(frozen=True)
 class Classifier:
+    """`fitted_on` is the checksum of the rows that it learned from."""
+
     preprocessor: Preprocessor
     settings: Settings
-    model: Model
+    model: Trees
+    fitted_on: str
     threshold_pct: int = EVEN_ODDS
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Classify a batch or a stream row by row. A missing predictor column fails, by name."""
+        """Classify each row on its own. A missing predictor column fails, by name."""
         return classify(self.model, self.preprocessor.vectors(rows, keep), keep, self.threshold_pct)
 
     def tree_shapes(self) -> list[tuple[int, int]]:
         """The depth and the number of leaves of each tree."""
+        if isinstance(self.model, ShardedForest):
+            return self.model.tree_shapes()
         return [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in self.model._java_obj.trees()]
 
+    def importances(self) -> dict[str, float]:
+        """Each predictor's share of the impurity gain, summed over its slots of the vector."""
+        if isinstance(self.model, ShardedForest):
+            by_slot = self.model.importances()
+        else:
+            gains = self.model.featureImportances
+            by_slot = dict(zip(gains.indices.tolist(), gains.values.tolist()))
+        totals = dict.fromkeys(self.preprocessor.predictors, 0.0)
+        for slot, predictor in zip(by_slot, self.preprocessor.sources(list(by_slot))):
+            totals[predictor] += by_slot[slot]
+        return totals
+
     @scratch_scope()
     def loss_by_round(self, rows: DataFrame, label: str) -> list[float]:
         """The unweighted mean `surprise` of boosted trees on `rows` after each tree."""
@@ -94,10 +148,13 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write a new folder. The settings come last, so they mark it as complete."""
-        self.model.write().save(f"{folder}/trees")
-        self.preprocessor.save(spark, f"{folder}/preprocessing.json")
-        description = describe(self.settings) | {"threshold_pct": self.threshold_pct}
-        files.write_json(spark, f"{folder}/settings.json", description)
+        in_parallel(
+            spark,
+            partial(save_trees, spark, self.model, f"{folder}/{TREES}"),
+            partial(self.preprocessor.save, spark, f"{folder}/{DICTIONARY}"),
+        )
+        notes = {"fitted_on": self.fitted_on, "threshold_pct": self.threshold_pct}
+        files.write_json(spark, f"{folder}/settings.json", describe(self.settings) | notes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
@@ -105,22 +162,39 @@ class Classifier:
         if not files.exists(spark, f"{folder}/settings.json"):
             raise InputError(f"there is no saved model at {folder}")
         description = files.read_json(spark, f"{folder}/settings.json")
-        threshold_pct = description.pop("threshold_pct", EVEN_ODDS)
+        notes = [description.pop(name) for name in ("fitted_on", "threshold_pct")]
         settings = from_description(description)
-        preprocessor = Preprocessor.load(spark, f"{folder}/preprocessing.json")
-        model = settings.model_class.load(f"{folder}/trees")
-        return cls(preprocessor, settings, model, threshold_pct)
+        preprocessor, model = in_parallel(
+            spark,
+            partial(Preprocessor.load, spark, f"{folder}/{DICTIONARY}"),
+            partial(load_trees, spark, settings.kind, f"{folder}/{TREES}"),
+        )
+        return cls(preprocessor, settings, model, *notes)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows that were preprocessed once for any number of fits: `features`, `label` and `fold`."""
+    """Rows that were preprocessed once for any number of fits.
+
+    `vectors` has `key`, `features`, `label` and `fold`, and `sizes` counts them by fold and label.
+    """
 
     preprocessor: Preprocessor
     vectors: DataFrame
     n_folds: int
     sizes: Mapping[tuple[int, int], int]
 
+    @property
+    def n_rows(self) -> int:
+        return sum(self.sizes.values())
+
+    @cached_property
+    def checksums(self) -> tuple[str, str]:
+        """What identifies these rows, and what identifies their division into folds."""
+        hashes = F.xxhash64(KEY, F.unwrap_udt("features"), "label"), F.xxhash64(KEY, FOLD)
+        found = self.vectors.agg(*[F.hex(F.bit_xor(one)) for one in hashes]).first()
+        return f"{self.n_rows}-{found[0]}", f"{self.n_folds}-{found[1]}"
+
     def class_counts(self, without_fold: int | None = None) -> Counter:
         counts = Counter()
         for (fold, label), size in self.sizes.items():
@@ -128,31 +202,46 @@ class TrainingSet:
                 counts[label] += size
         return counts
 
-    def fits_at_once(self, candidates: Sequence[Settings], most: int = 6) -> int:
-        """How many of these models the heap can hold side by side. Fails if not even one."""
-        n_rows = sum(self.sizes.values())
-        largest = max(candidates, key=lambda settings: settings.estimated_nodes(n_rows))
-        needed = largest.estimated_nodes(n_rows) * _NODE_BYTES / _HEAP_SHARE
-        heap = self.vectors.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        if needed > heap:
-            raise DataError(
-                f"{largest} on {n_rows:,} rows needs a heap of about {needed / 2**30:,.1f} GiB;"
-                " raise spark.driver.memory, or ask for fewer or smaller trees"
-            )
-        return min(most, int(heap // needed))
+    def fits_at_once(self, candidates: Sequence[Settings]) -> int:
+        """How many boosted models, or shards of forests, the heap can grow side by side."""
+        nodes = [
+            nodes_per_shard(one, self.n_rows)
+            if isinstance(one, Forest)
+            else one.estimated_nodes(self.n_rows)
+            for one in candidates
+        ]
+        return fits_at_once(self.vectors.sparkSession, max(nodes))
 
     def fit(self, settings: Settings) -> Classifier:
-        self.fits_at_once([settings])
-        model = settings.fit(self.vectors, self.class_counts())
-        return Classifier(self.preprocessor, settings, model)
+        model = fit_trees(settings, self.vectors, self.class_counts())
+        return Classifier(self.preprocessor, settings, model, self.checksums[0])
 
+    def extend(self, saved: Classifier, n_trees: int, work: str) -> Classifier:
+        """Add trees to a forest that learned from these rows. Its own trees stay as they are.
 
-def training_set(rows: DataFrame, roles: Roles, n_folds: int = 1) -> TrainingSet:
-    """Learn the preprocessing on `rows` and checkpoint their vectors.
+        New shards are kept below `work`, so a call that was stopped continues where it was.
+        """
+        if not isinstance(saved.model, ShardedForest):
+            raise InputError("only a forest can be extended")
+        if n_trees < len(saved.tree_shapes()):
+            raise InputError(f"the forest has more than {n_trees} trees already")
+        if saved.fitted_on != self.checksums[0]:
+            raise DataError("the forest was fitted on other rows than these")
+        settings = replace(saved.settings, n_trees=n_trees)
+        folder = f"{work}/{saved.fitted_on}/{settings.family().label()}"
+        model = saved.model.grown(settings, self.vectors, self.class_counts(), folder)
+        return replace(saved, settings=settings, model=model)
+
+    def bare_forest(self, settings: Forest) -> Classifier:
+        """A forest of these rows that has no tree yet, to `extend`."""
+        no_trees = ShardedForest(self.vectors.sparkSession)
+        return Classifier(self.preprocessor, settings.family(), no_trees, self.checksums[0])
 
-    The vectors are partitioned and sorted by key. So equal rows give equal models, however they
-    were stored and whichever executors are lost on the way.
-    """
+
+def training_set(
+    rows: DataFrame, roles: Roles, n_folds: int = 1, preprocessor: Preprocessor | None = None
+) -> TrainingSet:
+    """Learn the preprocessing on `rows`, unless one is given, and lay out their vectors."""
 
     def assign_folds() -> tuple[DataFrame, dict[tuple[int, int], int]]:
         if n_folds > 1:
@@ -162,16 +251,11 @@ def training_set(rows: DataFrame, roles: Roles, n_folds: int = 1) -> TrainingSet
         counts = folded.groupBy(FOLD, roles.label).count().collect()
         return folded, {(fold, label): size for fold, label, size in counts}
 
-    preprocessor, (folded, sizes) = in_parallel(
-        rows.sparkSession, partial(roles.fit_preprocessor, rows), assign_folds
-    )
-    preprocessor = preprocessor.settled()
-    n_rows = sum(sizes.values())
-    partitions = max(
-        min(_FEW_PARTITIONS, math.ceil(n_rows / _FEWEST_ROWS)), math.ceil(n_rows / _MOST_ROWS)
+    learned, (folded, sizes) = in_parallel(
+        rows.sparkSession,
+        lambda: preprocessor or roles.fit_preprocessor(rows).settled(),
+        assign_folds,
     )
-    vectors = preprocessor.vectors(folded, [roles.key, roles.label, FOLD])
-    laid_out = vectors.repartition(partitions, roles.key).sortWithinPartitions(roles.key)
-    label = F.col(roles.label).cast("double").alias("label", metadata=_BINARY)
-    encoded = checkpoint(laid_out.select("features", label, FOLD))
-    return TrainingSet(preprocessor, encoded, n_folds, sizes)
+    vectors = learned.vectors(folded, [roles.key, roles.label, FOLD])
+    encoded = laid_out(vectors.toDF(KEY, "label", FOLD, "features"), sum(sizes.values()))
+    return TrainingSet(learned, encoded, n_folds, sizes)

@@ -1,31 +1,61 @@
 """Imputing, scaling and encoding: learned on one table and applied to any other.
 
-Each step is a small frozen value. `fit` takes one distributed pass and `transform` goes row by
-row, so it works on streams and a row's result never depends on other rows. MLlib's own
-stages differ in ways that matter here: its imputer takes no text, and its scaler divides by the
-sample deviation.
+Each step is a frozen value. `fit` is distributed and `transform` treats each row on its own, so it
+works on streams and a row's result never depends on other rows. MLlib's own stages differ in ways
+that matter here: its imputer takes no text, its scaler divides by the sample deviation, and its
+indexer keeps every category in the application. `offercast.ml.stages` offers these to a Pipeline.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import accumulate
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offercast.errors import DataError, require_columns
 from offercast.functions.scalars import literal, log1p_or_zero, number
-from offercast.operators.skew import NO_HOT_KEYS, spread_join
-from offercast.operators.statistics import Moments, column_modes, column_moments, profile_columns
-from offercast.runtime import small_table
+from offercast.ml.vocabulary import VOCABULARY, OneHot
+from offercast.operators.profiles import column_modes, profile_columns, tally
+from offercast.operators.statistics import Moments, column_moments
+from offercast.runtime import in_parallel, scratch_scope, small_table, stage
+from offercast.schemas import ddl
 from offercast.sources import files
 
-# A column with more categories than this finds its slot by a join, not in a literal list.
-MAX_LISTED_CATEGORIES = 256
-
-_SETTLED_BITS = 30
-_SLOT = "_slot_of_"
+SCALED, ONE_HOT, LOG = "scaled", "one_hot", "log"
+DICTIONARY = {
+    "slot_no": "bigint",
+    "block": "string",
+    "predictor": "string",
+    "category": "string",
+    "n_rows": "bigint",
+    "fill_text": "string",
+    "fill_number": "double",
+    "n_imputed": "bigint",
+    "mean_value": "double",
+    "scale_value": "double",
+}
+
+_SETTLED_BITS = 38
+
+
+def sparse_vector(name: str, size: int, entries: Sequence[tuple[Column, Column]]) -> Column:
+    """An MLlib vector from ascending (slot, value) `entries`. One with a null slot is left out.
+
+    MLlib's assembler would describe every slot in the plan, which limits the width. JSON is the
+    only way to its vector type that stays in the JVM, and it keeps every bit of a double.
+    """
+    pairs = [F.struct(slot.cast("int").alias("i"), value.alias("v")) for slot, value in entries]
+    held = F.filter(F.array(*pairs), lambda pair: pair["i"].isNotNull())
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": held["i"], "values": held["v"]}
+    fields = F.struct(*[part.alias(label) for label, part in parts.items()]).alias("vector")
+    parsed = F.from_json(F.to_json(F.struct(fields)), StructType().add("vector", VectorUDT()))
+    return parsed["vector"].alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
 class _Learned:
@@ -36,11 +66,7 @@ class _Learned:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str):
-        return cls.from_dict(files.read_json(spark, path))
-
-    @classmethod
-    def from_dict(cls, fields: Mapping):
-        return cls(**fields)
+        return cls(**files.read_json(spark, path))
 
 
 @dataclass(frozen=True)
@@ -110,62 +136,20 @@ class Standardizer(_Learned):
 
 
 @dataclass(frozen=True)
-class OneHot(_Learned):
-    """One 0/1 slot per fitting value, by column and code point. Unseen values and null give 0s."""
+class Preprocessor:
+    """Turns predictors into a vector: scaled numbers, one-hot slots, then unscaled logarithms.
 
-    categories: Mapping[str, list[str]]
-
-    @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHot":
-        categories = {name: [] for name in columns}
-        if columns:
-            pairs = df.unpivot([], list(columns), "name", "value").where("value IS NOT NULL")
-            for name, value in sorted(pairs.distinct().collect()):
-                categories[name].append(value)
-        return cls(categories)
-
-    def indexed(self, df: DataFrame) -> DataFrame:
-        """Add for each column the place of its value; for an unseen one, the number of values."""
-        columns, slots = df.columns, []
-        for name, values in self.categories.items():
-            slot = _SLOT + name
-            if len(values) <= MAX_LISTED_CATEGORIES:
-                position = F.array_position(literal(values, "array<string>"), F.col(name))
-                place = F.pmod(position - 1, F.lit(len(values) + 1))
-            else:
-                numbered = [(value, index) for index, value in enumerate(values)]
-                places = small_table(df.sparkSession, numbered, {name: "string", slot: "int"})
-                df = spread_join(df, places, [name], hot=NO_HOT_KEYS if df.isStreaming else None)
-                place = F.col(slot)
-            levels = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-            slots.append(F.nvl(place, F.lit(len(values))).cast("int").alias(slot, metadata=levels))
-        return df.select(*columns, *slots)
-
-    def slots(self, kind: str = "int") -> Column:
-        """All slots of an `indexed` table as one array."""
-        zero, one = F.lit(0).cast(kind), F.lit(1).cast(kind)
-
-        def block(slot: Column, size: int) -> Column:
-            parts = F.array_repeat(zero, slot), F.array(one), F.array_repeat(zero, size - slot)
-            return F.slice(F.concat(*parts), 1, size)
-
-        blocks = [block(F.col(_SLOT + name), len(seen)) for name, seen in self.categories.items()]
-        return F.concat(literal([], f"array<{kind}>"), *blocks)
-
-    def transform(self, df: DataFrame, output: str = "encoded") -> DataFrame:
-        return self.indexed(df).select(*df.columns, self.slots().alias(output))
-
-
-@dataclass(frozen=True)
-class Preprocessor(_Learned):
-    """Turns predictors into a vector: scaled numbers, one-hot slots, then unscaled logarithms."""
+    It is saved as its `dictionary`. `n_imputed` counts each predictor's gaps in the fitting rows.
+    """
 
     imputer: ModeImputer
     scaler: Standardizer
     encoder: OneHot
     logged: list[str]
+    n_imputed: Mapping[str, int]
 
     @classmethod
+    @scratch_scope()
     def fit(
         cls,
         df: DataFrame,
@@ -173,32 +157,100 @@ class Preprocessor(_Learned):
         categorical: Sequence[str],
         logged: Sequence[str],
     ) -> "Preprocessor":
-        """Learn the three steps as they apply to filled rows, from one scan of `df`.
+        """Learn the three steps as they apply to filled rows.
 
+        One scan of `df` serves them all, apart from a recount of the modes that it leaves open.
         Filling adds no category, and its effect on means and deviations follows from the counts.
         """
-        profile = profile_columns(df, list(dict.fromkeys([*numeric, *categorical, *logged])))
+        columns = list(dict.fromkeys([*categorical, *numeric, *logged]))
+        tallied = stage(tally(df, columns), "tally")
+        profile, encoder = in_parallel(
+            df.sparkSession,
+            partial(profile_columns, df, columns, tallied),
+            partial(OneHot.from_tally, tallied, categorical),
+        )
         imputer = ModeImputer.from_modes(profile.modes)
-        encoder = OneHot({name: profile.categories[name] for name in categorical})
         filled = {name: profile.moments[name].filled_with(imputer.modes[name]) for name in numeric}
-        return cls(imputer, Standardizer.from_moments(filled), encoder, list(logged))
+        is_mode = F.col("category") == _by_predictor(imputer.modes, categorical, "string")
+        added = F.when(is_mode, _by_predictor(profile.n_missing, categorical, "bigint"))
+        table = encoder.table.withColumn("n_rows", F.col("n_rows") + added.otherwise(0))
+        scaler = Standardizer.from_moments(filled)
+        return cls(imputer, scaler, replace(encoder, table=table), list(logged), profile.n_missing)
+
+    def settled(self) -> "Preprocessor":
+        return replace(self, scaler=self.scaler.settled())
+
+    @property
+    def predictors(self) -> list[str]:
+        return sorted(self.imputer.modes)
+
+    @property
+    def width(self) -> int:
+        return len(self.scaler.means) + self.encoder.width + len(self.logged)
+
+    def sources(self, slots: Sequence[int] | None = None) -> list[str]:
+        """The predictor behind each of these slots of the vector, or behind all of them."""
+        names = [*self.scaler.means, *self.encoder.sizes, *self.logged]
+        sizes = [1] * len(self.scaler.means) + [*self.encoder.sizes.values()]
+        ends = list(accumulate(sizes + [1] * len(self.logged)))
+        wanted = range(self.width) if slots is None else slots
+        return [names[bisect_right(ends, slot)] for slot in wanted]
+
+    def dictionary(self) -> DataFrame:
+        """All that was learned, as one row of `DICTIONARY` for each slot of the vector.
+
+        A row names its `block` and `predictor`, and gives that predictor's filling value. A scaled
+        slot has its mean and scale, and a one-hot slot its `category` and the rows that hold it.
+        """
+        means, scales, modes = self.scaler.means, self.scaler.deviations, self.imputer.modes
+
+        def numeric(slot: int, block: str, name: str, mean=None, scale=None) -> tuple:
+            filling = None, modes[name], self.n_imputed[name]
+            return slot, block, name, None, None, *filling, mean, scale
+
+        first_log = self.width - len(self.logged)
+        rows = [numeric(n, SCALED, name, means[name], scales[name]) for n, name in enumerate(means)]
+        rows += [numeric(n, LOG, name) for n, name in enumerate(self.logged, first_log)]
+        categories = self.encoder.table.withColumns(
+            {
+                "slot_no": F.col("slot_no") + len(means),
+                "block": F.lit(ONE_HOT),
+                "fill_text": _by_predictor(modes, self.encoder.sizes, "string"),
+                "n_imputed": _by_predictor(self.n_imputed, self.encoder.sizes, "bigint"),
+            }
+        )
+        numbers = small_table(categories.sparkSession, rows, DICTIONARY).coalesce(1)
+        return numbers.unionByName(categories, allowMissingColumns=True)
 
     @classmethod
-    def from_dict(cls, fields: Mapping) -> "Preprocessor":
+    def from_dictionary(cls, dictionary: DataFrame) -> "Preprocessor":
+        """The preprocessing that a `dictionary` describes. Its categories stay in the table."""
+        shared = [name for name in DICTIONARY if name not in ("slot_no", "category", "n_rows")]
+        blocks = dictionary.groupBy(shared).agg(F.min("slot_no").alias("slot_no")).collect()
+        blocks.sort(key=lambda row: row.slot_no)
+        scaled, one_hot, logged = (
+            {row.predictor: row for row in blocks if row.block == block}
+            for block in (SCALED, ONE_HOT, LOG)
+        )
+        modes = {r.predictor: r.fill_number if r.fill_text is None else r.fill_text for r in blocks}
+        means = {name: row.mean_value for name, row in scaled.items()}
+        scales = {name: row.scale_value for name, row in scaled.items()}
+        categories = dictionary.where(F.col("block") == ONE_HOT).select(*VOCABULARY)
+        table = categories.withColumn("slot_no", F.col("slot_no") - len(scaled))
         return cls(
-            ModeImputer(**fields["imputer"]),
-            Standardizer(**fields["scaler"]),
-            OneHot(**fields["encoder"]),
-            fields["logged"],
+            ModeImputer(modes),
+            Standardizer(means, scales),
+            OneHot.of_table(table, list(one_hot)),
+            list(logged),
+            {row.predictor: row.n_imputed for row in blocks},
         )
 
-    def settled(self) -> "Preprocessor":
-        return replace(self, scaler=self.scaler.settled())
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.dictionary().write.parquet(path)
 
-    def sources(self) -> list[str]:
-        """For each element of the vector, the predictor that it comes from."""
-        slots = [name for name, values in self.encoder.categories.items() for _ in values]
-        return [*self.scaler.means, *slots, *self.logged]
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
+        return cls.from_dictionary(spark.read.schema(ddl(DICTIONARY)).parquet(path))
 
     def transform(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:
         """The columns `keep` and the vector, as an array of doubles without null or NaN."""
@@ -207,24 +259,28 @@ class Preprocessor(_Learned):
             self.encoder.slots("double"),
             F.array(*map(log1p_or_zero, self.logged)),
         )
-        return self._indexed(df, keep).select(*keep, vector.alias(output))
-
-    def vectors(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """`transform` for MLlib: `features` are vectors that do not store their empty slots."""
-        scaled = {f"_scaled_{name}": value for name, value in self.scaler.scaled().items()}
-        logged = {f"_log_{name}": log1p_or_zero(name) for name in self.logged}
-        blocks = {_SLOT + name: f"_block_{name}" for name in self.encoder.categories}
-        rows = self._indexed(df, keep).withColumns(scaled | logged)
-        if blocks:
-            # The slots declare their number, so this `fit` reads no rows.
-            encoder = OneHotEncoder(inputCols=list(blocks), outputCols=list(blocks.values()))
-            rows = encoder.fit(rows).transform(rows)
-        parts = [*scaled, *blocks.values(), *logged]
-        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
-        size = {"ml_attr": {"num_attrs": len(self.sources())}}
-        return rows.select(*keep, "features").withMetadata("features", size)
-
-    def _indexed(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        require_columns(df.columns, self.imputer.modes, "the table to encode")
-        needed = df.select(*dict.fromkeys([*keep, *self.imputer.modes]))
-        return self.encoder.indexed(self.imputer.transform(needed))
+        return self._encoded(df, keep, vector.alias(output))
+
+    def vectors(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:
+        """`transform` for MLlib, with vectors that do not store their empty slots."""
+        scaled, first_log = self.scaler.scaled().values(), self.width - len(self.logged)
+        entries = [
+            *[(F.lit(slot), value) for slot, value in enumerate(scaled)],
+            *[(F.col(slot) + len(scaled), F.lit(1.0)) for slot in self.encoder.slot_columns],
+            *[(F.lit(n), log1p_or_zero(name)) for n, name in enumerate(self.logged, first_log)],
+        ]
+        return self._encoded(df, keep, sparse_vector(output, self.width, entries))
+
+    def _encoded(self, df: DataFrame, keep: Sequence[str], vector: Column) -> DataFrame:
+        """The columns `keep` travel under other names, so that a kept predictor is not filled."""
+        require_columns(df.columns, self.predictors, "the table to encode")
+        kept = {f"_kept_{place}": name for place, name in enumerate(keep)}
+        needed = df.select(*[F.col(n).alias(alias) for alias, n in kept.items()], *self.predictors)
+        rows = self.encoder.indexed(self.imputer.transform(needed))
+        return rows.select(*[F.col(alias).alias(name) for alias, name in kept.items()], vector)
+
+
+def _by_predictor(values: Mapping, names: Sequence[str], kind: str) -> Column:
+    """The entry of `values` for the row's `predictor`, if that is one of `names`."""
+    listed = literal({name: values[name] for name in names}, f"map<string, {kind}>")
+    return listed[F.col("predictor")]

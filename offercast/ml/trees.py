@@ -7,7 +7,7 @@ MLlib tries at most `max_bins` thresholds per feature.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 from itertools import product
 from typing import Any, ClassVar
 
@@ -18,10 +18,23 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from offercast.errors import DataError
 from offercast.operators.sampling import balanced_weights, weight_of
+from offercast.runtime import checkpoint
 
 DEEPEST = 30
+KEY = "key"
+
+# MLlib grows trees on the application's heap. They may take this share, at so much for each node.
+_HEAP_SHARE, _NODE_BYTES = 0.6, 300
+_MOST_FITS = 8
+# MLlib seeds its sampling per partition. So the number of partitions follows from the number of
+# rows alone, never from the cluster: small tables get a few, large ones one per _MOST_ROWS.
+_FEW_PARTITIONS, _FEWEST_ROWS, _MOST_ROWS = 8, 8_000, 250_000
+# Declaring the two classes saves MLlib a pass over the rows.
+_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Beyond this depth, remembering each row's node is cheaper than sending the trees to every task.
 _SHALLOW = 10
@@ -33,14 +46,55 @@ _VARIANCE_PER_LOSS = 8
 _LOSS_PER_ROW = 0.5
 
 
+def laid_out(vectors: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpoint `n_rows` labelled vectors, partitioned and sorted by their unique `key`.
+
+    Equal rows then give equal models, however they were stored and whichever executors are lost.
+    """
+    few = min(_FEW_PARTITIONS, math.ceil(n_rows / _FEWEST_ROWS))
+    partitions = max(1, few, math.ceil(n_rows / _MOST_ROWS))
+    ordered = vectors.repartition(partitions, KEY).sortWithinPartitions(KEY)
+    labelled = ordered.withColumn("label", F.col("label").cast("double"))
+    return checkpoint(labelled.withMetadata("label", _BINARY))
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
+def fits_at_once(spark: SparkSession, n_nodes: int) -> int:
+    """How many models of `n_nodes` the heap can grow side by side; at least one."""
+    return max(1, min(_MOST_FITS, int(heap_bytes(spark) * _HEAP_SHARE / (n_nodes * _NODE_BYTES))))
+
+
+def require_heap(spark: SparkSession, settings: "Boosted", n_rows: int) -> None:
+    """Fail before any work if the heap cannot hold the model."""
+    needed = settings.estimated_nodes(n_rows) * _NODE_BYTES / _HEAP_SHARE
+    if needed > heap_bytes(spark):
+        raise DataError(
+            f"{settings} on {n_rows:,} rows needs a heap of about {needed / 2**30:,.1f} GiB;"
+            " raise spark.driver.memory, or ask for fewer or smaller trees"
+        )
+
+
 def _scala_class(name: str) -> Any:
     """Only Scala has the constructors that make a model of given trees."""
     return getattr(SparkSession.active()._jvm, f"org.apache.spark.ml.classification.{name}")
 
 
+class _Named:
+    def label(self) -> str:
+        """A folder name that equal settings share, and no others."""
+        values = [field.type(getattr(self, field.name)) for field in fields(self)]
+        return "_".join(map(str, [self.kind, *values]))
+
+
 @dataclass(frozen=True, order=True, kw_only=True)
-class Forest:
-    """A random forest with balanced classes, in which every tree sees all rows."""
+class Forest(_Named):
+    """A random forest with balanced classes, in which every tree sees all rows.
+
+    `fit` grows the trees as one MLlib model. `offercast.ml.forest` calls it shard by shard.
+    """
 
     min_split: int = 10
     n_trees: int = 300
@@ -49,7 +103,6 @@ class Forest:
     seed: int = 42
 
     kind: ClassVar = "forest"
-    model_class: ClassVar = RandomForestClassificationModel
     full_grid: ClassVar = {
         "n_trees": (300, 400, 500),
         "min_split": (10, 20, 30),
@@ -77,19 +130,17 @@ class Forest:
     def estimated_nodes(self, n_rows: int) -> int:
         return self.n_trees * min(2 ** (self.max_depth + 1), 2 * n_rows // self.min_split + 1)
 
+    @property
+    def length(self) -> int:
+        return self.n_trees
+
     def family(self) -> "Forest":
-        """Settings that differ only in size share a fit: the smaller are its first trees."""
+        """Settings that differ only in size share their first shards."""
         return replace(self, n_trees=0)
 
-    def taken_from(self, model: RandomForestClassificationModel) -> RandomForestClassificationModel:
-        """The first `n_trees` trees of a larger forest."""
-        first = model._java_obj.trees()[: self.n_trees]
-        construct = _scala_class("RandomForestClassificationModel")
-        return self.model_class(construct(model.uid, first, model.numFeatures, model.numClasses))
-
 
 @dataclass(frozen=True, order=True, kw_only=True)
-class Boosted:
+class Boosted(_Named):
     """Gradient-boosted trees with logistic loss and extra weight on class 1.
 
     `min_gain` is the least drop in summed loss that justifies a split. MLlib has no such bound, so
@@ -137,6 +188,10 @@ class Boosted:
     def estimated_nodes(self, n_rows: int) -> int:
         return self.n_rounds * min(2 ** (self.max_depth + 1), 2 * n_rows + 1)
 
+    @property
+    def length(self) -> int:
+        return self.n_rounds
+
     def family(self) -> "Boosted":
         """Settings that differ only in length share a fit: the shorter are its first trees."""
         return replace(self, n_rounds=0)
@@ -163,8 +218,8 @@ def describe(settings: Settings) -> dict[str, Any]:
 
 
 def from_description(description: Mapping[str, Any]) -> Settings:
-    fields = dict(description)
-    return KINDS[fields.pop("kind")](**fields)
+    values = dict(description)
+    return KINDS[values.pop("kind")](**values)
 
 
 # A short run differs from the defaults only in having fewer candidates and fewer, shallower trees.

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from offercast.errors import DataError
 from offercast.functions.scalars import literal, number
+from offercast.operators.profiles import column_modes
 from offercast.operators.quantiles import as_fraction, quantiles
 from offercast.operators.skew import spread_join
-from offercast.operators.statistics import column_means, column_modes
+from offercast.operators.statistics import column_means
 
 MAX_LISTED_RULES = 256
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -25,19 +25,27 @@ def columns_of_kind(df: DataFrame, kind: str, exclude: Iterable[str] = ()) -> li
     ]
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each value of each column occurs, from one scan and one shuffle.
+def stacked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per row and column: the column's `place`, and its value as `text` or `number`.
 
-    The result has `column_name`, `text`, `number` and `n`. A value stands in `text` or `number`
-    by its column's type, and both are null for a missing value.
+    Both are null for a missing value.
     """
     texts = set(columns_of_kind(df, "text"))
-    values = df.select(*[name if name in texts else number(name).alias(name) for name in columns])
+    # Adding zero turns -0.0 into 0.0.
+    values = df.select(*[n if n in texts else (number(n) + 0.0).alias(n) for n in columns])
     cells = [
         f"{place}, `{name}`, double(NULL)" if name in texts else f"{place}, string(NULL), `{name}`"
         for place, name in enumerate(columns)
     ]
-    long = values.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, text, number)")
+    return values.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, text, number)")
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each value of each column occurs, from one scan and one shuffle.
+
+    The result has `column_name`, the `text` and `number` of `stacked_values`, and `n`.
+    """
+    long = stacked_values(df, columns)
     counts = long.groupBy("place", "text", "number").agg(F.count("*").alias("n"))
     name = literal(list(columns), "array<string>")[F.col("place")]
     return counts.select(name.alias("column_name"), "text", "number", "n")
@@ -67,14 +75,6 @@ def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary.withColumns(modes).drop("mode").fillna(0, ["n_filled", "n_null", "mode_count"])
 
 
-def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | float | None]:
-    """The mode of each column as `column_statistics` defines it; None without values."""
-    counts = value_counts(df, columns).where("text IS NOT NULL OR number IS NOT NULL")
-    best = counts.groupBy("column_name").agg(F.min(F.struct(-F.col("n"), "text", "number")))
-    modes = {name: mode.number if mode.text is None else mode.text for name, mode in best.collect()}
-    return {name: modes.get(name) for name in columns}
-
-
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The mean of each column's values; None without values."""
     return df.agg(*[F.avg(number(name)).alias(name) for name in columns]).first().asDict()
@@ -109,61 +109,6 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     return {name: found.get(place, Moments()) for place, name in enumerate(columns)}
 
 
-class Profile(NamedTuple):
-    """By column: the mode, the sorted text values, and the moments of the numbers."""
-
-    modes: dict[str, str | float | None]
-    categories: dict[str, list[str]]
-    moments: dict[str, Moments]
-
-
-def profile_columns(df: DataFrame, columns: Sequence[str]) -> Profile:
-    """What `column_modes` and `column_moments` give, and every text value, from a single scan."""
-    found = {name: [] for name in columns}
-    for row in _summarise_counts(value_counts(df, columns)).collect():
-        found[row.column_name].append(row)
-    profile = Profile({}, {}, {})
-    for name, rows in found.items():
-        _, text, value = min((row.mode for row in rows if row.mode), default=(0, None, None))
-        numbers = [Moments(*row.moments) for row in rows if row.text is None]
-        profile.modes[name] = value if text is None else text
-        profile.categories[name] = sorted(row.text for row in rows if row.text is not None)
-        profile.moments[name] = numbers[0] if numbers else Moments()
-    return profile
-
-
-def _summarise_counts(counts: DataFrame) -> DataFrame:
-    """Reduce `value_counts` to a row for each text value and one for the rest of each column.
-
-    Spark has no weighted variance, and sums of squares lose their digits far from zero. So equally
-    frequent numbers, which need no weights, are summarised first, and those parts are then pooled.
-    """
-    key = ["column_name", "text"]
-    parts = counts.groupBy(*key, "n").agg(
-        F.expr("n * count(number)").alias("n_filled"),
-        F.expr("n * count_if(number IS NULL)").alias("n_null"),
-        F.min("number").alias("low"),
-        F.max("number").alias("high"),
-        F.avg("number").alias("mean"),
-        F.var_pop("number").alias("variance"),
-    )
-    weight, column = F.col("n_filled"), Window.partitionBy(*key)
-    centre = F.try_divide(F.sum(weight * F.col("mean")).over(column), F.sum(weight).over(column))
-    squares = weight * (F.col("variance") + (F.col("mean") - F.col("centre")) ** 2)
-    moments = F.struct(
-        F.sum(weight),
-        F.sum("n_null"),
-        F.min("low"),
-        F.max("high"),
-        F.min("centre"),
-        F.try_divide(F.sum(squares), F.sum(weight)),
-    )
-    filled = F.col("text").isNotNull() | F.col("low").isNotNull()
-    mode = F.min(F.when(filled, F.struct(-F.col("n"), "text", "low")))
-    pooled = parts.withColumn("centre", centre).groupBy(*key)
-    return pooled.agg(mode.alias("mode"), moments.alias("moments"))
-
-
 def frequent_values(df: DataFrame, column: str, by: Sequence[str], share: float) -> DataFrame:
     """Per group, the numbers that make up at least `share` of the values, in one pass.
 
@@ -178,7 +123,8 @@ def frequent_values(df: DataFrame, column: str, by: Sequence[str], share: float)
         F.expr(f"approx_top_k_accumulate(`{column}`, {10 * listed})").alias("sketch"),
     )
     merged = f"approx_top_k_combine(sketch, {10 * listed})"
-    sketched = partly.groupBy(*by).agg(
+    # Without a grouping key, a task that has no rows would still hand on an empty sketch, and fail.
+    sketched = partly.groupBy(*by, F.lit(True).alias("_all")).agg(
         F.sum("n_values").alias("n_values"),
         F.expr(f"approx_top_k_estimate({merged}, {listed})").alias("top"),
     )

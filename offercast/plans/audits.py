@@ -14,11 +14,12 @@ from offercast.config import Calendar, ProfileConfig
 from offercast.functions.dates import is_real_date, is_real_day, is_real_month, year_month
 from offercast.functions.scalars import not_among
 from offercast.operators.cleaning import drop_nulls, nan_to_null
+from offercast.operators.profiles import profile_columns
 from offercast.operators.quantiles import approx_quantiles_by, exact_quantiles_by
 from offercast.operators.skew import find_hot_keys, spread_join
 from offercast.plans.customers import RECODED
-from offercast.plans.histories import HISTORIES, calendar_lines
-from offercast.runtime import SKETCH_GROUP, small_table, with_sketch_group
+from offercast.plans.histories import HISTORIES, MEASURES, calendar_lines
+from offercast.runtime import SKETCH_GROUP, in_parallel, small_table, with_sketch_group
 from offercast.sources.book import Book
 
 CUT_PERCENTS = (1, 2, 20, 40, 60, 80, 98, 99)
@@ -204,3 +205,17 @@ def money_quantiles(
         values = [level.value for level in levels]
         rows += [(name, pct, n_values, value) for pct, value in zip_longest(percents, values)]
     return small_table(book.spark, rows, _QUANTILE_ROWS)
+
+
+def history_modes(book: Book) -> DataFrame:
+    """The gaps and the mode of every measure of both histories, whose values are mostly unique."""
+    tables = zip(HISTORIES, book.open(*HISTORIES))
+    jobs = [partial(profile_columns, rows, MEASURES[table]) for table, rows in tables]
+    rows = [
+        (table, name, *profile.moments[name][:2], mode, profile.mode_counts[name])
+        for table, profile in zip(HISTORIES, in_parallel(book.spark, *jobs))
+        for name, mode in profile.modes.items()
+    ]
+    names = s.typed("string", ("table_name", "column_name"))
+    mode = {"mode_value": "double", "mode_count": "bigint"}
+    return small_table(book.spark, rows, names | s.typed("bigint", ("n_filled", "n_null")) | mode)

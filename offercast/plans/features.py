@@ -119,6 +119,19 @@ def _panel_inputs(book: Book) -> tuple[DataFrame, DataFrame, DataFrame]:
     return scores, payments, allowed_targets(targets, denied)
 
 
+def lag_panel(
+    history: DataFrame,
+    table: str,
+    pairs: DataFrame,
+    config: FeatureConfig,
+    last_window: int | None = None,
+) -> DataFrame:
+    """The `history_windows` of `pairs`, after the check for repeated months if that is asked for."""
+    if config.forbid_repeated_months:
+        require_no_repeated_months(history, table, pairs, config.calendar)
+    return history_windows(history, table, pairs, config.calendar, last_window)
+
+
 def _lag_panels(
     scores: DataFrame,
     payments: DataFrame,
@@ -127,10 +140,8 @@ def _lag_panels(
     last_window: int,
 ) -> list[DataFrame]:
     def panel(history: DataFrame, table: str) -> DataFrame:
-        if config.forbid_repeated_months:
-            require_no_repeated_months(history, table, pairs, config.calendar)
         # A panel must not be broadcast, but Spark's size estimate misses the rows that gaps add.
-        return history_windows(history, table, pairs, config.calendar, last_window).hint("merge")
+        return lag_panel(history, table, pairs, config, last_window).hint("merge")
 
     return in_parallel(
         scores.sparkSession, partial(panel, scores, s.SCORES), partial(panel, payments, s.PAYMENTS)
@@ -193,7 +204,11 @@ class FeatureTables:
 
     @classmethod
     def build(
-        cls, book: Book, config: FeatureConfig = FeatureConfig(), reused: bool = True
+        cls,
+        book: Book,
+        config: FeatureConfig = FeatureConfig(),
+        reused: bool = True,
+        customers: Customers | None = None,
     ) -> "FeatureTables":
         """Fit the parts. If they will be `reused`, the histories and products are processed now."""
         book.open(*INPUTS)
@@ -206,13 +221,28 @@ class FeatureTables:
             last_window = max(labels.last_window, config.calendar.scoring_window)
             return labels, kept(matched_panels(book, config, last_window), "panels")
 
-        customers, (labels, panels), products = in_parallel(
+        profiled, (labels, panels), products = in_parallel(
             book.spark,
-            partial(Customers.build, book, config, s.LABELLED, s.TARGETS),
+            lambda: customers or Customers.build(book, config, s.LABELLED, s.TARGETS),
             labels_and_panels,
             lambda: kept(_products(book, config), "products"),
         )
-        return cls(config.calendar, labels, panels, products, customers)
+        return cls(config.calendar, labels, panels, products, profiled)
+
+    @classmethod
+    def from_panels(
+        cls, book: Book, config: FeatureConfig, scores: DataFrame, payments: DataFrame
+    ) -> "FeatureTables":
+        """Fit the other parts around two finished lag panels. The book needs no histories."""
+        customers, labels, products = in_parallel(
+            book.spark,
+            partial(Customers.build, book, config, s.LABELLED),
+            partial(Labels.build, book, config),
+            partial(_products, book, config),
+        )
+        last = max(labels.last_window, config.calendar.scoring_window)
+        reachable = [panel.where(f"{s.WINDOW} <= {last}") for panel in (scores, payments)]
+        return cls(config.calendar, labels, _join_on_window(*reachable, last), products, customers)
 
     def labelled_windows(self) -> DataFrame:
         return self.labels.attach(self.panels)

@@ -38,6 +38,11 @@ def column_modes_and_means(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def history_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact most frequent score and payment, which imputing would put into every gap."""
+    return audits.history_modes(Book(spark, folder))
+
+
 def exact_money_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact quantiles of payments, income, assets and expenses at the trim and bin levels."""
     return audits.money_quantiles(Book(spark, folder))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offercast import schemas as s
 from offercast.jobs import deliveries as jobs
+from offercast.jobs.training_store import TrainingStore
 from offercast.runtime import scratch_folder
 from offercast.sources import deliveries
 from offercast.sources.book import Book
@@ -42,3 +43,10 @@ def merge_late_payments(spark: SparkSession, folder: str) -> DataFrame:
 def roll_forward_scoring_table(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's scoring table, from the inputs enlarged by the delivery."""
     return jobs.roll_forward(Book(spark, folder), scratch_folder(spark, "store"), DELIVERY_MONTH)
+
+
+def training_table_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows that the delivery adds, removes or restates, and in which columns."""
+    book, store = Book(spark, folder), TrainingStore(spark, scratch_folder(spark, "store"))
+    store.start(book)
+    return store.apply(book.delivery())

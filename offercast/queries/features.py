@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from offercast import schemas as s
 from offercast.jobs import features as job
 from offercast.operators.components import connected_components
-from offercast.plans import features, responses
+from offercast.plans import bucketed, features, responses
 from offercast.runtime import scratch_folder
 from offercast.sources.book import Book
+from offercast.sources.pair_buckets import BucketedBook
 
 
 def build_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +22,13 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_table(Book(spark, folder))
 
 
+def bucketed_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table, built without a shuffle by pair from a book stored in buckets."""
+    stored = BucketedBook.store(Book(spark, folder), scratch_folder(spark, "book"))
+    training, _ = bucketed.feature_tables(stored)
+    return training
+
+
 def scoring_table(spark: SparkSession, folder: str) -> DataFrame:
     """The predictors of the last window, for every target that has both histories."""
     return features.scoring_table(Book(spark, folder))

@@ -5,18 +5,33 @@ a small book; `offercast.short_runs` has the same queries with small models.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offercast import schemas as s
 from offercast.config import Calendar
-from offercast.jobs import evaluation, promotion, rehearsal, scoring, thresholds, training
+from offercast.errors import Paused
+from offercast.jobs import (
+    cross_validation,
+    evaluation,
+    explaining,
+    forests,
+    promotion,
+    rehearsal,
+    scoring,
+    thresholds,
+    training,
+)
 from offercast.jobs.features import build_feature_tables
 from offercast.jobs.training import Grid
 from offercast.ml.trees import Boosted, Forest, Settings
 from offercast.plans.features import FeatureTables, staged_training_table
 from offercast.runtime import scratch_folder, stage
 from offercast.sources.book import Book
+from offercast.sources.outputs import LATEST
 
 
 def _training_and_output(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
@@ -137,6 +152,48 @@ def split_gain_pruning(
     return evaluation.pruning_report(*_training_and_output(spark, folder), deepest)
 
 
+def resumable_full_search(spark: SparkSession, folder: str, grid: Grid = "forest") -> DataFrame:
+    """Every forest candidate's result on every fold, from a search done in two instalments."""
+    rows, work = _training_and_output(spark, folder)
+    with suppress(Paused):
+        training.search_grid(rows, work, grid, stop_after=training.N_FOLDS + 1)
+    return training.search_grid(rows, work, grid).fold_table(spark).drop("max_depth")
+
+
+def extend_saved_forest(
+    spark: SparkSession,
+    folder: str,
+    settings: Forest = Forest(),
+    sizes: Sequence[int] = Forest.full_grid["n_trees"],
+) -> DataFrame:
+    """Every scoring row's probability by a saved forest at each size that it was grown to."""
+    book, store = Book(spark, folder), scratch_folder(spark, "forest")
+    rows, later = FeatureTables.build(book).staged()
+    model = f"{store}/{LATEST}/{training.MODEL}"
+    first = forests.start_forest(rows, store, replace(settings, n_trees=sizes[0]))
+    for n_trees in sizes[1:]:
+        forests.extend_forest(rows, model, n_trees, store)
+    scored = forests.answer_by_size(later, book[s.TARGETS], model, sizes, f"{store}/answer")
+    n_train = F.lit(first.notes["n_train"]).cast("bigint").alias("n_train")
+    return scored.select(*s.PAIR, n_train, *scored.columns[len(s.PAIR) :])
+
+
+def cross_validate_whole_model(
+    spark: SparkSession, folder: str, settings: Settings = Boosted()
+) -> DataFrame:
+    """Every labelled row as predicted by a preprocessing and model that never saw its fold."""
+    return cross_validation.cross_validate(*_training_and_output(spark, folder), settings)
+
+
+def explain_predictions(
+    spark: SparkSession, folder: str, settings: Boosted = Boosted()
+) -> DataFrame:
+    """How much each predictor raised or lowered every scoring row's log odds of acceptance."""
+    rows, later = FeatureTables.build(Book(spark, folder)).staged()
+    model = explaining.fit_explainable(rows, scratch_folder(spark, "model"), settings)
+    return explaining.explain(later, model, scratch_folder(spark, "explanations"))
+
+
 def answer_from_latest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline answer file that the existing propensity score gives without any model."""
     return scoring.answer_from_latest_scores(Book(spark, folder), scratch_folder(spark, "answer"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from offercast import schemas as s
 from offercast.functions.dates import month_number
 from offercast.functions.scalars import composite_key
-from offercast.ml.preprocessing import ModeImputer, OneHot, Standardizer
+from offercast.jobs.explaining import publish_dictionary
+from offercast.ml.preprocessing import ModeImputer, Standardizer
 from offercast.ml.trees import Boosted
+from offercast.ml.vocabulary import OneHot
 from offercast.operators import sampling
 from offercast.plans.features import FeatureTables, labelled_windows, with_known_label
 from offercast.plans.modelling import STRATA, column_roles, split_training
@@ -69,7 +71,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def _kept(spark: SparkSession, learned):
     """Save what was learned, and continue with the copy that a later run would load."""
-    path = f"{scratch_folder(spark, 'learned')}/learned.json"
+    path = f"{scratch_folder(spark, 'learned')}/learned"
     learned.save(spark, path)
     return type(learned).load(spark, path)
 
@@ -106,3 +108,10 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     training = stage(with_known_label(tables.training()), "training")
     preprocessor = column_roles(training).fit_preprocessor(training)
     return _kept(spark, preprocessor).transform(tables.scoring(), s.PAIR)
+
+
+def feature_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """What every slot of the feature vector means, as learned on the training table."""
+    tables = FeatureTables.build(Book(spark, folder))
+    training = stage(tables.training(), "training")
+    return publish_dictionary(training, tables.scoring(), scratch_folder(spark, "dictionary"))

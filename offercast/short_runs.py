@@ -65,6 +65,22 @@ def split_gain_pruning(spark: SparkSession, folder: str) -> DataFrame:
     return models.split_gain_pruning(spark, folder, SHORT["boosted"].n_rounds)
 
 
+def resumable_full_search(spark: SparkSession, folder: str) -> DataFrame:
+    return models.resumable_full_search(spark, folder, SHORT_GRIDS["forest"])
+
+
+def extend_saved_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return models.extend_saved_forest(spark, folder, SHORT["forest"], (12, 16, 20))
+
+
+def cross_validate_whole_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cross_validate_whole_model(spark, folder, SHORT["boosted"])
+
+
+def explain_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return models.explain_predictions(spark, folder, SHORT["boosted"])
+
+
 def predictor_importances(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.predictor_importances(spark, folder, list(SHORT.values()))
 

@@ -5,11 +5,13 @@ plain or as a `StoredTable`.
 """
 
 from collections.abc import Collection, Mapping
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast.errors import InputError, require_columns
+from offercast.functions.charsets import UTF_8
 from offercast.runtime import across_all_cores, in_parallel, small_table
 from offercast.schemas import DELIVERED, FILE, TABLES, Schema
 from offercast.sources import files
@@ -33,10 +35,10 @@ def conform(df: DataFrame, schema: Schema, what: str) -> DataFrame:
     return df if df.columns == list(schema) else df.select(*schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: Schema, charset: str = UTF_8) -> DataFrame:
     path = resolve(spark, path)
     if _is_csv(path):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, charset)
     if not files.exists(spark, path):
         raise InputError(f"there is no table at {path}")
     stored = StoredTable(spark, path)
@@ -57,6 +59,7 @@ class Book:
     A table is taken from `tables` if it is given there, else read from its entry in `locations`,
     else from `<folder>/<table>.parquet` or `<folder>/<table>.csv`. Tables named in `empty` have no
     rows and need no file, which is how a caller states that there are no rules or nobody denied.
+    `charsets` declares the character set of those CSV tables that are not UTF-8.
     """
 
     def __init__(
@@ -67,10 +70,12 @@ class Book:
         locations: Mapping[str, str] | None = None,
         tables: Mapping[str, DataFrame] | None = None,
         empty: Collection[str] = (),
+        charsets: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self._folder = folder
         self._locations = dict(locations or {})
+        self._charsets = dict(charsets or {})
         self._tables = {table: small_table(spark, [], TABLES[table]) for table in empty}
         self._tables.update(tables or {})
 
@@ -82,10 +87,16 @@ class Book:
                 return path
         raise InputError(f"there is neither {table}.parquet nor {table}.csv in {self._folder}")
 
+    def charset(self, table: str) -> str:
+        return self._charsets.get(table, UTF_8)
+
     def open(self, *tables: str) -> list[DataFrame]:
         """Open tables side by side. A missing file or column, or a bad CSV record, fails here."""
         paths = {table: self.path(table) for table in tables if table not in self._tables}
-        reads = [partial(read_table, self.spark, paths[table], TABLES[table]) for table in paths]
+        reads = [
+            partial(read_table, self.spark, path, TABLES[table], self.charset(table))
+            for table, path in paths.items()
+        ]
         self._tables.update(zip(paths, in_parallel(self.spark, *reads)))
         return [self._tables[table] for table in tables]
 
@@ -98,5 +109,6 @@ class Book:
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Book":
         """This book with some tables exchanged."""
-        exchanged = {**self._tables, **tables}
-        return Book(self.spark, self._folder, locations=self._locations, tables=exchanged)
+        exchanged = copy(self)
+        exchanged._tables = {**self._tables, **tables}
+        return exchanged

@@ -1,21 +1,73 @@
-"""Laying a table out by obligation, so that a small batch reads only the parts that concern it."""
+"""Tables in folders by the hash of an id, so that a batch reads only the folders that concern it.
 
-from dataclasses import dataclass
+The number of folders grows with the table and their size does not. So a batch reads at most one
+folder's worth of rows for each of its ids, however large the table has become.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass, field
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offercast.runtime import stage
-from offercast.schemas import OBLIGATION, PAIR_KEY
+from offercast.runtime import scratch_folder, stage
+from offercast.schemas import OBLIGATION, PAIR_KEY, ddl
+
+BUCKET_ROWS = "spark.offercast.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
+MAX_BUCKETS = 2**18
+BUCKET = "bucket_no"
 
-# More obligations than this are found by the join alone, which then scans the whole table.
+# Up to this many obligations are also named in the scan, which then skips pages within a folder.
 MAX_LISTED_OBLIGATIONS = 512
 
 
-def by_obligation(df: DataFrame) -> DataFrame:
-    """Sorted, so that once it is written, Parquet's statistics tell where an obligation lies."""
-    # The hash lets the rows of a very large obligation span several ranges.
-    return df.repartitionByRange(OBLIGATION, F.hash(*df.columns)).sortWithinPartitions(OBLIGATION)
+def bucket_of(column: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(n_buckets)).cast("int")
+
+
+@dataclass(frozen=True)
+class BucketFolders:
+    """A written table with one folder per hash bucket of `column`, each sorted by that column."""
+
+    partitioned: DataFrame
+    column: str
+    n_buckets: int
+
+    @classmethod
+    def write(cls, df: DataFrame, path: str, column: str) -> "BucketFolders":
+        """`df` is counted first. Rebalancing lets several tasks write the folder of a hot id."""
+        spark = df.sparkSession
+        needed = math.ceil(df.count() / int(spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS))))
+        n_buckets = min(MAX_BUCKETS, 2 ** max(needed - 1, 0).bit_length())
+        placed = df.withColumn(BUCKET, bucket_of(column, n_buckets)).hint("rebalance", BUCKET)
+        placed.sortWithinPartitions(BUCKET, column).write.partitionBy(BUCKET).parquet(path)
+        return cls.open(spark, path, ddl(dict(df.dtypes)), column, n_buckets)
+
+    @classmethod
+    def scratch(cls, df: DataFrame, name: str, column: str = OBLIGATION) -> "BucketFolders":
+        """A scratch copy of a static table that every batch of a stream looks into."""
+        return cls.write(df, f"{scratch_folder(df.sparkSession, name)}/rows", column)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, schema: str, column: str, n_buckets: int
+    ) -> "BucketFolders":
+        return cls(spark.read.schema(f"{schema}, {BUCKET} int").parquet(path), column, n_buckets)
+
+    def read(self, near: "TouchedPairs | None" = None) -> DataFrame:
+        """All rows, or only those of the folders in which the pairs `near` would lie."""
+        rows = self.partitioned
+        if near and self.n_buckets > 1:
+            numbers = near.buckets(self.column, self.n_buckets)
+            if len(numbers) < self.n_buckets:
+                rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, [-1, *numbers]))})")
+        return rows.drop(BUCKET)
+
+
+class Prunable(Protocol):
+    def read(self, near: "TouchedPairs | None" = None) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -24,6 +76,7 @@ class TouchedPairs:
 
     pairs: DataFrame
     condition: str
+    _buckets: dict[tuple[str, int], list[int]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, batch: DataFrame) -> "TouchedPairs":
@@ -34,9 +87,17 @@ class TouchedPairs:
         # Of a long IN list, Parquet would compare only the extremes with its statistics.
         return cls(pairs, " OR ".join(["false", *[f"{OBLIGATION} = {n}L" for (n,) in listed]]))
 
-    def among(self, pairs: DataFrame) -> "TouchedPairs":
+    def buckets(self, column: str, n_buckets: int) -> list[int]:
+        """Which of so many buckets the pairs fall into. Only these numbers leave the executors."""
+        if (column, n_buckets) not in self._buckets:
+            found = self.pairs.select(bucket_of(column, n_buckets)).distinct().collect()
+            self._buckets[column, n_buckets] = sorted(number for (number,) in found)
+        return self._buckets[column, n_buckets]
+
+    def among(self, pairs: DataFrame | Prunable) -> "TouchedPairs":
         """Only those that are also in `pairs`, a table with one row per pair."""
         return TouchedPairs(stage(self.rows_in(pairs), "touched"), self.condition)
 
-    def rows_in(self, df: DataFrame) -> DataFrame:
-        return df.where(self.condition).join(self.pairs, [*PAIR_KEY], "left_semi")
+    def rows_in(self, table: DataFrame | Prunable) -> DataFrame:
+        rows = table if isinstance(table, DataFrame) else table.read(near=self)
+        return rows.where(self.condition).join(self.pairs, [*PAIR_KEY], "left_semi")

@@ -1,30 +1,43 @@
-"""Headed CSV files, bound by column name and checked record by record.
+"""Headed CSV files, bound by column name and checked byte by byte and record by record.
 
-Spark's CSV source forgives broken quoting, and cannot split a file that may have a line break
-inside quotes. So files are read as lines, which any file splits into, and the lines of such
-records are put together again. The same rules hold for files of every size, and only one summary
-row comes back to the application however many files there are.
+Spark's CSV source forgives broken quoting and broken bytes, and cannot split a file that may have a
+line break inside quotes. So files are read as lines, which any file splits into. A first scan
+writes nothing but a row per split: its header, its number of records, and whether its bytes and
+quotes are sound. The second parses and numbers the records where they lie, and writes them once.
+
+Only files with a line break inside quotes are copied beforehand, to put their records together.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offercast.errors import DataError, InputError, require_columns
+from offercast.errors import DataError, EncodingError, InputError, require_columns
+from offercast.functions.charsets import UTF_8, Charset
 from offercast.functions.csv_text import inferred_type, parse
 from offercast.functions.scalars import literal
-from offercast.operators.ordering import number_rows
+from offercast.operators.ordering import running_sums
 from offercast.runtime import scratch_folder, scratch_scope, stage, written
 from offercast.schemas import LINE, Schema, typed
 from offercast.sources import files
 from offercast.sources.records import header_names, places_of, typed_records
 
-# A quote that stays open for longer than this is taken to be a stray one.
+# The longest record of several lines. One task must hold it, and a stray quote can swallow a file.
 MAX_RECORD_BYTES = 2**28
+# The splits' layouts are sent to every executor up to this size. Beyond it, records are shuffled.
+MAX_BROADCAST_BYTES = 2**28
 
 # A quote is escaped by doubling it, and no other character has a special meaning.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A file is read in splits, which are named by the `block` at which they start.
 _SPLIT = ["file", "block"]
+_BYTES_PER_LAYOUT = 128
+_MOVED = "moved"
+
+
+class _SplitsMoved(Exception):
+    """The second scan split the files differently, as it may when executors come and go."""
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -41,53 +54,64 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema | None = None, charset: str = UTF_8
+) -> DataFrame:
     """Parse the columns of `schema` from a file or folder into a scratch table.
 
-    Each file is bound by its own header. LF and CRLF end a record, except inside quotes, and empty
-    lines are skipped. A missing column, malformed quoting, a wrong number of fields or a number
-    that is not finite decimal text fails at once, and names the file.
+    Each file is bound by its own header. LF and CRLF end a record, except inside quotes. Empty
+    lines and a UTF-8 byte-order mark are skipped. A byte that is not valid in `charset`, a missing
+    column, malformed quoting, a wrong number of fields or a number that is not finite decimal text
+    fails at once, and names the file.
 
     If the schema has `line_no` and no file does, the records are numbered from 1 in file order.
     Without a schema, the first file's columns are read and their types are inferred.
     """
     if not files.exists(spark, path):
         raise InputError(f"there is no CSV file at {path}")
-    folder = scratch_folder(spark, "csv")
+    lines, folder = _lines(spark, path, charset), scratch_folder(spark, "csv")
     with scratch_scope():
-        return written(_table(_lines(spark, path), path, schema), f"{folder}/rows")
-
-
-def _table(lines: DataFrame, path: str, schema: Schema | None) -> DataFrame:
-    records, splits = lines, _splits(lines)
-    summary = _summary(splits, schema or {})
-    if summary.n_odd:
-        records = stage(_whole_records(lines, splits), "records")
+        records = _in_order(lines.where(_is_filled()))
         splits = _splits(records)
-        summary = _summary(splits, schema or {})
-    if summary.first is None:
-        raise InputError(f"there is no CSV file at {path}")
-    if schema is None:
-        texts = _parsed(records, splits, typed("string", summary.first.header or [""]))
-        columns = [texts[place] for place in range(len(texts.columns))]
-        kinds = texts.agg(*map(inferred_type, columns)).first()
-        return texts.select(*map(parse, columns, kinds)).toDF(*texts.columns)
-    numbered = LINE in schema and not summary.any_line_no
-    content = {name: kind for name, kind in schema.items() if not (numbered and name == LINE)}
-    require_columns(summary.poorest.header, content, summary.poorest.name)
-    return _parsed(records, splits, content, numbered).select(*[f"`{name}`" for name in schema])
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, with any CR at its end. `id` gives their order within a split."""
+        summary = _summary(splits, schema)
+        if summary.first is None:
+            raise InputError(f"there is no CSV file at {path}")
+        if summary.unreadable:
+            raise EncodingError(summary.unreadable, charset)
+        if summary.n_odd:
+            affected = splits.where("n_odd > 0").select("file")
+            quoted = stage(_in_order(lines).join(affected, "file", "left_semi"), "lines")
+            whole = stage(_whole_records(quoted), "records")
+            records = records.join(affected, "file", "left_anti").unionByName(whole)
+            splits = _splits(records)
+            summary = _summary(splits, schema)
+        table = partial(_table, summary=summary, schema=schema)
+        try:
+            return table(records, splits, f"{folder}/rows")
+        except _SplitsMoved:
+            records = stage(records, "records")
+            return table(records, _splits(records), f"{folder}/rows-again")
+
+
+def _lines(spark: SparkSession, path: str, charset: str = UTF_8) -> DataFrame:
+    """Every line, with any CR at its end, and whether its bytes are `valid`."""
+    encoding, raw = Charset.named(charset), F.col("value")
     lines = spark.read.text(files.literally(path), lineSep="\n", recursiveFileLookup=True)
-    placed = lines.select(
+    return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line"),
+        encoding.decoded(raw).alias("line"),
+        encoding.is_valid(raw).alias("valid"),
     )
-    return stage(placed, "lines")
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    """Add an `id` that rises by one from line to line of a split."""
+    return lines.withColumn("id", F.monotonically_increasing_id())
+
+
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
 
 
 def _is_odd() -> Column:
@@ -100,71 +124,123 @@ def _without_line_end(line: Column) -> Column:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Each split with its file's `name` and `header`, and the odd lines before it and in all."""
-    opening = F.when(F.col("block") == 0, F.struct("id", "line"))
-    splits = lines.groupBy(_SPLIT).agg(F.min(opening).alias("head"), F.sum(_is_odd()).alias("odd"))
+    """Each split's ids and odd lines, its file's `name` and `header`, and whether it `opens` it."""
+    splits = lines.groupBy(_SPLIT).agg(
+        F.min(F.struct("id", "line")).alias("head"),
+        F.max("id").alias("last_id"),
+        F.sum(_is_odd()).alias("odd"),
+        # With a collection among the aggregates, Spark hashes the lines instead of sorting them.
+        F.array_min(F.collect_set("valid")).alias("valid"),
+    )
     file = Window.partitionBy("file")
     counted = splits.select(
         *_SPLIT,
-        F.col("head.id").alias("header_id"),
-        F.min("head.line").over(file).alias("header"),
+        "valid",
+        "last_id",
+        F.col("head.id").alias("first_id"),
+        (F.col("block") == F.min("block").over(file)).cast("int").alias("opens"),
+        F.min_by("head.line", "block").over(file).alias("header"),
         F.sum("odd").over(file).alias("n_odd"),
         (F.sum("odd").over(file.orderBy("block")) - F.col("odd")).alias("odd_before"),
     )
     readable = {
         "name": F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))),
-        "header": header_names(_without_line_end(F.col("header"))),
+        "header": header_names(_without_line_end(F.make_valid_utf8("header"))),
     }
     return stage(counted.withColumns(readable), "splits")
 
 
-def _summary(splits: DataFrame, schema: Schema) -> Row:
+def _summary(splits: DataFrame, schema: Schema | None) -> Row:
     """The `first` file, and the `poorest`: the one with the fewest columns of `schema`."""
-    present = F.size(F.array_intersect("header", literal(list(schema), "array<string>")))
+    present = F.size(F.array_intersect("header", literal(list(schema or ()), "array<string>")))
     return splits.agg(
         F.max("n_odd").alias("n_odd"),
+        F.min(F.when(~F.col("valid"), F.col("name"))).alias("unreadable"),
         F.bool_or(F.array_contains("header", LINE)).alias("any_line_no"),
         F.min(F.struct("name", "header")).alias("first"),
         F.min(F.struct(present, "name", "header")).alias("poorest"),
+        F.sum(F.octet_length("file") + 4 * F.size("header") + _BYTES_PER_LAYOUT).alias("n_bytes"),
     ).first()
 
 
-def _whole_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Join the lines from each odd line to the next. Files without odd lines stay as they are."""
-    affected = splits.where("n_odd > 0").select(*_SPLIT, "name", "odd_before")
-    so_far = F.sum("odd").over(Window.partitionBy(_SPLIT).orderBy("id"))
-    counted = lines.join(affected, _SPLIT).withColumn("odd", _is_odd())
-    counted = counted.withColumn("before", F.col("odd_before") + so_far - F.col("odd"))
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines from each odd line to the next, and number each split's records anew."""
+    splits = _splits(lines).select(*_SPLIT, "name", "odd_before")
+    in_split = Window.partitionBy(_SPLIT).orderBy("id")
+    before = F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd")
+    counted = lines.join(splits, _SPLIT).withColumn("odd", _is_odd()).withColumn("before", before)
     is_part = F.expr("odd = 1 OR before % 2 = 1")
     groups = counted.where(is_part).groupBy("file", "name", F.expr("before div 2"))
 
     sizes = groups.agg(F.sum("odd").alias("ends"), F.sum(F.octet_length("line") + 1).alias("size"))
-    if unclosed := sizes.where(f"ends < 2 OR size > {MAX_RECORD_BYTES}").first():
-        raise DataError(f"{unclosed.name} has a record with bad_shape: a quote is never closed")
+    if bad := sizes.where(f"ends < 2 OR size > {MAX_RECORD_BYTES}").first():
+        fault = "is never closed" if bad.ends < 2 else f"stays open for {bad.size:,} bytes"
+        raise DataError(f"{bad.name} has a record with bad_shape: a quote {fault}")
     parts = groups.agg(F.sort_array(F.collect_list(F.struct("block", "id", "line"))).alias("parts"))
     opening = F.col("parts")[0]
     joined = parts.select("file", opening["block"], opening["id"], F.concat_ws("\n", "parts.line"))
-    single = counted.where(~is_part).select(*lines.columns)
-    return lines.join(affected, _SPLIT, "left_anti").union(single).union(joined)
+    single = counted.where(~is_part & _is_filled()).select(*_SPLIT, "id", "line")
+    renumbered = {"id": F.row_number().over(in_split).cast("bigint"), "valid": F.lit(True)}
+    return single.union(joined).withColumns(renumbered)
+
+
+def _table(
+    records: DataFrame, splits: DataFrame, path: str, summary: Row, schema: Schema | None
+) -> DataFrame:
+    parsed = partial(_parsed, records, splits, path, summary.n_bytes <= MAX_BROADCAST_BYTES)
+    if schema is None:
+        texts = parsed(typed("string", summary.first.header or [""]), numbered=False)
+        columns = [texts[place] for place in range(len(texts.columns))]
+        kinds = texts.agg(*map(inferred_type, columns)).first()
+        return texts.select(*map(parse, columns, kinds)).toDF(*texts.columns)
+    numbered = LINE in schema and not summary.any_line_no
+    content = {name: kind for name, kind in schema.items() if not (numbered and name == LINE)}
+    require_columns(summary.poorest.header, content, summary.poorest.name)
+    return parsed(content, numbered).select(*[f"`{name}`" for name in schema])
+
+
+def _layouts(splits: DataFrame, schema: Schema, numbered: bool) -> DataFrame:
+    """What a task must know of a split. A record's number is its id and the split's `shift`."""
+    shift = "0"
+    if numbered:
+        sized = splits.withColumn("n", F.expr("last_id - first_id + 1 - opens"))
+        splits, shift = running_sums(sized, [], ["name", "block"], ["n"]), "n_so_far - last_id"
+    return splits.select(
+        *_SPLIT,
+        "first_id",
+        "last_id",
+        "opens",
+        places_of(literal(list(schema), "array<string>")).alias("places"),
+        F.size("header").alias("width"),
+        F.expr(shift).alias("shift"),
+    )
 
 
 def _parsed(
-    records: DataFrame, splits: DataFrame, schema: Schema, numbered: bool = False
+    records: DataFrame, splits: DataFrame, path: str, few: bool, schema: Schema, numbered: bool
 ) -> DataFrame:
-    places = places_of(literal(list(schema), "array<string>"))
-    layouts = splits.withColumns({"places": places, "width": F.size("header")})
-    lines = records.join(layouts, _SPLIT).withColumn("raw_line", _without_line_end(F.col("line")))
-    data = lines.where("NOT id <=> header_id AND raw_line != ''")
+    layouts = _layouts(splits, schema, numbered)
+    placed = records.join(F.broadcast(layouts) if few else layouts, _SPLIT, "left").withColumns(
+        {
+            "raw_line": _without_line_end(F.col("line")),
+            "in_place": F.expr("nvl(id BETWEEN first_id AND last_id, false)"),
+            LINE: F.expr("id + shift"),
+        }
+    )
+    data = placed.where("NOT (in_place AND opens = 1 AND id = first_id)")
     # Values go by their place until the end, so that any column name will do.
     values = {f"_{place}": kind for place, kind in enumerate(schema.values())}
-    order = ["name", "block", "id"]
-    judged = typed_records(data, values, [*order, "header", "raw_line"])
-    fault = F.when(F.isnotnull("reason"), F.struct("name", "reason", "header", "raw_line"))
-    table = stage(judged.select(*order, *values, fault.alias("fault")), "parsed")
-    if found := table.where("fault.reason IS NOT NULL").select("fault.*").first():
-        shown = f"{found.raw_line[:200]!r} under {','.join(found.header)[:200]!r}"
-        raise DataError(f"{found.name} has a record with {found.reason}: {shown}")
-    if not numbered:
-        return table.select(*values).toDF(*schema)
-    in_order = number_rows(table.drop("fault"), order, LINE, 1)
-    return in_order.select(LINE, *values).toDF(LINE, *schema)
+    judged = typed_records(data, values, [*_SPLIT, LINE, "in_place", "raw_line"])
+    reason = F.when(F.col("in_place"), F.col("reason")).otherwise(_MOVED).alias("reason")
+    fault = F.when(reason.isNotNull(), F.struct("file", reason, "raw_line")).alias("fault")
+    number = [LINE] if numbered else []
+    table = written(judged.select(*number, *values, fault), path)
+    # After a move, a header may have been taken for a record, so that fault comes first.
+    faults = table.where("fault.reason IS NOT NULL").select("fault.*")
+    if found := faults.orderBy(F.col("reason") != _MOVED).first():
+        if found.reason == _MOVED:
+            raise _SplitsMoved
+        split = splits.where(F.col("file") == found.file).first()
+        shown = f"{found.raw_line[:200]!r} under {','.join(split.header)[:200]!r}"
+        raise DataError(f"{split.name} has a record with {found.reason}: {shown}")
+    return table.drop("fault").toDF(*number, *schema)

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as a catalog needs it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -52,6 +58,15 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a new path."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists already")
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    delete_source, settings = False, spark._jsc.hadoopConfiguration()
+    utilities.copy(*_locate(spark, source), *_locate(spark, target), delete_source, settings)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -13,7 +13,7 @@ In a path, the element `latest` stands for the current folder. A location has on
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -27,6 +27,7 @@ from offercast.operators.skew import HotKeys, find_hot_keys, spread_join
 from offercast.runtime import written
 from offercast.schemas import ddl
 from offercast.sources import files
+from offercast.sources.clustering import BucketFolders, TouchedPairs
 
 LATEST = "latest"
 LAYERS_PER_MERGE = 8
@@ -105,8 +106,8 @@ class StoredTable:
     tier are merged into one of the next, so layers stay few and the base is never written again.
 
     A change may carry a `mark`, a rising number such as a batch id: if the table has reached that
-    mark already, the change is skipped, so a retry applies nothing twice. `arrange` orders the
-    rows of every layer. The distinct values of the column `ledger` are committed beside each.
+    mark already, the change is skipped, so a retry applies nothing twice. With `bucketed_by`,
+    layers are `BucketFolders`. The distinct values of the column `ledger` are committed beside each.
     """
 
     def __init__(
@@ -115,21 +116,22 @@ class StoredTable:
         location: str,
         keys: Sequence[str] = (),
         *,
-        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        bucketed_by: str | None = None,
         ledger: str | None = None,
     ) -> None:
         self._output = Output(spark, location)
-        self._keys, self._arrange, self._ledger = list(keys), arrange, ledger
+        self._keys, self._bucketed_by, self._ledger = list(keys), bucketed_by, ledger
+        self._listed: dict[str, BucketFolders] = {}
 
     def exists(self) -> bool:
         return "layers" in self._notes()
 
-    def read(self) -> DataFrame:
-        """The table's rows. This starts no job."""
+    def read(self, near: TouchedPairs | None = None) -> DataFrame:
+        """The table's rows, for which no job is started; or those of the buckets `near` a batch."""
         if not self.exists():
             raise InputError(f"there is no stored table at {self._output.location}")
         notes = self._notes()
-        return self._rows(notes, notes["layers"])
+        return self._rows(notes, notes["layers"], near)
 
     def read_ledger(self) -> DataFrame:
         """The values of the `ledger` column, without a look at the rows."""
@@ -181,38 +183,54 @@ class StoredTable:
             older, newest = layers[:-LAYERS_PER_MERGE], layers[-LAYERS_PER_MERGE:]
             if newest[0]["tier"] != newest[-1]["tier"]:
                 break
-            notes = self._publish(older, self._rows(notes, newest), newest[0]["tier"] + 1, None)
+            merged = self._rows(notes, newest).hint("rebalance")
+            notes = self._publish(older, merged, newest[0]["tier"] + 1, None)
+            for layer in newest:
+                self._listed.pop(layer["folder"], None)
 
     def _publish(self, below: list[dict], df: DataFrame, tier: int, mark: int | None) -> dict:
         """Make current a version with the layers `below` and, on top of them, the rows of `df`."""
         mark = self._notes().get("mark") if mark is None else mark
         schema = ddl(dict(df.dtypes))
         with self._output.publish(schema=schema, keys=self._keys, mark=mark) as version:
-            rows = written(self._arrange(df), version.path)
+            layer = {"folder": version.name, "tier": tier}
+            if self._bucketed_by:
+                folders = BucketFolders.write(df, version.path, self._bucketed_by)
+                self._listed[version.name] = folders
+                rows, layer["buckets"] = folders.read(), [folders.column, folders.n_buckets]
+            else:
+                rows = written(df, version.path)
             if self._ledger:
                 rows.select(self._ledger).distinct().write.parquet(f"{version.path}-ledger")
             hot = find_hot_keys(rows, self._keys).slots_by_pieces if self._keys else {}
-            layer = {"folder": version.name, "tier": tier, "hot": list(hot.items())}
-            version.notes["layers"] = [*below, layer]
+            version.notes["layers"] = [*below, layer | {"hot": list(hot.items())}]
         return version.notes
 
-    def _rows(self, notes: dict[str, Any], layers: list[dict]) -> DataFrame:
-        reader, keys = self._output.spark.read.schema(notes["schema"]), notes["keys"]
-        if not keys or len(layers) == 1:
-            return reader.parquet(*map(self._folder, layers))
+    def _rows(
+        self, notes: dict[str, Any], layers: list[dict], near: TouchedPairs | None = None
+    ) -> DataFrame:
+        parts = [self._layer_rows(layer, notes["schema"], near) for layer in layers]
+        if not (keys := notes["keys"]) or len(layers) == 1:
+            return reduce(DataFrame.union, parts)
         hot_slots: dict[int, list[int]] = {}
         for pieces, slots in (entry for layer in layers for entry in layer["hot"]):
             hot_slots.setdefault(pieces, []).extend(slots)
-        first, *later = [
-            reader.parquet(self._folder(layer)).withColumn("_layer", F.lit(number))
-            for number, layer in enumerate(layers)
-        ]
+        first, *later = [part.withColumn("_layer", F.lit(n)) for n, part in enumerate(parts)]
         changes = reduce(DataFrame.unionByName, later)
         newest = changes.groupBy(keys).agg(F.max("_layer").alias("_newest"))
         hot = HotKeys(tuple(keys), hot_slots)
         rows = spread_join(first.unionByName(changes), newest, keys, "left", hot)
         return rows.where("_layer = nvl(_newest, 0)").select(*first.columns[:-1])
 
+    def _layer_rows(self, layer: dict, schema: str, near: TouchedPairs | None) -> DataFrame:
+        spark, name, folder = self._output.spark, layer["folder"], self._folder(layer)
+        if "buckets" not in layer:
+            return spark.read.schema(schema).parquet(folder)
+        # A layer never changes, so a stream lists its folders once and not in every batch.
+        if name not in self._listed:
+            self._listed[name] = BucketFolders.open(spark, folder, schema, *layer["buckets"])
+        return self._listed[name].read(near)
+
     def _folder(self, layer: dict) -> str:
         return f"{self._output.location}/{layer['folder']}"
 

@@ -15,8 +15,8 @@ from offercast.operators.skew import spread_join
 from offercast.plans.features import with_known_label
 from offercast.plans.histories import PAIR_MONTH, monthly_values, with_month
 from offercast.plans.responses import score_as_class
-from offercast.runtime import scratch_scope, stage
-from offercast.sources.clustering import TouchedPairs, by_obligation
+from offercast.runtime import scratch_scope
+from offercast.sources.clustering import BucketFolders, TouchedPairs
 from offercast.sources.outputs import StoredTable
 from offercast.streaming.feeds import StreamJob, start
 
@@ -51,7 +51,7 @@ def response_monitor(
     propensities = with_month(scores.select(s.LINE, *s.PAIR, s.CUT_OFF, s.PROPENSITY), s.SCORES)
     prediction = score_as_class(F.col(s.PROPENSITY)).alias(s.PREDICTION)
     monthly = monthly_values({s.SCORES: propensities})
-    classes = stage(by_obligation(monthly.select(*PAIR_MONTH, prediction)), "classes")
+    classes = BucketFolders.scratch(monthly.select(*PAIR_MONTH, prediction), "classes")
     table = StoredTable(labelled.sparkSession, f"{output}/table")
 
     @scratch_scope()

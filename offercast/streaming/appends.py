@@ -9,8 +9,8 @@ from offercast import schemas as s
 from offercast.functions.dates import is_real_month, year_month
 from offercast.ml.classifier import Classifier
 from offercast.plans.answers import answer_targets
-from offercast.runtime import scratch_scope, stage
-from offercast.sources.clustering import TouchedPairs, by_obligation
+from offercast.runtime import scratch_scope
+from offercast.sources.clustering import BucketFolders, TouchedPairs
 from offercast.sources.deliveries import QUARANTINE, good_lines, parse_feed
 from offercast.sources.outputs import StoredTable
 from offercast.streaming.feeds import StreamJob, start
@@ -58,7 +58,7 @@ def target_answers(
     """
     classifier = Classifier.load(targets.sparkSession, model)
     answers = StoredTable(targets.sparkSession, f"{output}/table")
-    by_pair = stage(by_obligation(scoring), "scoring")
+    by_pair = BucketFolders.scratch(scoring, "scoring")
 
     @scratch_scope()
     def answer(batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,8 @@
 """Streams that keep lag windows current.
 
 A late line can shift all later windows of its pair, so the pair's lines must be kept. They have no
-bound, which rules out per-key state. They go to a stored table instead, sorted by obligation. Each
-batch reads the lines of the pairs that it touched, once, and rebuilds these with the batch
+bound, which rules out per-key state. They go to a stored table instead, in folders by obligation.
+Each batch reads the folders of the pairs that it touched, once, and rebuilds these with the batch
 operators. Every write carries the batch id as its mark, so a batch that is run again after a stop
 changes nothing twice.
 """
@@ -19,13 +19,13 @@ from offercast.plans.features import Customers, add_products, product_dimension,
 from offercast.plans.histories import HISTORIES, allowed_targets, calendar_lines, history_windows
 from offercast.runtime import in_parallel, scratch_scope, stage
 from offercast.sources.book import Book
-from offercast.sources.clustering import TouchedPairs, by_obligation
+from offercast.sources.clustering import BucketFolders, TouchedPairs
 from offercast.sources.outputs import StoredTable, pin_settings
 from offercast.streaming.feeds import StreamJob, start
 
 
-def _static_pairs(book: Book) -> DataFrame:
-    return stage(by_obligation(allowed_targets(*book.open(s.TARGETS, s.DENIED))), "targets")
+def _static_pairs(book: Book) -> BucketFolders:
+    return BucketFolders.scratch(allowed_targets(*book.open(s.TARGETS, s.DENIED)), "targets")
 
 
 def _keep_lines(
@@ -33,7 +33,7 @@ def _keep_lines(
 ) -> DataFrame:
     """Append a batch's lines of the `touched` pairs, and return all lines of these so far."""
     stored.append(touched.rows_in(lines).select(*s.TABLES[table]), batch_id)
-    return stage(touched.rows_in(stored.read()), "lines")
+    return stage(touched.rows_in(stored), "lines")
 
 
 def payment_windows(
@@ -46,7 +46,7 @@ def payment_windows(
     """Keep the payment windows of the book's allowed targets while `payments` arrive."""
     pin_settings(book.spark, output, calendar)
     pairs = _static_pairs(book)
-    stored = StoredTable(book.spark, f"{output}/{s.PAYMENTS}", arrange=by_obligation)
+    stored = StoredTable(book.spark, f"{output}/{s.PAYMENTS}", bucketed_by=s.OBLIGATION)
     windows = StoredTable(book.spark, f"{output}/table", s.PAIR)
 
     @scratch_scope()
@@ -79,10 +79,12 @@ def scoring_table(
         spark,
         partial(_static_pairs, book),
         partial(Customers.build, book, config, s.TARGETS),
-        lambda: stage(by_obligation(product_dimension(labelled, rules, config)), "products"),
+        lambda: BucketFolders.scratch(product_dimension(labelled, rules, config), "products"),
     )
+    profiles = BucketFolders.scratch(customers.profile, "profiles", s.CUSTOMER)
     stored = {
-        table: StoredTable(spark, f"{output}/{table}", arrange=by_obligation) for table in HISTORIES
+        table: StoredTable(spark, f"{output}/{table}", bucketed_by=s.OBLIGATION)
+        for table in HISTORIES
     }
     rows = StoredTable(spark, f"{output}/table", s.PAIR)
     schema = s.scoring_schema(config.calendar.window_size)
@@ -98,8 +100,8 @@ def scoring_table(
         histories = in_parallel(spark, *[partial(keep, table) for table in HISTORIES])
         windows = scoring_windows(*histories, touched.pairs, config)
         # Narrowing the static tables first lets a small batch avoid shuffling them.
-        its_products = touched.rows_in(products)
-        its_profile = restrict_to_keys(customers.profile, touched.pairs, [s.CUSTOMER], NO_HOT_KEYS)
+        its_products, nearby = touched.rows_in(products), profiles.read(near=touched)
+        its_profile = restrict_to_keys(nearby, touched.pairs, [s.CUSTOMER], NO_HOT_KEYS)
         rebuilt = Customers(its_profile, customers.hot).add_to(add_products(windows, its_products))
         rows.upsert(rebuilt.select(*schema), batch_id)
 

@@ -3,6 +3,7 @@ from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
 from offercast.operators.skew import HOT_KEY_ROWS
+from offercast.sources.clustering import BUCKET_ROWS
 from tests.odd_book import write_odd_book
 from tests.support import data_folder, settings, start_session
 
@@ -36,8 +37,9 @@ def odd_book(sample, tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Plan as for large tables: nothing is broadcast, and a key of a few rows counts as hot."""
-    with settings(spark, {HOT_KEY_ROWS: 4, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Plan as for large tables: no broadcast, several buckets, and hot keys of a few rows."""
+    limits = {HOT_KEY_ROWS: 4, BUCKET_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
         yield
 
 

@@ -4,13 +4,14 @@ import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from offercast import schemas as s
 from offercast.runtime import small_table
@@ -25,7 +26,7 @@ def start_session() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[{os.environ.get('TEST_CORES', '*')}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -124,6 +125,33 @@ def plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the scans hand on when `df` is computed."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        counted = df.groupBy().count()
+        counted.collect()
+    scans = counted._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def most_rows_collected(patch) -> Callable[[], int]:
+    """Watch what comes back to the application. The result gives the largest answer so far."""
+    sizes = [0]
+
+    def watch(name: str) -> None:
+        original = getattr(ClassicDataFrame, name)
+
+        def watched(df: DataFrame):
+            sizes.append(len(result := original(df)))
+            return result
+
+        patch.setattr(ClassicDataFrame, name, watched)
+
+    for name in ("collect", "toArrow", "toPandas"):
+        watch(name)
+    return lambda: max(sizes)
+
+
 def largest_partition(df: DataFrame) -> int:
     return max(Counter(column(df.withColumn("_task", F.spark_partition_id()), "_task")).values())
 

@@ -64,6 +64,32 @@ def test_the_delivery_commands_share_a_store(spark, offercast, sample, tmp_path)
         assert_matches_sql(result, sample, sql.statement(name))
 
 
+def test_stored_books_and_training_tables(spark, offercast, sample, tmp_path):
+    offercast(f"store-by-pair --input {sample} --output {tmp_path}/book --buckets 2")
+    built = offercast(f"build-from-buckets --input {tmp_path}/book --output {tmp_path}/features")
+    tables = f"--training {built}/training_table.parquet --scoring {built}/scoring_table.parquet"
+    encoded = offercast(f"encode {tables} --output {tmp_path}/encoded")
+    updated = offercast(f"update-training --input {sample} --store {tmp_path}/store")
+    results = {
+        "feature_dictionary": f"{encoded}/dictionary.parquet",
+        "training_table_change_log": f"{updated}/change_log.parquet",
+    }
+    for name, path in results.items():
+        assert_matches_sql(spark.read.parquet(path), sample, sql.statement(name))
+
+
+def test_an_extract_needs_its_character_set(spark, offercast, tmp_path, capsys):
+    # A made-up extract with an accent in a column that is not used.
+    content = f"{','.join(s.TABLES[s.TARGETS])},oficina\n1,2,3,202401,BOGOTÁ\n"
+    (tmp_path / "a.csv").write_bytes(content.encode("latin-1"))
+    command = f"load-extracts --feed {s.TARGETS} --extract a={tmp_path}/a.csv --store {tmp_path}/s"
+    with pytest.raises(SystemExit):
+        offercast(command)
+    assert "a.csv is not valid utf-8" in capsys.readouterr().err
+    loaded = read_table(spark, offercast(f"{command} --charset a=latin1"), s.TABLES[s.TARGETS])
+    assert rows(loaded) == [(1, 2, 3, 202401)]
+
+
 def test_the_streams_catch_up_and_feed_each_other(spark, offercast, sample, tmp_path):
     book = Book(spark, sample)
     for name in (*s.EXTRACTS, s.DELIVERED):

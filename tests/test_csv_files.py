@@ -5,14 +5,16 @@ import gzip
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from offercast import schemas as s
-from offercast.errors import DataError, InputError
+from offercast.errors import DataError, EncodingError, InputError
 from offercast.functions.csv_text import NULL_SPELLINGS
 from offercast.sources import csv_files
 from offercast.sources.book import Book
 from offercast.sources.csv_files import read_csv, write_csv
-from tests.support import frame, rows, settings
+from offercast.sources.files import TemporaryFolder
+from tests.support import frame, plan, rows, settings
 
 SCHEMA = {"id": "bigint", "code": "string"}
 
@@ -131,3 +133,64 @@ def test_a_book_names_what_is_missing_or_mistyped(spark, tmp_path):
     }.items():
         with pytest.raises(InputError, match=message):
             book.open(name)
+
+
+def test_clean_files_are_written_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("id,code\n" + '1,"x"\n\n' * 3000)
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, to: paths.append(to) or write(w, to))
+    monkeypatch.setattr(TemporaryFolder, "remove", lambda folder: None)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1500}):
+        loaded = read_csv(spark, str(tmp_path), {s.LINE: "bigint", **SCHEMA})
+    sizes = sorted(spark.read.parquet(path).count() for path in paths)
+    assert sizes[-1] == 3000 and sizes[-2] < 20
+    assert rows(loaded) == [(n + 1, 1, "x") for n in range(3000)] and "Join" not in plan(loaded)
+
+
+def test_files_may_be_split_otherwise_in_the_second_scan(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(2000)))
+    (tmp_path / "b.csv").write_text("id\n2000\n")
+    summary, split_size = csv_files._summary, "spark.sql.files.maxPartitionBytes"
+
+    def then_resize(*arguments):
+        spark.conf.set(split_size, 1100)
+        return summary(*arguments)
+
+    monkeypatch.setattr(csv_files, "_summary", then_resize)
+    with settings(spark, {split_size: 3000}):
+        loaded = read_csv(spark, str(tmp_path), {s.LINE: "bigint", "id": "bigint"})
+    assert rows(loaded) == [(n + 1, n) for n in range(2001)]
+
+
+@pytest.mark.parametrize(
+    "charset, text",
+    [("UTF8", "DIRECCIÓN 😀\ufffd"), ("ISO-8859-1", "DIRECCIÓN\x85ÿ"), ("windows-1252", "€ “Ó”\nÑ")],
+)
+def test_a_declared_character_set_is_decoded(spark, tmp_path, charset, text):
+    (tmp_path / "a.csv").write_bytes(f'año,code\r\n1,"{text}"\r\n'.encode(charset))
+    loaded = read_csv(spark, str(tmp_path), {"año": "bigint", "code": "string"}, charset)
+    assert rows(loaded) == [(1, text)]
+
+
+@pytest.mark.parametrize(
+    "charset, content",
+    [
+        ("utf-8", b"id,code,unused\n1,a,DIRECCI\xd3N\n"),
+        ("utf-8", b"id,code,a\xf1o\n"),
+        ("utf-8", b"id,code\n1,\xed\xa0\x80\n"),
+        ("utf-8", b'id,code\n1,"cut\n\xc3'),
+        ("cp1252", b"id,code\n1,\x81\n"),
+        ("ascii", b"id,code\n1,\xc3\xb1\n"),
+    ],
+)
+def test_invalid_bytes_fail_by_file(spark, tmp_path, charset, content):
+    (tmp_path / "a.csv").write_bytes(b"id,code\n1,a\n")
+    (tmp_path / "b.csv").write_bytes(content)
+    with pytest.raises(EncodingError, match=f"b.csv is not valid {charset}"):
+        read_csv(spark, str(tmp_path), SCHEMA, charset)
+
+
+@pytest.mark.parametrize("charset", ["utf-16", "shift_jis", "cp500", "base64", "no such"])
+def test_a_character_set_that_lines_cannot_be_split_in_is_refused(spark, tmp_path, charset):
+    with pytest.raises(InputError, match=charset):
+        read_csv(spark, str(tmp_path), SCHEMA, charset)

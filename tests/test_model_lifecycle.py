@@ -1,6 +1,7 @@
 """Choosing a cut-off, rehearsing a month, promoting a model and reporting on its trees."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,24 @@ def test_promotion_after_a_stop(spark, book, tables, tmp_path, monkeypatch):
         assert (f"/{row.model}/v00000001" in promotion.model_in_use(spark, store)) == row.in_use
 
 
+def test_a_worse_third_model_does_not_replace_a_promoted_second(spark, book, tmp_path):
+    store, delivered = str(tmp_path), book[s.DELIVERED]
+    useless = replace(SMALL, positive_weight=1000)
+
+    def run(files, settings):
+        delivery = book.replacing({s.DELIVERED: delivered.where(files)})
+        comparison = sorted(promotion.retrain_and_promote(delivery, store, settings).collect())
+        return *comparison, promotion.model_in_use(spark, store)
+
+    run("false", useless)
+    _, second, in_use = run(f"feed != '{s.LABELLED}'", SMALL)
+    assert second.in_use and "/retrained/v00000002" in in_use
+    current, third, still_in_use = run("true", useless)
+    assert current.n_holdout != second.n_holdout and current.n_fit == second.n_fit
+    assert current.in_use and still_in_use == in_use
+    assert run("true", useless) == (current, third, in_use)
+
+
 def test_the_tree_report_saves_both_models(spark, tables, tmp_path):
     forest = Forest(n_trees=3)
     trees = sorted(evaluation.tree_report(tables[0], str(tmp_path), [forest, SMALL]).collect())

@@ -80,7 +80,7 @@ def test_rows_of_one_class_give_that_class(spark, settings):
 
 
 def test_small_nodes_and_small_gains_stay_unsplit(data):
-    assert data.fit(replace(FOREST, min_split=601)).model.totalNumNodes == FOREST.n_trees
+    assert data.fit(replace(FOREST, min_split=601)).tree_shapes() == [(0, 1)] * FOREST.n_trees
     assert data.fit(replace(BOOSTED, min_gain=1000)).model.totalNumNodes == BOOSTED.n_rounds
 
 
@@ -128,8 +128,9 @@ def test_the_loss_of_a_certain_mistake_has_a_floor(spark):
 def test_forests_of_several_sizes_share_their_fits(data, monkeypatch):
     fit, sizes = Forest.fit, []
     monkeypatch.setattr(Forest, "fit", lambda one, *on: sizes.append(one.n_trees) or fit(one, *on))
-    search = grid_search(data, [replace(FOREST, n_trees=1), FOREST])
-    assert sizes == [8, 8, 8, search.best.settings.n_trees]
+    stumps = replace(FOREST, max_depth=1)
+    search = grid_search(data, [replace(stumps, n_trees=50), replace(stumps, n_trees=100)])
+    assert sum(sizes) == 3 * 100 + search.best.settings.n_trees
     assert search.candidates[0].fold_f1 != search.candidates[1].fold_f1
 
 
@@ -137,6 +138,8 @@ def test_the_number_of_fits_at_once_follows_their_size(data):
     def with_rows(count):
         return replace(data, sizes={(0, 0): count})
 
-    assert 1 <= with_rows(100_000).fits_at_once([Forest()]) < data.fits_at_once([Forest()])
+    deep = Boosted(max_depth=30)
+    assert 1 <= with_rows(10_000).fits_at_once([deep]) < data.fits_at_once([deep])
+    assert with_rows(10**9).fits_at_once([Forest()]) > 1
     with pytest.raises(DataError, match="needs a heap"):
-        with_rows(10**9).fit(Forest())
+        with_rows(10**9).fit(deep)

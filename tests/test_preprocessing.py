@@ -3,7 +3,8 @@ import math
 import pytest
 
 from offercast.errors import DataError, InputError
-from offercast.ml.preprocessing import ModeImputer, OneHot, Preprocessor, Standardizer
+from offercast.ml.preprocessing import ModeImputer, Preprocessor, Standardizer
+from offercast.ml.vocabulary import OneHot
 from tests.support import NAN, column, frame
 
 
@@ -49,8 +50,8 @@ def test_the_whole_vector_survives_saving(spark, tmp_path):
     values = [(0.0, 'ñ"'), (None, "a"), (4.0, None), (4.0, 'ñ"'), (0.0, None)]
     fitting = frame(spark, columns, values)
     fitted = Preprocessor.fit(fitting, ["paid"], ["word"], ["paid"])
-    fitted.save(spark, f"{tmp_path}/learned.json")
-    loaded = Preprocessor.load(spark, f"{tmp_path}/learned.json")
+    fitted.save(spark, f"{tmp_path}/learned")
+    loaded = Preprocessor.load(spark, f"{tmp_path}/learned")
     assert loaded == fitted and loaded.sources() == ["paid", "word", "word", "paid"]
 
     later = frame(spark, columns, [(None, None), (-3.0, "new"), (9.0, "a")])

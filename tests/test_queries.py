@@ -16,6 +16,7 @@ QUERIES = catalog()
 STATED = sorted(set(QUERIES) & set(sql.names()))
 WITH_HOT_KEY_PATHS = [
     "answer_from_latest_scores",
+    "bucketed_training_table",
     "build_feature_tables",
     "customer_as_of_label",
     "lag_alignment_audit",
@@ -27,6 +28,7 @@ WITH_HOT_KEY_PATHS = [
     "sorted_target_payments",
     "target_coverage",
     "training_table",
+    "training_table_change_log",
 ]
 
 

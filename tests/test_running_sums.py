@@ -44,3 +44,4 @@ def test_sketches_merge_in_two_levels(spark, monkeypatch):
     spiked = uneven.selectExpr("IF(id % 10 = 0, 0, id) AS x")
     frequent = frequent_values(spiked, "x", [], 0.05)
     assert rows(frequent) == [(0, 100_000, pytest.approx(10_000, 0.1))]
+    assert rows(frequent_values(spiked.where("x < 0"), "x", [], 0.05)) == []

@@ -10,11 +10,20 @@ from offercast import schemas as s
 from offercast.operators import panel
 from offercast.sources import files
 from offercast.sources.book import Book
-from offercast.sources.clustering import TouchedPairs, by_obligation
+from offercast.sources.clustering import BUCKET_ROWS, TouchedPairs, bucket_of
 from offercast.sources.outputs import StoredTable
 from offercast.streaming import windows
 from offercast.streaming.feeds import read_feed
-from tests.support import Stop, frame, rows, settings, stop_at, table
+from tests.support import (
+    Stop,
+    frame,
+    most_rows_collected,
+    rows,
+    rows_scanned,
+    settings,
+    stop_at,
+    table,
+)
 
 
 def test_small_appends_never_rewrite_the_base(spark, tmp_path):
@@ -52,16 +61,45 @@ def test_reading_starts_no_job(spark, tmp_path):
 
 def test_one_pair_is_read_from_a_small_share_of_the_table(spark, tmp_path):
     lines = spark.range(400_000).select(*[(F.col("id") % 50_000).alias(name) for name in s.PAIR])
-    stored = StoredTable(spark, str(tmp_path), arrange=by_obligation)
+    stored = StoredTable(spark, str(tmp_path), bucketed_by=s.OBLIGATION)
     stored.append(lines)
     touched = TouchedPairs.of(lines.where(f"{s.CUSTOMER} = 31000"))
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        found = touched.rows_in(stored.read())
+        found = touched.rows_in(stored)
         assert len(found.collect()) == 8
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 8 <= scan.metrics().apply("numOutputRows").value() <= 40_000
 
 
+def test_a_large_batch_reads_only_the_folders_that_it_touches(spark, tmp_path, monkeypatch):
+    lines = spark.range(800_000).select(*[(F.col("id") % 400_000).alias(name) for name in s.PAIR])
+    batch = lines.where(bucket_of(s.OBLIGATION, 128).isin(5, 70, 71, 99)).distinct()
+    with settings(spark, {BUCKET_ROWS: 10_000}):
+        stored = StoredTable(spark, str(tmp_path), bucketed_by=s.OBLIGATION)
+        stored.append(lines)
+        stored.append(lines.where(f"{s.CUSTOMER} < 15000"))
+        stored.append(lines.where("false"))
+    n_pairs, n_again = batch.count(), batch.where(f"{s.CUSTOMER} < 15000").count()
+    largest = most_rows_collected(monkeypatch)
+    found = TouchedPairs.of(batch).rows_in(StoredTable(spark, str(tmp_path)))
+    assert n_pairs > 10_000 and largest() <= 513
+    assert found.count() == 2 * (n_pairs + n_again)
+    # Four of 128 folders, three of the later layer's four, and the batch's own list of pairs.
+    assert rows_scanned(found) == pytest.approx(2 * n_pairs + 22_500 + n_pairs, rel=0.01)
+
+
+def test_merged_layers_keep_their_folders(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), s.PAIR, bucketed_by=s.OBLIGATION)
+    with settings(spark, {BUCKET_ROWS: 10}):
+        for n in range(10):
+            pairs = spark.range(5 * n, 5 * n + 8).selectExpr(*[f"id AS {name}" for name in s.PAIR])
+            stored.upsert(pairs.withColumn("layer", F.lit(n)))
+    assert rows(stored.read()) == [(n, n, min(n // 5, 9)) for n in range(53)]
+    touched = TouchedPairs.of(pairs.where(f"{s.CUSTOMER} = 46"))
+    assert rows(touched.rows_in(stored)) == [(46, 46, 9)]
+    assert stored.read(near=touched).count() < 30
+
+
 def test_a_batch_sorts_no_untouched_hot_pair_and_leaves_no_scratch(
     spark, tmp_path, at_scale, monkeypatch
 ):
