@@ -1,8 +1,9 @@
 """NumPy steps that treat a block of texts as one array, so that Python loops over no letters."""
 
+import re
 import sys
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+# A longer text is worked on in slices, which bounds the arrays that each step needs.
+SLICE = 2**20
+
 # Odd 64-bit multipliers with well-spread bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
@@ -17,6 +21,7 @@ _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
 LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 # Kana and Han characters, which are written without spaces between words.
 _FIRST_UNSPACED, _LAST_UNSPACED = 0x3040, 0x9FFF
+_WORD_END = re.compile(r"(?<=[^\W_])\s|\Z")
 
 
 @dataclass(frozen=True)
@@ -47,6 +52,15 @@ class Ragged:
     def rows(self) -> list[np.ndarray]:
         return [self.values[start:end] for start, end in pairwise(self.bounds.tolist())]
 
+    def slices(self, overlap: int) -> Iterator[tuple[int, "Ragged"]]:
+        """Parts with their offsets, such that any `overlap` + 1 values in a row lie in just one.
+
+        Every part has all the rows. Those that lie elsewhere are empty.
+        """
+        for start in range(0, max(1, len(self.values) - overlap), SLICE):
+            values = self.values[start : start + SLICE + overlap]
+            yield start, Ragged(values, (self.bounds - start).clip(0, len(values)))
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 
@@ -73,6 +87,20 @@ def code_points(texts: Sequence[str]) -> Ragged:
     return Ragged.of_sizes(codes, [len(text) for text in texts])
 
 
+def word_slices(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """The `code_points` in parts that end between a word and white space.
+
+    Every part has a row for each text, and comes with the place in that text of its own place 0.
+    """
+    joined, start, end = "".join(texts), 0, -1
+    bounds = np.cumsum([0, *map(len, texts)])
+    while end < len(joined):
+        end = _WORD_END.search(joined, start + SLICE).start()
+        codes = np.frombuffer(joined[start:end].encode("utf-32-le"), np.int32)
+        yield start - bounds[:-1], Ragged(codes, (bounds - start).clip(0, end - start))
+        start = end
+
+
 class CharacterTable:
     """Applies a rule to code points. The rule gives a number >= 0, and is asked once for each."""
 
@@ -196,6 +224,11 @@ class Words:
         """Arrange one value per word into one row per text."""
         return Ragged(values, np.searchsorted(self.starts, self.texts.bounds))
 
+    def spans(self, offsets: np.ndarray) -> np.ndarray:
+        """The starts and the ends as two rows, each moved by the offset of its text."""
+        shift = np.repeat(offsets, self.by_text(self.starts).sizes)
+        return np.array([self.starts + shift, self.ends + shift], np.int32)
+
     def hashes(self) -> Ragged:
         """A 64-bit hash of every word, made eight bytes at a time."""
         width = self.texts.values.itemsize

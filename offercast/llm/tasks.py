@@ -20,11 +20,13 @@ import offercast
 from offercast.errors import require_columns
 from offercast.llm.arrays import utf8_bytes
 from offercast.runtime import (
+    SKETCH_GROUP,
     collect_bounded,
     scratch_folder,
     scratch_scope,
     shared_folder,
     stage,
+    with_sketch_group,
     written,
 )
 from offercast.sources import files
@@ -153,8 +155,9 @@ def summed_vectors(
 ) -> np.ndarray:
     """Add up a matrix of fixed `shape` from the (row number, vector) `terms` of every block.
 
-    Each partition is summed by its own task. Those sums are shuffled by row number and added
-    again, so the application receives the matrix once, however many partitions there are.
+    Each partition is summed by its own task. Those sums are added by row number, first within
+    groups of partitions and then over the groups. So no task gets a vector from every partition,
+    and the application receives the matrix once.
     """
 
     def added(pairs: Iterable[tuple[int, np.ndarray]]) -> Iterator[Columns]:
@@ -167,11 +170,13 @@ def summed_vectors(
         return added(term for block in blocks(batches) for term in terms(block))
 
     def sum_rows(batches: Batches) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in zip(*batch.columns))
+        rows = (row for batch in batches for row in zip(batch["row"], batch["vector"]))
         return added((row.as_py(), np.frombuffer(vector.as_buffer())) for row, vector in rows)
 
     schema = "row int, vector binary"
-    sums = map_tasks(map_tasks(df, sum_partition, schema).repartition("row"), sum_rows, schema)
+    sums = with_sketch_group(map_tasks(df, sum_partition, schema))
+    for keys in (["row", SKETCH_GROUP], ["row"]):
+        sums = map_tasks(sums.repartition(*keys), sum_rows, schema)
     matrix = np.zeros(shape)
     for row, vector in collect_bounded(sums, shape[0], "rows in a summed matrix"):
         matrix[row] = np.frombuffer(vector)
