@@ -1,4 +1,4 @@
-"""The results of three queries in DuckDB's SQL, stated the plain way, for comparison."""
+"""The results of four queries in DuckDB's SQL, stated the plain way, for comparison."""
 
 EXACT_DEDUP = """
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
@@ -74,3 +74,47 @@ SELECT doc_id, coalesce(any_value(n_shingles), 0) AS n_shingles, min(other) AS c
 FROM reached LEFT JOIN sizes USING (doc_id)
 GROUP BY doc_id
 """
+
+WORD_OCCURRENCES = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-z\xC0-\xFF]+'
+)) AS word
+FROM documents
+"""
+
+# What follows a common table `occurrences`, in which a row stands for `n` times its `word`.
+VARIANTS_OF_OCCURRENCES = """
+words AS MATERIALIZED (
+    SELECT word, sum(n)::BIGINT AS n
+    FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING sum(n) >= 5
+), deletions AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), near AS (
+    SELECT a.word, b.word AS other
+    FROM deletions a JOIN deletions b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM deletions
+    UNION SELECT rest, word FROM deletions
+), best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+           max(n) AS best_n
+    FROM near JOIN words ON words.word = other
+    GROUP BY near.word
+), forms AS MATERIALIZED (
+    SELECT word, if(best_n >= 5 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 5 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+), paths AS (
+    SELECT word, word AS root, form AS next FROM forms
+    UNION ALL
+    SELECT paths.word, forms.word, forms.form FROM paths JOIN forms ON forms.word = next
+)
+SELECT word, form, root, n, n_near, form_n
+FROM forms JOIN paths USING (word)
+WHERE next IS NULL
+"""
+
+SPELLING_VARIANTS = f"""
+WITH RECURSIVE occurrences AS (SELECT word, 1 AS n FROM ({WORD_OCCURRENCES})),
+{VARIANTS_OF_OCCURRENCES}
+"""
