@@ -3,15 +3,19 @@
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from offercast.errors import DataError, InputError
 from offercast.llm import queries
 from offercast.llm.language import LanguageModel, fit_language_model
-from offercast.llm.quality import document_statistics, fit_quality_model
+from offercast.llm.personal_data import find_personal_data, fit_tagger, self_taught_tagger
+from offercast.llm.quality import QualityModel, document_statistics, fit_quality_model
 from offercast.llm.queries import read_table
 from offercast.llm.saved_models import load_model, save_model
+from offercast.llm.skip_chain import Tagger
+from offercast.llm.whitening import Whitener, fit_whitener, quantised
 from offercast.session import build_session
 from offercast.sources import files
 
@@ -28,6 +32,9 @@ OPERATORS = {
         queries.language_id,
         queries.suffix_array_dedup,
         queries.jaccard_join,
+        queries.spelling_variants,
+        queries.personal_data,
+        queries.embedding_whitening,
     )
 }
 
@@ -38,24 +45,34 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def fit(spark: SparkSession, args: Namespace) -> None:
-    """Fit a model on all labelled documents, and save it."""
-    docs = read_table(spark, args.input, "documents")
-    if args.kind == "language":
-        model = fit_language_model(docs)
-    else:
-        labels = read_table(spark, args.input, "labels")
-        model = fit_quality_model(document_statistics(docs), labels)
+    """Fit a model on the documents, or a whitening on the embeddings, and save it."""
+    table = partial(read_table, spark, args.input)
+    match args.kind:
+        case "quality":
+            model = fit_quality_model(document_statistics(table("documents")), table("labels"))
+        case "language":
+            model = fit_language_model(table("documents"))
+        case "personal_data":
+            docs = table("documents")
+            model = fit_tagger(docs) if "spans" in docs.columns else self_taught_tagger(docs)
+        case "whitening":
+            model = fit_whitener(quantised(table("embeddings")))
     save_model(spark, model, args.output)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score every document with a saved model. This needs no labels."""
-    model, docs = load_model(spark, args.model), read_table(spark, args.input, "documents")
-    if isinstance(model, LanguageModel):
-        scores = model.predict(docs)
-    else:
-        scores = model.score(document_statistics(docs))
-    scores.write.parquet(args.output)
+    """Apply a saved model to every document or embedding. This needs no labels."""
+    table = partial(read_table, spark, args.input)
+    match model := load_model(spark, args.model):
+        case QualityModel():
+            result = model.score(document_statistics(table("documents")))
+        case LanguageModel():
+            result = model.predict(table("documents"))
+        case Tagger():
+            result = find_personal_data(table("documents"), model, masked=True)
+        case Whitener():
+            result = model.transform(quantised(table("embeddings")))
+    result.write.parquet(args.output)
 
 
 def _parser() -> ArgumentParser:
@@ -63,14 +80,14 @@ def _parser() -> ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="command")
     for command, name, settings in (
         (run, "operator", {"choices": list(OPERATORS)}),
-        (fit, "kind", {"choices": ["quality", "language"]}),
+        (fit, "kind", {"choices": ["quality", "language", "personal_data", "whitening"]}),
         (score, "--model", {"required": True, "help": "the file that `fit` wrote"}),
     ):
         summary = command.__doc__
         options = choices.add_parser(command.__name__, help=summary, description=summary)
         options.set_defaults(command=command)
         options.add_argument(name, **settings)
-        options.add_argument("--input", required=True, help="the folder with documents.parquet")
+        options.add_argument("--input", required=True, help="the folder of the tables")
         options.add_argument("--output", required=True, help="a path that does not exist yet")
     return parser
 

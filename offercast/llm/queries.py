@@ -1,7 +1,8 @@
 """Each operator with its production settings, over the tables in a folder.
 
 The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`), `labels.parquet`
-(`doc_id`, `quality`) and `benchmark.parquet` (`item_id`, `text`).
+(`doc_id`, `quality`), `benchmark.parquet` (`item_id`, `text`) and `embeddings.parquet` (`vec_id`,
+`embedding`).
 """
 
 import os
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import InputError
+from offercast.llm import spelling
 from offercast.llm.decontamination import benchmark_matches
 from offercast.llm.exact_dedup import exact_duplicates
 from offercast.llm.jaccard_join import near_duplicates
@@ -17,10 +19,12 @@ from offercast.llm.language import fit_language_model
 from offercast.llm.licenses import scan_licenses
 from offercast.llm.line_dedup import remove_boilerplate
 from offercast.llm.packing import pack_documents
+from offercast.llm.personal_data import BASE_KINDS, find_personal_data, self_taught_tagger
 from offercast.llm.quality import score_quality
 from offercast.llm.substring_dedup import remove_repeats
 from offercast.llm.tasks import id_and_text
 from offercast.llm.token_counts import count_tokens
+from offercast.llm.whitening import quantised, whitened_components
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -134,3 +138,33 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, by four-word shingles and a similarity of 0.85."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long and frequent word, with the usual form of which it may be a misspelling."""
+    occurrences = spelling.word_occurrences(read_table(spark, folder, "documents"))
+    return spelling.spelling_variants(occurrences)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the base spans, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    docs, base = read_table(spark, folder, "documents"), F.filter("spans", lambda s: s["base"])
+    return find_personal_data(docs, self_taught_tagger(docs)).select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's first 32 principal components, each scaled to a variance of one."""
+    return whitened_components(quantised(read_table(spark, folder, "embeddings")))

@@ -1,4 +1,4 @@
-"""Fitted quality and language models as files, so that one fit can score every later crawl.
+"""Fitted models as files, so that one fit can serve every later crawl.
 
 A file is a NumPy archive of plain arrays. Its size does not grow with the corpus, and loading it
 runs no code from it.
@@ -14,12 +14,15 @@ from pyspark.sql import SparkSession
 from offercast.errors import InputError
 from offercast.llm.language import LanguageModel
 from offercast.llm.quality import FourierFeatures, QualityModel
+from offercast.llm.skip_chain import Tagger
+from offercast.llm.whitening import Whitener
 from offercast.sources import files
 
 # Weights mean nothing for other features, so a change to a model's features needs a new name here.
-_QUALITY, _LANGUAGE = "quality 1", "language 1"
+_QUALITY = "quality 1"
+_FLAT = {"language 1": LanguageModel, "personal data 1": Tagger, "whitening 1": Whitener}
 
-type Model = QualityModel | LanguageModel
+type Model = QualityModel | LanguageModel | Tagger | Whitener
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -28,7 +31,9 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         arrays = {**vars(model), **vars(model.features), "kind": _QUALITY}
         del arrays["features"]
     else:
-        arrays = {**vars(model), "languages": json.dumps(model.languages), "kind": _LANGUAGE}
+        [kind] = [name for name, known in _FLAT.items() if isinstance(model, known)]
+        others = {n: json.dumps(v) for n, v in vars(model).items() if not isinstance(v, np.ndarray)}
+        arrays = {**vars(model), **others, "kind": kind}
     np.savez_compressed(content := io.BytesIO(), **arrays)
     files.write_bytes(spark, path, content.getvalue())
 
@@ -37,11 +42,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
     """The model that `save_model` wrote, which gives the same scores as before."""
     content = io.BytesIO(files.read_bytes(spark, path) if files.exists(spark, path) else b"")
     saved = dict(np.lib.npyio.NpzFile(content)) if zipfile.is_zipfile(content) else {}
-    if (kind := str(saved.get("kind"))) == _QUALITY:
+    if (kind := str(saved.pop("kind", None))) == _QUALITY:
         features = FourierFeatures(saved["centre"], saved["scale"], saved["frequencies"])
         calibration = tuple(saved["calibration"].tolist())
         return QualityModel(features, saved["weights"], saved["prior"].item(), calibration)
-    if kind == _LANGUAGE:
-        languages = json.loads(saved["languages"].item())
-        return LanguageModel(languages, saved["codewords"], saved["weights"], saved["trust"])
-    raise InputError(f"there is no quality or language model at {path}")
+    if kind in _FLAT:
+        others = {name: json.loads(v.item()) for name, v in saved.items() if v.dtype.kind == "U"}
+        return _FLAT[kind](**saved | others)
+    raise InputError(f"there is no saved model at {path}")
