@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from offercast import schemas as s
 from offercast.config import FeatureConfig
 from offercast.errors import InputError
-from offercast.jobs.deliveries import add_to_stored_input, in_arrival_order, store_input, stored_input
+from offercast.jobs.deliveries import (
+    add_to_stored_input,
+    in_arrival_order,
+    store_input,
+    stored_input,
+)
 from offercast.operators.changes import change_log
 from offercast.plans.features import INPUTS, FeatureTables, lag_panel
 from offercast.plans.histories import HISTORIES, allowed_targets, calendar_lines

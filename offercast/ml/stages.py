@@ -154,9 +154,9 @@ class CategoryEncoder(_ColumnEstimator, HasOutputCol):
 
 
 class _AssemblerParams(_Part, HasOutputCol):
-    numericCols = _param("numericCols", "the columns to scale", TypeConverters.toListString)
-    categoricalCols = _param("categoricalCols", "the columns to encode", TypeConverters.toListString)
-    loggedCols = _param("loggedCols", "the columns to take ln(1 + x) of", TypeConverters.toListString)
+    numericCols = _param("numericCols", "columns to scale", TypeConverters.toListString)
+    categoricalCols = _param("categoricalCols", "columns to encode", TypeConverters.toListString)
+    loggedCols = _param("loggedCols", "columns to take ln(1 + x) of", TypeConverters.toListString)
     defaults = {"numericCols": [], "categoricalCols": [], "loggedCols": [], "outputCol": "features"}
 
 

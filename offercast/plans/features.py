@@ -126,7 +126,7 @@ def lag_panel(
     config: FeatureConfig,
     last_window: int | None = None,
 ) -> DataFrame:
-    """The `history_windows` of `pairs`, after the check for repeated months if that is asked for."""
+    """The `history_windows` of `pairs`, after any check for repeated months."""
     if config.forbid_repeated_months:
         require_no_repeated_months(history, table, pairs, config.calendar)
     return history_windows(history, table, pairs, config.calendar, last_window)

@@ -107,7 +107,7 @@ class StoredTable:
 
     A change may carry a `mark`, a rising number such as a batch id: if the table has reached that
     mark already, the change is skipped, so a retry applies nothing twice. With `bucketed_by`,
-    layers are `BucketFolders`. The distinct values of the column `ledger` are committed beside each.
+    layers are `BucketFolders`. The distinct values of the column `ledger` are kept beside each.
     """
 
     def __init__(

@@ -55,7 +55,8 @@ def test_modes_and_ties_are_those_of_a_full_count(spark, recounted):
 
 
 def test_cells_of_one_value_need_no_recount(spark, recounted):
-    table = spark.range(1000).selectExpr("id % 7 AS few", "string(id % 3) AS word", "NULL + 1D AS x")
+    columns = "id % 7 AS few", "string(id % 3) AS word", "NULL + 1D AS x"
+    table = spark.range(1000).selectExpr(*columns)
     assert column_modes(table, table.columns) == {"few": 0.0, "word": "0", "x": None}
     assert column_modes(table.where("few < 0"), ["few", "word"]) == {"few": None, "word": None}
     assert not recounted

@@ -1,6 +1,5 @@
 """Categories stay in tables, however many there are."""
 
-import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
