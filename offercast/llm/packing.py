@@ -2,8 +2,9 @@
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -12,22 +13,15 @@ from pyspark.sql import functions as F
 
 from offercast.llm.arrays import strings
 from offercast.llm.byte_pairs import BLOCK_BYTES, encoder_of, share_tokenizer
-from offercast.llm.tasks import (
-    Batches,
-    Columns,
-    blocks,
-    id_and_text,
-    map_tasks,
-    spread,
-    useful_tasks,
-)
+from offercast.llm.tasks import Batches, Columns, blocks, id_and_text, map_tasks
 
 _SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint,"
     " sequence_id bigint, offset bigint, ids binary"
 )
-# A sequence id is its partition's number, followed by this many bits that count within it.
+# A sequence id is its group's number, followed by this many bits that count within it.
 _COUNTER_BITS = 33
+_TOKENS_PER_BATCH = 2**20
 
 type Window = tuple[int, list[int]]
 
@@ -56,10 +50,10 @@ def pack_documents(
     Returns one row per piece: `doc_id`, `start` and `length` within the document's `doc_tokens`,
     the `sequence_id` and the `offset` there, and the `ids` as little-endian 32-bit numbers.
 
-    A document first fills whole sequences. What is left of `group_size` documents is packed
-    together, and cut further only if more than `max_padding` of those sequences would be empty.
-    Each partition packs its own documents in id order, so no token is shuffled, a retried task
-    repeats its result, and sequence ids are unique but not consecutive.
+    A document first fills whole sequences. What is left of a group of about `group_size` documents
+    is packed together, and cut further only if more than `max_padding` of those sequences would be
+    empty. A hash of id and text chooses the group, so the result follows from the rows alone, not
+    from their layout or the cluster. Texts are shuffled once. Sequence ids have gaps.
 
     A null or empty text is a lone separator. Repeated rows are each packed.
     """
@@ -67,29 +61,38 @@ def pack_documents(
         raise ValueError("capacity and group_size must be positive, and max_padding below 1")
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
-    def pack(batches: Batches) -> Iterator[Columns]:
-        encoder, numbers, rests = encoder_of(tokenizer.value), None, []
+    def encoded(batches: Batches) -> Iterator[tuple[int, Piece]]:
+        encoder = encoder_of(tokenizer.value)
         for block in blocks(batches, BLOCK_BYTES):
-            numbers = numbers or count(block["partition"][0].as_py() << _COUNTER_BITS)
-            sequences = []
-            encoded = encoder.encode(strings(block["text"]))
-            for doc_id, text_ids in zip(block["doc_id"].to_pylist(), encoded):
+            keys = zip(block["group"].to_pylist(), block["doc_id"].to_pylist())
+            for (group, doc_id), text_ids in zip(keys, encoder.encode(strings(block["text"]))):
                 ids = np.append(text_ids, separator_id).astype("<u4")
-                pieces = list(Piece(doc_id, len(ids), 0, ids).cut(capacity))
-                if len(ids) % capacity:
-                    rests.append(pieces.pop())
-                sequences += [[piece] for piece in pieces]
-            # One group is held back, so that the last one is never too small to balance.
-            while len(rests) >= 2 * group_size:
-                sequences += _pack_group(rests[:group_size], capacity, max_padding)
+                yield group, Piece(doc_id, len(ids), 0, ids)
+
+    def sequences(members: Iterable[tuple[int, Piece]]) -> Iterator[list[Piece]]:
+        rests = []
+        for _, whole in members:
+            pieces = list(whole.cut(capacity))
+            if whole.doc_tokens % capacity:
+                rests.append(pieces.pop())
+            yield from ([piece] for piece in pieces)
+            # Only repeats of one row can swell a group so far. Enough is held back to balance.
+            if len(rests) >= 2 * group_size:
+                yield from _pack_group(rests[:group_size], capacity, max_padding)
                 del rests[:group_size]
-            yield from _placed(sequences, numbers)
-        yield from _placed(_pack_group(rests, capacity, max_padding), numbers)
+        yield from _pack_group(rests, capacity, max_padding)
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for group, members in groupby(encoded(batches), itemgetter(0)):
+            rows = _placed(sequences(members), group << _COUNTER_BITS)
+            for some in batched(rows, math.ceil(_TOKENS_PER_BATCH / capacity)):
+                yield list(zip(*some))
 
     texts = id_and_text(docs)
-    # Every partition ends in a sequence that is not full, so tiny partitions are put together.
-    ordered = spread(texts).coalesce(useful_tasks(texts)).sortWithinPartitions("doc_id", "text")
-    return map_tasks(ordered.withColumn("partition", F.spark_partition_id()), pack, _SCHEMA)
+    n_groups = max(1, math.ceil(texts.count() / group_size))
+    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)))
+    in_order = grouped.repartition("group").sortWithinPartitions("group", "doc_id", "text")
+    return map_tasks(in_order, pack, _SCHEMA)
 
 
 def sequence_ids(pieces: DataFrame) -> DataFrame:
@@ -117,6 +120,9 @@ def differencing(sizes: Sequence[int], n_windows: int) -> list[Window]:
     Every item starts as a partial partition of its own. The two partitions with the greatest
     imbalance are merged again and again, the heaviest window of one with the lightest of the
     other, so that their imbalances cancel. A partition is a heap of the windows that hold anything.
+
+    Of equally imbalanced partitions, the one that began with the earlier item goes first. Windows
+    of equal load are ordered by their lists of items.
     """
     partials = [(-size, item, size, [(size, [item])]) for item, size in enumerate(sizes)]
     heapq.heapify(partials)
@@ -161,12 +167,9 @@ def _pack_group(pieces: list[Piece], capacity: int, max_padding: float) -> list[
     return [[pieces[item] for item in sorted(items)] for _, items in windows]
 
 
-def _placed(sequences: list[list[Piece]], numbers: Iterator[int] | None) -> Iterator[Columns]:
-    rows = []
-    for pieces in sequences:
-        sequence_id, offset = next(numbers), 0
+def _placed(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
+    for sequence_id, pieces in enumerate(sequences, first_id):
+        offset = 0
         for doc_id, doc_tokens, start, ids in pieces:
-            rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()))
+            yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()
             offset += len(ids)
-    if rows:
-        yield list(zip(*rows))

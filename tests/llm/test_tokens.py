@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -11,12 +12,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from offercast.errors import InputError
-from offercast.llm import byte_pairs
+from offercast.llm import byte_pairs, queries
 from offercast.llm.packing import differencing, fit_windows, pack_documents, sequence_ids
 from offercast.llm.queries import tokenizer_path
 from offercast.llm.token_counts import count_tokens, longest_prefix, tokens_in_prefix
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import plan, rows
+from tests.support import plan, rows, settings
 
 FRAGMENTS = [
     *"a aa the ing l e ' 's 're 'll 1 23 é 日本 😀 ! ... = <| |> <|endoftext|>".split(),
@@ -92,7 +93,7 @@ def test_packed_sequences_give_the_documents_back(spark, library):
     texts = [*ODD_TEXTS, " a" * 127, prose(1, 20_000), *alike, *map(prose, range(200), range(200))]
     docs = documents(spark, enumerate(texts))
     pieces = pack_documents(docs, tokenizer_path(), 128, separator_id=7, group_size=100)
-    assert "Exchange" not in plan(pieces)
+    assert plan(pieces).count("Exchange") == 1
     sequences = {key: np.frombuffer(ids, "<u4") for key, _, ids in sequence_ids(pieces).collect()}
 
     restored = defaultdict(list)
@@ -110,3 +111,39 @@ def test_packing_of_repeated_rows_and_of_none(spark):
     twice = pack_documents(documents(spark, [(1, None), (1, None), (None, "x")]), tokenizer_path())
     assert rows(twice.drop("ids")) == [(1, 0, 1, 1, 0, 0), (1, 0, 1, 1, 0, 1)]
     assert pack_documents(documents(spark, []), tokenizer_path()).isEmpty()
+
+
+def test_differencing_is_that_of_whole_partitions():
+    def plain_loads(sizes, n_windows):
+        partials = [[0] * (n_windows - 1) + [size] for size in sizes]
+        while len(partials) > 1:
+            partials.sort(key=lambda loads: loads[-1] - loads[0])
+            partials.append(sorted(map(sum, zip(partials.pop(), reversed(partials.pop())))))
+        return partials[0]
+
+    draw = random.Random(1)
+    for n_windows in range(2, 12):
+        sizes = draw.sample(range(1, 10**9), 4 * n_windows + 1)
+        loads = sorted(load for load, _ in differencing(sizes, n_windows))
+        assert loads == plain_loads(sizes, n_windows)
+    assert sorted(differencing([5, 5, 5, 5], 2)) == [(10, [0, 3]), (10, [1, 2])]
+
+
+def test_the_layout_changes_no_sequence(spark):
+    docs = documents(spark, [*[(n, prose(n, n)) for n in range(300)], *[(7, "again")] * 150])
+    expected = rows(pack_documents(docs.coalesce(1), tokenizer_path(), 128, group_size=40))
+    with settings(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": False}):
+        scattered = docs.repartition(5, "text")
+        assert rows(pack_documents(scattered, tokenizer_path(), 128, group_size=40)) == expected
+
+
+def test_the_queries_give_the_counts_and_checksums_of_the_library(spark, sample, library):
+    docs = queries.read_table(spark, sample, "documents").select("doc_id", "text")
+    ids = {doc_id: library(text) for doc_id, text in docs.collect()}
+    counted = queries.token_counts(spark, sample).select("doc_id", "n_tokens", "over_limit")
+    assert rows(counted) == [(n, len(ids[n]), len(ids[n]) > 512) for n in sorted(ids)]
+    pieces = queries.packing(spark, sample).collect()
+    assert sum(piece.length for piece in pieces) == sum(len(some) + 1 for some in ids.values())
+    for piece in pieces:
+        part = [*ids[piece.doc_id], 0][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(part, "<u4").tobytes())
