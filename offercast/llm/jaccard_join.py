@@ -12,9 +12,8 @@ partners, and a set takes the steps with the shortest lists.
 3. The others are indexed in full and choose their steps.
 4. Lists that are looked up by related sets form a *neighbourhood*. Its texts are compared exactly,
    in tiles of bounded size that return only enough links to connect what is similar.
-5. A neighbourhood too large for a tile is first linked up through random tiles. Then only the sets
-   that are still apart are compared with all its members, so a group of near copies takes linear
-   work however large it is.
+5. A neighbourhood too large for a tile is first linked up through random tiles, and then only the
+   sets that could still join two components are compared: see `tiles`.
 """
 
 import math
@@ -38,6 +37,7 @@ from offercast.llm.tasks import (
     spread,
     stored,
 )
+from offercast.llm.tiles import random_tiles, stray_tiles, tiles_for
 from offercast.operators.components import LINKS_PER_CHUNK, connected_components
 from offercast.operators.ordering import first_per_key
 from offercast.operators.skew import find_hot_keys, restrict_to_keys, spread_join
@@ -67,11 +67,12 @@ def near_duplicates(
     suspects = _texts_of(_unsettled(profiles, texts, scheme), texts)
     members = _neighbourhoods(suspects, scheme, tile_bytes)
 
-    links = _verified_links(_random_tiles(members), suspects, scheme)
+    links = _verified_links(random_tiles(members), suspects, scheme)
     components = _components(links)
     large = members.where("n_tiles > 1")
     if not large.isEmpty():
-        more = _verified_links(_stray_tiles(large, components, tile_bytes), suspects, scheme)
+        tiles = stray_tiles(large, components, suspects, scheme, tile_bytes)
+        more = _verified_links(tiles, suspects, scheme)
         components = components if more.isEmpty() else _components(links.union(more))
 
     labels = components.selectExpr("doc_id AS original", "component")
@@ -224,52 +225,11 @@ def _neighbourhoods(suspects: DataFrame, scheme: Scheme, tile_bytes: int) -> Dat
     members = entries.groupBy("leader", "doc_id").agg(F.max("reads").alias("reads"))
     members = stage(members.join(readers.drop("leader"), "doc_id"), "members")
     sizes = members.groupBy("leader").agg(
-        _tiles_for(tile_bytes).alias("n_tiles"), F.count("*").alias("n_members")
+        tiles_for(F.col("weight"), tile_bytes).alias("n_tiles"), F.count("*").alias("n_members")
     )
     return spread_join(members, stage(sizes.where("n_members > 1"), "sizes"), ["leader"], "inner")
 
 
-def _tiles_for(tile_bytes: int) -> Column:
-    return F.ceil(F.sum("weight") / tile_bytes)
-
-
-def _drawn(n: str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(n))
-
-
-def _random_tiles(members: DataFrame) -> DataFrame:
-    """Each member goes to two tiles of its neighbourhood, which ties the tiles to each other."""
-    numbers = F.array_distinct(F.array(_drawn("n_tiles", 1), _drawn("n_tiles", 2)))
-    dealt = members.select("leader", "doc_id", F.explode(numbers).alias("number"))
-    return dealt.select(F.xxhash64("leader", "number").alias("tile"), "doc_id")
-
-
-@stored
-def _stray_tiles(members: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tiles in which each reader outside a neighbourhood's largest component meets every member.
-
-    Of two similar sets in different components, the one in the smaller finds the other.
-    """
-    rank = F.struct(F.coalesce("size", F.lit(1)), F.coalesce("component", "doc_id"))
-    hot = find_hot_keys(members, ["leader"])
-    ranked = members.join(components, "doc_id", "left").withColumn("rank", rank)
-    tops = stage(ranked.groupBy("leader").agg(F.max("rank").alias("top")), "tops")
-    strays = spread_join(ranked, tops, ["leader"], "inner", hot).where("reads AND rank != top")
-    strays = stage(strays.select(*members.columns), "strays")
-    heights = stage(strays.groupBy("leader").agg(_tiles_for(tile_bytes).alias("n_rows")), "heights")
-
-    def dealt(side: DataFrame, row: Column, column: Column) -> DataFrame:
-        sized = spread_join(side, heights, ["leader"], "inner", hot)
-        cells = sized.select("leader", "doc_id", row.alias("row"), column.alias("column"))
-        return cells.select(F.xxhash64("leader", "row", "column").alias("tile"), "doc_id")
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-
-    across = dealt(strays, _drawn("n_rows"), every("n_tiles"))
-    return across.union(dealt(members, every("n_rows"), _drawn("n_tiles"))).distinct()
-
-
 @stored
 def _verified_links(tiles: DataFrame, suspects: DataFrame, scheme: Scheme) -> DataFrame:
     def compare_tiles(batches: Batches) -> Iterator[Columns]:

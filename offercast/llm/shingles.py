@@ -91,24 +91,25 @@ class Scheme:
     the smaller. They meet in the size band of the smaller, so a set also enters the band below its
     own if a partner could lie there. A band hashes shingles into somewhat more segments than any
     of its sets needs, which leaves room to pass over the segments that many sets have in common.
+    The threshold is held exactly, as `part` over `whole`.
     """
 
     def __init__(self, shingle_words: int, threshold: float):
         if shingle_words < 1 or not 0.01 <= threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must lie between 0.01 and 1")
         self.shingle_words = shingle_words
-        self._part, self._whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+        self.part, self.whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
         tops = [4]
         while tops[-1] < 2**31:
             tops.append(math.ceil(tops[-1] * max(1.5, 1 / threshold)))
         self._tops = np.array(tops)
 
     def _needed(self, sizes: np.ndarray) -> np.ndarray:
-        return (self._whole - self._part) * sizes // self._part + 1
+        return (self.whole - self.part) * sizes // self.part + 1
 
     def place(self, sizes: np.ndarray) -> Placement:
         """The bands of sets of these sizes, in ascending order. An empty set is in none."""
-        lowest = np.searchsorted(self._tops, -(-sizes * self._part // self._whole))
+        lowest = np.searchsorted(self._tops, -(-sizes * self.part // self.whole))
         n_bands = np.where(sizes > 0, np.searchsorted(self._tops, sizes) - lowest + 1, 0)
         owner, band = np.repeat(np.arange(len(sizes)), n_bands), ranges(lowest, n_bands)
         n_segments = self._needed(self._tops[band]) * 11 // 10 + 3
@@ -131,7 +132,7 @@ class Scheme:
     def spanning_links(self, sets: Sequence[np.ndarray]) -> Iterator[tuple[int, int]]:
         """Just enough similar pairs of these sets to connect all that similar pairs connect."""
         sizes, shared = np.array([len(members) for members in sets]), _intersections(sets)
-        similar = self._whole * shared >= self._part * (sizes[:, None] + sizes - shared)
+        similar = self.whole * shared >= self.part * (sizes[:, None] + sizes - shared)
         unseen = np.ones(len(sets), bool)
         for root in range(len(sets)):
             waiting = [root] if unseen[root] else []

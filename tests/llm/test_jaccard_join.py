@@ -78,14 +78,45 @@ def test_components_through_tiny_tiles_and_hot_keys(spark, at_scale):
     assert rows(found) == plain_components(texts, 5, 0.8)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    verify, dealt = jaccard_join._verified_links, []
+@pytest.fixture
+def dealt(monkeypatch):
+    """How many texts each round of comparisons sends to its tiles."""
+    verify, counts = jaccard_join._verified_links, []
 
     def counting(tiles, *others):
-        dealt.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified_links", counting)
+    return counts
+
+
+def filled_in(template, places, values):
+    return " ".join(dict(zip(places, values)).get(at, word) for at, word in enumerate(template))
+
+
+def test_templates_and_groups_just_below_the_threshold_take_linear_work(spark, dealt):
+    form, base = [f"form{n}" for n in range(100)], [f"base{n}" for n in range(100)]
+    texts = [filled_in(form, (20, 50, 80), [f"own{n}"] * 3) for n in range(400)]
+    texts += [filled_in(form, (20, 50, 80), [f"own{n}", f"own{n}", "other"]) for n in range(3)]
+    texts += [f"{filled_in(base, (30, 60), ['ab'[n % 2]] * 2)} own{n}" for n in range(400)]
+    found = rows(near_duplicates(documents(spark, enumerate(texts)), 4, 0.85, tile_bytes=15_000))
+    assert found == plain_components(texts, 4, 0.85)
+    assert len({component for *_, component in found}) == 402
+    assert dealt[0] <= 4 * len(texts) and dealt[1] < 50
+
+
+def test_templates_with_recurring_values_lose_no_link(spark, dealt):
+    draw, form = random.Random(5), [f"form{n}" for n in range(90)]
+    values = [" ".join(words(n, 1 + n % 3)) for n in range(60)]
+    pages = [filled_in(form, (9, 30, 50, 70), draw.choices(values, k=4)) for _ in range(500)]
+    texts = [page.rsplit(" ", draw.randrange(8))[0] for page in pages]
+    found = rows(near_duplicates(documents(spark, enumerate(texts)), 3, 0.8, tile_bytes=5000))
+    assert found == plain_components(texts, 3, 0.8)
+    assert 20 < len({component for *_, component in found}) < 480
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, dealt):
     base = prose(1, 80)
     docs = documents(spark, [(n, f"{base} copy{n}") for n in range(1000)])
     assert {row[2] for row in rows(near_duplicates(docs, tile_bytes=20_000))} == {0}
