@@ -35,6 +35,11 @@ class Ragged:
     def of_sizes(cls, values: np.ndarray, sizes: Sequence[int]) -> "Ragged":
         return cls(values, np.append(0, np.cumsum(sizes, dtype=np.int64)))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """Put together what was made of successive slices, each of which has all the rows."""
+        return cls(np.concatenate([one.values for one in parts]), sum(one.bounds for one in parts))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -178,7 +183,8 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """One hash for every `n` consecutive hashes, by the place of the first."""
     grams = hashes
     for shift in range(1, n):
-        grams = mix(grams[:-1]) + hashes[shift:]
+        grams = mix(grams[:-1])
+        grams += hashes[shift:]
     return grams
 
 
@@ -250,8 +256,28 @@ def _plain(character: str) -> int:
 _PLAIN = CharacterTable(_plain)
 
 
-def plain_words(texts: Ragged) -> Words:
-    """Lower-case runs of letters and digits. Each Kana or Han character is a word of its own."""
-    plain = _PLAIN(texts.values)
-    unspaced = np.flatnonzero((plain >= _FIRST_UNSPACED) & (plain <= _LAST_UNSPACED))
-    return Words.split(Ragged(plain, texts.bounds), plain > 0, unspaced)
+@dataclass(frozen=True)
+class PlainWords:
+    """Lower-case runs of letters and digits. Each Kana or Han character is a word of its own.
+
+    `hashes` has a row for each text. `starts` and `ends` are places within a word's own text.
+    """
+
+    hashes: Ragged
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> "PlainWords":
+        hashes, spans = [], []
+        for offsets, characters in word_slices(texts):
+            plain = _PLAIN(characters.values)
+            unspaced = np.flatnonzero((plain >= _FIRST_UNSPACED) & (plain <= _LAST_UNSPACED))
+            words = Words.split(Ragged(plain, characters.bounds), plain > 0, unspaced)
+            hashes.append(words.hashes())
+            spans.append(words.spans(offsets))
+        return cls(Ragged.joined(hashes), *np.hstack(spans))
+
+    def span(self, first: int, stop: int) -> tuple[int, int]:
+        """The characters from the word `first` to the one before `stop`."""
+        return self.starts.item(first), self.ends.item(stop - 1)

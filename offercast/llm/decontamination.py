@@ -1,28 +1,69 @@
 """Finding benchmark items inside documents, even with some words changed, added or left out.
 
 An item that may have k errors is split into k + 1 pieces. Any such occurrence leaves one piece
-untouched, so only the surroundings of exact piece hits need a closer look. That look is Myers'
-bit-parallel edit distance ("A fast bit-vector algorithm for approximate string matching", 1999).
+untouched, so only the surroundings of exact piece hits need a closer look. The pieces are cut so
+as to be rare, even where thousands of items share a phrase. Hits with too few of the item's words
+around them are dropped, and the rest get Myers' bit-parallel edit distance ("A fast bit-vector
+algorithm for approximate string matching", 1999).
+
+A benchmark too large to broadcast is divided into shards. One scan joins the documents to the
+shards on the hashes of their pieces, and a document then travels only to the shards that it hit.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from fractions import Fraction
-from functools import reduce
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offercast.errors import require_columns
-from offercast.llm.arrays import HashSet, Ragged, code_points, gram_hashes, plain_words, strings
+from offercast.llm.arrays import PlainWords, run_starts, strings
+from offercast.llm.pieces import PieceIndex, grams_of
 from offercast.llm.tasks import Batches, Columns, blocks, id_and_text, map_tasks, spread, stored
+from offercast.operators.skew import spread_join
+from offercast.runtime import stage
+
+# An item with fewer words, such as "True or false", occurs in many texts by chance.
+MIN_ITEM_WORDS = 5
 
 _SCHEMA = "doc_id bigint, item_id bigint, distance int, item_words int, start bigint, end bigint"
+_DOCUMENTS_PER_TILE = 2**15
+# The filter of a sharded benchmark's pieces has at most this many 64-bit cells, or 32 MiB.
+_MOST_CELLS = 2**22
+
+type Indexer = Callable[[Sequence[int], Sequence[str]], PieceIndex]
+
+
+def flag_contaminated(
+    docs: DataFrame, items: DataFrame, min_words: int = MIN_ITEM_WORDS, error_rate: float = 0.2
+) -> DataFrame:
+    """For each row: `doc_id`, whether it is `contaminated`, its `items` and least `edit_distance`.
+
+    These are the `benchmark_matches` of at least `min_words` words. Shorter items are looked for
+    all the same, and listed as `short_items`, but contaminate nothing. Rows that share an id share
+    their result.
+    """
+    counts = F.col("item_words") >= min_words
+    leaks = benchmark_matches(docs, items, error_rate).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.when(counts, F.col("item_id")))).alias("items"),
+        F.min(F.when(counts, F.col("distance"))).alias("edit_distance"),
+        F.sort_array(F.collect_set(F.when(~counts, F.col("item_id")))).alias("short_items"),
+    )
+    return id_and_text(docs).join(leaks, "doc_id", "left").select(
+        "doc_id",
+        F.col("edit_distance").isNotNull().alias("contaminated"),
+        F.coalesce("items", F.array()).alias("items"),
+        "edit_distance",
+        F.coalesce("short_items", F.array()).alias("short_items"),
+    )
 
 
+@stored
 def benchmark_matches(
     docs: DataFrame,
     items: DataFrame,
@@ -40,139 +81,116 @@ def benchmark_matches(
     With `excerpt_words`, a longer item is looked for as excerpts of that many words, and gives a
     row for each that occurs. They overlap by half, so a quotation half as long again holds one.
 
-    Items are broadcast in blocks of about `block_chars` characters, and each block is one scan
-    of the documents, which are never shuffled. Texts and items without a word, and items without
-    an id, match nothing. Repeated rows of either table add no result row.
+    Items of up to `block_chars` characters in all are broadcast, and no text is shuffled. More are
+    divided into shards of about that size, which gives the same rows. Texts and items without a
+    word, and items without an id, match nothing. Repeated rows of either table add no result row.
     """
     require_columns(items.columns, ["item_id", "text"], "the table of benchmark items")
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     if excerpt_words is not None and excerpt_words < 2:
         raise ValueError("an excerpt needs at least two words")
-    texts, found = spread(id_and_text(docs)), []
-    for block in _item_blocks(items, block_chars):
-        pieces = _PieceIndex(block, error_rate, excerpt_words)
-        index = docs.sparkSession.sparkContext.broadcast(pieces)
-        found.append(_matches(texts, index))
-        index.destroy()
-    return reduce(lambda left, right: left.union(right), found).distinct()
-
-
-def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """Stream the items, a partition at a time. There is always at least one block."""
-    usable = items.selectExpr("CAST(item_id AS bigint) AS item_id", "text").dropna()
-    block, size = set(), 0
-    for item in usable.toLocalIterator():
-        if size >= block_chars:
-            yield sorted(block)
-            block, size = set(), 0
-        if item not in block:
-            block.add(item)
-            size += len(item.text) + 1
-    yield sorted(block)
+    texts = spread(id_and_text(docs))
+    usable = items.selectExpr("CAST(item_id AS bigint) AS id", "text").dropna()
+    indexer = partial(PieceIndex, error_rate=error_rate, excerpt=excerpt_words)
+    n_chars = usable.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    if n_chars > block_chars:
+        shard = F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(n_chars / block_chars)))
+        shards = stage(usable.distinct().withColumn("shard", shard), "shards")
+        return _matches_by_shard(texts, shards, indexer).distinct()
+
+    listed = usable.toArrow()
+    index = indexer(listed["id"].to_pylist(), strings(listed["text"]))
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def match_items(batches: Batches) -> Iterator[Columns]:
+        for block in blocks(batches):
+            yield from _matched(shared.value, block["doc_id"], block["text"])
+
+    return map_tasks(texts, match_items, _SCHEMA).distinct()
+
+
+def _matched(index: PieceIndex, doc_ids: pa.Array, texts: pa.Array) -> Iterator[Columns]:
+    if rows := list(index.matches(strings(texts))):
+        owners, *details = zip(*rows)
+        yield doc_ids.take(owners), *details
+
+
+def _matches_by_shard(texts: DataFrame, shards: DataFrame, indexer: Indexer) -> DataFrame:
+    """A tile has all items of one shard and a bounded share of the documents that hit it."""
+    routes = _routes(texts, shards, indexer)
+    n_tiles = F.ceil(F.count("*") / _DOCUMENTS_PER_TILE).alias("n_tiles")
+    sizes = stage(routes.groupBy("shard").agg(n_tiles), "sizes")
+    routed = spread_join(routes, sizes, ["shard"], "inner").join(texts, "doc_id")
+    number = "pmod(xxhash64(doc_id, text), n_tiles) AS number"
+    routed = routed.selectExpr("shard", number, "1 AS is_text", "doc_id AS id", "text")
+    numbers = "explode(sequence(0L, n_tiles - 1))"
+    copies = shards.join(sizes, "shard").selectExpr("shard", numbers, "0", "id", "text")
+    tiles = routed.union(copies).withColumn("tile", F.xxhash64("shard", "number"))
+
+    def match_tiles(batches: Batches) -> Iterator[Columns]:
+        for (_, is_text), parts in _runs(batches, "tile", "is_text"):
+            if not is_text:
+                index = _indexed(parts, indexer)
+            for part in parts:
+                yield from _matched(index, part["id"], part["text"])
+
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "is_text")
+    return map_tasks(in_order, match_tiles, _SCHEMA)
 
 
 @stored
-def _matches(texts: DataFrame, index: Broadcast) -> DataFrame:
-    def match_items(batches: Batches) -> Iterator[Columns]:
+def _routes(texts: DataFrame, shards: DataFrame, indexer: Indexer) -> DataFrame:
+    """Each `doc_id` with each `shard` of which it holds a piece."""
+
+    def list_pieces(batches: Batches) -> Iterator[Columns]:
+        for (shard,), parts in _runs(batches, "shard"):
+            index = _indexed(parts, indexer)
+            pieces = np.unique(index.pieces).view(np.int64)
+            yield pieces, [shard] * len(pieces), [index.lengths] * len(pieces)
+
+    in_order = shards.repartition("shard").sortWithinPartitions("shard", "id", "text")
+    schema = "piece bigint, shard bigint, lengths array<int>"
+    pieces = stage(map_tasks(in_order, list_pieces, schema), "pieces")
+    lengths = [n for (n,) in pieces.select(F.explode("lengths")).distinct().collect()]
+    shared = texts.sparkSession.sparkContext.broadcast(_bloom_filter(pieces))
+
+    def probe_texts(batches: Batches) -> Iterator[Columns]:
         for block in blocks(batches):
-            if rows := list(index.value.matches(block)):
-                yield list(zip(*rows))
-
-    return map_tasks(texts, match_items, _SCHEMA)
-
-
-class _PieceIndex:
-    """The pieces of some items, by the hash of their words."""
-
-    def __init__(self, items: Sequence[Row], error_rate: float, excerpt_words: int | None):
-        whole = plain_words(code_points([item.text for item in items])).hashes().rows()
-        excerpts = [_excerpts(words, excerpt_words) for words in whole]
-        self._ids = [item.item_id for item, parts in zip(items, excerpts) for _ in parts]
-        self._words = [words for parts in excerpts for words in parts]
-        rate = Fraction(str(error_rate))
-        self._budgets = [int(rate * len(words)) for words in self._words]
-        self._pieces: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        by_length = defaultdict(list)
-        for item, (words, budget) in enumerate(zip(self._words, self._budgets)):
-            cuts = sorted({len(words) * n // (budget + 1) for n in range(budget + 2)})
-            grams = {n: gram_hashes(words, n) for n in {b - a for a, b in pairwise(cuts)}}
-            for start, end in pairwise(cuts):
-                piece = grams[end - start].item(start)
-                self._pieces[piece].append((item, start))
-                by_length[end - start].append(piece)
-        self._by_length = {length: HashSet(pieces) for length, pieces in by_length.items()}
-
-    def matches(self, block: pa.RecordBatch) -> Iterator[tuple]:
-        words = plain_words(code_points(strings(block["text"])))
-        hashes = words.hashes()
-        for (owner, item), origins in self._hits(hashes).items():
-            pattern, budget = self._words[item].tolist(), self._budgets[item]
-            first, stop = hashes.bounds[owner : owner + 2].tolist()
-            around = [
-                (max(first, origin - budget), min(stop, origin + len(pattern) + budget))
-                for origin in sorted(origins)
-            ]
-            verdicts = []
-            for low, high in _merged(around):
-                distance, end = best_match(pattern, hashes.values[low:high].tolist())
-                verdicts.append((distance, low + end))
-            distance, end = min(verdicts)
-            if distance <= budget:
-                before = hashes.values[max(first, end - len(pattern) - budget) : end].tolist()
-                start = end - best_match(pattern[::-1], before[::-1])[1]
-                base = words.texts.bounds.item(owner)
-                span = words.starts.item(start) - base, words.ends.item(end - 1) - base
-                yield block["doc_id"][owner].as_py(), self._ids[item], distance, len(pattern), *span
-
-    def _hits(self, hashes: Ragged) -> dict[tuple[int, int], set[int]]:
-        """By text and item: where the item would begin, judging by each exact hit of a piece."""
-        origins = defaultdict(set)
-        for length, pieces in self._by_length.items():
-            grams = gram_hashes(hashes.values, length)
-            places = pieces.places_in(grams)
-            for place, owner in zip(places.tolist(), hashes.owner_of(places).tolist()):
-                for item, offset in self._pieces[grams.item(place)]:
-                    origins[owner, item].add(place - offset)
-        return origins
-
-
-def _excerpts(words: np.ndarray, size: int | None) -> list[np.ndarray]:
-    if size is None or len(words) <= size:
-        return [words]
-    last = len(words) - size
-    return [words[start : start + size] for start in [*range(0, last, size // 2), last]]
-
-
-def _merged(ascending: Iterable[tuple[int, int]]) -> list[list[int]]:
-    spans: list[list[int]] = []
-    for low, high in ascending:
-        if spans and low <= spans[-1][1]:
-            spans[-1][1] = high
-        else:
-            spans.append([low, high])
-    return spans
-
-
-def best_match(pattern: Sequence[int], text: Iterable[int]) -> tuple[int, int]:
-    """The least edit distance from `pattern` to a passage of `text`, and where the first one ends.
-
-    One column of the distance table is held as two bit vectors, which mark the rows where it
-    `rises` and `falls`. Python's integers make them as long as the pattern.
-    """
-    places: dict[int, int] = {}
-    for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
-    all_rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rises, falls, distance = all_rows, 0, len(pattern)
-    best = distance, 0
-    for end, symbol in enumerate(text, start=1):
-        equal = places.get(symbol, 0)
-        same_as_diagonal = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(same_as_diagonal | rises), rises & same_as_diagonal
-        distance += bool(grows & last_row) - bool(shrinks & last_row)
-        rises = (shrinks << 1 | ~(same_as_diagonal | grows << 1)) & all_rows
-        falls = grows << 1 & same_as_diagonal & all_rows
-        if distance < best[0]:
-            best = distance, end
-    return best
+            words = PlainWords.of(strings(block["text"])).hashes
+            for offset, grams in grams_of(words, lengths):
+                cells = shared.value[(grams >> 12) % len(shared.value)]
+                places = np.flatnonzero(cells >> (grams & 63) & cells >> (grams >> 6 & 63) & 1)
+                doc_ids = block["doc_id"].take(words.owner_of(places + offset))
+                yield doc_ids, grams[places].view(np.int64)
+
+    hits = stage(map_tasks(texts, probe_texts, "doc_id bigint, piece bigint"), "hits")
+    return spread_join(hits, pieces.drop("lengths"), ["piece"], "inner").drop("piece").distinct()
+
+
+def _bloom_filter(pieces: DataFrame) -> np.ndarray:
+    """Each piece sets two bits of one cell. A stranger that passes only costs a row in the join."""
+    cells = np.zeros(min(_MOST_CELLS, pieces.count() + 1), np.int64)
+    cell = F.expr(f"shiftrightunsigned(piece, 12) % {len(cells)}").alias("cell")
+    bits = "shiftleft(1L, int(piece & 63)) | shiftleft(1L, int(shiftright(piece, 6) & 63))"
+    filled = pieces.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells.view(np.uint64)
+
+
+def _indexed(parts: Batches, indexer: Indexer) -> PieceIndex:
+    items = pa.Table.from_batches(parts)
+    return indexer(items["id"].to_pylist(), strings(items["text"]))
+
+
+def _runs(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
+    """The values of `keys` in each run of rows that agree in them, with that run's blocks."""
+
+    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for block in blocks(batches):
+            columns = [block[key].to_numpy() for key in keys]
+            for start, end in pairwise([*run_starts(*columns).tolist(), len(block)]):
+                yield tuple(column.item(start) for column in columns), block[start:end]
+
+    for key, run in groupby(parts(), itemgetter(0)):
+        yield key, map(itemgetter(1), run)

@@ -1,5 +1,9 @@
-"""The wording of common licences and of the notices that refer to them."""
+"""The wording of common licences and of the notices that refer to them.
 
+The long licences lie in `license_texts`, verbatim as their stewards publish them.
+"""
+
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -11,41 +15,45 @@ class Template(NamedTuple):
     text: str
 
 
-# SPDX identifier, terms, and the names by which notices call the licence.
-_LICENSES = [
-    ("AGPL-3.0", "copyleft", ["the GNU Affero General Public License, version 3", "the AGPLv3"]),
-    ("Apache-2.0", "permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
-    ("BSD-2-Clause", "permissive", ["the BSD 2-Clause License"]),
-    ("BSD-3-Clause", "permissive", ["the BSD 3-Clause License"]),
-    ("CC-BY-4.0", "permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0"]),
-    (
-        "CC-BY-NC-4.0",
-        "non_commercial",
-        ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    ),
-    (
-        "CC-BY-NC-ND-4.0",
-        "non_commercial",
-        ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
-    ),
-    (
-        "CC-BY-NC-SA-4.0",
-        "non_commercial",
-        ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
-    ),
-    (
-        "CC-BY-ND-4.0",
-        "no_derivatives",
-        ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"],
-    ),
-    ("CC-BY-SA-4.0", "copyleft", ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"]),
-    ("CC0-1.0", "public_domain", ["CC0 1.0 Universal"]),
-    ("GPL-2.0", "copyleft", ["the GNU General Public License, version 2", "the GPLv2"]),
-    ("GPL-3.0", "copyleft", ["the GNU General Public License, version 3", "the GPLv3"]),
-    ("ISC", "permissive", ["the ISC License"]),
-    ("LGPL-3.0", "copyleft", ["the GNU Lesser General Public License, version 3", "the LGPLv3"]),
-    ("MIT", "permissive", ["the MIT License"]),
-    ("MPL-2.0", "copyleft", ["the Mozilla Public License, version 2.0"]),
+_CC_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
+# What the parts of a Creative Commons identifier stand for.
+_CC_PARTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+
+def _creative_commons(code: str, terms: str) -> tuple:
+    spelled = "a Creative Commons " + "-".join(_CC_PARTS[part] for part in code.split("-"))
+    names = {f"CC {code}", spelled, spelled.replace("NoDerivatives", "NoDerivs")}
+    return f"CC-{code}", terms, _CC_VERSIONS, [f"{name} {{full}}" for name in sorted(names)]
+
+
+def _gnu(family: str, versions: str, *titles: str) -> tuple:
+    names = [f"the GNU {title} License, version {{short}}" for title in titles]
+    return family, "copyleft", versions, [*names, f"the {family}v{{short}}"]
+
+
+# SPDX identifier without its version, terms, versions, and the names by which notices call the
+# licence. In a name, {full} is a version such as 2.0, and {short} the same without a final zero.
+_FAMILIES = [
+    ("Apache", "permissive", "1.0 1.1 2.0", ["the Apache License, Version {full}"]),
+    ("Apache", "permissive", "1.0 1.1 2.0", ["the Apache {full} License"]),
+    ("Artistic", "copyleft", "1.0 2.0", ["the Artistic License {full}"]),
+    ("BSD-2-Clause", "permissive", "", ["the BSD 2-Clause License"]),
+    ("BSD-3-Clause", "permissive", "", ["the BSD 3-Clause License"]),
+    ("CC0", "public_domain", "1.0", ["CC0 {full} Universal"]),
+    ("EPL", "copyleft", "1.0 2.0", ["the Eclipse Public License, version {full}"]),
+    ("ISC", "permissive", "", ["the ISC License"]),
+    ("MIT", "permissive", "", ["the MIT License"]),
+    ("MPL", "copyleft", "1.0 1.1 2.0", ["the Mozilla Public License, version {full}"]),
+    _creative_commons("BY", "permissive"),
+    _creative_commons("BY-NC", "non_commercial"),
+    _creative_commons("BY-NC-ND", "non_commercial"),
+    _creative_commons("BY-NC-SA", "non_commercial"),
+    _creative_commons("BY-ND", "no_derivatives"),
+    _creative_commons("BY-SA", "copyleft"),
+    _gnu("AGPL", "3.0", "Affero General Public"),
+    _gnu("GFDL", "1.1 1.2 1.3", "Free Documentation"),
+    _gnu("GPL", "1.0 2.0 3.0", "General Public"),
+    _gnu("LGPL", "2.0 2.1 3.0", "Lesser General Public", "Library General Public"),
 ]
 
 # The words that open a notice. They are kept few, so that they cannot outweigh the name.
@@ -153,12 +161,19 @@ FULL_TEXTS = {
 
 
 def common_templates() -> list[Template]:
-    """Notices and texts of widely used licences, and the notice that reserves all rights."""
+    """Notices, SPDX tags and texts of widely used licences, and the reservation of all rights."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    long_texts = sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files)
     templates = [Template("All-Rights-Reserved", "reserved", "All rights reserved")]
-    for license, terms, names in _LICENSES:
-        texts = [f"{opening} {name}" for name in names for opening in _OPENINGS]
-        long_names = [name for name in names if len(name.split()) >= _LONG_NAME_WORDS]
-        texts += [f"{_LONG_OPENING} {name}" for name in long_names]
-        texts += [FULL_TEXTS[license]] if license in FULL_TEXTS else []
-        templates += [Template(license, terms, text) for text in texts]
-    return templates
+    for family, terms, versions, patterns in _FAMILIES:
+        for version in versions.split(" "):
+            license = f"{family}-{version}".rstrip("-")
+            names = [one.format(full=version, short=version.removesuffix(".0")) for one in patterns]
+            texts = [f"{opening} {name}" for name in names for opening in _OPENINGS]
+            long_names = [name for name in names if len(name.split()) >= _LONG_NAME_WORDS]
+            texts += [f"{_LONG_OPENING} {name}" for name in long_names]
+            texts += [f"SPDX-License-Identifier: {license}"]
+            templates += [Template(license, terms, text) for text in texts]
+            for name, text in [*FULL_TEXTS.items(), *long_texts]:
+                templates += [Template(name, terms, text)] if name.startswith(license) else []
+    return list(dict.fromkeys(templates))

@@ -3,12 +3,18 @@
 Dice is twice the bigrams that two texts share, over the bigrams of both. To reach a threshold t,
 the smaller text must have at least t / (2 - t) times the bigrams of the larger. Templates are kept
 in order of size, so that this bound leaves only a few of them to compare with any passage.
+
+Versions of one licence share nearly all their words. So Dice finds the licence, and the version is
+the one that the passage itself states.
 """
 
-from collections import Counter
+import re
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import lru_cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,24 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offercast.llm.arrays import (
-    HashSet,
-    Ragged,
-    Words,
-    code_points,
-    gram_hashes,
-    plain_words,
-    strings,
-)
+from offercast.llm.arrays import HashSet, PlainWords, Ragged, gram_hashes, strings
 from offercast.llm.license_templates import Template, common_templates
 from offercast.llm.tasks import Columns, id_and_text, map_blocks, spread
 
+# Templates are broadcast, so their size is bounded. The common ones take a thirtieth of this.
 MAX_TEMPLATE_CHARS = 2**23
 
 # Spellings, each followed by the one that it is read as.
 _SPELLINGS = ["licence license", "licenced licensed", "licences licenses", "https http"]
 # A stretch of template wording may be interrupted by this many unknown bigrams at a time.
 _GAPS = (0, 8)
+# From so many bigrams on, a template is a header rather than a notice, and then a whole licence.
+_HEADER, _WHOLE = 30, 500
+_VERSIONED = re.compile(r"(.+)-(\d+\.\d+)")
+_TITLE_VERSION = re.compile(r"licen[cs]e\W+version (\d+(?:\.\d+)*)", re.IGNORECASE)
+_ANY_VERSION = re.compile(r"(?:(?:version|v)\W{0,3}|(?=\d+\.\d))(\d+(?:\.\d+)*)", re.IGNORECASE)
+# A passage may end just before a version number that no template has, or in the middle of it.
+_TRAILING_VERSION = re.compile(r"(?:,? ?(?:version |v\.? ?)?\d+)?(?:\.\d+)*", re.IGNORECASE)
 _SCHEMA = (
     "doc_id bigint, matches"
     " array<struct<license: string, terms: string, dice: double, start: bigint, end: bigint>>"
@@ -51,6 +57,9 @@ def scan_licenses(
     `start` to `end`. Matches are ordered by shared bigrams, then Dice, then place; one that
     overlaps an earlier one is left out. Of equally good templates, the shorter or first wins.
 
+    A version that no template has is never taken for another: the licence is then named without
+    one, as in GPL. So it is if a notice states none.
+
     A text without a match, as a null or empty one, has a null licence and no matches. Repeated
     rows are each scanned. Nothing is shuffled.
     """
@@ -78,48 +87,65 @@ class _Score(NamedTuple):
 
 class _Matcher:
     def __init__(self, templates: Sequence[Template], threshold: float):
-        self._spellings = plain_words(code_points(_SPELLINGS)).hashes().rows()
-        hashes = self._normal_hashes(plain_words(code_points([t.text for t in templates])))
+        self._spellings = PlainWords.of(_SPELLINGS).hashes.rows()
+        hashes = self._normal_words([template.text for template in templates]).hashes
         bigrams = [Counter(gram_hashes(words, 2).tolist()) for words in hashes.rows()]
         self._by_size = sorted(zip(bigrams, templates), key=lambda pair: pair[0].total())
         self._sizes = np.array([counts.total() for counts, _ in self._by_size], np.int64)
+        # Whole licences hold so much plain English that it would blur the ends of a notice.
+        wordings = defaultdict(set)
+        for counts in bigrams:
+            wordings[bisect([_HEADER, _WHOLE], counts.total())].update(counts)
+        self._wordings = [HashSet(list(wording)) for wording in wordings.values()]
         self._known = HashSet(list(set().union(*bigrams)))
+        self._terms = {template.license: template.terms for template in templates}
         self._threshold = Fraction(threshold).limit_denominator(10_000)
         self._least_share = self._threshold / (2 - self._threshold)
-        self._best_template = lru_cache(maxsize=2**12)(self._compare)
+        self._best_template = lru_cache(maxsize=2**10)(self._compare)
 
-    def _normal_hashes(self, words: Words) -> Ragged:
-        hashes = words.hashes()
+    def _normal_words(self, texts: Sequence[str]) -> PlainWords:
+        words = PlainWords.of(texts)
         for variant, usual in self._spellings:
-            hashes.values[hashes.values == variant] = usual
-        return hashes
+            words.hashes.values[words.hashes.values == variant] = usual
+        return words
 
     def matches(self, texts: Sequence[str]) -> list[list[tuple]]:
-        characters = code_points(texts)
-        words = plain_words(characters)
-        hashes = self._normal_hashes(words)
-        bigrams = gram_hashes(hashes.values, 2)
+        words = self._normal_words(texts)
+        hashes, bigrams = words.hashes, gram_hashes(words.hashes.values, 2)
         known = self._known.places_in(bigrams)
         known = known[hashes.owner_of(known) == hashes.owner_of(known + 1)]
-        line_starts = np.searchsorted(words.starts, np.flatnonzero(characters.values == ord("\n")))
+        by_wording = [known[wording.places_in(bigrams[known])] for wording in self._wordings]
+        passages = np.hstack([*_divisions(texts, words), *_stretches(hashes, by_wording)])
 
         ranked = []
-        for starts, ends in _passages(hashes, line_starts, known):
-            for start, end, low, high in self._within_bounds(starts, ends, known):
-                if score := self._best_template(bigrams[start : end - 1].tobytes(), low, high):
-                    ranked.append((-score.shared, -score.dice, start, end, score))
+        for start, end, low, high in set(map(tuple, self._within_bounds(*passages, known))):
+            if score := self._best_template(bigrams[start : end - 1].tobytes(), low, high):
+                ranked.append((-score.shared, -score.dice, start, end, score))
 
         found: list[list[tuple]] = [[] for _ in texts]
         taken = np.zeros(len(hashes.values), bool)
-        for *_, start, end, (dice, _, template) in sorted(ranked):
+        for *_, start, end, score in sorted(ranked):
             if not taken[start:end].any():
                 taken[start:end] = True
-                owner = hashes.owner_of(start)
-                base = characters.bounds.item(owner)
-                span = words.starts.item(start) - base, words.ends.item(end - 1) - base
-                found[owner].append((template.license, template.terms, dice, *span))
+                owner, span = hashes.owner_of(start), words.span(start, end)
+                named = self._as_stated(score, texts[owner], *span)
+                found[owner].append((*named, score.dice, *span))
         return found
 
+    def _as_stated(self, score: _Score, text: str, start: int, end: int) -> tuple[str, str]:
+        """The licence and the terms of a match, in the version that its passage gives."""
+        license, terms, _ = score.template
+        if not (versioned := _VERSIONED.fullmatch(license)):
+            return license, terms
+        family, own = versioned.groups()
+        if score.shared >= _WHOLE:
+            stated = _TITLE_VERSION.findall(text, start, end)[:1] or [own]
+        else:
+            stated = _ANY_VERSION.findall(text, start, _TRAILING_VERSION.match(text, end).end())
+        names = [f"{family}-{version}{'' if '.' in version else '.0'}" for version in stated]
+        name = license if license in names else next(filter(self._terms.get, names), family)
+        return name, self._terms.get(name, terms)
+
     def _within_bounds(self, starts: np.ndarray, ends: np.ndarray, known: np.ndarray) -> list:
         """The passages that could match, each with the range of templates of a fitting size."""
         part, whole = self._least_share.as_integer_ratio()
@@ -145,14 +171,21 @@ def _matcher(templates: tuple[Template, ...], threshold: float) -> _Matcher:
     return _Matcher(templates, threshold)
 
 
-def _passages(
-    words: Ragged, line_starts: np.ndarray, known: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ranges of words: the texts, their paragraphs and lines, and stretches of known bigrams."""
+def _divisions(texts: Sequence[str], words: PlainWords) -> Iterator[np.ndarray]:
+    """The texts, their paragraphs and their lines, as two rows: first words and stops."""
+    bounds, line_starts = words.hashes.bounds, [np.int64([])]
+    for text, first, starts in zip(texts, bounds, Ragged(words.starts, bounds).rows()):
+        breaks = np.int32([found.start() for found in re.finditer("\n", text)])
+        line_starts.append(first + np.searchsorted(starts, breaks))
+    line_starts = np.concatenate(line_starts)
     paragraph_starts = line_starts[1:][np.diff(line_starts) == 0]
     for inner in (line_starts[:0], paragraph_starts, line_starts):
-        cuts = np.sort(np.concatenate([words.bounds, inner]))
-        yield cuts[:-1], cuts[1:]
-    for gap in _GAPS if len(known) else ():
+        cuts = np.sort(np.concatenate([bounds, inner]))
+        yield np.array([cuts[:-1], cuts[1:]])
+
+
+def _stretches(words: Ragged, by_wording: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """Likewise the runs of bigrams that one wording knows, with and without gaps."""
+    for known, gap in product(filter(len, by_wording), _GAPS):
         breaks = (np.diff(known) > gap + 1) | (np.diff(words.owner_of(known)) > 0)
-        yield known[np.append(True, breaks)], known[np.append(breaks, True)] + 2
+        yield np.array([known[np.append(True, breaks)], known[np.append(breaks, True)] + 2])

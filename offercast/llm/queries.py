@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offercast.errors import InputError
 from offercast.llm import spelling
-from offercast.llm.decontamination import benchmark_matches
+from offercast.llm.decontamination import flag_contaminated
 from offercast.llm.exact_dedup import exact_duplicates
 from offercast.llm.jaccard_join import near_duplicates
 from offercast.llm.language import fit_language_model
@@ -22,7 +22,6 @@ from offercast.llm.packing import pack_documents
 from offercast.llm.personal_data import BASE_KINDS, find_personal_data, self_taught_tagger
 from offercast.llm.quality import score_quality
 from offercast.llm.substring_dedup import remove_repeats
-from offercast.llm.tasks import id_and_text
 from offercast.llm.token_counts import count_tokens
 from offercast.llm.whitening import quantised, whitened_components
 
@@ -76,21 +75,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with whether it holds a benchmark item, and which ones."""
     docs = read_table(spark, folder, "documents")
-    matches = benchmark_matches(docs, read_table(spark, folder, "benchmark"))
-    leaks = matches.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("items"),
-        F.min("distance").alias("edit_distance"),
-    )
-    return (
-        id_and_text(docs)
-        .join(leaks, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.col("items").isNotNull().alias("contaminated"),
-            F.coalesce("items", F.array()).alias("items"),
-            "edit_distance",
-        )
-    )
+    return flag_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

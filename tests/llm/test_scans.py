@@ -2,13 +2,18 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from importlib import resources
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from offercast.llm.decontamination import benchmark_matches, best_match
+from offercast.llm import decontamination, pieces, queries
+from offercast.llm.arrays import PlainWords
+from offercast.llm.decontamination import benchmark_matches
 from offercast.llm.license_templates import FULL_TEXTS, Template
 from offercast.llm.licenses import scan_licenses
+from offercast.llm.pieces import PieceIndex, best_match, cheapest_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import frame, rows
 
@@ -65,6 +70,49 @@ def test_size_bounds_lose_no_template(spark):
         for match in row.matches:
             passage = " ".join(text)[match.start : match.end].split()
             assert 0.8 <= match.dice == pytest.approx(dice(passage, wordings[int(match.license)]))
+            assert match.dice == pytest.approx(max(dice(passage, one) for one in wordings))
+
+
+def test_the_best_of_close_templates_wins_and_a_tie_goes_to_the_first(spark):
+    draw, base = random.Random(4), [f"w{n}" for n in range(40)]
+    variants = [["w", *edited(draw, base, 3, base), "w"] for _ in range(90)]
+    wordings, texts = [*variants[:30], *variants[:30]], variants[20:]
+    templates = [Template(str(n), "any", " ".join(text)) for n, text in enumerate(wordings)]
+    bigrams = [Counter(pairwise(wording)) for wording in wordings]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for row in scan_licenses(docs, templates, threshold=0.7).collect():
+        [match] = row.matches
+        own = Counter(pairwise(" ".join(texts[row.doc_id])[match.start : match.end].split()))
+        ranks = [(-(own & b).total() / (own.total() + b.total()), b.total()) for b in bigrams]
+        assert int(row.license) == ranks.index(min(ranks))
+
+
+def test_whole_licences_and_their_versions_are_named(spark):
+    def as_found_in_a_crawl(text):
+        return f"{prose(1, 3000)} {' '.join(edited(random.Random(1), text.split(), 9, ['zz']))}"
+
+    files = (resources.files("offercast.llm") / "license_texts").iterdir()
+    whole = {file.name.removesuffix(".txt"): file.read_text() for file in files}
+    header = FULL_TEXTS["LGPL-3.0"].replace("program", "library")
+    under, commons = "The code is licensed under", "a Creative Commons Attribution-NonCommercial"
+    expected = {
+        **{as_found_in_a_crawl(text): name for name, text in whole.items()},
+        whole["GPL-3.0"].replace("Version 3", "Version 4"): "GPL",
+        header.replace("version 3", "version 2.1"): "LGPL-2.1",
+        header.replace("version 3", "version 7"): "LGPL",
+        f"{under} the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        f"{under} the GNU General Public License, version 2.5.": "GPL",
+        f"{under} the GNU General Public License and in the hope of the best.": "GPL",
+        f"{under} the Mozilla Public License, version 1.1, as is.": "MPL-1.1",
+        f"{under} the Mozilla Public License, version 9.1.": "MPL",
+        f"{under} {commons}-ShareAlike 3.0 Unported License.": "CC-BY-NC-SA-3.0",
+        f"{under} {commons}-NoDerivs 2.5 License.": "CC-BY-NC-ND-2.5",
+        f"{under} the MIT License and all of the rest is not.": "MIT",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+        "# SPDX-License-Identifier: Unheard-Of": None,
+    }
+    found = scan_licenses(documents(spark, enumerate(expected))).select("doc_id", "license")
+    assert rows(found) == list(enumerate(expected.values()))
 
 
 def plain_distance(pattern, text):
@@ -84,7 +132,9 @@ def test_the_bit_parallel_distance_is_the_plain_one():
         assert best_match(pattern, text) == plain_distance(pattern, text)
 
 
-def test_matches_are_those_of_comparing_everything(spark):
+@pytest.mark.parametrize("block_chars", [10**6, 100], ids=["broadcast", "in shards"])
+def test_matches_are_those_of_comparing_everything(spark, block_chars, monkeypatch):
+    monkeypatch.setattr(decontamination, "_DOCUMENTS_PER_TILE", 50)
     draw, vocabulary = random.Random(3), list("abcdef")
     items = [draw.choices(vocabulary, k=size) for size in (4, 5, 9, 10, 16, 30, 75)]
     texts = []
@@ -99,7 +149,7 @@ def test_matches_are_those_of_comparing_everything(spark):
     ]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     listed = frame(spark, ITEMS, enumerate(map(" ".join, items)))
-    found = rows(benchmark_matches(docs, listed, block_chars=100))
+    found = rows(benchmark_matches(docs, listed, block_chars=block_chars))
     assert [row[:4] for row in found] == expected
     for doc_id, item_id, distance, _, start, end in found:
         passage = " ".join(texts[doc_id])[start:end].split()
@@ -130,3 +180,47 @@ def test_odd_documents_and_items(spark):
     ]
     assert benchmark_matches(docs, items.limit(0)).isEmpty()
     assert benchmark_matches(docs.limit(0), items).isEmpty()
+
+
+def test_the_cheapest_pieces_are_those_of_trying_all():
+    costs = np.random.default_rng(1).random((3, 20, 7))
+    spans = [(start, n) for start in range(7) for n in (1, 2, 3) if start + n <= 7]
+    apart = [(a, b, c) for a, b, c in combinations(spans, 3) if sum(a) <= b[0] and sum(b) <= c[0]]
+    for stretch, (starts, lengths) in enumerate(zip(*cheapest_pieces(costs, 3))):
+        totals = [sum(costs[n - 1, stretch, start] for start, n in some) for some in apart]
+        assert tuple(zip(starts, lengths)) == apart[np.argmin(totals)]
+
+
+def test_recut_items_are_found_as_by_comparing_everything(monkeypatch):
+    monkeypatch.setattr(pieces, "_PIECES_PER_STRETCH", 3)
+    monkeypatch.setattr(pieces, "_WORDS_AT_ONCE", 60)
+    draw, vocabulary = random.Random(5), list("abcdefghij")
+    items = [[*"opening", *draw.choices(vocabulary, k=n % 25)] for n in range(50)]
+    texts = [edited(draw, [*items[n % 50], *"opening"], n % 7, vocabulary) for n in range(100)]
+    index = PieceIndex(range(50), [*map(" ".join, items)], 0.2, None)
+    assert sorted(row[:3] for row in index.matches([*map(" ".join, texts)])) == [
+        (doc_id, item_id, distance)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := plain_distance(item, text)[0]) <= len(item) // 5
+    ]
+
+
+def test_an_opening_that_all_items_share_makes_no_candidates():
+    items = [f"Which of the following is {prose(n, 10 + n % 20)}" for n in range(10_000)]
+    index = PieceIndex(range(len(items)), items, 0.2, None)
+    text = f"{prose(20_000, 200)} Which of the following is it? {items[77]}"
+    assert sum(windows.shape[1] for windows in index._windows(PlainWords.of([text]).hashes)) < 30
+    assert [row[:3] for row in index.matches([text])] == [(0, 77, 0)]
+
+
+def test_short_items_are_listed_but_contaminate_nothing(spark, tmp_path):
+    question = "Which planet is closest to the Sun?"
+    texts = ["The end.", f"Say: {question.replace('closest', 'nearest')}", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, ITEMS, [(1, "The"), (2, question)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert rows(queries.decontamination(spark, str(tmp_path))) == [
+        (0, False, [], None, [1]),
+        (1, True, [2], 1, [1]),
+        (2, False, [], None, []),
+    ]
