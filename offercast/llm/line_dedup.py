@@ -7,7 +7,9 @@ however common a line is. Only lines whose estimate is too close to call are cou
 
 import math
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,18 +110,18 @@ def widespread_lines(
 
 def _looked_up(boilerplate: DataFrame, keep_first: bool) -> Column:
     """The numbers of a row's lines that go, from a `boilerplate` table of checked size."""
-    first_holders = dict(boilerplate.select("line_hash", "first_doc_id").collect())
-    shared = boilerplate.sparkSession.sparkContext.broadcast(first_holders)
+    table = boilerplate.select("line_hash", "first_doc_id").toArrow()
+    shared = boilerplate.sparkSession.sparkContext.broadcast(table)
 
     @F.arrow_udf("array<int>")
     def listed_lines(doc_ids: pa.Array, hashes: pa.Array) -> pa.Array:
-        firsts = shared.value
-
-        def going(doc_id: int, lines: list[bytes]) -> list[int]:
-            listed = ((n, firsts[line]) for n, line in enumerate(lines) if line in firsts)
-            return [n for n, first in listed if not (keep_first and first == doc_id)]
-
-        return pa.array(map(going, doc_ids.to_pylist(), hashes.to_pylist()), pa.list_(pa.int32()))
+        known, bounds = shared.value, np.append(0, np.cumsum(hashes.value_lengths()))
+        firsts = known["first_doc_id"].take(pc.index_in(hashes.flatten(), known["line_hash"]))
+        owners = np.repeat(np.arange(len(hashes)), np.diff(bounds))
+        going = pc.not_equal(firsts, doc_ids.take(owners)) if keep_first else firsts.is_valid()
+        places = np.flatnonzero(going.fill_null(False))
+        numbers = (places - bounds[owners[places]]).astype(np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(places, bounds).astype(np.int32), numbers)
 
     # The mark keeps Spark from repeating the lookup below a later filter.
     return listed_lines.asNondeterministic()(
