@@ -118,9 +118,11 @@ def content_chunks(
 def _chunk_ends(texts: Ragged, usual: int) -> Ragged:
     """Cut at the first low hash after a quarter of the usual size, and at four times at last."""
     shortest, longest = max(_CONTEXT, usual // 4), 4 * usual
-    low = window_hashes(texts.values, _CONTEXT) < np.uint64(2**64 * 4 // (3 * usual))
-    cuts = [*(np.flatnonzero(low) + _CONTEXT).tolist(), len(texts.values) + shortest]
-    ends, bounds = [], [0]
+    cuts, ends, bounds = [], [], [0]
+    for offset, part in texts.slices(_CONTEXT - 1):
+        low = window_hashes(part.values, _CONTEXT) < np.uint64(2**64 * 4 // (3 * usual))
+        cuts += (np.flatnonzero(low) + offset + _CONTEXT).tolist()
+    cuts.append(len(texts.values) + shortest)
     for at, end in pairwise(texts.bounds.tolist()):
         while (at := min(cuts[bisect_left(cuts, at + shortest)], at + longest)) < end:
             ends.append(at)

@@ -9,6 +9,7 @@ counts for a language as far as its classifier was right about that language's t
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,26 +48,31 @@ class _Grams:
     """The hashed n-grams of some texts. Those without a letter fall in bucket 0, which is idle."""
 
     def __init__(self, texts: Sequence[str]):
-        characters = code_points([*(_PADDING + text + _PADDING for text in texts), _PADDING])
-        letters = _LETTERS(characters.values).view(np.uint32)
-        self._starts, n = characters.bounds[:-2], characters.bounds[-2]
-        self._buckets = np.empty((len(_MULTIPLIERS), n), np.intp)
-        grams = np.zeros(n, np.uint32)
-        for shift, multiplier in enumerate(_MULTIPLIERS):
-            grams = (grams + letters[shift : shift + n]) * multiplier
-            self._buckets[shift] = grams >> 32 - _BUCKET_BITS
+        self._characters = code_points([*(_PADDING + text + _PADDING for text in texts), _PADDING])
+
+    def _slices(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each slice: the texts in it, where they start, and a row of buckets for each n."""
+        for _, part in self._characters.slices(len(_PADDING)):
+            letters, n = _LETTERS(part.values).view(np.uint32), len(part.values) - len(_PADDING)
+            buckets, grams = np.empty((len(_MULTIPLIERS), n), np.intp), np.zeros(n, np.uint32)
+            for shift, multiplier in enumerate(_MULTIPLIERS):
+                grams = (grams + letters[shift : shift + n]) * multiplier
+                buckets[shift] = grams >> 32 - _BUCKET_BITS
+            present = np.flatnonzero(np.diff(part.bounds.clip(max=n)))
+            yield present, part.bounds[present], buckets
 
     def counts(self) -> np.ndarray:
-        return np.bincount(self._buckets.ravel(), minlength=_BUCKETS)
+        return sum(np.bincount(some.ravel(), minlength=_BUCKETS) for *_, some in self._slices())
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Each text's mean weight, for each row of `weights`."""
-
-        def by_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values.sum(axis=0, dtype=np.float32), self._starts, dtype=float)
-
-        sums = np.column_stack([by_text(row.take(self._buckets)) for row in weights])
-        return sums / (by_text(self._buckets > 0)[:, None] + _FEW_GRAMS)
+        sums = np.zeros((1 + len(weights), len(self._characters) - 1))
+        for present, starts, buckets in self._slices():
+            weighted = (row.take(buckets) for row in weights)
+            for total, values in zip(sums, chain([buckets > 0], weighted)):
+                by_place = values.sum(axis=0, dtype=np.float32)
+                total[present] += np.add.reduceat(by_place, starts, dtype=float)
+        return (sums[1:] / (sums[0] + _FEW_GRAMS)).T
 
 
 @dataclass(frozen=True)

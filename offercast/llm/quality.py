@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offercast.errors import require_columns
-from offercast.llm.arrays import CharacterTable, Ragged, Words, code_points, run_starts, strings
+from offercast.llm.arrays import CharacterTable, Ragged, Words, run_starts, strings, word_slices
 from offercast.llm.tasks import Columns, id_and_text, map_blocks, spread, summed_vectors
 from offercast.runtime import scratch_scope, stage
 
@@ -62,28 +62,28 @@ _KIND_OF = CharacterTable(_kind, np.int8)
 
 def text_statistics(texts: Sequence[str]) -> list[np.ndarray]:
     """One array for each of `STATISTICS`, with one value for each text."""
-    characters, n = code_points(texts), len(texts)
-    kinds = Ragged(_KIND_OF(characters.values), characters.bounds)
-    by_kind = np.array([np.bincount(row, minlength=len(_KINDS)) for row in kinds.rows()]).T
-    words = Words.split(characters, kinds.values < _SPACE)
-    hashes = words.hashes()
+    n, parts = len(texts), []
+    by_kind, n_short = np.zeros((len(_KINDS), n), np.int64), np.zeros(n, np.int64)
+    for _, characters in word_slices(texts):
+        kinds = Ragged(_KIND_OF(characters.values), characters.bounds)
+        by_kind += np.array([np.bincount(row, minlength=len(_KINDS)) for row in kinds.rows()]).T
+        words = Words.split(characters, kinds.values < _SPACE)
+        parts.append(words.hashes())
+        n_short += np.bincount(parts[-1].owners()[words.ends - words.starts <= 3], minlength=n)
+    hashes, n_chars = Ragged.joined(parts), by_kind.sum(axis=0)
     for row in hashes.rows():
         row.sort()
     owners, n_words = hashes.owners(), hashes.sizes
     firsts = run_starts(owners, hashes.values)
     most_repeats = np.zeros(n, np.int64)
     np.maximum.at(most_repeats, owners[firsts], np.diff(firsts, append=len(owners)) - 1)
-    word_counts = [
-        np.bincount(owners[words.ends - words.starts <= 3], minlength=n),
-        n_words - np.bincount(owners[firsts], minlength=n),
-        most_repeats,
-    ]
+    word_counts = [n_short, n_words - np.bincount(owners[firsts], minlength=n), most_repeats]
     return [
         np.log1p(n_words),
-        np.log((characters.sizes + _EXTRA_CHARS) / (n_words + _EXTRA_WORDS)),
+        np.log((n_chars + _EXTRA_CHARS) / (n_words + _EXTRA_WORDS)),
         np.log1p(n_words / (by_kind[_NEWLINE] + 1)),
         *(counts / (n_words + _EXTRA_WORDS) for counts in word_counts),
-        *(counts / (characters.sizes + _EXTRA_CHARS) for counts in by_kind[_UPPER:_NEWLINE]),
+        *(counts / (n_chars + _EXTRA_CHARS) for counts in by_kind[_UPPER:_NEWLINE]),
     ]
 
 

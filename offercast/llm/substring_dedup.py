@@ -65,8 +65,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, crowd: int = 1000) ->
     def cut_out(block: pa.RecordBatch) -> Columns:
         whole = utf8_bytes(block["text"])
         owners, starts, ends = _merged(*_listed_spans(block["spans"], whole))
-        keep = np.ones(len(whole.values), bool)
-        keep[ranges(starts, ends - starts)] = False
+        sizes = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=whole.bounds[-1])
+        keep = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         lost = np.bincount(owners, ends - starts, len(whole)).astype(np.int64)
         kept = Ragged.of_sizes(whole.values[keep], whole.sizes - lost)
         runs = _as_lists(whole, owners, starts, ends)
@@ -120,6 +120,14 @@ def _shared_segments(texts: DataFrame, length: int, anchor_size: int) -> DataFra
 
 def anchored_segments(texts: Ragged, length: int, anchor_size: int) -> Spans:
     """The anchor, first byte and end of each segment. Every window lies in exactly one."""
+    found = []
+    for offset, part in texts.slices(length - 1):
+        anchors, starts, ends = _segments_of_slice(part, length, anchor_size)
+        found.append((anchors, starts + offset, ends + offset))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _segments_of_slice(texts: Ragged, length: int, anchor_size: int) -> Spans:
     hashes = window_hashes(texts.values, anchor_size)
     lows, reach, covered = hashes, length - anchor_size + 1, 1
     while step := min(covered, reach - covered):

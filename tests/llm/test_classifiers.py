@@ -1,21 +1,27 @@
 """The quality and language models, judged on held-out rows. Texts and languages are made up."""
 
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from offercast.llm import queries
 from offercast.llm.language import LanguageModel, codewords, fit_language_model
 from offercast.llm.quality import (
     STATISTICS,
     FourierFeatures,
+    QualitySettings,
+    document_statistics,
+    fit_quality_model,
     isotonic_fit,
     score_quality,
     text_statistics,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
-from tests.support import frame, rows
+from tests.support import assert_same_rows, frame, rows
 
 LABELS = "doc_id bigint, quality int"
 
@@ -116,3 +122,62 @@ def test_language_models_with_little_to_learn(spark):
     model = fit_language_model(one)
     assert rows(model.predict(one)) == [(1, "xx", 0.5, None, False)]
     assert model.predict(none).isEmpty()
+
+
+def test_summed_equations_and_calibration_are_those_of_dense_refits(spark):
+    texts = [prose(n, 5 + n) if n % 3 else junk(n) for n in range(60)]
+    labels = np.array([n % 3 > 0 and n % 10 > 0 for n in range(60)], int)
+    statistics = document_statistics(documents(spark, enumerate(texts)).repartition(5))
+    known = frame(spark, LABELS, enumerate(labels.tolist()))
+    model = fit_quality_model(statistics, known, QualitySettings(n_frequencies=8))
+    x = model.features(pa.record_batch(dict(zip(STATISTICS, text_statistics(texts)))))
+
+    def ridge(used):
+        system = np.vstack([x[used], np.sqrt(0.1) * np.eye(16)])
+        return np.linalg.lstsq(system, np.append(labels[used] - labels.mean(), np.zeros(16)))[0]
+
+    assert model.weights == pytest.approx(ridge(np.ones(60, bool)), abs=1e-9)
+    left_out = [labels.mean() + x[n] @ ridge(np.arange(60) != n) for n in range(60)]
+    steps = np.rint(np.array(left_out) * 500) / 500
+    points = [(step, labels[steps == step].sum(), sum(steps == step)) for step in np.unique(steps)]
+    assert np.array(model.calibration) == pytest.approx(np.array(isotonic_fit(points)))
+
+
+def test_decoding_is_that_of_plain_counts(spark):
+    def grams(text):
+        padded = f"  {text}  "
+        found = [padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) + 1 - n)]
+        return Counter(gram for gram in found if gram.strip())
+
+    texts, unseen = ["ab abba b", "bcc cb c", "ca aac a"], ["ab", "cb ca", "abc cab"]
+    labelled = documents(spark, [(n, text, f"l{n}") for n, text in enumerate(texts)], "lang")
+    names = sorted(set().union(*map(grams, texts + unseen)))
+    known, new = np.split(np.array([[grams(t)[name] for name in names] for t in texts + unseen]), 2)
+    codes, shares, votes = codewords(3, 31), known / known.sum(axis=1, keepdims=True), []
+    for bit in codes.T:
+        plus, minus = shares[bit > 0].mean(axis=0), shares[bit < 0].mean(axis=0)
+        odds = np.log((plus + 1e-6) / (minus + 1e-6))
+        votes.append(np.tanh(6 * new @ odds / ((plus - minus) @ odds) / (new.sum(axis=1) + 20)))
+    scores = 0.5 + codes @ votes / 6
+    found = rows(fit_language_model(labelled).predict(documents(spark, enumerate(unseen))))
+    assert [row[1] for row in found] == [f"l{n}" for n in scores.argmax(axis=0)]
+    assert [row[2] for row in found] == pytest.approx(scores.max(axis=0), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")], "lang")
+    assert rows(fit_language_model(twins).predict(twins))[0] == (1, "aa", 0.5, "zz", True)
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(folder, flip):
+        folds = [zlib.crc32(str(n).encode()) for n in range(90)]
+        langs = [f"l{(n + (flip and fold % 4 == 2)) % 2}" for n, fold in enumerate(folds)]
+        marks = [(n + (flip and fold % 3 == 1)) % 2 for n, fold in enumerate(folds)]
+        texts = [(n, speech(n % 2, n, 10 + n % 2 * 50), lang) for n, lang in enumerate(langs)]
+        documents(spark, texts, "lang").write.parquet(f"{folder}/documents.parquet")
+        frame(spark, LABELS, enumerate(marks)).write.parquet(f"{folder}/labels.parquet")
+        return queries.quality_classifier(spark, folder), queries.language_id(spark, folder)
+
+    for true, flipped in zip(scores(f"{tmp_path}/true", False), scores(f"{tmp_path}/flip", True)):
+        assert_same_rows(flipped, true.collect())

@@ -59,7 +59,7 @@ def tagger(spark, sample):
 
 def test_base_spans_are_those_of_the_plain_patterns():
     draw, kinds = random.Random(1), set()
-    parts = "a,.,.,@,@,-,_,+,+1,(,),é,😀,0,1,25,255,256,0007,1.2,.9,b.c,4242,4242,424242, ".split(",")
+    parts = "a,.,.,@,@,-,_,+,+1,(,),é,😀,0,1,25,255,256,0007,1.2,.9,b.c,42,4242,424242, ".split(",")
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(25)))
         assert base_spans(text) == plain_spans(text), text
