@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offercast.llm.decontamination import benchmark_matches
+from offercast.llm.decontamination import MIN_ITEM_WORDS, benchmark_matches
 from offercast.llm.jaccard_join import near_duplicates
 from offercast.llm.line_dedup import remove_boilerplate
 from offercast.llm.packing import pack_documents
@@ -57,15 +57,20 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies keep the smallest id, and a repeated row once.
 
-    Texts without words belong to no group, and stay.
+    Texts without words belong to no group, and stay. Rows that share an id go or stay together,
+    judged by the one of their texts that has the lowest SHA-256.
     """
     groups = near_duplicates(docs, shingle_words=5, threshold=0.8)
     return _without(each_row_once(docs), groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of `benchmark`, with all rows that share their id."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold an item of `benchmark`, with all rows that share their id.
+
+    An item of under `MIN_ITEM_WORDS` words occurs by chance, and drops nothing.
+    """
+    matches = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, matches.where(F.col("item_words") >= MIN_ITEM_WORDS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
