@@ -27,7 +27,7 @@ def folder(spark, tmp_path_factory):
             [(n, text, None, f"site{n % 12}", len(text)) for n, text in enumerate(texts)],
         ),
         "labels": frame(spark, "doc_id bigint, quality int", [(n, int(n < 30)) for n in range(37)]),
-        "benchmark": frame(spark, "item_id bigint, text string", [(1, QUESTION)]),
+        "benchmark": frame(spark, "item_id bigint, text string", [(1, QUESTION), (2, "Ta")]),
     }
     for name, table in tables.items():
         table.write.parquet(f"{path}/{name}.parquet")
@@ -51,6 +51,12 @@ def test_stripping_keeps_a_line_once_and_recounts_characters(spark, folder):
     assert all(row.n_chars == len(row.text) for row in kept)
 
 
+def test_rows_that_share_an_id_leave_together_as_near_duplicates(spark, folder):
+    docs = documents(spark, [(1, "a"), (2, "b"), (3, "a"), (3, "b"), (4, "c"), (4, "d")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder).select("doc_id", "text")
+    assert rows(kept) == [(1, "a"), (2, "b"), (4, "c"), (4, "d")]
+
+
 @pytest.mark.parametrize("filled", [True, False], ids=["odd rows", "no rows"])
 def test_stages_pass_odd_rows_and_extra_columns_on(spark, folder, filled):
     odd = [(100, None, None), (101, "", "a"), (102, prose(0, 50_000), "a"), (103, "twice", None)]
