@@ -131,7 +131,9 @@ def rows_scanned(df: DataFrame) -> int:
         counted = df.groupBy().count()
         counted.collect()
     scans = counted._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+    metrics = [scans.apply(n).metrics().get("numOutputRows") for n in range(scans.size())]
+    # A leaf without this metric reuses an exchange, and reads nothing.
+    return sum(metric.get().value() for metric in metrics if metric.isDefined())
 
 
 def most_rows_collected(patch) -> Callable[[], int]:
