@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import DataError, InputError
-from offercast.ml.forest import ShardedForest, nodes_per_shard
+from offercast.ml.forest import ShardedForest, shard_ranges, shards_at_once
 from offercast.ml.preprocessing import Preprocessor
 from offercast.ml.trees import (
     KEY,
@@ -63,8 +63,19 @@ def fit_trees(settings: Settings, vectors: DataFrame, counts: Mapping[int, int])
 
 
 def models_at_once(spark: SparkSession, candidates: Sequence[Settings], n_rows: int) -> int:
-    """How many calls of `fit_trees` the heap allows side by side."""
-    return fits_at_once(spark, max(settings.estimated_nodes(n_rows) for settings in candidates))
+    """How many calls of `fit_trees` the heap allows side by side.
+
+    A forest of many shards takes all the room that forests have. Boosted trees can go beside it.
+    """
+    n_boosted = sum(not isinstance(settings, Forest) for settings in candidates)
+
+    def allowed(settings: Settings) -> int:
+        if not isinstance(settings, Forest):
+            return fits_at_once(spark, settings.estimated_nodes(n_rows))
+        n_forests = shards_at_once(spark, settings, n_rows) // len(shard_ranges(settings, n_rows))
+        return max(1, n_forests) + n_boosted
+
+    return min(map(allowed, candidates))
 
 
 def save_trees(spark: SparkSession, model: Trees, folder: str) -> None:
@@ -204,13 +215,13 @@ class TrainingSet:
 
     def fits_at_once(self, candidates: Sequence[Settings]) -> int:
         """How many boosted models, or shards of forests, the heap can grow side by side."""
-        nodes = [
-            nodes_per_shard(one, self.n_rows)
+        spark = self.vectors.sparkSession
+        return min(
+            shards_at_once(spark, one, self.n_rows)
             if isinstance(one, Forest)
-            else one.estimated_nodes(self.n_rows)
+            else models_at_once(spark, [one], self.n_rows)
             for one in candidates
-        ]
-        return fits_at_once(self.vectors.sparkSession, max(nodes))
+        )
 
     def fit(self, settings: Settings) -> Classifier:
         model = fit_trees(settings, self.vectors, self.class_counts())

@@ -18,8 +18,10 @@ from functools import cached_property, partial
 from itertools import accumulate, pairwise
 from typing import Any
 
+from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ from offercast.ml.trees import KEY, Forest, fits_at_once, laid_out
 from offercast.runtime import in_parallel, scratch_folder, scratch_scope, small_table, stage
 from offercast.sources import files
 
-SHARD_NODES = 2**19
+# The most nodes of several trees that are fitted together, of the shards that are applied together,
+# and of one tree that is fitted whole.
+SHARD_NODES, PASS_NODES, TREE_NODES = 2**16, 2**17, 2**18
 CROWN_DEPTH = 4
 # What a tree that is certain of class 1 adds to a row's votes.
 FULL_VOTE = 2**40
@@ -35,6 +39,8 @@ FULL_VOTE = 2**40
 # These divide a hundred, so forests that differ by hundreds of trees share all earlier shards.
 _SHARD_SIZES = (50, 25, 20, 10, 5, 4, 2, 1)
 _SHARDS_PER_PASS = 16
+# MLlib saves a model through a local table, which takes this many times its room.
+_SAVING_FACTOR = 6
 _ROW, _VOTES, _LEAF = "_row", "_votes", "leaf_no"
 
 type Counts = Mapping[int, int]
@@ -60,8 +66,9 @@ class Shard:
     def n_nodes(self) -> int:
         return sum(2 * n_leaves - 1 for _, n_leaves in self.shapes)
 
-    def model(self) -> RandomForestClassificationModel:
-        return self.resident or RandomForestClassificationModel.load(self.folder)
+    def model(self) -> RandomForestClassificationModel | RandomForestRegressionModel:
+        kind = RandomForestRegressionModel if self.branches else RandomForestClassificationModel
+        return self.resident or kind.load(self.folder)
 
     def pieces(self) -> Iterator["Shard"]:
         yield self
@@ -95,7 +102,7 @@ class ShardedForest:
         these rows and settings. Without one, the shards go to a scratch folder.
         """
         folder, n_rows = folder or scratch_folder(self.spark, "forest"), sum(counts.values())
-        stays = settings.estimated_nodes(n_rows) <= SHARD_NODES
+        stays = settings.estimated_nodes(n_rows) <= TREE_NODES
 
         def shard(trees: range) -> Shard:
             path = f"{folder}/trees-{trees.start}-{trees.stop}.json"
@@ -106,7 +113,7 @@ class ShardedForest:
             return made if stays else replace(made, resident=None)
 
         missing = shard_ranges(settings, n_rows, len(self.tree_shapes()))
-        workers = fits_at_once(self.spark, nodes_per_shard(settings, n_rows))
+        workers = shards_at_once(self.spark, settings, n_rows)
         added = in_parallel(self.spark, *[partial(shard, one) for one in missing], workers=workers)
         return ShardedForest(self.spark, [*self.shards, *added])
 
@@ -156,11 +163,14 @@ class ShardedForest:
         names = [(number, piece.name) for number, piece in pieces]
         owners = small_table(self.spark, names, {"shard": "int", "name": "string"})
         nodes = self.spark.read.parquet(*[f"{piece.folder}/data" for _, piece in pieces])
+        # A node holds both classes' weights or, in a crown, three sums and half the Gini gain.
+        sums = "nodeData.impurityStats"
+        weight = f"if(size({sums}) = 2, {sums}[0] + {sums}[1], 2 * {sums}[0])"
         splits = nodes.where("nodeData.leftChild >= 0").selectExpr(
             "element_at(split(_metadata.file_path, '/'), -3) AS name",
             "treeID AS tree",
             "nodeData.split.featureIndex AS feature",
-            "nodeData.gain * aggregate(nodeData.impurityStats, 0D, (a, b) -> a + b) AS gain",
+            f"nodeData.gain * {weight} AS gain",
         )
         by_feature = splits.join(owners, "name").groupBy("shard", "tree", "feature")
         gains = by_feature.agg(F.sum("gain").alias("gain"))
@@ -191,9 +201,10 @@ def shard_ranges(settings: Forest, n_rows: int, start: int = 0) -> list[range]:
     return [range(first, stop) for first, stop in pairwise(cuts) if first < stop]
 
 
-def nodes_per_shard(settings: Forest, n_rows: int) -> int:
-    largest = replace(settings, n_trees=min(settings.n_trees, _SHARD_SIZES[0]))
-    return min(SHARD_NODES, largest.estimated_nodes(n_rows))
+def shards_at_once(spark: SparkSession, settings: Forest, n_rows: int) -> int:
+    """How many of this forest's shards the heap can grow and save side by side."""
+    shard = replace(settings, n_trees=max(map(len, shard_ranges(settings, n_rows)), default=0))
+    return fits_at_once(spark, _SAVING_FACTOR * min(TREE_NODES, shard.estimated_nodes(n_rows)))
 
 
 def shard_votes(
@@ -217,22 +228,24 @@ def _derived_seed(seed: int, part: str) -> int:
 
 
 def _fits_whole(settings: Forest, n_rows: int) -> bool:
-    return settings.estimated_nodes(n_rows) <= SHARD_NODES or settings.max_depth <= CROWN_DEPTH
+    return settings.estimated_nodes(n_rows) <= TREE_NODES or settings.max_depth <= CROWN_DEPTH
 
 
 def _grow(settings: Forest, vectors: DataFrame, n_rows: int, counts: Counts, folder: str) -> Shard:
     """Fit and save trees on `n_rows` vectors. `counts` are those of the whole training set."""
-    whole = _fits_whole(settings, n_rows)
-    model = (settings if whole else replace(settings, max_depth=CROWN_DEPTH)).fit(vectors, counts)
-    model.write().save(path := f"{folder}/{uuid.uuid4().hex}")
-    trees = list(model._java_obj.trees())
-    if whole or not trees[0].depth():
-        shapes = [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in trees]
+    path, crown = f"{folder}/{uuid.uuid4().hex}", None
+    if not _fits_whole(settings, n_rows):
+        crown = replace(settings, max_depth=CROWN_DEPTH).fit_crown(vectors, counts)
+    if not crown or crown.totalNumNodes == 1:
+        model = (replace(settings, max_depth=0) if crown else settings).fit(vectors, counts)
+        model.write().save(path)
+        shapes = [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in model._java_obj.trees()]
         return Shard(path, shapes, resident=model)
 
-    depths, branches = list(_leaf_depths(trees[0].rootNode())), []
+    crown.write().save(path)
+    depths, branches = list(_leaf_depths(crown._java_obj.trees()[0].rootNode())), []
     with scratch_scope():
-        divided = _divided_by_leaf(vectors.select(KEY, "features", "label"), model)
+        divided = _divided_by_leaf(vectors.select(KEY, "features", "label"), crown)
         sizes = dict(divided.groupBy(_LEAF).count().collect())
         for leaf, depth in enumerate(depths):
             rows = laid_out(divided.where(f"{_LEAF} = {leaf}").drop(_LEAF), sizes[leaf])
@@ -253,13 +266,14 @@ def _leaf_depths(node: Any, depth: int = 0) -> Iterator[int]:
         yield depth
 
 
-def _applied(rows: DataFrame, model: RandomForestClassificationModel, **output: str) -> DataFrame:
+def _applied(rows: DataFrame, model: Model, **output: str) -> DataFrame:
     """`rows` with only the named outputs of the model."""
-    names = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol"), "") | output
+    usual = filter(model.hasParam, ("predictionCol", "rawPredictionCol", "probabilityCol"))
+    names = dict.fromkeys(usual, "") | output
     return model.transform(rows, {model.getParam(param): name for param, name in names.items()})
 
 
-def _divided_by_leaf(rows: DataFrame, crown: RandomForestClassificationModel) -> DataFrame:
+def _divided_by_leaf(rows: DataFrame, crown: RandomForestRegressionModel) -> DataFrame:
     """A scratch copy of `rows` with one folder for each leaf of the crown."""
     placed = _applied(rows, crown, leafCol=_LEAF)
     placed = placed.withColumn(_LEAF, vector_to_array(_LEAF)[0].cast("int"))
@@ -296,10 +310,10 @@ def _passes(shards: Sequence[Shard]) -> list[dict[int, Shard]]:
     """The shards by their numbers, in groups that a task can hold at once."""
     passes, room = [], 0
     for number, shard in enumerate(shards):
-        needed = SHARD_NODES if shard.branches else shard.n_nodes
+        needed = PASS_NODES if shard.branches else shard.n_nodes
         if needed > room or len(passes[-1]) == _SHARDS_PER_PASS:
             passes.append({})
-            room = SHARD_NODES
+            room = PASS_NODES
         passes[-1][number] = shard
         room -= needed
     return passes

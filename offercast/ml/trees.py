@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ KEY = "key"
 # MLlib grows trees on the application's heap. They may take this share, at so much for each node.
 _HEAP_SHARE, _NODE_BYTES = 0.6, 300
 _MOST_FITS = 8
+# A forest's pass over the rows splits as many nodes as have counts of this size, in every task.
+_COUNTS_MB = 48
 # MLlib seeds its sampling per partition. So the number of partitions follows from the number of
 # rows alone, never from the cluster: small tables get a few, large ones one per _MOST_ROWS.
 _FEW_PARTITIONS, _FEWEST_ROWS, _MOST_ROWS = 8, 8_000, 250_000
@@ -64,7 +67,8 @@ def heap_bytes(spark: SparkSession) -> int:
 
 def fits_at_once(spark: SparkSession, n_nodes: int) -> int:
     """How many models of `n_nodes` the heap can grow side by side; at least one."""
-    return max(1, min(_MOST_FITS, int(heap_bytes(spark) * _HEAP_SHARE / (n_nodes * _NODE_BYTES))))
+    each = n_nodes * _NODE_BYTES + 2 * _COUNTS_MB * 2**20
+    return max(1, min(_MOST_FITS, int(heap_bytes(spark) * _HEAP_SHARE / each)))
 
 
 def require_heap(spark: SparkSession, settings: "Boosted", n_rows: int) -> None:
@@ -110,11 +114,22 @@ class Forest(_Named):
     }
 
     def fit(self, rows: DataFrame, counts: Mapping[int, int]) -> RandomForestClassificationModel:
+        return self._fitted(RandomForestClassifier, rows, counts)
+
+    def fit_crown(self, rows: DataFrame, counts: Mapping[int, int]) -> RandomForestRegressionModel:
+        """The splits of `fit` without its pruning, for a tree that is to grow on.
+
+        MLlib merges sibling leaves of one class, though splits further down may part the classes.
+        The variance of a 0/1 label is half its Gini impurity, so a regression splits alike.
+        """
+        return self._fitted(RandomForestRegressor, rows, counts)
+
+    def _fitted(self, learner: type, rows: DataFrame, counts: Mapping[int, int]) -> Any:
         weights = {
             name: round(weight / _WEIGHT_GRAIN) * _WEIGHT_GRAIN
             for name, weight in balanced_weights(counts).items()
         }
-        return RandomForestClassifier(
+        return learner(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             # MLlib bounds the children of a split. Half each leaves smaller nodes unsplit.
@@ -122,6 +137,7 @@ class Forest(_Named):
             bootstrap=False,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=self.max_depth > _SHALLOW,
+            maxMemoryInMB=_COUNTS_MB,
             maxBins=self.max_bins,
             weightCol="weight",
             seed=self.seed,

@@ -7,11 +7,11 @@ import pytest
 
 from offercast.errors import DataError, InputError
 from offercast.ml import forest, trees
-from offercast.ml.classifier import Classifier, classify, training_set
+from offercast.ml.classifier import Classifier, Roles, classify, models_at_once, training_set
 from offercast.ml.trees import Forest
 from offercast.sources import files
-from tests.support import Stop, macro_f1, rows, stop_at
-from tests.test_models import BOOSTED, ROLES, examples
+from tests.support import Stop, frame, macro_f1, rows, stop_at
+from tests.test_models import BOOSTED, COLUMNS, ROLES, examples
 
 SMALL = Forest(n_trees=5, max_depth=3)
 
@@ -23,7 +23,8 @@ def data(spark):
 
 @pytest.fixture
 def two_trees_a_shard(monkeypatch):
-    monkeypatch.setattr(forest, "SHARD_NODES", 32)
+    for limit in ("SHARD_NODES", "PASS_NODES", "TREE_NODES"):
+        monkeypatch.setattr(forest, limit, 32)
 
 
 def probabilities(classifier, data):
@@ -39,6 +40,13 @@ def test_no_shard_grows_with_the_rows():
         assert size == 1 or Forest(n_trees=size).estimated_nodes(n_rows) <= forest.SHARD_NODES
 
 
+def test_a_small_heap_grows_fewer_shards_at_once(monkeypatch):
+    monkeypatch.setattr(trees, "heap_bytes", lambda gibibytes: gibibytes * 2**30)
+    assert [forest.shards_at_once(heap, Forest(), 26_000) for heap in (0.5, 1, 8)] == [1, 3, 8]
+    assert [forest.shards_at_once(heap, Forest(), 10**10) for heap in (0.5, 1, 8)] == [1, 1, 8]
+    assert models_at_once(8, [Forest()], 26_000) == 1 < models_at_once(8, [SMALL], 26_000)
+
+
 def test_votes_are_the_mean_over_all_trees_on_any_heap(data, two_trees_a_shard, monkeypatch):
     fitted = data.fit(SMALL)
     models = [shard.model() for shard in fitted.model.shards]
@@ -55,12 +63,12 @@ def test_votes_are_the_mean_over_all_trees_on_any_heap(data, two_trees_a_shard,
 
     monkeypatch.setattr(trees, "heap_bytes", lambda spark: 1)
     cramped = data.fit(SMALL)
-    monkeypatch.setattr(forest, "SHARD_NODES", 10_000)
+    monkeypatch.setattr(forest, "PASS_NODES", 10_000)
     assert probabilities(cramped, data) == in_passes
 
 
 def test_a_tree_larger_than_a_shard_grows_in_branches(spark, data, tmp_path, monkeypatch):
-    monkeypatch.setattr(forest, "SHARD_NODES", 8)
+    monkeypatch.setattr(forest, "TREE_NODES", 8)
     monkeypatch.setattr(forest, "CROWN_DEPTH", 1)
     data.fit(Forest(n_trees=1, max_depth=4)).save(spark, f"{tmp_path}/model")
     loaded = Classifier.load(spark, f"{tmp_path}/model")
@@ -109,3 +117,17 @@ def test_only_a_forest_of_the_same_rows_is_extended(spark, data, tmp_path):
         data.extend(fitted, 4, str(tmp_path))
     with pytest.raises(InputError, match="only a forest"):
         data.extend(data.fit(BOOSTED), 6, str(tmp_path))
+
+
+def test_a_crown_whose_leaves_all_favour_one_class_grows_on(spark, monkeypatch):
+    # Class 1 is a narrow band, and weighs too little to win either side of any one split.
+    band = [(key, int(key % 20 == 12), key % 20 / 10, 0.0, "a") for key in range(400)]
+    data = training_set(frame(spark, COLUMNS, band), Roles("key", "outcome", ["x"], [], []))
+    settings, even = Forest(n_trees=1, max_depth=2), {0: 200, 1: 200}
+    whole = forest.ShardedForest(spark).grown(settings, data.vectors, even)
+    monkeypatch.setattr(forest, "TREE_NODES", 4)
+    monkeypatch.setattr(forest, "CROWN_DEPTH", 1)
+    divided = forest.ShardedForest(spark).grown(settings, data.vectors, even)
+    assert divided.tree_shapes() == whole.tree_shapes() == [(2, 3)]
+    in_parts, at_once = (rows(classify(one, data.vectors, ["key"])) for one in (divided, whole))
+    assert in_parts == at_once
