@@ -20,6 +20,7 @@ from offercast.errors import InputError
 from offercast.jobs.deliveries import (
     add_to_stored_input,
     in_arrival_order,
+    lines_of_files,
     store_input,
     stored_input,
 )
@@ -100,7 +101,7 @@ class TrainingStore:
         return self.log()
 
     def _refresh_panel(self, pending: DataFrame, config: FeatureConfig, table: str) -> None:
-        new_lines = self._inputs[table].read().join(pending, s.FILE, "left_semi")
+        new_lines = lines_of_files(self._inputs[table], pending)
         touched = TouchedPairs.of(calendar_lines(new_lines, table, config.calendar))
         touched = touched.among(self._pairs)
         history = stage(in_arrival_order(touched.rows_in(self._inputs[table])), "lines")

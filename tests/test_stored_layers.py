@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offercast import runtime
 from offercast import schemas as s
+from offercast.jobs.deliveries import lines_of_files
 from offercast.operators import panel
 from offercast.sources import files
 from offercast.sources.book import Book
@@ -88,6 +89,15 @@ def test_a_large_batch_reads_only_the_folders_that_it_touches(spark, tmp_path, m
     assert rows_scanned(found) == pytest.approx(2 * n_pairs + 22_500 + n_pairs, rel=0.01)
 
 
+def test_new_files_are_found_without_reading_the_earlier_ones(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), ledger=s.FILE)
+    for file_id, n_lines in ((None, 50_000), (1, 20_000), (2, 30), (3, 40)):
+        stored.append(spark.range(n_lines).withColumn(s.FILE, F.lit(file_id).cast("bigint")))
+    found = lines_of_files(stored, stored.read_ledger().where(f"{s.FILE} > 1"))
+    assert found.count() == 70 and rows_scanned(found) < 80
+    assert lines_of_files(stored, stored.read_ledger().limit(0)).isEmpty()
+
+
 def test_merged_layers_keep_their_folders(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), s.PAIR, bucketed_by=s.OBLIGATION)
     with settings(spark, {BUCKET_ROWS: 10}):
