@@ -32,10 +32,11 @@ type _Rank = tuple[int, float]
 
 
 class Profile(NamedTuple):
-    """By column: the mode and its count, the missing values, and the moments of the numbers."""
+    """By column: the mode and its count, the values and gaps, and the moments of the numbers."""
 
     modes: dict[str, str | float | None]
     mode_counts: dict[str, int]
+    n_filled: dict[str, int]
     n_missing: dict[str, int]
     moments: dict[str, Moments]
 
@@ -104,11 +105,13 @@ def profile_columns(
     summary = (tally(df, columns) if tallied is None else tallied).groupBy("place", "cell").agg(
         *[F.max(name).alias(name) for name in _Cell._fields[1:]],
         F.min(F.struct(-F.col("n"), "text"))["text"].alias("text"),
+        F.sum("n").alias("n_rows"),
     )
     best, n_missing = dict.fromkeys(columns, (0, None)), dict.fromkeys(columns, 0)
-    cells = {name: [] for name in columns}
-    for place, *values, text in zip(*summary.toArrow().to_pydict().values()):
+    cells, n_filled = {name: [] for name in columns}, dict.fromkeys(columns, 0)
+    for place, *values, text, n_rows in zip(*summary.toArrow().to_pydict().values()):
         name, cell = columns[place], _Cell(*values)
+        n_filled[name] += n_rows * (cell.number != _MISSING)
         if cell.number == _MISSING:
             n_missing[name] = cell.n
         elif cell.number == _TEXT:
@@ -119,6 +122,7 @@ def profile_columns(
     return Profile(
         {name: value for name, (_, value) in best.items()},
         {name: -count for name, (count, _) in best.items()},
+        n_filled,
         n_missing,
         {name: _pooled(cells[name], n_missing[name]) for name in columns},
     )

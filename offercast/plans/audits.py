@@ -207,6 +207,18 @@ def money_quantiles(
     return small_table(book.spark, rows, _QUANTILE_ROWS)
 
 
+def modes_and_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row for each column, also of a table without rows, with its exact mode and its mean."""
+    profile, rows = profile_columns(df, columns), []
+    for name, mode in profile.modes.items():
+        counts, mean = (profile.n_filled[name], profile.n_missing[name]), profile.moments[name].mean
+        modes = (mode, None) if isinstance(mode, str) else (None, mode)
+        rows.append((name, *counts, *modes, profile.mode_counts[name], mean))
+    schema = {"column_name": "string", **s.typed("bigint", ("n_filled", "n_null"))}
+    schema |= {"mode_text": "string", "mode_number": "double", "mode_count": "bigint"}
+    return small_table(df.sparkSession, rows, schema | {"mean_value": "double"})
+
+
 def history_modes(book: Book) -> DataFrame:
     """The gaps and the mode of every measure of both histories, whose values are mostly unique."""
     tables = zip(HISTORIES, book.open(*HISTORIES))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast import schemas as s
-from offercast.operators.statistics import column_statistics, frequent_values
+from offercast.operators.statistics import frequent_values
 from offercast.plans import audits
 from offercast.sources.book import Book
 
@@ -32,10 +32,7 @@ def target_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_modes_and_means(spark: SparkSession, folder: str) -> DataFrame:
     """The exact mode, mean and number of gaps of every customer attribute."""
-    statistics = column_statistics(Book(spark, folder)[s.SNAPSHOTS], list(s.ATTRIBUTES))
-    return statistics.select(
-        "column_name", "n_filled", "n_null", "mode_text", "mode_number", "mode_count", "mean_value"
-    )
+    return audits.modes_and_means(Book(spark, folder)[s.SNAPSHOTS], list(s.ATTRIBUTES))
 
 
 def history_modes(spark: SparkSession, folder: str) -> DataFrame:
