@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from offercast import schemas as s
@@ -21,6 +22,7 @@ from offercast.jobs import (
     extracts,
     features,
     forests,
+    model_selection,
     promotion,
     rehearsal,
     scoring,
@@ -28,7 +30,7 @@ from offercast.jobs import (
     training,
 )
 from offercast.jobs.training_store import TrainingStore
-from offercast.ml import trees
+from offercast.ml import stages, trees
 from offercast.plans import bucketed
 from offercast.plans.features import FeatureTables
 from offercast.queries import catalog
@@ -43,6 +45,11 @@ Options = Callable[[ArgumentParser], None]
 Command = Callable[[SparkSession, Namespace], str | None]
 
 _COMMANDS: list[tuple[Command, Sequence[Options]]] = []
+_ESTIMATORS = {
+    "linear": LogisticRegression,
+    "forest": stages.ForestClassifier,
+    "boosted": stages.BoostedClassifier,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -270,6 +277,21 @@ def cross_validate(spark: SparkSession, args: Namespace) -> str:
     return _latest(spark, args.output)
 
 
+@_command(
+    _TRAINING,
+    _OUTPUT,
+    _WINDOW,
+    _option("--model", "the kind of model", choices=_ESTIMATORS, default="linear"),
+    _option("--grid", "the values of one MLlib Param", metavar="NAME=A,B", **_REPEATABLE),
+)
+def select_model(spark: SparkSession, args: Namespace) -> str:
+    """Tune preprocessing and classifier as one MLlib pipeline, and save the best."""
+    grid = {name: json.loads(f"[{values}]") for name, values in args.grid}
+    rows, classifier = _training_table(spark, args), _ESTIMATORS[args.model]()
+    model_selection.select_model(rows, args.output, classifier, grid)
+    return _latest(spark, args.output)
+
+
 @_command(_TRAINING, _SCORING, _OUTPUT, _WINDOW)
 def encode(spark: SparkSession, args: Namespace) -> str:
     """Write the dictionary of the feature vector's slots, and the scoring rows' vectors."""

@@ -288,11 +288,14 @@ class MacroF1Evaluator(_Part, Evaluator, HasLabelCol, HasPredictionCol):
         return score
 
 
-def whole_model(roles: Roles, settings: Settings) -> Pipeline:
-    """The preprocessing and the classifier of the model jobs, as one unit for unprocessed rows."""
-    assembler = FeatureAssembler(
+def assembler_for(roles: Roles) -> FeatureAssembler:
+    return FeatureAssembler(
         numericCols=roles.numeric, categoricalCols=roles.categorical, loggedCols=roles.logged
     )
+
+
+def whole_model(roles: Roles, settings: Settings) -> Pipeline:
+    """The preprocessing and the classifier of the model jobs, as one unit for unprocessed rows."""
     kind = ForestClassifier if isinstance(settings, Forest) else BoostedClassifier
     classifier = kind(labelCol=roles.label, keyCol=roles.key, **params_of(settings))
-    return Pipeline(stages=[assembler, classifier])
+    return Pipeline(stages=[assembler_for(roles), classifier])

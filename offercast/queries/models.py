@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from offercast.jobs import (
     evaluation,
     explaining,
     forests,
+    model_selection,
     promotion,
     rehearsal,
     scoring,
@@ -185,6 +187,12 @@ def cross_validate_whole_model(
     return cross_validation.cross_validate(*_training_and_output(spark, folder), settings)
 
 
+def linear_baseline_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross-validated macro-F1 of logistic regressions, which trees have to beat."""
+    tuned = LogisticRegression(), model_selection.LINEAR_GRID
+    return model_selection.select_model(*_training_and_output(spark, folder), *tuned)
+
+
 def explain_predictions(
     spark: SparkSession, folder: str, settings: Boosted = Boosted()
 ) -> DataFrame:

@@ -96,3 +96,19 @@ def test_explanations_add_up_to_the_probability(spark, offercast, paths):
         assert row.probability == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-12)
         pairs.append((row.prob_propension_0, row.contributions[place]))
     assert correlation(*zip(*pairs)) > 0
+
+
+def test_a_tuned_linear_pipeline_is_saved_and_scores(spark, offercast, paths):
+    select = f"select-model --training {paths.training_table} --grid maxIter=5"
+    folder = offercast(f"{select} --grid regParam=1000,0.1")
+    flat, fitted = spark.read.parquet(f"{folder}/candidates.parquet").collect()
+    assert (flat.regParam, flat.is_best, fitted.is_best) == (1000, False, True)
+    assert flat.mean_f1 < 0.45 < fitted.mean_f1
+    assert read_csv(spark, f"{folder}/reports.csv").count() == 10
+
+    scored = offercast(f"score --saved-model {folder}/model --scoring {paths.scoring_table}")
+    predicted = spark.read.parquet(f"{scored}/predictions.parquet")
+    assert predicted.count() == spark.read.parquet(paths.scoring_table).count()
+    assert {(p > 0.5, guess) for *_, p, guess in predicted.collect()} == {(False, 0), (True, 1)}
+    with pytest.raises(SystemExit):
+        offercast(f"{select} --grid noSuchParam=1")
