@@ -169,7 +169,8 @@ class Preprocessor:
             partial(profile_columns, df, columns, tallied),
             partial(OneHot.from_tally, tallied, categorical),
         )
-        imputer = ModeImputer.from_modes(profile.modes)
+        as_given = [*numeric, *categorical, *logged]
+        imputer = ModeImputer.from_modes({name: profile.modes[name] for name in as_given})
         filled = {name: profile.moments[name].filled_with(imputer.modes[name]) for name in numeric}
         is_mode = F.col("category") == _by_predictor(imputer.modes, categorical, "string")
         added = F.when(is_mode, _by_predictor(profile.n_missing, categorical, "bigint"))

@@ -128,7 +128,7 @@ def test_the_loss_of_a_certain_mistake_has_a_floor(spark):
 def test_forests_of_several_sizes_share_their_fits(data, monkeypatch):
     fit, sizes = Forest.fit, []
     monkeypatch.setattr(Forest, "fit", lambda one, *on: sizes.append(one.n_trees) or fit(one, *on))
-    stumps = replace(FOREST, max_depth=1)
+    stumps = replace(FOREST, max_depth=4)
     search = grid_search(data, [replace(stumps, n_trees=50), replace(stumps, n_trees=100)])
     assert sum(sizes) == 3 * 100 + search.best.settings.n_trees
     assert search.candidates[0].fold_f1 != search.candidates[1].fold_f1
