@@ -99,8 +99,8 @@ def test_a_search_with_shared_fits_matches_separate_fits(spark, data):
 
 
 def test_a_tie_goes_to_the_lowest_settings(data):
-    stumps = trees.grid("forest", n_trees=[3, 2], min_split=[9000, 8000])
-    assert grid_search(data, stumps).best.settings == Forest(n_trees=2, min_split=8000)
+    FOREST = trees.grid("forest", n_trees=[3, 2], min_split=[9000, 8000])
+    assert grid_search(data, FOREST).best.settings == Forest(n_trees=2, min_split=8000)
 
 
 def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(spark, data, monkeypatch):
@@ -128,8 +128,7 @@ def test_the_loss_of_a_certain_mistake_has_a_floor(spark):
 def test_forests_of_several_sizes_share_their_fits(data, monkeypatch):
     fit, sizes = Forest.fit, []
     monkeypatch.setattr(Forest, "fit", lambda one, *on: sizes.append(one.n_trees) or fit(one, *on))
-    stumps = replace(FOREST, max_depth=4)
-    search = grid_search(data, [replace(stumps, n_trees=50), replace(stumps, n_trees=100)])
+    search = grid_search(data, [replace(FOREST, n_trees=50), replace(FOREST, n_trees=100)])
     assert sum(sizes) == 3 * 100 + search.best.settings.n_trees
     assert search.candidates[0].fold_f1 != search.candidates[1].fold_f1
 
