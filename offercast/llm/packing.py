@@ -90,9 +90,11 @@ def pack_documents(
 
     texts = id_and_text(docs)
     n_groups = max(1, math.ceil(texts.count() / group_size))
-    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)))
-    in_order = grouped.repartition("group").sortWithinPartitions("group", "doc_id", "text")
-    return map_tasks(in_order, pack, _SCHEMA)
+    group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_groups)).cast("int")
+    # Groups are few and large, so they go to the tasks in turn; hashing would pile some up.
+    n_tasks = min(n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = texts.withColumn("group", group).repartitionById(n_tasks, F.col("group"))
+    return map_tasks(dealt.sortWithinPartitions("group", "doc_id", "text"), pack, _SCHEMA)
 
 
 def sequence_ids(pieces: DataFrame) -> DataFrame:
