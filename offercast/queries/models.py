@@ -1,7 +1,7 @@
 """Queries that fit, judge and apply models.
 
-Each takes its settings or its grid, and defaults to the full ones. A full grid takes hours even on
-a small book; `offercast.short_runs` has the same queries with small models.
+Each takes its settings or its grid, and defaults to the full ones. A full grid can take hours even
+on a small book; `offercast.short_runs` has the same queries with small models.
 """
 
 from collections.abc import Sequence
