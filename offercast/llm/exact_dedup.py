@@ -1,12 +1,14 @@
 """Exact duplicates, found by comparing recipes of content-defined chunks.
 
-Texts are cut where their own bytes say so, and so equal texts give equal chunks. Chunks are
-deduplicated byte for byte, which shows whether a fingerprint names one chunk only. A text is then
-the ordered list of its chunks' identifiers, about a hundredth of its size, and equal lists mean
-equal texts. Documents are never shuffled. A chunk is, once per partition that holds it.
+Texts are cut where their own bytes say so, and so equal texts give equal chunks. One pass lists
+each text's fingerprints. A fingerprint that occurs once names one chunk. The chunks of the others
+are fetched and deduplicated byte for byte, which shows whether they do too. A text is then the
+ordered list of its chunks' identifiers, about a hundredth of its size, and equal lists mean equal
+texts. Documents are never shuffled. A fetched chunk is, once per partition that holds it.
 """
 
 from bisect import bisect_left
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -26,11 +28,13 @@ from offercast.llm.tasks import (
     version_of,
     with_version,
 )
+from offercast.operators.sieve import Sieve
 from offercast.operators.skew import spread_join
 from offercast.runtime import stage
 
 # Whether a place is a cut depends on this many bytes before it.
 _CONTEXT = 16
+_VARIANTS = "array<struct<place: int, chunk: binary>>"
 
 
 def exact_duplicates(
@@ -47,12 +51,9 @@ def exact_duplicates(
     `fingerprint_bits` can change the result. `carry`, an expression of `doc_id` and `text` such
     as a digest, is returned as `carried`.
     """
-    grouped = _with_groups(chunk_recipes(docs, chunk_bytes, fingerprint_bits))
+    grouped = _with_groups(chunk_recipes(docs, chunk_bytes, fingerprint_bits, carry))
     columns = ["doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept"]
-    if carry is None:
-        return grouped.selectExpr(*columns)
-    carried = with_version(id_and_text(docs)).select(*ROW_KEY, carry.alias("carried")).distinct()
-    return grouped.join(carried, ROW_KEY).selectExpr(*columns, "carried")
+    return grouped.selectExpr(*columns, *([] if carry is None else ["carried"]))
 
 
 def drop_exact_duplicates(docs: DataFrame, chunk_bytes: int = 1024) -> DataFrame:
@@ -76,43 +77,89 @@ def _with_groups(recipes: DataFrame) -> DataFrame:
 
 @stored
 def chunk_recipes(
-    docs: DataFrame, chunk_bytes: int = 1024, fingerprint_bits: int = 64
+    docs: DataFrame,
+    chunk_bytes: int = 1024,
+    fingerprint_bits: int = 64,
+    carry: Column | None = None,
 ) -> DataFrame:
     """Each `ROW_KEY` with its `recipe`: the verified identifiers of its chunks, in order.
 
-    An identifier is the chunk's fingerprint. If different chunks have that fingerprint, it also
-    holds the chunk itself.
+    An identifier is the chunk's fingerprint. Where different chunks have that fingerprint, the
+    recipe also holds the chunk itself, among its `variants`. `carry` is returned as `carried`.
     """
-    chunks = content_chunks(docs, chunk_bytes, fingerprint_bits)
-    marked = chunks.join(_clashes(chunks), "fingerprint", "left")
-    identifier = F.struct("fingerprint", F.when(F.col("clash"), F.col("chunk")).alias("chunk"))
-    steps = F.sort_array(F.collect_set(F.struct("place", identifier.alias("identifier"))))
-    return marked.groupBy(ROW_KEY).agg(steps["identifier"].alias("recipe"))
-
-
-@stored
-def _clashes(chunks: DataFrame) -> DataFrame:
-    variants = chunks.select("fingerprint", "chunk").distinct().groupBy("fingerprint").count()
-    return variants.where("count > 1").select("fingerprint", F.lit(True).alias("clash"))
+    cutter = _Cutter(chunk_bytes, fingerprint_bits)
+    texts = spread(id_and_text(docs))
+    carrying = texts if carry is None else texts.withColumn("carried", carry)
+    outlines = stage(cutter.outlines(carrying).distinct(), "outlines")
+    uses = outlines.select("doc_id", F.explode("fingerprints").alias("fingerprint"))
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        """All chunks with a `wanted` fingerprint, and some others."""
+        sieve = Sieve.of(wanted, "fingerprint")
+        holders = Sieve.of(sieve.sift(uses), "doc_id")
+        return sieve.sift(cutter.chunks(holders.sift(texts)))
+
+    distinct_chunks = fetch(_repeated(uses)).select("fingerprint", "chunk").distinct()
+    clashes = stage(_repeated(distinct_chunks), "clashes")
+    if clashes.isEmpty():
+        verified = outlines.withColumn("variants", F.lit(None).cast(_VARIANTS))
+    else:
+        variants = F.sort_array(F.collect_set(F.struct("place", "chunk"))).alias("variants")
+        clashing = fetch(clashes).join(clashes, "fingerprint", "left_semi")
+        verified = outlines.join(clashing.groupBy(ROW_KEY).agg(variants), ROW_KEY, "left")
+    parts = ["fingerprints", "variants"]
+    return verified.withColumn("recipe", F.struct(*parts)).drop(*parts)
+
+
+def _repeated(chunks: DataFrame) -> DataFrame:
+    return chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
 
 
 def content_chunks(
     docs: DataFrame, chunk_bytes: int = 1024, fingerprint_bits: int = 64
 ) -> DataFrame:
     """Every `chunk` of every text, with its `place` and `fingerprint`. An empty text has one."""
-    if chunk_bytes < _CONTEXT or not 1 <= fingerprint_bits <= 64:
-        raise ValueError(f"chunks need at least {_CONTEXT} bytes, and fingerprints 1 to 64 bits")
+    return _Cutter(chunk_bytes, fingerprint_bits).chunks(spread(id_and_text(docs)))
+
 
-    def cut_chunks(block: pa.RecordBatch) -> Columns:
+@dataclass(frozen=True)
+class _Cutter:
+    chunk_bytes: int
+    fingerprint_bits: int
+
+    def __post_init__(self) -> None:
+        if self.chunk_bytes < _CONTEXT or not 1 <= self.fingerprint_bits <= 64:
+            raise ValueError(
+                f"chunks need at least {_CONTEXT} bytes, and fingerprints 1 to 64 bits"
+            )
+
+    def outlines(self, texts: DataFrame) -> DataFrame:
+        """The rows with each `text` replaced by its `version` and its chunks' `fingerprints`."""
+        rows = with_version(texts)
+        others = rows.drop("text").schema
+
+        def list_fingerprints(block: pa.RecordBatch) -> Columns:
+            _, hashes = self._cut(block)
+            return *[block[name] for name in others.names], hashes.to_lists()
+
+        return map_blocks(rows, list_fingerprints, f"{others.toDDL()}, fingerprints array<bigint>")
+
+    def chunks(self, texts: DataFrame) -> DataFrame:
+        def cut_chunks(block: pa.RecordBatch) -> Columns:
+            chunks, hashes = self._cut(block)
+            keys = [block[name].take(hashes.owners()) for name in ROW_KEY]
+            return *keys, ranges(0, hashes.sizes), hashes.values, chunks.to_binary()
+
+        schema = "doc_id bigint, version bigint, place int, fingerprint bigint, chunk binary"
+        return map_blocks(with_version(texts), cut_chunks, schema)
+
+    def _cut(self, block: pa.RecordBatch) -> tuple[Ragged, Ragged]:
+        """The bytes of every chunk, and the fingerprints of every text."""
         texts = utf8_bytes(block["text"])
-        ends = _chunk_ends(texts, chunk_bytes)
-        chunks, owners = Ragged(texts.values, np.append(0, ends.values)), ends.owners()
+        ends = _chunk_ends(texts, self.chunk_bytes)
+        chunks = Ragged(texts.values, np.append(0, ends.values))
         hashes = fingerprints(chunks.values, chunks.bounds[:-1], chunks.bounds[1:])
-        keys = [block[name].take(owners) for name in ROW_KEY]
-        return *keys, ranges(0, ends.sizes), hashes >> 64 - fingerprint_bits, chunks.to_binary()
-
-    schema = "doc_id bigint, version bigint, place int, fingerprint bigint, chunk binary"
-    return map_blocks(with_version(spread(id_and_text(docs))), cut_chunks, schema)
+        return chunks, Ragged(hashes >> 64 - self.fingerprint_bits, ends.bounds)
 
 
 def _chunk_ends(texts: Ragged, usual: int) -> Ragged:
