@@ -3,7 +3,8 @@
 MLlib grows and applies a model as one object on the heap. So the trees are fitted a few at a time,
 each shard is saved and let go, and scoring adds up the shards' votes. Where even one tree is too
 large, only its crown is fitted. The rows are then divided by the crown's leaves, and every leaf
-grows on as a shard of its own.
+grows on as a shard of its own. Crowns and branches are recorded as they finish, like shards, so a
+stop costs only the fits that were under way, however large a tree is.
 
 Shards and seeds follow from the settings and the number of rows alone, and votes are whole numbers.
 So neither the memory at hand nor the order in which shards finish can change a result.
@@ -12,7 +13,7 @@ So neither the memory at hand nor the order in which shards finish can change a
 import math
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from itertools import accumulate, pairwise
@@ -98,18 +99,15 @@ class ShardedForest:
     ) -> "ShardedForest":
         """This forest with new shards, up to `settings.n_trees`, saved in `folder` as they finish.
 
-        A shard that an earlier call finished there is not fitted again, so `folder` must belong to
-        these rows and settings. Without one, the shards go to a scratch folder.
+        No shard, crown or branch that an earlier call finished there is fitted again, so `folder`
+        must belong to these rows and settings. Without one, the shards go to a scratch folder.
         """
         folder, n_rows = folder or scratch_folder(self.spark, "forest"), sum(counts.values())
         stays = settings.estimated_nodes(n_rows) <= TREE_NODES
 
         def shard(trees: range) -> Shard:
-            path = f"{folder}/trees-{trees.start}-{trees.stop}.json"
-            if files.exists(self.spark, path):
-                return Shard.from_record(folder, files.read_json(self.spark, path))
-            made = _grow(_shard_settings(settings, trees), vectors, n_rows, counts, folder)
-            files.write_json(self.spark, path, made.record())
+            plot = _Plot(self.spark, folder, f"trees-{trees.start}-{trees.stop}", counts)
+            made = plot.shard(_shard_settings(settings, trees), lambda: vectors, n_rows)
             return made if stays else replace(made, resident=None)
 
         missing = shard_ranges(settings, n_rows, len(self.tree_shapes()))
@@ -214,7 +212,8 @@ def shard_votes(
     settings, n_rows = _shard_settings(settings, trees), sum(counts.values())
     if _fits_whole(settings, n_rows):
         return _voted(judged, settings.fit(vectors, counts)).withColumnRenamed(_VOTES, "votes")
-    shard = _grow(settings, vectors, n_rows, counts, scratch_folder(judged.sparkSession, "tree"))
+    plot = _Plot(judged.sparkSession, scratch_folder(judged.sparkSession, "tree"), "tree", counts)
+    shard = plot.shard(settings, lambda: vectors, n_rows)
     return _with_votes(judged, shard).withColumnRenamed(_VOTES, "votes")
 
 
@@ -231,30 +230,75 @@ def _fits_whole(settings: Forest, n_rows: int) -> bool:
     return settings.estimated_nodes(n_rows) <= TREE_NODES or settings.max_depth <= CROWN_DEPTH
 
 
-def _grow(settings: Forest, vectors: DataFrame, n_rows: int, counts: Counts, folder: str) -> Shard:
-    """Fit and save trees on `n_rows` vectors. `counts` are those of the whole training set."""
-    path, crown = f"{folder}/{uuid.uuid4().hex}", None
-    if not _fits_whole(settings, n_rows):
-        crown = replace(settings, max_depth=CROWN_DEPTH).fit_crown(vectors, counts)
-    if not crown or crown.totalNumNodes == 1:
-        model = (replace(settings, max_depth=0) if crown else settings).fit(vectors, counts)
-        model.write().save(path)
-        shapes = [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in model._java_obj.trees()]
-        return Shard(path, shapes, resident=model)
+@dataclass(frozen=True)
+class _Plot:
+    """Where one shard or branch is grown: its record is `name` in `folder`, beside its models.
 
-    crown.write().save(path)
-    depths, branches = list(_leaf_depths(crown._java_obj.trees()[0].rootNode())), []
-    with scratch_scope():
-        divided = _divided_by_leaf(vectors.select(KEY, "features", "label"), crown)
-        sizes = dict(divided.groupBy(_LEAF).count().collect())
-        for leaf, depth in enumerate(depths):
-            rows = laid_out(divided.where(f"{_LEAF} = {leaf}").drop(_LEAF), sizes[leaf])
-            seed = _derived_seed(settings.seed, f"leaf {leaf}")
-            rest = replace(settings, max_depth=settings.max_depth - depth, seed=seed)
-            branches.append(replace(_grow(rest, rows, sizes[leaf], counts, folder), resident=None))
-    below = [branch.shapes[0] for branch in branches]
-    deepest = max(above + depth for above, (depth, _) in zip(depths, below))
-    return Shard(path, [(deepest, sum(n_leaves for _, n_leaves in below))], branches)
+    `counts` are those of the whole training set.
+    """
+
+    spark: SparkSession
+    folder: str
+    name: str
+    counts: Counts
+
+    def shard(self, settings: Forest, vectors: Callable[[], DataFrame], n_rows: int) -> Shard:
+        """The recorded shard. Only if there is none are the `n_rows` vectors made and fitted."""
+        record = f"{self.folder}/{self.name}.json"
+        if files.exists(self.spark, record):
+            return Shard.from_record(self.folder, files.read_json(self.spark, record))
+        made = self._grow(settings, vectors(), n_rows)
+        files.write_json(self.spark, record, made.record())
+        return made
+
+    def _grow(self, settings: Forest, vectors: DataFrame, n_rows: int) -> Shard:
+        if _fits_whole(settings, n_rows):
+            return self._whole(settings, vectors)
+        path, crown = self._crown(settings, vectors)
+        if crown.totalNumNodes == 1:
+            return self._whole(replace(settings, max_depth=0), vectors)
+        depths = list(_leaf_depths(crown._java_obj.trees()[0].rootNode()))
+        with scratch_scope():
+            divided = _divided_by_leaf(vectors.select(KEY, "features", "label"), crown)
+            sizes = dict(divided.groupBy(_LEAF).count().collect())
+            branches = [
+                self._branch(settings, divided, leaf, depth, sizes[leaf])
+                for leaf, depth in enumerate(depths)
+            ]
+        below = [branch.shapes[0] for branch in branches]
+        deepest = max(above + depth for above, (depth, _) in zip(depths, below))
+        return Shard(path, [(deepest, sum(n_leaves for _, n_leaves in below))], branches)
+
+    def _whole(self, settings: Forest, vectors: DataFrame) -> Shard:
+        model = settings.fit(vectors, self.counts)
+        shapes = [(tree.depth(), (tree.numNodes() + 1) // 2) for tree in model._java_obj.trees()]
+        return Shard(f"{self.folder}/{self._saved(model)}", shapes, resident=model)
+
+    def _crown(self, settings: Forest, rows: DataFrame) -> tuple[str, RandomForestRegressionModel]:
+        """The crown and its folder. Recorded branches fit only the crown that they grew from."""
+        record = f"{self.folder}/{self.name}-crown.json"
+        if files.exists(self.spark, record):
+            path = f"{self.folder}/{files.read_json(self.spark, record)['name']}"
+            return path, RandomForestRegressionModel.load(path)
+        crown = replace(settings, max_depth=CROWN_DEPTH).fit_crown(rows, self.counts)
+        name = self._saved(crown)
+        files.write_json(self.spark, record, {"name": name})
+        return f"{self.folder}/{name}", crown
+
+    def _branch(
+        self, settings: Forest, divided: DataFrame, leaf: int, depth: int, n_rows: int
+    ) -> Shard:
+        rows = partial(laid_out, divided.where(f"{_LEAF} = {leaf}").drop(_LEAF), n_rows)
+        seed = _derived_seed(settings.seed, f"leaf {leaf}")
+        rest = replace(settings, max_depth=settings.max_depth - depth, seed=seed)
+        plot = replace(self, name=f"{self.name}-leaf-{leaf}")
+        return replace(plot.shard(rest, rows, n_rows), resident=None)
+
+    def _saved(self, model: Model) -> str:
+        """Save under a new name, which a half-written model of a stopped run cannot have."""
+        name = uuid.uuid4().hex
+        model.write().save(f"{self.folder}/{name}")
+        return name
 
 
 def _leaf_depths(node: Any, depth: int = 0) -> Iterator[int]:

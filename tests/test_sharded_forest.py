@@ -131,3 +131,31 @@ def test_a_crown_whose_leaves_all_favour_one_class_grows_on(spark, monkeypatch):
     assert divided.tree_shapes() == whole.tree_shapes() == [(2, 3)]
     in_parts, at_once = (rows(classify(one, data.vectors, ["key"])) for one in (divided, whole))
     assert in_parts == at_once
+
+
+def test_a_stop_within_a_divided_tree_loses_no_crown_or_branch(data, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "TREE_NODES", 2)
+    monkeypatch.setattr(forest, "CROWN_DEPTH", 1)
+    tree, fits = replace(SMALL, n_trees=1), []
+
+    def watched(settings, *arguments, fit=Forest._fitted):
+        fits.append(settings)
+        return fit(settings, *arguments)
+
+    def is_last_branch(_, path, content):
+        return len(fits) == n_fits and "-leaf-" in path
+
+    monkeypatch.setattr(Forest, "_fitted", watched)
+    whole = data.fit(tree)
+    n_fits, last = len(fits), fits[-1]
+    assert any(branch.branches for branch in whole.model.shards[0].branches)
+
+    fits.clear()
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, files, "write_json", is_last_branch)
+        data.extend(data.bare_forest(tree), 1, str(tmp_path))
+    fits.clear()
+    resumed = data.extend(data.bare_forest(tree), 1, str(tmp_path))
+    assert fits == [last]
+    assert resumed.tree_shapes() == whole.tree_shapes()
+    assert probabilities(resumed, data) == probabilities(whole, data)
