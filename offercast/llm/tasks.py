@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, wraps
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -38,6 +39,9 @@ ROW_KEY = ["doc_id", "version"]
 _WORTH_A_TASK = 2**19
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: WeakSet = WeakSet()
+# For each session with steps under way: how many, and its own value of `_FREE_SHUFFLES`.
+_running_steps: dict[str, tuple[int, str]] = {}
+_running_steps_lock = Lock()
 
 type Batches = Iterator[pa.RecordBatch]
 type Columns = Sequence[pa.Array | np.ndarray | list]
@@ -208,12 +212,24 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """The setting is the whole session's, so only the last step to end, in any thread, resets it.
+
+    Another query that ends meanwhile loses its shuffle files too, and remakes them if run again.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _running_steps_lock:
+        n_steps, before = _running_steps.get(session, (0, spark.conf.get(_FREE_SHUFFLES)))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+        _running_steps[session] = n_steps + 1, before
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _running_steps_lock:
+            n_steps, _ = _running_steps.pop(session)
+            if n_steps > 1:
+                _running_steps[session] = n_steps - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def _supply_package(spark: SparkSession) -> None:
