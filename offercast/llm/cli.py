@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from offercast.errors import DataError, InputError
-from offercast.llm import queries
+from offercast.llm import queries, respelling
 from offercast.llm.language import LanguageModel, fit_language_model
 from offercast.llm.personal_data import find_personal_data, fit_tagger, self_taught_tagger
 from offercast.llm.quality import QualityModel, document_statistics, fit_quality_model
 from offercast.llm.queries import read_table
 from offercast.llm.saved_models import load_model, save_model
 from offercast.llm.skip_chain import Tagger
+from offercast.llm.span_grades import grade_spans
 from offercast.llm.whitening import Whitener, fit_whitener, quantised
 from offercast.session import build_session
 from offercast.sources import files
@@ -75,6 +76,20 @@ def score(spark: SparkSession, args: Namespace) -> None:
     result.write.parquet(args.output)
 
 
+def grade(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved tagger's precision and recall on documents with labelled spans."""
+    if not isinstance(tagger := load_model(spark, args.model), Tagger):
+        raise InputError(f"{args.model} is no tagger of personal data")
+    docs = read_table(spark, args.input, "documents")
+    grade_spans(find_personal_data(docs, tagger), docs).write.parquet(args.output)
+
+
+def respell(spark: SparkSession, args: Namespace) -> None:
+    """Write the documents with every spelling variant in its usual form."""
+    docs, variants = read_table(spark, args.input, "documents"), spark.read.parquet(args.variants)
+    respelling.respell(docs, variants).write.parquet(args.output)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="offercast.llm", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
@@ -82,6 +97,8 @@ def _parser() -> ArgumentParser:
         (run, "operator", {"choices": list(OPERATORS)}),
         (fit, "kind", {"choices": ["quality", "language", "personal_data", "whitening"]}),
         (score, "--model", {"required": True, "help": "the file that `fit` wrote"}),
+        (grade, "--model", {"required": True, "help": "the file that `fit personal_data` wrote"}),
+        (respell, "--variants", {"required": True, "help": "what `run spelling_variants` wrote"}),
     ):
         summary = command.__doc__
         options = choices.add_parser(command.__name__, help=summary, description=summary)
