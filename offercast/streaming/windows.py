@@ -2,9 +2,9 @@
 
 A late line can shift all later windows of its pair, so the pair's lines must be kept. They have no
 bound, which rules out per-key state. They go to a stored table instead, in folders by obligation.
-Each batch reads the folders of the pairs that it touched, once, and rebuilds these with the batch
-operators. Every write carries the batch id as its mark, so a batch that is run again after a stop
-changes nothing twice.
+Each batch reads the folders of the pairs that it touched, shuffles their lines once, and rebuilds
+these pairs with the batch operators. Every write carries the batch id as its mark, so a batch that
+is run again after a stop changes nothing twice.
 """
 
 from functools import partial
@@ -17,7 +17,7 @@ from offercast.config import Calendar, FeatureConfig
 from offercast.operators.skew import NO_HOT_KEYS, restrict_to_keys
 from offercast.plans.features import Customers, add_products, product_dimension, scoring_windows
 from offercast.plans.histories import HISTORIES, allowed_targets, calendar_lines, history_windows
-from offercast.runtime import in_parallel, scratch_scope, stage
+from offercast.runtime import in_parallel, scratch_scope
 from offercast.sources.book import Book
 from offercast.sources.clustering import BucketFolders, TouchedPairs
 from offercast.sources.outputs import StoredTable, pin_settings
@@ -30,10 +30,9 @@ def _static_pairs(book: Book) -> BucketFolders:
 
 def _keep_lines(
     stored: StoredTable, lines: DataFrame, table: str, touched: TouchedPairs, batch_id: int
-) -> DataFrame:
-    """Append a batch's lines of the `touched` pairs, and return all lines of these so far."""
-    stored.append(touched.rows_in(lines).select(*s.TABLES[table]), batch_id)
-    return stage(touched.rows_in(stored), "lines")
+) -> None:
+    """Append a batch's lines of the `touched` pairs. Counting all its lines needs no join."""
+    stored.append(touched.rows_in(lines).select(*s.TABLES[table]), batch_id, lines.count())
 
 
 def payment_windows(
@@ -52,7 +51,8 @@ def payment_windows(
     @scratch_scope()
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = TouchedPairs.of(batch).among(pairs)
-        history = _keep_lines(stored, batch, s.PAYMENTS, touched, batch_id)
+        _keep_lines(stored, batch, s.PAYMENTS, touched, batch_id)
+        history = touched.rows_in(stored)
         windows.upsert(history_windows(history, s.PAYMENTS, None, calendar), batch_id)
 
     writer = calendar_lines(payments, s.PAYMENTS, calendar).writeStream.foreachBatch(refresh)
@@ -95,7 +95,9 @@ def scoring_table(
 
         def keep(table: str) -> DataFrame:
             lines = batch.where(F.col("feed") == table)
-            return _keep_lines(stored[table], lines, table, touched, batch_id)
+            _keep_lines(stored[table], lines, table, touched, batch_id)
+            # The windows' own join leaves out the pairs that were not touched.
+            return touched.rows_near(stored[table])
 
         histories = in_parallel(spark, *[partial(keep, table) for table in HISTORIES])
         windows = scoring_windows(*histories, touched.pairs, config)

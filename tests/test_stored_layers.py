@@ -130,3 +130,13 @@ def test_a_batch_sorts_no_untouched_hot_pair_and_leaves_no_scratch(
     assert rows(run("small", [line(2)]).groupBy(s.CUSTOMER).count()) == [(1, 55), (2, 6)]
     # Only the job's own list of targets stays, for as long as it may run.
     assert [made.name.split("-")[1] for made in set(shared.iterdir()) - before] == ["targets"]
+
+
+def test_a_batch_neither_copies_nor_joins_its_history_twice(spark, sample, tmp_path, monkeypatch):
+    book, feeds = Book(spark, sample), []
+    for name in (s.SCORES, s.PAYMENTS):
+        book[name].write.parquet(f"{tmp_path}/{name}")
+        feeds.append(read_feed(spark, f"{tmp_path}/{name}", name))
+    stop_at(monkeypatch, runtime, "written", lambda df, *_: s.CUT_OFF in df.columns)
+    stop_at(monkeypatch, TouchedPairs, "rows_in", lambda _, one: isinstance(one, StoredTable))
+    assert not windows.scoring_table(*feeds, book, f"{tmp_path}/out").wait().isEmpty()
