@@ -194,3 +194,9 @@ def test_invalid_bytes_fail_by_file(spark, tmp_path, charset, content):
 def test_a_character_set_that_lines_cannot_be_split_in_is_refused(spark, tmp_path, charset):
     with pytest.raises(InputError, match=charset):
         read_csv(spark, str(tmp_path), SCHEMA, charset)
+
+
+def test_the_parsed_copy_is_stored_compactly(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("id,code\n1,a\n")
+    [copy] = read_csv(spark, f"{tmp_path}/codes.csv", SCHEMA).inputFiles()
+    assert copy.endswith(".zstd.parquet")
