@@ -142,3 +142,14 @@ def test_the_number_of_fits_at_once_follows_their_size(data):
     assert with_rows(10**9).fits_at_once([Forest()]) > 1
     with pytest.raises(DataError, match="needs a heap"):
         with_rows(10**9).fit(deep)
+
+
+def test_the_loss_curve_takes_one_pass_however_many_trees(spark, data, monkeypatch):
+    fitted, unseen = data.fit(BOOSTED), examples(spark, 2)
+    scheduler, curves, n_jobs = spark._jsc.sc().dagScheduler(), [], []
+    for n_trees in (BOOSTED.n_rounds, 1):
+        monkeypatch.setattr(classifiers, "_TREES_PER_PASS", n_trees)
+        before = scheduler.numTotalJobs()
+        curves.append(fitted.loss_by_round(unseen, "outcome"))
+        n_jobs.append(scheduler.numTotalJobs() - before)
+    assert curves[0] == pytest.approx(curves[1]) and n_jobs[0] == n_jobs[1]
