@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,3 +129,20 @@ def test_a_minimum_gain_of_one_prunes(spark, sample):
     trees = short_runs.split_gain_pruning(spark, sample)
     (_, unpruned), (_, pruned) = rows(trees.groupBy("min_gain").sum("n_leaves"))
     assert trees.count() == 20 and pruned < 0.98 * unpruned
+
+
+def test_the_first_two_models_are_fitted_side_by_side(book, tmp_path, monkeypatch):
+    both, folders = Barrier(2, timeout=120), []
+
+    def fit_together(settings, *rows_and_counts, fit=Boosted.fit):
+        both.wait()
+        return fit(settings, *rows_and_counts)
+
+    def watched(classifier, spark, folder, save=Classifier.save):
+        folders.append(folder)
+        save(classifier, spark, folder)
+
+    monkeypatch.setattr(Boosted, "fit", fit_together)
+    monkeypatch.setattr(Classifier, "save", watched)
+    assert promotion.retrain_and_promote(book, str(tmp_path), SMALL).count() == 2
+    assert [folder.split("/")[-3] for folder in folders] == ["current", "retrained"]
