@@ -5,10 +5,10 @@ the folds and the score are those of `training.search_grid`, so the two can be c
 this learns the preprocessing anew in every fold, and keeps no record to resume from.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import product
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from offercast.ml.stages import MacroF1Evaluator, assembler_for
 from offercast.operators.metrics import classification_report
 from offercast.operators.sampling import FOLD, SPLIT, TRAIN, stratified_folds
 from offercast.plans.modelling import column_roles, part, split_training
-from offercast.runtime import scratch_scope, small_table, stage, written
+from offercast.runtime import checkpoint, scratch_scope, small_table, stage, written
 from offercast.sources.book import write_table
 from offercast.sources.outputs import Output
 
@@ -29,6 +29,22 @@ LINEAR_GRID = {"regParam": (0.001, 0.03, 1.0)}
 _TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
 
 
+class _SharedPreprocessing(Pipeline):
+    """An assembler and a classifier. A fold is preprocessed once for all of the candidates."""
+
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, PipelineModel]]:
+        assembler, classifier = self.getStages()
+        learned = assembler.fit(dataset)
+        named = [value for one in paramMaps for value in classifier.extractParamMap(one).values()]
+        unused = [name for name in learned.learned.predictors if name not in named]
+        vectors = checkpoint(learned.transform(dataset).drop(*unused))
+        fits = classifier.fitMultiple(vectors, paramMaps)
+        # Several threads draw from the result at once, which a generator would refuse.
+        return map(lambda fit: (fit[0], PipelineModel([learned, fit[1]])), fits)
+
+
 @scratch_scope()
 def select_model(
     training: DataFrame,
@@ -54,7 +70,7 @@ def select_model(
     params = [classifier.getParam(name) for name in grid]
     candidates = list(product(*[map(param.typeConverter, grid[param.name]) for param in params]))
     tuned = CrossValidator(
-        estimator=Pipeline(stages=[assembler_for(roles), classifier]),
+        estimator=_SharedPreprocessing(stages=[assembler_for(roles), classifier]),
         estimatorParamMaps=[dict(zip(params, values)) for values in candidates],
         evaluator=MacroF1Evaluator(labelCol=s.LABEL),
         numFolds=N_FOLDS,
