@@ -91,3 +91,8 @@ def test_nodes_draw_distinct_slots_evenly():
     drawn = binned.SplitRule(20, 32, 30, 5, (1.0, 1.0)).drawn(roots)
     assert {len(set(slots)) for slots in drawn.T} == {5}
     assert np.bincount(drawn.ravel()).tolist() == pytest.approx([1000] * 20, rel=0.1)
+
+
+def test_a_stand_has_the_importances_of_mllib(both_ways):
+    _, small, large = both_ways
+    assert large.importances() == pytest.approx(small.importances())
