@@ -92,3 +92,10 @@ def test_shared_lines_keep_every_bin():
     block = residuals.coded_block(bins, np.zeros(5000, np.uint32), first_cells)
     assert len(block.codes) < len(sizes)
     assert (np.take_along_axis(block.meanings, block.codes[block.line_of], 1) == bins).all()
+
+
+def test_deep_trees_are_pruned_as_in_mllib(few_values, monkeypatch):
+    monkeypatch.setattr(boosting, "_PASS_CELLS", 150)
+    settings = replace(NO_DRAWS, n_rounds=2, max_depth=10, min_gain=8.0)
+    found, _ = assert_like_mllib(few_values, settings, monkeypatch)
+    assert found.tree_shapes()[0][0] > 3
