@@ -99,3 +99,8 @@ def test_deep_trees_are_pruned_as_in_mllib(few_values, monkeypatch):
     settings = replace(NO_DRAWS, n_rounds=2, max_depth=10, min_gain=8.0)
     found, _ = assert_like_mllib(few_values, settings, monkeypatch)
     assert found.tree_shapes()[0][0] > 3
+
+
+def test_blocks_give_the_importances_of_mllib(few_values, monkeypatch):
+    found, expected = assert_like_mllib(few_values, replace(NO_DRAWS, n_rounds=2), monkeypatch)
+    assert found.importances() == pytest.approx(expected.importances(), abs=1e-6)
