@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from offercast.ml import boosting, residuals
-from offercast.ml.classifier import Roles, classify, training_set
+from offercast.ml.classifier import Classifier, Roles, classify, training_set
 from offercast.ml.trees import Boosted
 from tests.support import frame, macro_f1, rows, stop_at
 from tests.test_models import COLUMNS, ROLES, examples
@@ -104,3 +104,12 @@ def test_deep_trees_are_pruned_as_in_mllib(few_values, monkeypatch):
 def test_blocks_give_the_importances_of_mllib(few_values, monkeypatch):
     found, expected = assert_like_mllib(few_values, replace(NO_DRAWS, n_rounds=2), monkeypatch)
     assert found.importances() == pytest.approx(expected.importances(), abs=1e-6)
+
+
+def test_trees_from_blocks_survive_saving(spark, data, tmp_path, monkeypatch):
+    use_blocks(monkeypatch)
+    fitted = data.fit(SMALL)
+    fitted.save(spark, f"{tmp_path}/model")
+    loaded = Classifier.load(spark, f"{tmp_path}/model")
+    assert loaded.settings == SMALL and loaded.tree_shapes() == fitted.tree_shapes()
+    assert probabilities(loaded, data) == probabilities(fitted, data)
