@@ -8,6 +8,7 @@ import pytest
 
 from offercast.ml import boosting, residuals
 from offercast.ml.classifier import Classifier, Roles, classify, training_set
+from offercast.ml.explanations import Explainer, save_explainable
 from offercast.ml.trees import Boosted
 from tests.support import frame, macro_f1, rows, stop_at
 from tests.test_models import COLUMNS, ROLES, examples
@@ -113,3 +114,16 @@ def test_trees_from_blocks_survive_saving(spark, data, tmp_path, monkeypatch):
     loaded = Classifier.load(spark, f"{tmp_path}/model")
     assert loaded.settings == SMALL and loaded.tree_shapes() == fitted.tree_shapes()
     assert probabilities(loaded, data) == probabilities(fitted, data)
+
+
+def test_trees_from_blocks_are_explained_exactly(spark, data, tmp_path, monkeypatch):
+    use_blocks(monkeypatch)
+    fitting = examples(spark, 1)
+    fitted = data.fit(Boosted(n_rounds=2, max_depth=5))
+    assert 6 < fitted.tree_shapes()[0][1] < 2**5
+    save_explainable(fitted, fitting, f"{tmp_path}/model")
+    explained = Explainer.load(spark, f"{tmp_path}/model").explain(fitting, []).collect()
+    log_odds = np.array([row.base_log_odds + sum(row.contributions) for row in explained])
+    expected = [row.probability for row in explained]
+    assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(expected, abs=1e-9)
+    assert log_odds.mean() == pytest.approx(explained[0].base_log_odds)
