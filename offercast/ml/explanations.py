@@ -15,13 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offercast.errors import InputError
 from offercast.functions.scalars import literal
 from offercast.ml.classifier import TREES, Classifier
+from offercast.ml.node_tables import applied
 from offercast.ml.trees import Boosted
 from offercast.operators.ordering import place_in
 from offercast.schemas import PROBABILITY
@@ -33,13 +33,27 @@ CREDITS = "leaf_credits.parquet"
 
 def _with_leaves(classifier: Classifier, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """`keep`, the `probability`, and the `leaves` that the row reaches, numbered left to right."""
-    model = classifier.model
-    scored = model.transform(classifier.preprocessor.vectors(rows, keep), {model.leafCol: "leaves"})
-    return scored.select(
-        *keep,
-        vector_to_array("probability")[1].alias(PROBABILITY),
-        vector_to_array("leaves").cast("array<int>").alias("leaves"),
-    )
+    vectors = classifier.preprocessor.vectors(rows, keep)
+    return applied(classifier.model, vectors, leaves=True).select(*keep, PROBABILITY, "leaves")
+
+
+def _leaf_sizes(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    """The `count` of rows in each `leaf` of each `tree`. Every task first counts its own rows."""
+    n_trees = classifier.model.getNumTrees
+    most_leaves = max(n_leaves for _, n_leaves in classifier.tree_shapes())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_trees * most_leaves, np.int64)
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().reshape(-1, n_trees)
+            np.add.at(counts, (leaves + np.arange(n_trees) * most_leaves).ravel(), 1)
+        tree, leaf = np.divmod(np.flatnonzero(counts), most_leaves)
+        yield pa.record_batch({"tree": tree, "leaf": leaf, "n": counts[counts > 0]})
+
+    reached = _with_leaves(classifier, rows, []).select("leaves")
+    by_task = reached.mapInArrow(count, "tree bigint, leaf bigint, n bigint")
+    by_leaf = by_task.groupBy(F.col("tree").cast("int").alias("tree"), "leaf")
+    return by_leaf.agg(F.sum("n").alias("count"))
 
 
 def save_explainable(classifier: Classifier, fitting_rows: DataFrame, folder: str) -> None:
@@ -49,8 +63,7 @@ def save_explainable(classifier: Classifier, fitting_rows: DataFrame, folder: st
     spark, predictors = fitting_rows.sparkSession, classifier.preprocessor.predictors
     classifier.save(spark, folder)
 
-    reached = _with_leaves(classifier, fitting_rows, []).select(F.posexplode("leaves"))
-    sizes = reached.toDF("tree", "leaf").groupBy("tree", "leaf").count()
+    sizes = _leaf_sizes(classifier, fitting_rows)
     # MLlib's margin is half the log odds of class 1.
     weight = 2 * literal(classifier.model.treeWeights, "array<double>")[F.col("treeID")]
     nodes = spark.read.parquet(f"{folder}/{TREES}/data").select(
